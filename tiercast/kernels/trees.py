@@ -1,0 +1,52 @@
+"""Least-squares reconciliation of a forest that is small enough for one task.
+
+The passes are the same as in :mod:`tiercast.operators.reconcile.passes`, which explains them.
+"""
+
+import numpy as np
+
+
+class Forest:
+    """Nodes by position. ``parent`` is -1 for a root, which addresses a spare last slot."""
+
+    def __init__(self, parent: np.ndarray, depth: np.ndarray, is_leaf: np.ndarray):
+        self.parent = parent
+        self.is_leaf = is_leaf
+        self.levels = [np.flatnonzero(depth == level) for level in np.unique(depth)]
+
+    def sum_up(self, leaf_values: np.ndarray) -> np.ndarray:
+        """Every node's sum of the values of its leaves."""
+        totals = np.append(np.where(self.is_leaf, leaf_values, 0.0), 0.0)
+        for nodes in reversed(self.levels):
+            np.add.at(totals, self.parent[nodes], totals[nodes])
+        return totals[:-1]
+
+    def solve(
+        self, target: np.ndarray, variance: np.ndarray, nonnegative: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The reconciled value and the shift of every node; a NaN target means no forecast."""
+        free = self.is_leaf.copy()
+        while True:
+            shift = self._shifts(target, variance, free)
+            values = np.where(free, target + variance * shift, 0.0)
+            negative = values < 0
+            if not (nonnegative and negative.any()):
+                return self.sum_up(values), shift
+            free &= ~negative
+
+    def _shifts(self, target: np.ndarray, variance: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """One pass up and one down, with the leaves that are not ``free`` held at zero."""
+        total = np.append(np.where(free, target, 0.0), 0.0)
+        slope = np.append(np.where(free, variance, 0.0), 0.0)
+        gain, offset, shift = np.ones_like(total), np.zeros_like(total), np.zeros_like(total)
+        has_forecast = ~self.is_leaf & ~np.isnan(target)
+        for nodes in reversed(self.levels):
+            pulled = nodes[has_forecast[nodes] & (variance[nodes] + slope[nodes] > 0)]
+            spread = variance[pulled] + slope[pulled]
+            gain[pulled] = variance[pulled] / spread
+            offset[pulled] = (target[pulled] - total[pulled]) / spread
+            np.add.at(total, self.parent[nodes], total[nodes] + slope[nodes] * offset[nodes])
+            np.add.at(slope, self.parent[nodes], slope[nodes] * gain[nodes])
+        for nodes in self.levels:
+            shift[nodes] = gain[nodes] * shift[self.parent[nodes]] + offset[nodes]
+        return shift[:-1]
