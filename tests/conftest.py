@@ -1,7 +1,7 @@
 """One Spark session for all tests, and the data folders that they read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -44,3 +44,17 @@ def data(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 def path(tmp_path: Path) -> str:
     """A path that doesn't exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Set session settings that have no value yet, for one test."""
+    names = set()
+
+    def set_value(name: str, value: str) -> None:
+        names.add(name)
+        spark.conf.set(name, value)
+
+    yield set_value
+    for name in names:
+        spark.conf.unset(name)

@@ -34,17 +34,25 @@ PERFECT_FIT = 1e-18
 Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _initial_season(y: np.ndarray, length: int, multiplicative: bool) -> np.ndarray:
-    """Seasonal states from a classical decomposition around a centred moving average."""
-    totals = np.concatenate([np.zeros_like(y[:1]), y.cumsum(axis=0)])
-    smooth = (totals[length:] - totals[:-length]) / length
-    if length % 2 == 0:
-        smooth = (smooth[1:] + smooth[:-1]) / 2
-    remove = np.divide if multiplicative else np.subtract
-    half = length // 2
-    detrended = remove(y[half : half + len(smooth)], smooth)
-    season = np.stack([detrended[(at - half) % length :: length].mean(0) for at in range(length)])
-    return remove(season, season.mean(axis=0))
+def _initial_season(
+    y: np.ndarray, length: int, multiplicative: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Seasonal states from a classical decomposition, and the series without them.
+
+    A moving average cancels an additive season exactly but a multiplicative one only roughly, so
+    that one is estimated again from the trend of the adjusted series.
+    """
+    remove, half, adjusted = np.divide if multiplicative else np.subtract, length // 2, y
+    for _ in range(4 if multiplicative else 1):
+        totals = np.concatenate([np.zeros_like(y[:1]), adjusted.cumsum(axis=0)])
+        trend = (totals[length:] - totals[:-length]) / length
+        if length % 2 == 0:
+            trend = (trend[1:] + trend[:-1]) / 2
+        rest = remove(y[half : half + len(trend)], trend)
+        season = np.stack([rest[(at - half) % length :: length].mean(0) for at in range(length)])
+        season = remove(season, season.mean(axis=0))
+        adjusted = remove(y, season[np.arange(len(y)) % length])
+    return season, adjusted
 
 
 def _starting_points(y: np.ndarray, sloped: bool, level_only: bool) -> np.ndarray:
@@ -118,11 +126,7 @@ def fit_family(
     # Scaling by a power of two loses nothing and lets all series share the step sizes.
     unit = np.ldexp(1.0, np.frexp(np.ptp(y, axis=0))[1])
     y = y / unit
-    season, adjusted = None, y
-    if seasonal:
-        season = _initial_season(y, season_length, multiplicative)
-        cycle = season[np.arange(days) % season_length]
-        adjusted = y / cycle if multiplicative else y - cycle
+    season, adjusted = _initial_season(y, season_length, multiplicative) if seasonal else (None, y)
 
     def run(parameters: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, np.ndarray, Smoother]:
         alpha, beta_share, gamma_share, phi, level, trend = np.ascontiguousarray(parameters)

@@ -106,9 +106,10 @@ def _disagreements(lines: DataFrame, parents: DataFrame, salts: int) -> DataFram
 
 def _line_passed_up(level: DataFrame) -> DataFrame:
     """Each parent's line after weighing its children's against its own forecast, if it has one."""
-    pull = F.when(F.col("gap").isNotNull(), F.col("slope") / F.col("spread")).otherwise(0.0)
+    pull = F.col("pull")
+    own_weight = F.when(F.col("gap").isNotNull(), F.col("slope") / F.col("spread")).otherwise(0.0)
     loadings = F.zip_with("summed_loadings", "gaps", lambda summed, gap: summed + pull * gap)
-    return level.select(
+    return level.withColumn("pull", own_weight).select(
         "unique_id",
         parent_of("unique_id").alias("parent_id"),
         F.array("ds").alias("days"),
@@ -169,10 +170,10 @@ def _explain_bucket(nodes: pa.Table, shared: pa.Table) -> pa.Table:
     """One row per node and day, with the product of the node's loadings and the day's ``z``."""
     node = pc.list_parent_indices(nodes["days"].combine_chunks())
     days = pc.list_flatten(nodes["days"])
-    explained = np.zeros(0)
-    if len(nodes):
-        products = to_matrix(nodes["loadings"]) @ to_matrix(shared["z"]).T
-        explained = products[to_vector(node), positions_in(days, shared["ds"])]
+    # The spare last column serves the days on which no parent has a forecast, which have no z.
+    products = np.zeros((len(nodes), len(shared) + 1))
+    if len(nodes) and len(shared):
+        products[:, :-1] = to_matrix(nodes["loadings"]) @ to_matrix(shared["z"]).T
     repeated = {name: nodes[name].take(node) for name in ("unique_id", "depth", "is_leaf")}
     return pa.table(
         {
@@ -180,7 +181,7 @@ def _explain_bucket(nodes: pa.Table, shared: pa.Table) -> pa.Table:
             "ds": days,
             "y_hat": pc.list_flatten(nodes["totals"]),
             "unshared": nodes["variance"].take(node),
-            "explained": explained,
+            "explained": products[to_vector(node), positions_in(days, shared["ds"])],
         }
     )
 

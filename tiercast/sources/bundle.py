@@ -70,14 +70,14 @@ def save_bundle(bundle: Bundle, path: str) -> None:
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Load a saved bundle; raises ``FileNotFoundError`` if any of its four parts is missing."""
     version = require_version(spark, path)
-    present = files.matching_names(spark, f"{version.folder}/*")
+    present = files.matching_names(spark, version.folder, "*")
     missing = [part for part in (_SETTINGS, *_TABLES) if part not in present]
     if missing:
         raise FileNotFoundError(f"the bundle at {path} lacks: {', '.join(missing)}")
 
     def table(name: str) -> DataFrame:
         schema = StructType.fromJson(version.details["schemas"][name])
-        return spark.read.schema(schema).parquet(f"{version.folder}/{name}")
+        return spark.read.schema(schema).parquet(files.literal(f"{version.folder}/{name}"))
 
     saved = files.read_json(spark, f"{version.folder}/{_SETTINGS}")
     settings = Settings(**{**saved, "levels": tuple(saved["levels"])})

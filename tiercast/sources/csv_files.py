@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tiercast.functions.columns import require_columns
 from tiercast.runtime.workspace import checkpoint
+from tiercast.sources import files
 from tiercast.sources.tables import SCHEMAS
 from tiercast.sources.versions import current_version, next_version
 
@@ -34,9 +35,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote from a frame with this schema."""
-    return spark.read.csv(
-        path, schema, enforceSchema=False, multiLine=True, mode="FAILFAST", **_DIALECT
-    )
+    # With a null marker that never occurs, only an empty field without quotes is null.
+    exact = {"enforceSchema": False, "multiLine": True, "mode": "FAILFAST", "nullValue": "\0"}
+    return spark.read.csv(files.literal(path), schema, **exact, **_DIALECT)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -49,7 +50,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     headers = first_blocks.groupBy("file_path").agg(F.min_by("value", "position"))
     layouts: dict[str, list[str]] = {}
     for file_uri, header in headers.collect():
-        layouts.setdefault(header, []).append(unquote(file_uri))
+        layouts.setdefault(header, []).append(files.literal(unquote(file_uri)))
     return layouts
 
 

@@ -1,7 +1,9 @@
 """Small metadata files, on whichever file system Spark reads and writes."""
 
 import json
+import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,16 +21,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the entries that match a glob pattern, in order."""
-    file_system, location = _locate(spark, pattern)
-    return [entry.getPath().getName() for entry in file_system.globStatus(location) or []]
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which would take its brackets and stars for a glob pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+def _matching_entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    return file_system.globStatus(location) or []
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order."""
+    return [entry.getPath().getName() for entry in _matching_entries(spark, folder, pattern)]
+
+
+def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last of :func:`matching_names`, without fetching the others."""
-    file_system, location = _locate(spark, pattern)
-    entries = file_system.globStatus(location)
+    entries = _matching_entries(spark, folder, pattern)
     return entries[-1].getPath().getName() if entries else None
 
 

@@ -125,7 +125,7 @@ class StoredTable:
 
     def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
-        folders = self._folders(version, partitions)
+        folders = [files.literal(folder) for folder in self._folders(version, partitions)]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self._empty(schema)
 
     def _empty(self, schema: StructType) -> DataFrame:
@@ -158,7 +158,7 @@ class StoredTable:
             placed.hint("rebalance", _PARTITION).write.parquet(
                 version.folder, partitionBy=_PARTITION
             )
-            names = files.matching_names(self.spark, f"{version.folder}/{_PARTITION}=*")
+            names = files.matching_names(self.spark, version.folder, f"{_PARTITION}=*")
             written = {name: f"{version.name}/{name}" for name in names}
         folders = details.setdefault("folders", {})
         for partition, folder in written.items():

@@ -33,7 +33,7 @@ class Version:
 
 def current_version(spark: SparkSession, path: str) -> Version | None:
     """The last committed version at ``path``, if there is one."""
-    latest = files.last_matching_name(spark, f"{path}/_commits/*.json")
+    latest = files.last_matching_name(spark, f"{path}/_commits", "*.json")
     if latest is None:
         return None
     return Version(path, **files.read_json(spark, f"{path}/_commits/{latest}"))
