@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support.frames import day, frame
-from tiercast.functions import arrays, csv_lines, dates, node_ids, numbers
+from tests.support.frames import frame
+from tiercast.functions import arrays, csv_lines, dates, node_ids, numbers, stretches
 
 
 @pytest.fixture
@@ -75,13 +75,20 @@ def test_csv_fields(check):
     check(lambda line: F.transform(csv_lines.split_fields(line), csv_lines.unquote), "string", cases)
 
 
-def test_dense_values_fill_both_ends_and_the_gaps(check):
-    def five_days(points):
-        return arrays.dense_values(points, F.lit(day(0)), F.lit(day(4)))
+def test_stretches_join_with_zeros_at_both_ends_and_in_the_gaps(check):
+    def at(stretch, days=0):
+        return dt.date(1970, 1, 1) + dt.timedelta(stretch * 16 + days)
 
-    inner, outer = [(day(1), 2.0), (day(3), -1.0)], [(day(0), 2.0), (day(4), 1.0)]
-    cases = [(inner, [0, 2, 0, -1, 0]), (outer, [2, 0, 0, 0, 1]), ([], [0] * 5)]
-    check(five_days, "array<struct<ds: date, y: double>>", cases)
+    def joined(parts):
+        return stretches.join_stretches(parts, F.lit(at(-1, 14)), F.lit(at(1, 2)))
+
+    values = list(range(1, 17))
+    cases = [
+        ([(at(-1), values), (at(1), values)], [15, 16, *[0] * 16, 1, 2, 3]),
+        ([(at(0), values)], [0, 0, *values, 0, 0, 0]),
+        ([], [0] * 21),
+    ]
+    check(joined, "array<struct<start: date, y: array<double>>>", cases)
 
 
 def test_quantiles_interpolate(check):

@@ -56,21 +56,3 @@ def last_values(values: ColumnOrName, count: int) -> Column:
 def cycle_at(values: ColumnOrName, position: Column) -> Column:
     """The element at a zero-based position of the endlessly repeated array; null if it is empty."""
     return F.get(values, F.try_mod(position, F.size(values)))
-
-
-def dense_values(points: ColumnOrName, first_ds: Column, last_ds: Column) -> Column:
-    """One value per day from ``first_ds`` through ``last_ds``, 0 on days without a point.
-
-    ``points`` is an array of ``(ds, y)`` in order of distinct days within that range.
-    """
-    day_before = F.date_sub(first_ds, 1)
-
-    def zeros(after: Column, through: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), F.datediff(through, F.coalesce(after, day_before)))
-
-    def gap_and_value(point: Column, position: Column) -> Column:
-        gap = zeros(F.get(points, position - 1)["ds"], F.date_sub(point["ds"], 1))
-        return F.concat(gap, F.array(point["y"]))
-
-    last_point = F.try_element_at(points, F.lit(-1))
-    return F.concat(F.flatten(F.transform(points, gap_and_value)), zeros(last_point["ds"], last_ds))

@@ -29,6 +29,11 @@ def months_since(day: ColumnOrName, origin: dt.date) -> Column:
     return (F.year(day) - origin.year) * 12 + F.month(day) - origin.month
 
 
+def period_start(day: ColumnOrName, length: int) -> Column:
+    """The first day of the day's period, with periods of ``length`` days laid out from 1970."""
+    return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(length)))
+
+
 def days_inclusive(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The number of days from ``first`` through ``last``."""
     return F.datediff(last, first) + 1

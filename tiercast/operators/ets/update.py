@@ -7,15 +7,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.arrays import array_mean, dense_values, lagged_product_sum, sum_of_squares
+from tiercast.functions.arrays import array_mean, lagged_product_sum, sum_of_squares
 from tiercast.functions.columns import evaluated_once
 from tiercast.functions.numbers import is_finite
+from tiercast.functions.stretches import join_stretches, stretch_start
 from tiercast.kernels.arrow import to_matrix, to_vector
 from tiercast.kernels.smoothing import Smoother
 from tiercast.operators.blocks import map_blocks
 from tiercast.operators.ets.fit import STATE_SCHEMA
 from tiercast.operators.ets.forecast import has_usable_weights
-from tiercast.operators.series import NODE, Calendar, daily_totals, sorted_points
+from tiercast.operators.series import NODE, Calendar, sorted_stretches, stretch_totals
 
 LJUNG_BOX_LAGS = 7
 MIN_ERROR_VARIANCE = 1e-9
@@ -72,19 +73,20 @@ def roll_forward(models: DataFrame, history: DataFrame) -> DataFrame:
     oldest_model = Calendar.of(models, "last_ds").first_ds
     # Days that every model has seen lose their date, so they collapse before the shuffle.
     recent = history.withColumn("ds", F.when(F.col("ds") > oldest_model, F.col("ds")))
-    series = daily_totals(recent, NODE).groupBy(*NODE).agg(sorted_points().alias("points"))
+    series = stretch_totals(recent, NODE).groupBy(*NODE).agg(sorted_stretches().alias("stretches"))
 
     problem = F.when(F.col("last_ds").isNull(), "no_model").when(
         ~(has_usable_weights() & _has_finite_states()), "unusable_model"
     )
-    unseen = F.filter("points", lambda point: point["ds"] > F.col("last_ds"))
-    new_values = dense_values("points", F.date_add("last_ds", 1), last_day)
+    next_day = F.date_add("last_ds", 1)
+    unseen = F.filter("stretches", lambda stretch: stretch["start"] >= stretch_start(next_day))
+    new_values = join_stretches("stretches", next_day, last_day)
     inputs = (
         series.join(models, "unique_id", "left")
-        .withColumn("points", evaluated_once(unseen))
+        .withColumn("stretches", evaluated_once(unseen))
         .withColumns({"problem": problem, "y": F.coalesce(new_values, F.array())})
         .withColumns({"days": F.size("y"), "last_ds": F.date_add("last_ds", F.size("y"))})
-        .drop("points")
+        .drop("stretches")
     )
     outputs = f"{STATE_SCHEMA}, errors array<double>"
     updated = map_blocks(inputs, _observe_block, outputs, alike=["problem", *model_shape()])

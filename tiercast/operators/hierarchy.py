@@ -17,12 +17,14 @@ from tiercast.functions.node_ids import (
     SEPARATOR,
     UNKNOWN_LABEL,
     as_trimmed_segment,
+    depth_of,
     node_id,
     parent_of,
     path_ids,
     split_node_id,
 )
-from tiercast.functions.numbers import finite_or_zero
+from tiercast.functions.stretches import sum_stretches
+from tiercast.operators.series import stretch_totals
 
 
 def level_prefixes(levels: Sequence[str]) -> list[list[str]]:
@@ -75,8 +77,16 @@ def aggregate_levels(
 
 def hierarchy_rollup(panel: DataFrame, levels: Sequence[str]) -> DataFrame:
     """The series of every node, on the days on which one of its leaves has a row."""
-    totals = aggregate_levels(panel, levels, ["ds"], F.sum(finite_or_zero("y")).alias("y"))
-    return totals.select("unique_id", "ds", "depth", "y")
+    fed = stretch_totals(panel, levels).select(
+        F.explode(path_ids(*levels)).alias("unique_id"), "start", "y"
+    )
+    totals = fed.groupBy("unique_id", "start").agg(sum_stretches("y").alias("y"))
+    return (
+        totals.withColumn("depth", depth_of("unique_id"))
+        .select("unique_id", "depth", "start", F.posexplode("y").alias("position", "y"))
+        .where(F.col("y").isNotNull())
+        .select("unique_id", F.date_add("start", F.col("position")).alias("ds"), "depth", "y")
+    )
 
 
 def summing_matrix(panel: DataFrame, levels: Sequence[str]) -> DataFrame:

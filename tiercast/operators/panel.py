@@ -3,22 +3,19 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import local_time
 from tiercast.functions.node_ids import ROOT_LABEL
 from tiercast.operators.sales import PERIOD
-from tiercast.operators.series import PAIR, Calendar, daily_totals, zero_fill
-from tiercast.runtime.workspace import checkpoint
+from tiercast.operators.series import PAIR, fill_stretches, merge_stretches, spread, stretch_totals
 
 DEFAULT_PERIODS = 34
 
 
-def series_periods(sales: DataFrame, keys: Sequence[str] = PAIR, period: str = PERIOD) -> DataFrame:
-    """Per series, the exact number of ``periods`` in which it has a row, whatever the quantity."""
-    counted = sales.dropna(subset=list(keys)).groupBy(*keys)
-    return counted.agg(F.count_distinct(period).cast("int").alias("periods"))
+def _has_periods(found: Column, periods: int, at_least: bool) -> Column:
+    return found >= periods if at_least else found == periods
 
 
 def complete_series_keys(
@@ -28,10 +25,18 @@ def complete_series_keys(
     at_least: bool = False,
     period: str = PERIOD,
 ) -> DataFrame:
-    """The keys of the series with rows in exactly, or ``at_least``, that many periods."""
-    found = F.col("periods")
-    enough = found >= periods if at_least else found == periods
-    return series_periods(sales, keys, period).where(enough).select(*keys)
+    """The keys of the series with rows, of any quantity, in exactly or ``at_least`` ``periods``."""
+    counted = sales.dropna(subset=list(keys)).groupBy(*keys).agg(F.count_distinct(period).alias("n"))
+    return counted.where(_has_periods(F.col("n"), periods, at_least)).select(*keys)
+
+
+def with_periods(totals: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """Add each series' number of ``periods`` to sales that are already summed per day and period.
+
+    Compared with joining :func:`complete_series_keys`, this saves a second pass over the sales.
+    """
+    found = F.size(F.collect_set(PERIOD).over(Window.partitionBy(*keys)))
+    return totals.dropna(subset=list(keys)).withColumn("periods", found)
 
 
 def keep_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -51,6 +56,12 @@ def add_total_level(rows: DataFrame, label: str = ROOT_LABEL) -> DataFrame:
     return rows.withColumn("total", F.lit(label))
 
 
+def _stretches_by_period(
+    sales: DataFrame, keys: Sequence[str], values: Sequence[str] = ("y",), by: Sequence[str] = ()
+) -> DataFrame:
+    return with_periods(spread(stretch_totals(sales, [*keys, PERIOD, *by], values), *keys), keys)
+
+
 def complete_panel(
     sales: DataFrame,
     keys: Sequence[str] = PAIR,
@@ -61,16 +72,16 @@ def complete_panel(
 
     Series are dropped before the fill, so the others never widen the calendar.
     """
-    complete = complete_series_keys(sales, keys, periods, at_least)
-    return add_total_level(zero_fill(keep_series(daily_totals(sales, keys), complete), keys))
+    kept = _stretches_by_period(sales, keys).where(_has_periods(F.col("periods"), periods, at_least))
+    return add_total_level(fill_stretches(merge_stretches(kept, keys), keys))
 
 
 def ragged_panel(sales: DataFrame, min_periods: int, keys: Sequence[str] = PAIR) -> DataFrame:
     """Series with at least ``min_periods``, each from its own first day to a common last day."""
-    kept = series_periods(sales, keys).where(F.col("periods") >= min_periods)
-    daily = daily_totals(sales, keys).join(kept, list(keys))
-    panel = add_total_level(zero_fill(daily, [*keys, "periods"], leading_zeros=False))
-    return panel.select(*keys, "ds", "y", "total", "periods")
+    kept = _stretches_by_period(sales, keys).where(F.col("periods") >= min_periods)
+    series = [*keys, "periods"]
+    panel = fill_stretches(merge_stretches(kept, series), series, leading_zeros=False)
+    return add_total_level(panel).select(*keys, "ds", "y", "total", "periods")
 
 
 def panel_as_of(
@@ -81,13 +92,17 @@ def panel_as_of(
     Only rows received before that moment choose the series, set the calendar and make up ``y``.
     ``y_final`` is the same day with the rows that arrived later.
     """
-    is_known = F.col("received_at") < local_time(known_before)
-    complete = complete_series_keys(sales.where(is_known), keys, periods)
-    daily = sales.groupBy(*keys, "ds").agg(
-        F.sum(F.when(is_known, F.col("y")).otherwise(0.0)).alias("y"),
-        F.sum("y").alias("y_final"),
-        F.bool_or(is_known).alias("is_known"),
+
+    def if_known(*names: str) -> dict[str, Column]:
+        return {name: F.when(F.col("is_known"), F.col(name)) for name in names}
+
+    values = ["y", "y_final"]
+    marked = sales.withColumns(
+        {"is_known": F.col("received_at") < local_time(known_before), "y_final": F.col("y")}
+    ).withColumns(if_known(PERIOD, "y"))
+    kept = (
+        _stretches_by_period(marked, keys, values, by=["is_known"])
+        .where(F.col("periods") == periods)
+        .withColumns(if_known("first_ds", "last_ds"))
     )
-    daily = checkpoint(keep_series(daily, complete))
-    calendar = Calendar.of(daily.where("is_known"))
-    return zero_fill(daily.where(calendar.contains()), keys, ["y", "y_final"], calendar)
+    return fill_stretches(merge_stretches(kept, keys, values), keys, values)

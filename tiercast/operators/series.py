@@ -1,8 +1,8 @@
-"""Daily series in their three shapes: sparse rows, zero-filled rows and one array per series.
+"""Daily series in their shapes: sparse rows, stretches, zero-filled rows and one array per series.
 
-All of them first sum rows per series and day. That aggregation combines before the shuffle and
-spreads a busy series over its days, so whatever is grouped by series afterwards has at most one
-row per calendar day, however many rows the series came in.
+Every shape starts by summing rows per series and day, or per series and stretch of days. That
+aggregation combines before the shuffle and spreads a busy series over its days, so whatever is
+grouped by series afterwards is bounded by the calendar, however many rows the series came in.
 """
 
 import datetime as dt
@@ -13,9 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.functions.arrays import dense_values
 from tiercast.functions.columns import ColumnOrName, as_column, evaluated_once
-from tiercast.functions.numbers import finite_or_zero
+from tiercast.functions.numbers import finite_or_zero, or_zero
+from tiercast.functions.stretches import (
+    join_stretches,
+    stretch_start,
+    sum_into_stretch,
+    sum_stretches,
+    with_zeros,
+)
 from tiercast.runtime.workspace import checkpoint
 
 NODE = ("unique_id",)
@@ -94,45 +100,99 @@ def calendar_grid(series: DataFrame, calendar: Calendar) -> DataFrame:
     return series.withColumn("ds", F.explode(calendar.all_days()))
 
 
-def daily_totals(
+def daily_totals(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """One row per series and day that has rows. Repeats add; a null or non-finite ``y`` is 0."""
+    return rows.groupBy(*keys, "ds").agg(F.sum(finite_or_zero("y")).alias("y"))
+
+
+def stretch_totals(
     rows: DataFrame, keys: Sequence[str] = PAIR, values: Sequence[str] = ("y",)
 ) -> DataFrame:
-    """One row per series and day that has rows. Repeats add; null or non-finite values are 0."""
-    return rows.groupBy(*keys, "ds").agg(*[F.sum(finite_or_zero(v)).alias(v) for v in values])
+    """The same sums as :func:`daily_totals`, in one row per series and stretch.
+
+    A row has the stretch's ``start``, the ``first_ds`` and ``last_ds`` on which it has rows, and
+    one array for each of ``values``.
+    """
+    placed = rows.select(
+        *keys,
+        "ds",
+        stretch_start("ds").alias("start"),
+        F.datediff("ds", stretch_start("ds")).alias("position"),
+        *[finite_or_zero(value).alias(value) for value in values],
+    )
+    return placed.groupBy(*keys, "start").agg(
+        F.min("ds").alias("first_ds"),
+        F.max("ds").alias("last_ds"),
+        *[sum_into_stretch(value, "position").alias(value) for value in values],
+    )
+
+
+def merge_stretches(
+    stretches: DataFrame, keys: Sequence[str], values: Sequence[str] = ("y",)
+) -> DataFrame:
+    """Sum :func:`stretch_totals` further, to fewer keys."""
+    return stretches.groupBy(*keys, "start").agg(
+        F.min("first_ds").alias("first_ds"),
+        F.max("last_ds").alias("last_ds"),
+        *[sum_stretches(value).alias(value) for value in values],
+    )
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply; left to itself, Spark sizes tasks by their input."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
-def zero_fill(
-    daily: DataFrame,
+def fill_stretches(
+    stretches: DataFrame,
     keys: Sequence[str] = PAIR,
     values: Sequence[str] = ("y",),
     calendar: Calendar | None = None,
     leading_zeros: bool = True,
 ) -> DataFrame:
-    """Give every series of :func:`daily_totals` a row on each calendar day, with 0 where it is new.
+    """One row per series and calendar day, with 0 on the days without rows.
 
-    The calendar defaults to the span of ``daily``. Without ``leading_zeros`` a series starts at its
-    own first row. Each row generates the gap that follows it, so the zeros are never shuffled.
+    The calendar defaults to the span of all series. Without ``leading_zeros`` a series starts at its
+    own first row. Each stretch generates the gap that follows it, so the zeros are never shuffled.
     """
-    in_order = Window.partitionBy(*keys).orderBy("ds")
-    spans = daily.withColumns(
-        {"is_first": F.lag("ds").over(in_order).isNull(), "next_ds": F.lead("ds").over(in_order)}
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    spans = stretches.withColumns(
+        {
+            "is_first": F.lag("start").over(in_order).isNull(),
+            "end": F.date_sub(F.lead("start").over(in_order), 1),
+        }
     )
     if calendar is None:
         spans = checkpoint(spans)
-        calendar = Calendar.of(spans)
-    start = F.when(F.col("is_first") & leading_zeros, calendar.first_ds).otherwise(F.col("ds"))
-    end = F.coalesce(F.date_sub("next_ds", 1), calendar.last_ds)
-    observed = F.col("day") == F.col("ds")
-    return spans.withColumn("day", F.explode(F.sequence(start, end))).select(
-        *keys,
-        F.col("day").alias("ds"),
-        *[F.when(observed, F.col(value)).otherwise(0.0).alias(value) for value in values],
+        calendar = Calendar(*spans.agg(F.min("first_ds"), F.max("last_ds")).first())
+    opening = calendar.first_ds if leading_zeros else F.col("first_ds")
+    first = F.when(F.col("is_first"), opening).otherwise(F.greatest("start", calendar.first_ds))
+    last = F.least("end", calendar.last_ds)
+    positions = F.sequence(F.datediff(first, "start"), F.datediff(last, "start"))
+    position = F.col("position")
+    return (
+        spans.where(first <= last)
+        .withColumn("position", F.explode(positions))
+        .select(
+            *keys,
+            F.date_add("start", position).alias("ds"),
+            *[or_zero(F.get(value, position)).alias(value) for value in values],
+        )
     )
 
 
-def sorted_points() -> Column:
-    """Aggregate: the ``(ds, y)`` of a series of daily totals in order, without undated rows."""
-    return F.sort_array(F.collect_list(F.when(F.col("ds").isNotNull(), F.struct("ds", "y"))))
+def zero_fill(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The daily totals of every series on every day that ``rows`` span, with 0 where it has none."""
+    stretches = spread(stretch_totals(rows, keys), *keys)
+    return fill_stretches(stretches, keys, calendar=Calendar.of(rows))
+
+
+def sorted_stretches() -> Column:
+    """Aggregate: a series' ``(start, y)`` in order and with zeros, leaving out undated rows."""
+    stretch = F.struct("start", with_zeros("y").alias("y"))
+    return F.sort_array(F.collect_list(F.when(F.col("start").isNotNull(), stretch)))
 
 
 def pack_series(rows: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
@@ -143,16 +203,17 @@ def pack_series(rows: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
     first, last, row_count = rows.agg(F.min("ds"), F.max("ds"), F.count("*")).first()
     calendar = Calendar(first, last)
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    y = join_stretches("stretches", calendar.first_ds, calendar.last_ds)
     return (
-        daily_totals(rows, keys)
+        stretch_totals(rows, keys)
         .repartition(max(cores, math.ceil(row_count / ROWS_PER_TASK)), *keys)
         .groupBy(*keys)
-        .agg(sorted_points().alias("points"))
+        .agg(sorted_stretches().alias("stretches"))
         .select(
             *keys,
             calendar.first_ds.alias("first_ds"),
             calendar.last_ds.alias("last_ds"),
-            evaluated_once(dense_values("points", calendar.first_ds, calendar.last_ds)).alias("y"),
+            evaluated_once(y).alias("y"),
         )
     )
 

@@ -13,9 +13,9 @@ from tiercast.operators.hierarchy import restore_keys, with_labels
 from tiercast.operators.models.autoregression import fit_autoregression
 from tiercast.operators.models.baselines import simple_forecasts
 from tiercast.operators.models.sparse_demand import demand_rates, launch_curves
-from tiercast.operators.panel import add_total_level, complete_series_keys, keep_series
+from tiercast.operators.panel import DEFAULT_PERIODS, add_total_level, keep_series, with_periods
 from tiercast.operators.reconcile.tree import latest_forecasts
-from tiercast.operators.sales import sales_calendar, used_sales
+from tiercast.operators.sales import PERIOD, sales_calendar, used_sales
 from tiercast.operators.series import NODE, PAIR, daily_totals, distinct_series, pack_series
 from tiercast.plans import forecast
 from tiercast.plans.aggregate import build_hierarchy, bundle_node_series
@@ -121,9 +121,9 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def intermittent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily demand rate for every pair that the completeness rule drops."""
     raw = read_table(spark, data_dir, "daily_sales")
-    sales = used_sales(raw)
-    dropped = daily_totals(sales).join(complete_series_keys(sales), list(PAIR), "left_anti")
-    return demand_rates(dropped, sales_calendar(raw))
+    counted = with_periods(daily_totals(used_sales(raw), [*PAIR, PERIOD]))
+    dropped = counted.where(counted["periods"] != DEFAULT_PERIODS)
+    return demand_rates(daily_totals(dropped), sales_calendar(raw))
 
 
 def cold_start_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,7 @@ def series_calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaf panel with repeated days summed and missing days and values set to 0."""
-    rows = read_table(spark, data_dir, "leaf_panel")
-    return series.zero_fill(series.daily_totals(rows), calendar=series.Calendar.of(rows))
+    return series.zero_fill(read_table(spark, data_dir, "leaf_panel"))
 
 
 def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiercast.functions.dates import period_start
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources import files
 from tiercast.sources.versions import Version, current_version, next_version, require_version
@@ -136,7 +137,7 @@ class StoredTable:
         """The first day of a row's period, whose length is fixed by the table's first commit."""
         configured = self.spark.conf.get(PARTITION_DAYS_SETTING, str(DEFAULT_PARTITION_DAYS))
         days = version.details.setdefault("partition_days", int(configured))
-        return F.date_sub(self.partition_by, F.pmod(F.unix_date(self.partition_by), F.lit(days)))
+        return period_start(self.partition_by, days)
 
     def _touched(self, version: Version, rows: DataFrame) -> set[str]:
         if self.partition_by is None:

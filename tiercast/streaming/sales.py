@@ -52,7 +52,7 @@ def start_node_totals(
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep the table ``totals``: daily sales of each shop and the chain, with and without late rows."""
-    table = StoredTable(raw.sparkSession, f"{path}/totals", "ds")
+    table = StoredTable(raw.sparkSession, f"{path}/totals")
     is_late = arrival_delay() > late_after_days
     totals = (
         used_sales(raw)
