@@ -11,7 +11,7 @@ from tiercast.sources import files
 
 @contextmanager
 def stopping_at_commit(path: str, after: int = 0) -> Iterator[None]:
-    """Expect the block to fail on a commit to ``path``, once ``after`` commits have gone through."""
+    """Expect the block to fail on a commit to ``path``, once ``after`` have gone through."""
     write_json, commits = files.write_json, count()
 
     def write_or_stop(spark, target, content):
@@ -19,6 +19,6 @@ def stopping_at_commit(path: str, after: int = 0) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         write_json(spark, target, content)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(files, "write_json", write_or_stop)
         yield

@@ -57,7 +57,8 @@ def test_sample_holds_a_tenth_of_each_shops_series_whole(spark, data, folder):
     assert sample.weight.tolist() == [series[shop] / quotas[shop] for shop in sample.shop_id]
     whole = daily.merge(sample[["shop_id", "item_id", "weight"]].drop_duplicates())
     keys = ["shop_id", "item_id", "ds"]
-    pd.testing.assert_frame_equal(*(t.sort_values(keys, ignore_index=True) for t in (sample, whole)))
+    sample, whole = (rows.sort_values(keys, ignore_index=True) for rows in (sample, whole))
+    pd.testing.assert_frame_equal(sample, whole)
 
 
 def test_sample_depends_on_the_seed_but_not_on_order_repeats_or_values(spark):

@@ -52,7 +52,8 @@ def test_end_to_end_holds_its_own_against_the_recent_mean(spark, data, tmp_path)
     forecast = wide(export, "y_hat", PAIR).iloc[:20]
     pairs = forecast.columns.intersection(panel.columns)
     actual, mean = panel[pairs].iloc[-20:], panel[pairs].iloc[-50:-20].mean()
-    assert (squared_error(forecast[pairs], actual) <= 1.1 * squared_error(mean, actual)).mean() > 0.7
+    ours = squared_error(forecast[pairs], actual)
+    assert (ours <= 1.1 * squared_error(mean, actual)).mean() > 0.7
 
 
 @pytest.mark.parametrize("folder", ["odd", "empty"])

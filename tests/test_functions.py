@@ -1,7 +1,10 @@
 """Column expressions on hand-picked values."""
 
+import contextlib
 import datetime as dt
 import math
+import re
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +31,21 @@ def test_sales_dates(check):
     check(dates.parse_sales_date, "string", [*good, *[(text, None) for text in bad]])
 
 
+def test_every_misspelling_of_two_characters_in_a_date_is_noticed(check):
+    def expected(text):
+        match = re.fullmatch(r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})", text)
+        with contextlib.suppress(ValueError):
+            return match and dt.date(*map(int, reversed(match.groups())))
+        return None
+
+    texts = set()
+    for places in combinations(range(10), 2):
+        for characters in product("013.-+ T\né", repeat=2):
+            changes = dict(zip(places, characters))
+            texts.add("".join(changes.get(at, old) for at, old in enumerate("30.11.2020")))
+    check(dates.parse_sales_date, "string", [(text, expected(text)) for text in texts])
+
+
 def test_strict_dates_raise(check):
     with pytest.raises(Exception, match="bad sales date: 31.02.2023"):
         check(lambda text: dates.parse_sales_date(text, strict=True), "string", [("31.02.2023", 0)])
@@ -41,7 +59,7 @@ def test_non_finite_numbers(check):
 
 
 def test_parents_and_depths(check):
-    cases = [("Total", None), ("Total/1/é", "Total/1"), ("Total//5", "Total/"), ("/", ""), ("", None)]
+    cases = [("T", None), ("T/1/é", "T/1"), ("T//5", "T/"), ("/", ""), ("", None)]
     check(node_ids.parent_of, "string", cases)
     check(node_ids.depth_of, "string", [(node, node.count("/") + 1) for node, _ in cases])
 
@@ -70,9 +88,14 @@ def test_labels_become_single_segments(check):
 
 def test_csv_fields(check):
     # The malformed lines are made up for the test.
-    cases = [("a,, b,", ["a", "", " b", ""]), ('"a,""b""",,""', ['a,"b"', "", ""]), ('"",', ["", ""])]
+    cases = [("a,, b,", ["a", "", " b", ""]), ('"a,""b""",,""', ['a,"b"', "", ""])]
+    cases += [('"",', ["", ""])]
     cases += [(line, None) for line in ('a"b', '"a"b', '"a', ' "a"', '"a" ,b', '"""')]
-    check(lambda line: F.transform(csv_lines.split_fields(line), csv_lines.unquote), "string", cases)
+
+    def fields(line):
+        return F.transform(csv_lines.split_fields(line), csv_lines.unquote)
+
+    check(fields, "string", cases)
 
 
 def test_stretches_join_with_zeros_at_both_ends_and_in_the_gaps(check):

@@ -104,14 +104,15 @@ def test_fixed_total_holds_also_at_zero_and_frees_a_missing_root(spark, task_nod
     assert_nonnegative_optimum(solved, is_third_level, fixed_roots=True)
 
 
-@both_solvers
+@pytest.mark.parametrize("task_nodes", [1000, 6, 0], ids=["at_once", "in_parts", "across_tasks"])
 def test_each_draw_is_reconciled_like_a_single_forecast(spark, task_nodes):
-    rows = [(node, day(0), list(ys)) for node, ys in zip(NODES, zip(*CASES)) if node != "Total/10"]
+    rows = [(node, day(0), ys * 10) for node, ys in zip(NODES, zip(*CASES)) if node != "Total/10"]
     drawn = frame(spark, "unique_id string, ds date, draws array<double>", rows)
-    tree = forecast_tree(leaves_at_depth(drawn))
-    solved = dict(rows_of(least_squares.nonnegative_draws(tree, 4, task_nodes), "unique_id", "draws"))
+    solved = least_squares.nonnegative_draws(forecast_tree(leaves_at_depth(drawn)), 40, task_nodes)
+    solved = dict(rows_of(solved, "unique_id", "draws"))
     singly = least_squares.nonnegative(small_tree(spark, [(*c[:2], None, *c[3:]) for c in CASES]))
-    np.testing.assert_allclose([solved[leaf] for leaf in NODES[3:]], leaf_values(singly).T)
+    expected = np.tile(leaf_values(singly).T, 10)
+    np.testing.assert_allclose([solved[leaf] for leaf in NODES[3:]], expected)
     np.testing.assert_allclose(solved["Total/10"], solved["Total/10/10"])
 
 
@@ -232,4 +233,5 @@ def test_rounding_gives_spare_units_to_the_numerically_lower_key(spark):
     rows = [("T", 10, 1, 0.5), ("T", 9, 10, 0.25), ("T", 9, 2, 0.25), ("T", 9, 3, -4.0)]
     forecasts = frame(spark, "total string, shop_id bigint, item_id bigint, y_rec double", rows)
     rounded = round_coherently(forecasts, ["total", "shop_id", "item_id"])
-    assert rows_of(rounded.where("units > 0")) == [("T", 1.0, 1), ("T/9", 0.5, 1), ("T/9/2", 0.25, 1)]
+    with_units = rows_of(rounded.where("units > 0"))
+    assert with_units == [("T", 1.0, 1), ("T/9", 0.5, 1), ("T/9/2", 0.25, 1)]

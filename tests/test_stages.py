@@ -146,7 +146,7 @@ class TestForecast:
         bundle_node_series(series, str(tmp_path / "bundle"))
         return str(tmp_path / "bundle")
 
-    def test_all_levels_are_reconciled_before_the_leaves_are_exported(self, spark, bundle_path, path):
+    def test_all_levels_are_reconciled_before_leaves_are_exported(self, spark, bundle_path, path):
         export = batch_forecast(spark, bundle_path, path, 1, RUN_TIME)
         assert export.path == f"{path}/{EXPORT_NAME}"
         written = read_export(export.path).sort_values(["shop_id", "item_id"])

@@ -88,7 +88,8 @@ def test_an_older_correction_does_not_undo_a_deletion(spark, path, deliver_twice
     second = [(4, "set", 1, 1, day(0), 3.0, NOON), (9, "hold", 1, 1, day(0), 1.0, NOON)]
     start = corrections.start_overrides
     before, after = deliver_twice(start, "sales_corrections", "overrides", first, second)
-    assert (before, after) == ([(1, 1, day(0), 5, True, None, 1)], [(1, 1, day(0), 5, True, None, 2)])
+    assert before == [(1, 1, day(0), 5, True, None, 1)]
+    assert after == [(1, 1, day(0), 5, True, None, 2)]
     assert rows_of(load_table(spark, f"{path}/quarantine"), "correction_id") == [(9,)]
 
 
@@ -102,7 +103,8 @@ def test_a_reissued_parent_moves_the_leaves_of_its_day_only(deliver_twice):
 
 
 def test_forecast_errors_are_scored_on_each_pairs_sum_so_far(spark, deliver_twice):
-    rows = [(NOON, day(-1), day(at), 0.0, 3.0, "Total", 1, item) for at in (0, 1) for item in (1, 2)]
+    cells = [(at, item) for at in (0, 1) for item in (1, 2)]
+    rows = [(NOON, day(-1), day(at), 0.0, 3.0, "Total", 1, item) for at, item in cells]
 
     def start(raw, path):
         return forecasts.start_forecast_errors(raw, frame(spark, "forecast_archive", rows), path)

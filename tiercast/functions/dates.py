@@ -11,14 +11,30 @@ from tiercast.functions.columns import ColumnOrName, as_column
 SALES_DATE_PATTERN = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
 
 
+def _from_parts(day: Column, month: Column, year: Column) -> Column:
+    return F.concat_ws("-", year, month, day).try_cast("date")
+
+
 def parse_sales_date(text: ColumnOrName, strict: bool = False) -> Column:
-    """The date written as ``day.month.year``; anything else is null, or an error if ``strict``."""
+    """The date written as ``day.month.year``; anything else is null, or an error if ``strict``.
+
+    Parsing dates is most of the cost of reading sales. The usual ``dd.mm.yyyy`` is therefore cut at
+    fixed bytes, without the pattern. The cast checks its digits, except that it would let the day
+    end in a space or a 'T'.
+    """
     text = as_column(text)
-    day = F.substring_index(text, ".", 1)
+    as_bytes = text.cast("binary")
+
+    def cut(start: int, length: int = 1) -> Column:
+        return F.substring(as_bytes, start, length).cast("string")
+
+    has_usual_dots = (F.octet_length(text) == 10) & (cut(3) == ".") & (cut(6) == ".")
+    is_usual = has_usual_dots & cut(2).between("0", "9") & ~text.endswith("0000")
+    day, year = F.substring_index(text, ".", 1), F.substring_index(text, ".", -1)
     month = F.substring_index(F.substring_index(text, ".", 2), ".", -1)
-    year = F.substring_index(text, ".", -1)
-    iso_text = F.concat_ws("-", year, month, day)
-    parsed = F.when(text.rlike(SALES_DATE_PATTERN), iso_text.try_cast("date"))
+    parsed = F.when(is_usual, _from_parts(cut(1, 2), cut(4, 2), cut(7, 4))).when(
+        text.rlike(SALES_DATE_PATTERN), _from_parts(day, month, year)
+    )
     if not strict:
         return parsed
     return F.coalesce(parsed, F.raise_error(F.format_string("bad sales date: %s", text)))

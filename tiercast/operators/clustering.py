@@ -51,13 +51,13 @@ def _iterate(points: DataFrame, clusters: int, unsettled_share: float) -> tuple[
     """Lloyd's method: the centres that assign the final clusters, and those clusters' means."""
     seeds = points.distinct().orderBy(F.xxhash64("profile"), "profile").limit(clusters)
     centres, previous = [seed.profile for seed in seeds.collect()], None
-    mean = F.array(*[F.avg(F.col("profile")[at]) for at in range(WEEKDAYS)])
+    mean = F.array(*[F.avg(F.col("profile")[at]) for at in range(WEEKDAYS)]).alias("mean")
     for _ in range(MAX_ITERATIONS):
         has_moved = F.col("cluster_id") != _nearest(previous or centres)["cluster_id"]
         members = (
             points.withColumn("cluster_id", _nearest(centres)["cluster_id"])
             .groupBy("cluster_id")
-            .agg(mean.alias("mean"), F.count("*").alias("size"), F.count_if(has_moved).alias("moved"))
+            .agg(mean, F.count("*").alias("size"), F.count_if(has_moved).alias("moved"))
             .collect()
         )
         moved, size = sum(row.moved for row in members), sum(row.size for row in members)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.numbers import floor_at_zero, is_finite, or_zero, root_mean_square
@@ -11,6 +11,8 @@ from tiercast.operators.hierarchy import aggregate_levels
 from tiercast.operators.panel import add_total_level, keep_series
 from tiercast.operators.sales import sales_calendar, used_sales
 from tiercast.operators.series import PAIR, PAIR_DAY, Calendar, daily_totals, distinct_series
+from tiercast.runtime.actions import concurrently
+from tiercast.runtime.workspace import checkpoint, work_table
 
 LEVEL_LABELS = ("total", "shop", "item")
 ERROR_PERCENTILES = (5, 50, 95, 99)
@@ -18,11 +20,20 @@ ERROR_PERCENTILES = (5, 50, 95, 99)
 QUANTILE_ACCURACY = 10_000
 
 
+def _join_actuals(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add each pair's sales ``y`` on the day forecast.
+
+    Both sides grow with the data, and a compressed file's size says little about the daily totals
+    made from it, so neither is left to be broadcast on an estimate.
+    """
+    joined = forecasts.join(daily.hint("merge"), list(PAIR_DAY), "left")
+    return joined.withColumn("y", or_zero("y"))
+
+
 def with_actuals(forecasts: DataFrame, raw: DataFrame, days: Calendar) -> DataFrame:
     """The forecasts for ``days`` with the pair's sales ``y``; other days' sales aren't shuffled."""
-    actuals = daily_totals(used_sales(raw).where(days.contains()))
-    joined = forecasts.where(days.contains()).join(actuals, list(PAIR_DAY), "left")
-    return joined.withColumn("y", or_zero("y"))
+    daily = daily_totals(used_sales(raw).where(days.contains()))
+    return _join_actuals(forecasts.where(days.contains()), daily)
 
 
 def _elapsed_days(archive: DataFrame, raw: DataFrame) -> Calendar:
@@ -60,21 +71,24 @@ def error_quantiles(
     return summaries.select("horizon", "n", *columns)
 
 
-def _daily_changes(daily: DataFrame, calendar: Calendar) -> DataFrame:
-    """The non-zero day-to-day changes of sparse series, without filling in their zeros.
+def _summed_changes(daily: DataFrame, calendar: Calendar, merge_before: Column) -> DataFrame:
+    """Per pair and day, the absolute and the squared change of sparse series from the day before.
 
-    A day's sales are a step up on that day and a step down on the next.
+    A day's sales are a step up on that day and a step down on the next, so the zeros needn't
+    be filled in. The days before ``merge_before`` are summed into that day.
     """
     steps = F.array(
         F.struct("ds", F.col("y").alias("change")),
         F.struct(F.date_add("ds", 1).alias("ds"), (-F.col("y")).alias("change")),
     )
     return (
-        daily.select(*PAIR, F.inline(steps))
+        daily.repartition(*PAIR)
+        .select(*PAIR, F.inline(steps))
         .where(calendar.contains() & (F.col("ds") > calendar.first_ds))
-        .repartition(*PAIR)
         .groupBy(*PAIR_DAY)
         .agg(F.sum("change").alias("change"))
+        .groupBy(*PAIR, F.greatest("ds", merge_before).alias("ds"))
+        .agg(F.sum(F.abs("change")).alias("absolute"), F.sum(F.pow("change", 2)).alias("squared"))
     )
 
 
@@ -84,12 +98,17 @@ def scaled_errors(archive: DataFrame, raw: DataFrame) -> DataFrame:
     ``mase`` compares mean absolute values and ``rmsse`` root mean squares (Hyndman and Koehler,
     2006). Both are null for a pair whose sales never changed.
     """
-    calendar = sales_calendar(raw)
-    run = ["run_at", "last_ds", *PAIR]
-    days = calendar.overlap(Calendar.of(archive))
-    error = F.col("y_rec") - F.col("y")
+    calendar, cutoffs, pairs = concurrently(
+        raw.sparkSession,
+        lambda: sales_calendar(raw),
+        lambda: Calendar.of(archive, "last_ds"),
+        lambda: work_table(distinct_series(archive), "forecast-pairs"),
+    )
+    history = checkpoint(keep_series(daily_totals(used_sales(raw)), pairs))
+    run, error = ["run_at", "last_ds", *PAIR], F.col("y_rec") - F.col("y")
+    recent = history.where(Calendar.of(archive).contains())
     errors = (
-        with_actuals(published_forecasts(archive), raw, days)
+        _join_actuals(published_forecasts(archive.where(calendar.contains())), recent)
         .groupBy(*run)
         .agg(
             F.count("*").cast("int").alias("days"),
@@ -97,17 +116,19 @@ def scaled_errors(archive: DataFrame, raw: DataFrame) -> DataFrame:
             root_mean_square(error).alias("rmse"),
         )
     )
-    history = keep_series(daily_totals(used_sales(raw)), distinct_series(archive))
-    change = F.when(F.col("ds") <= F.col("last_ds"), F.col("change"))
-    steps = F.datediff(F.least("last_ds", calendar.last_ds), calendar.first_ds)
-    mean_change = F.try_divide(F.sum(F.abs(change)), steps)
-    rms_change = F.sqrt(F.try_divide(F.sum(change * change), steps))
+
+    def mean_seen(change: str) -> Column:
+        seen = F.sum(F.when(F.col("ds") <= F.col("last_ds"), F.col(change)))
+        last_seen = F.least("last_ds", calendar.last_ds)
+        return F.try_divide(seen, F.datediff(last_seen, calendar.first_ds))
+
+    changes = _summed_changes(history, calendar, cutoffs.first_ds)
     return (
-        errors.join(_daily_changes(history, calendar), list(PAIR), "left")
+        errors.join(changes.hint("merge"), list(PAIR), "left")
         .groupBy(*run, "days")
         .agg(
-            F.try_divide(F.first("mae"), mean_change).alias("mase"),
-            F.try_divide(F.first("rmse"), rms_change).alias("rmsse"),
+            F.try_divide(F.first("mae"), mean_seen("absolute")).alias("mase"),
+            F.try_divide(F.first("rmse"), F.sqrt(mean_seen("squared"))).alias("rmsse"),
         )
     )
 
@@ -202,14 +223,13 @@ def shop_day_errors(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
 
     Both inputs have one row per pair and day.
     """
-    y = or_zero("y")
     return (
-        forecasts.join(actuals, list(PAIR_DAY), "left")
+        _join_actuals(forecasts, actuals)
         .groupBy("shop_id", "ds")
         .agg(
             F.count("*").alias("pairs"),
             F.sum("y_rec").alias("y_rec"),
-            F.sum(y).alias("y"),
-            F.sum(F.abs(F.col("y_rec") - y)).alias("abs_error"),
+            F.sum("y").alias("y"),
+            F.sum(F.abs(F.col("y_rec") - F.col("y"))).alias("abs_error"),
         )
     )

@@ -76,11 +76,16 @@ def aggregate_levels(
 
 
 def hierarchy_rollup(panel: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """The series of every node, on the days on which one of its leaves has a row."""
-    fed = stretch_totals(panel, levels).select(
-        F.explode(path_ids(*levels)).alias("unique_id"), "start", "y"
-    )
-    totals = fed.groupBy("unique_id", "start").agg(sum_stretches("y").alias("y"))
+    """The series of every node, on the days on which one of its leaves has a row.
+
+    The panel is shuffled once, into leaves. Parents are summed from those, mostly within each task.
+    """
+    leaves = stretch_totals(panel, levels)
+    totals = leaves.select(node_id(*levels).alias("unique_id"), "start", "y")
+    if len(levels) > 1:
+        fed = leaves.select(F.explode(path_ids(*levels[:-1])).alias("unique_id"), "start", "y")
+        parents = fed.groupBy("unique_id", "start").agg(sum_stretches("y").alias("y"))
+        totals = totals.unionByName(parents)
     return (
         totals.withColumn("depth", depth_of("unique_id"))
         .select("unique_id", "depth", "start", F.posexplode("y").alias("position", "y"))

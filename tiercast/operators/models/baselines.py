@@ -43,10 +43,13 @@ def simple_forecasts(packed: DataFrame, horizon: int = 30, season_length: int =
 def each_origin(stride: int, min_known: int) -> Column:
     """Generator: how many days of ``y`` were known ``stride``, twice ``stride``, ... days ago."""
     latest = F.size("y") - stride
-    return F.explode(F.when(latest >= min_known, F.sequence(latest, F.lit(min_known), F.lit(-stride))))
+    origins = F.sequence(latest, F.lit(min_known), F.lit(-stride))
+    return F.explode(F.when(latest >= min_known, origins))
 
 
-def score_simple_methods(packed: DataFrame, horizon: int = 30, season_length: int = 30) -> DataFrame:
+def score_simple_methods(
+    packed: DataFrame, horizon: int = 30, season_length: int = 30
+) -> DataFrame:
     """Per series and method, the ``mae`` over all past cutoffs and whether it ``is_best``.
 
     Cutoffs lie one horizon apart and need two cycles of history. The methods repeat the last day,
@@ -73,5 +76,6 @@ def score_simple_methods(packed: DataFrame, horizon: int = 30, season_length: in
         .agg(F.count_if(ahead == 0).cast("int").alias("folds"), *errors)
         .withColumn("best", F.coalesce(*[F.when(F.col(m) <= good_enough, m) for m in METHODS]))
         .unpivot([*keys, "folds", "best"], list(METHODS), "method", "mae")
-        .select(*keys, "method", "folds", "mae", (F.col("method") == F.col("best")).alias("is_best"))
+        .withColumn("is_best", F.col("method") == F.col("best"))
+        .select(*keys, "method", "folds", "mae", "is_best")
     )

@@ -113,7 +113,9 @@ def _features(packed: DataFrame, known: Column, horizon: int) -> DataFrame:
     )
 
 
-def train_global_model(packed: DataFrame, labels: Sequence[str], horizon: int = 30) -> PipelineModel:
+def train_global_model(
+    packed: DataFrame, labels: Sequence[str], horizon: int = 30
+) -> PipelineModel:
     """Fit on every day after the first ``LOOKBACK``, each seen from an origin in whole horizons.
 
     ``labels`` are text columns of ``packed``. Series need ``LOOKBACK + horizon`` days. The normal
@@ -131,7 +133,7 @@ def train_global_model(packed: DataFrame, labels: Sequence[str], horizon: int =
 
 
 def predict_global_model(model: PipelineModel, packed: DataFrame, horizon: int = 30) -> DataFrame:
-    """Per series and future day, the 30-day mean ``y_naive`` and the model's non-negative ``y_hat``."""
+    """Per series and future day, the 30-day mean ``y_naive`` and a non-negative ``y_hat``."""
     y_hat = F.col("y_naive") + or_zero(finite_or_null(F.col("prediction") * F.col("scale")))
     return model.transform(_features(packed, F.size("y"), horizon)).select(
         *series_keys(packed), "ds", "y_naive", floor_at_zero(y_hat).alias("y_hat")

@@ -10,11 +10,13 @@ from tiercast.functions.dates import local_time
 from tiercast.functions.node_ids import ROOT_LABEL
 from tiercast.operators.sales import PERIOD
 from tiercast.operators.series import PAIR, fill_stretches, merge_stretches, spread, stretch_totals
+from tiercast.runtime.workspace import work_table
 
 DEFAULT_PERIODS = 34
 
 
-def _has_periods(found: Column, periods: int, at_least: bool) -> Column:
+def _has_periods(periods: int, at_least: bool) -> Column:
+    found = F.col("periods")
     return found >= periods if at_least else found == periods
 
 
@@ -26,8 +28,9 @@ def complete_series_keys(
     period: str = PERIOD,
 ) -> DataFrame:
     """The keys of the series with rows, of any quantity, in exactly or ``at_least`` ``periods``."""
-    counted = sales.dropna(subset=list(keys)).groupBy(*keys).agg(F.count_distinct(period).alias("n"))
-    return counted.where(_has_periods(F.col("n"), periods, at_least)).select(*keys)
+    series = sales.dropna(subset=list(keys)).groupBy(*keys)
+    counted = series.agg(F.count_distinct(period).alias("periods"))
+    return counted.where(_has_periods(periods, at_least)).select(*keys)
 
 
 def with_periods(totals: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -44,6 +47,20 @@ def keep_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, wanted.columns, "left_semi")
 
 
+def keep_complete_series(
+    sales: DataFrame,
+    keys: Sequence[str] = PAIR,
+    periods: int = DEFAULT_PERIODS,
+    at_least: bool = False,
+) -> DataFrame:
+    """All rows of the complete series, unchanged.
+
+    The keys are written first. Knowing their true size, Spark can spare the sales a shuffle.
+    """
+    complete = complete_series_keys(sales, keys, periods, at_least)
+    return keep_series(sales, work_table(complete, "complete-series"))
+
+
 def select_model_columns(
     rows: DataFrame, keys: Sequence[str] = PAIR, time: str = "ds", value: str = "item_cnt_day"
 ) -> DataFrame:
@@ -72,7 +89,7 @@ def complete_panel(
 
     Series are dropped before the fill, so the others never widen the calendar.
     """
-    kept = _stretches_by_period(sales, keys).where(_has_periods(F.col("periods"), periods, at_least))
+    kept = _stretches_by_period(sales, keys).where(_has_periods(periods, at_least))
     return add_total_level(fill_stretches(merge_stretches(kept, keys), keys))
 
 

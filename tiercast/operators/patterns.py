@@ -84,7 +84,7 @@ def decompose(packed: DataFrame, season_length: int = 30) -> DataFrame:
 
 
 def season_scores(packed: DataFrame, max_length: int) -> DataFrame:
-    """Per series, the array of ``scores`` of season lengths from 1; null without two longest cycles.
+    """Per series, the ``scores`` of season lengths from 1; null without two of the longest cycles.
 
     A score is the generalised cross-validation error of the detrended series around the means of
     its cycle positions. In SQL this would multiply the rows by ``max_length``.

@@ -145,7 +145,7 @@ def panel_readiness(panel: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
 
 
 def tree_problems(series: DataFrame, models: DataFrame, leaf_depth: int = 3) -> DataFrame:
-    """One row per node and ``problem`` that keeps series and models from forming one proper tree."""
+    """One row per node and ``problem`` that keeps series and models from forming a proper tree."""
     ids = series.groupBy("unique_id").agg(F.max("ds").alias("last_ds"))
     yes = F.lit(True)
     # Left joins that only add a flag: each right side has one row per id.

@@ -25,8 +25,8 @@ from tiercast.runtime.workspace import checkpoint, work_table
 
 # A day of this many nodes takes a task well under a second and about 50 MB.
 TASK_NODES = 250_000
-# A node with this many draws takes as much memory as one more node.
-DRAWS_PER_NODE = 8
+# Of so large a day, a task holds this many draws at a time, and of a smaller day more.
+TASK_DRAWS = 25
 
 
 def largest_group(nodes: DataFrame, by: Sequence[str]) -> int:
@@ -127,22 +127,32 @@ def variance_weights(tree: DataFrame, models: DataFrame, task_nodes: int = TASK_
 
 def _solve_draws(group: pa.Table) -> pa.Table:
     forest, variance = forest_of(group), np.ones(len(group))
-    targets = np.maximum(to_matrix(group["draws"]), 0.0).T
-    solved = np.stack([forest.solve(target, variance, True)[0] for target in targets], axis=1)
-    return group.drop_columns("draws").append_column("draws", to_lists(solved))
+    targets = np.maximum(to_matrix(group["draws"]).T, 0.0, order="C")
+    solved = np.stack([forest.solve(target, variance, True)[0] for target in targets])
+    return group.drop_columns("draws").append_column("draws", to_lists(solved.T))
 
 
 def nonnegative_draws(tree: DataFrame, draws: int, task_nodes: int = TASK_NODES) -> DataFrame:
-    """Reconcile each position of the arrays ``draws`` as :func:`nonnegative` does one forecast."""
+    """Reconcile each position of the arrays ``draws`` as :func:`nonnegative` does one forecast.
+
+    Draws are independent, so where a day's draws don't fit one task they are solved in parts.
+    """
     no_forecasts = F.array_repeat(F.lit(None).cast("double"), draws)
-    nodes = checkpoint(tree.withColumn("draws", F.coalesce("draws", no_forecasts)))
-    if largest_group(nodes, DAY) * (1 + draws / DRAWS_PER_NODE) <= task_nodes:
-        nodes = nodes.withColumn("parent_id", parent_of("unique_id"))
-        return nodes.groupBy(*DAY).applyInArrow(_solve_draws, nodes.schema).drop("parent_id")
-    others = [name for name in tree.columns if name != "draws"]
-    single = nodes.select(*others, F.posexplode("draws").alias("draw", "value"))
-    solved = least_squares(
-        single, floor_at_zero("value"), nonnegative=True, by=[*DAY, "draw"], task_nodes=task_nodes
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("draw", "y_rec")))
-    return solved.groupBy(*others).agg(in_order["y_rec"].alias("draws")).select(*tree.columns)
+    inputs = {"parent_id": parent_of("unique_id"), "draws": F.coalesce("draws", no_forecasts)}
+    nodes = checkpoint(tree.withColumns(inputs))
+    day_nodes = max(largest_group(nodes, DAY), 1)
+    width = TASK_DRAWS * task_nodes // day_nodes if day_nodes <= task_nodes else 1
+    firsts = F.explode(F.sequence(F.lit(1), F.lit(draws), F.lit(width)))
+    parts = nodes.withColumn("part", firsts).withColumn("draws", F.slice("draws", "part", width))
+    by = [*DAY, "part"]
+    if day_nodes <= task_nodes:
+        solved = parts.groupBy(*by).applyInArrow(_solve_draws, parts.schema)
+    else:
+        target = floor_at_zero(F.col("draws")[0])
+        solved = least_squares(parts, target, nonnegative=True, by=by, task_nodes=task_nodes)
+        solved = solved.withColumn("draws", F.array("y_rec"))
+    if width < draws:
+        in_order = F.sort_array(F.collect_list(F.struct("part", "draws")))
+        others = [name for name in tree.columns if name != "draws"]
+        solved = solved.groupBy(*others).agg(F.flatten(in_order["draws"]).alias("draws"))
+    return solved.select(*tree.columns)

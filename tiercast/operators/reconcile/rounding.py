@@ -15,7 +15,9 @@ from tiercast.runtime.workspace import checkpoint
 DEMAND_DECIMALS = 4
 
 
-def round_coherently(forecasts: DataFrame, levels: Sequence[str], value: str = "y_rec") -> DataFrame:
+def round_coherently(
+    forecasts: DataFrame, levels: Sequence[str], value: str = "y_rec"
+) -> DataFrame:
     """Every node's summed ``demand`` and the whole ``units`` that it is given.
 
     A root's demand is rounded half up. Each child gets its demand rounded down, and the parent's

@@ -42,9 +42,9 @@ class Calendar:
     last: dt.date | None
 
     @classmethod
-    def of(cls, rows: DataFrame, column: ColumnOrName = "ds") -> "Calendar":
-        """The calendar that a date column spans. Runs one aggregation."""
-        return cls(*date_bounds(rows, column).first())
+    def of(cls, rows: DataFrame, first: str = "ds", last: str | None = None) -> "Calendar":
+        """The calendar within the :func:`date_bounds` of ``rows``. Runs one aggregation."""
+        return cls(*date_bounds(rows, first, last).first())
 
     @property
     def days(self) -> int:
@@ -73,21 +73,15 @@ class Calendar:
             return F.array().cast("array<date>")
         return F.sequence(self.first_ds, self.last_ds)
 
-    def overlap(self, other: "Calendar") -> "Calendar":
-        """The days that lie in both calendars."""
-        if not (self.days and other.days):
-            return Calendar(None, None)
-        return Calendar(max(self.first, other.first), min(self.last, other.last))
 
+def date_bounds(rows: DataFrame, first: str = "ds", last: str | None = None) -> DataFrame:
+    """One row with the earliest day of the column ``first`` and the latest of it or ``last``."""
+    return rows.agg(F.min(first).alias("first_ds"), F.max(last or first).alias("last_ds"))
 
-def date_bounds(rows: DataFrame, column: ColumnOrName = "ds") -> DataFrame:
-    """One row with the ``first_ds`` and ``last_ds`` of all rows."""
-    return rows.agg(F.min(column).alias("first_ds"), F.max(column).alias("last_ds"))
 
-
-def daily_calendar(rows: DataFrame) -> DataFrame:
-    """One row ``ds`` for every day from the first to the last day of ``rows``."""
-    return date_bounds(rows).select(F.explode(F.sequence("first_ds", "last_ds")).alias("ds"))
+def daily_calendar(bounds: DataFrame) -> DataFrame:
+    """One row ``ds`` for every day within :func:`date_bounds`."""
+    return bounds.select(F.explode(F.sequence("first_ds", "last_ds")).alias("ds"))
 
 
 def distinct_series(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -139,7 +133,7 @@ def merge_stretches(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply; left to itself, Spark sizes tasks by their input."""
+    """Partition rows that are about to multiply, as Spark would size tasks by their input alone."""
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
@@ -154,7 +148,7 @@ def fill_stretches(
 ) -> DataFrame:
     """One row per series and calendar day, with 0 on the days without rows.
 
-    The calendar defaults to the span of all series. Without ``leading_zeros`` a series starts at its
+    The calendar defaults to the span of all series. Without ``leading_zeros`` each starts at its
     own first row. Each stretch generates the gap that follows it, so the zeros are never shuffled.
     """
     in_order = Window.partitionBy(*keys).orderBy("start")
@@ -166,7 +160,7 @@ def fill_stretches(
     )
     if calendar is None:
         spans = checkpoint(spans)
-        calendar = Calendar(*spans.agg(F.min("first_ds"), F.max("last_ds")).first())
+        calendar = Calendar.of(spans, "first_ds", "last_ds")
     opening = calendar.first_ds if leading_zeros else F.col("first_ds")
     first = F.when(F.col("is_first"), opening).otherwise(F.greatest("start", calendar.first_ds))
     last = F.least("end", calendar.last_ds)
@@ -184,7 +178,7 @@ def fill_stretches(
 
 
 def zero_fill(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """The daily totals of every series on every day that ``rows`` span, with 0 where it has none."""
+    """The daily totals of every series on every day that ``rows`` span; 0 where it has none."""
     stretches = spread(stretch_totals(rows, keys), *keys)
     return fill_stretches(stretches, keys, calendar=Calendar.of(rows))
 

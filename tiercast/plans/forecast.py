@@ -72,7 +72,8 @@ def batch_forecast(
     if not all_levels:
         leaves = filter_level(rows, bundle.level_tags, bundle.settings.levels)
         rows = restore_keys(leaves, bundle.level_types)
-    left_out = distinct_series(bundle.series, NODE).join(bundle.level_tags, "unique_id", "left_anti")
+    series_ids = distinct_series(bundle.series, NODE)
+    left_out = series_ids.join(bundle.level_tags, "unique_id", "left_anti")
     return _export(rows, left_out, output_path, run_time)
 
 

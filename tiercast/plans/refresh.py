@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiercast.operators.hierarchy import aggregate_levels, hierarchy_rollup
 from tiercast.operators.panel import DEFAULT_PERIODS, add_total_level
 from tiercast.operators.sales import PERIOD, used_sales
-from tiercast.operators.series import PAIR, PAIR_DAY, Calendar
+from tiercast.operators.series import PAIR, PAIR_DAY, Calendar, spread
 from tiercast.sources.bundle import DEFAULT_LEVELS
 from tiercast.sources.stored_table import Load, StoredTable
 
@@ -85,7 +85,8 @@ class HierarchyStore:
         is_new = F.col("batch") == batch
         history = self.pair_days.read().where(is_new | F.lit(bool(membership_changed)))
         sign = is_leaf.cast("int") - (was_leaf & ~is_new).cast("int")
-        signed = history.join(leaves, list(PAIR)).where(sign != 0).withColumn("y", sign * F.col("y"))
+        signed = history.join(leaves, list(PAIR)).where(sign != 0)
+        signed = signed.withColumn("y", sign * F.col("y"))
         added = hierarchy_rollup(signed, DEFAULT_LEVELS).drop("depth")
         cells = _changed_cells(leaves, Calendar(*bounds[:2]), Calendar(*bounds[2:]))
         return added.withColumn("is_gone", F.lit(False)).unionByName(cells)
@@ -110,9 +111,8 @@ def _changed_cells(leaves: DataFrame, old: Calendar, new: Calendar) -> DataFrame
         .otherwise(F.concat(days_outside(old, new), days_outside(new, old)))
     )
     is_gone = ~(F.col("is_node") & new.contains())
-    return nodes.withColumn("ds", F.explode(days)).select(
-        "unique_id", "ds", F.lit(0.0).alias("y"), is_gone.alias("is_gone")
-    )
+    cells = spread(nodes, "unique_id").withColumn("ds", F.explode(days))
+    return cells.select("unique_id", "ds", F.lit(0.0).alias("y"), is_gone.alias("is_gone"))
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:

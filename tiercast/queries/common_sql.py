@@ -131,7 +131,8 @@ rolled AS (
 NONNEGATIVE_LEAVES = f"""
 ranked AS (
     SELECT leaf.*, greatest(leaf.y_hat, 0) AS own,
-        if(shop.y_hat < 0, 0, shop.y_hat) AS shop_hat, if(root.y_hat < 0, 0, root.y_hat) AS root_hat,
+        if(shop.y_hat < 0, 0, shop.y_hat) AS shop_hat,
+        if(root.y_hat < 0, 0, root.y_hat) AS root_hat,
         row_number() OVER by_size AS k, sum(greatest(leaf.y_hat, 0)) OVER by_size AS top_sum
     FROM (SELECT *, {PARENT} AS shop_node, split_part(unique_id, '/', 1) AS root_node FROM leaves)
         AS leaf

@@ -5,11 +5,11 @@ from tiercast.queries.common_sql import DENSE_LEAVES, DENSE_NODES, USED_SALES
 SEASONAL_DECOMPOSITION = f"""
 WITH {DENSE_NODES},
 trended AS (
-    SELECT *, if(t BETWEEN 15 AND n - 16, (sum(y) OVER outer_days + sum(y) OVER inner_days) / 60, NULL)
+    SELECT *, if(t BETWEEN 15 AND n - 16, (sum(y) OVER wide + sum(y) OVER narrow) / 60, NULL)
         AS trend
     FROM dense
-    WINDOW outer_days AS (PARTITION BY unique_id ORDER BY t ROWS BETWEEN 15 PRECEDING AND 15 FOLLOWING),
-        inner_days AS (PARTITION BY unique_id ORDER BY t ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING)
+    WINDOW wide AS (PARTITION BY unique_id ORDER BY t ROWS BETWEEN 15 PRECEDING AND 15 FOLLOWING),
+        narrow AS (PARTITION BY unique_id ORDER BY t ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING)
 ),
 seasons AS (
     SELECT unique_id, t % 30 AS place,

@@ -80,18 +80,18 @@ def complete_series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_complete_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable sales of the pairs that have rows in exactly 34 months."""
-    sales = _sales(spark, data_dir)
-    return panel.keep_series(sales, panel.complete_series_keys(sales)).drop("y")
+    return panel.keep_complete_series(_sales(spark, data_dir)).drop("y")
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day on which a complete pair has a row."""
-    return series.date_bounds(keep_complete_series(spark, data_dir))
+    complete = series_completeness(spark, data_dir).where("is_complete")
+    return series.date_bounds(complete, "first_ds", "last_ds")
 
 
 def daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first to the last on which a complete pair has a row."""
-    return series.daily_calendar(keep_complete_series(spark, data_dir))
+    return series.daily_calendar(date_bounds(spark, data_dir))
 
 
 def series_calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:

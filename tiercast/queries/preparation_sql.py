@@ -58,7 +58,7 @@ texts AS (
     LEFT JOIN (SELECT file_name, fields AS names FROM lines WHERE line_no = 1) USING (file_name)
     WHERE line_no > 1 AND line <> ''
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN NOT coalesce(list_has_all(
             names, ['date', 'date_block_num', 'shop_id', 'item_id', 'item_cnt_day']
@@ -78,7 +78,7 @@ SELECT file_name, line_no, status,
     if(status = 'ok', try_cast(shop AS BIGINT), NULL) AS shop_id,
     if(status = 'ok', try_cast(item AS BIGINT), NULL) AS item_id,
     if(status = 'ok', try_cast(quantity AS DOUBLE), NULL) AS item_cnt_day
-FROM judged
+FROM checked
 """
 
 PARSE_SALES_DATE = f"WITH {DATED_SALES} SELECT * EXCLUDE (date, y) FROM dated"
@@ -128,7 +128,7 @@ GROUP BY threshold
 
 SERIES_CHURN = f"""
 WITH {USED_SALES},
-judged AS (
+checked AS (
     SELECT shop_id, block, list_has_all(blocks, generate_series(block - 11, block)) AS is_in,
         list_has_all(blocks, generate_series(block - 12, block - 1)) AS was_in
     FROM (
@@ -139,7 +139,7 @@ judged AS (
 SELECT shop_id, block::INT AS date_block_num, count(*) FILTER (is_in) AS eligible,
     count(*) FILTER (is_in AND NOT was_in) AS entered,
     count(*) FILTER (was_in AND NOT is_in) AS dropped
-FROM judged WHERE is_in OR was_in GROUP BY ALL
+FROM checked WHERE is_in OR was_in GROUP BY ALL
 """
 
 # The true values that approx_series_counts estimates.

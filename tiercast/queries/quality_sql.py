@@ -50,7 +50,9 @@ FROM (
 """
 
 VALIDATE_BUNDLE = f"""
-WITH ids AS (SELECT unique_id, {PARENT} AS parent, max(ds) AS last_ds FROM node_history GROUP BY ALL)
+WITH ids AS (
+    SELECT unique_id, {PARENT} AS parent, max(ds) AS last_ds FROM node_history GROUP BY ALL
+)
 SELECT unique_id, 'bad_id' AS problem
 FROM ids WHERE NOT regexp_full_match(unique_id, 'Total(/{NUMBER}){{0,2}}')
 UNION ALL

@@ -13,7 +13,9 @@ base AS (SELECT * FROM latest),
 leaves AS (SELECT * FROM latest WHERE {DEPTH} = 3)"""
 
 _PLACED = f"""{BASE_AND_LEAVES},
-placed AS (SELECT *, {PARENT} AS shop_node, split_part(unique_id, '/', 1) AS root_node FROM leaves)"""
+placed AS (
+    SELECT *, {PARENT} AS shop_node, split_part(unique_id, '/', 1) AS root_node FROM leaves
+)"""
 
 _ALL_LEVELS = """
 SELECT unique_id, ds, base.y_hat, y_rec

@@ -17,7 +17,7 @@ def _add_corrections(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def start_overrides(
     corrections: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the table ``overrides``: per pair and day the winning correction, and how many there were.
+    """Keep the table ``overrides``: per pair and day, the winning correction and their number.
 
     Deletions stay in the table, so a lower ``correction_id`` that arrives later can't undo them.
     Invalid corrections go to ``quarantine`` with a reason.

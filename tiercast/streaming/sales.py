@@ -19,7 +19,7 @@ LATE_AFTER_DAYS = 2
 
 
 def start_ingest(raw: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append typed sales to the table ``sales`` and unusable rows, with a reason, to ``quarantine``.
+    """Append typed sales to the table ``sales``, and unusable rows to ``quarantine``.
 
     A row equal to a stored one in all but ``received_at`` was resent and is dropped, however late.
     Only the stored periods that a batch touches are searched for it.
@@ -51,7 +51,7 @@ def start_node_totals(
     late_after_days: int = LATE_AFTER_DAYS,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep the table ``totals``: daily sales of each shop and the chain, with and without late rows."""
+    """Keep the table ``totals``: daily sales per shop and overall, with and without late rows."""
     table = StoredTable(raw.sparkSession, f"{path}/totals")
     is_late = arrival_delay() > late_after_days
     totals = (
@@ -94,7 +94,7 @@ def start_completeness(
     """Keep the table ``qualified``: the pairs seen in at least ``periods`` periods, and since when.
 
     The table ``sightings`` gains a row only when a pair shows a new period, or shows one earlier
-    than known, and only those pairs are judged again.
+    than known, and only those pairs are assessed again.
     """
     sightings = StoredTable(raw.sparkSession, f"{path}/sightings")
     qualified = StoredTable(raw.sparkSession, f"{path}/qualified")
@@ -114,7 +114,7 @@ def start_completeness(
         known = sightings.read()
         changed = distinct_series(known.where(F.col("batch") == load.number))
         times = F.col("times")
-        judged = (
+        assessed = (
             keep_series(known, changed)
             .repartition(*PAIR)
             .groupBy(*pair_period)
@@ -129,7 +129,7 @@ def start_completeness(
                 (F.size(times) == periods).alias("is_complete"),
             )
         )
-        qualified.upsert(judged, PAIR, load)
+        qualified.upsert(assessed, PAIR, load)
 
     return start_job(raw, path, take_batch, trigger)
 
