@@ -23,7 +23,7 @@ def test_series_counts_are_close_to_the_exact_ones(spark, data, folder):
     assert ((estimated - exact).abs() <= (0.05 * exact).clip(lower=3)).all(axis=None)
 
 
-def test_series_counts_stay_close_once_sketches_are_full(spark):
+def test_full_sketches_stay_close_and_ignore_order_and_repeats(spark):
     sales = spark.range(900_000).selectExpr(
         "id % 2 AS shop_id", "id % 400001 AS item_id", "int(id / 300000) AS date_block_num"
     )
@@ -31,6 +31,9 @@ def test_series_counts_stay_close_once_sketches_are_full(spark):
     for period, active, seen in rows_of(total, "date_block_num", "active_series", "seen_series"):
         assert active == pytest.approx(300_000, rel=0.03)
         assert seen == pytest.approx([300_000, 600_000, 800_002][period], rel=0.03)
+    repeated = estimated_series_counts(sales.union(sales).repartition(3))
+    estimates = ("unique_id", "active_series", "seen_series")
+    assert rows_of(repeated, *estimates) == rows_of(estimated_series_counts(sales), *estimates)
 
 
 @pytest.mark.parametrize("folder", ["plain", "odd", "empty"])

@@ -16,6 +16,8 @@ from tiercast.runtime.workspace import checkpoint
 
 WEEKDAYS = 7
 MAX_ITERATIONS = 300
+# Profiles are compared at this precision, so the order of a sum never decides a tie.
+DECIMALS = 12
 
 Centres = list[list[float]]
 
@@ -25,7 +27,7 @@ def weekday_profiles(panel: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     sold = floor_at_zero("y")
     total = F.sum(sold)
     shares = [F.try_divide(sum_where(F.weekday("ds") == at, sold), total) for at in range(WEEKDAYS)]
-    profile = F.when(total > 0, F.array(*shares))
+    profile = F.when(total > 0, F.array(*[F.round(share, DECIMALS) for share in shares]))
     return daily_totals(panel, keys).groupBy(*keys).agg(profile.alias("profile"))
 
 
@@ -44,7 +46,8 @@ def _nearest(centres: Centres) -> Column:
     def candidate(centre: Column, at: Column) -> Column:
         return F.struct(_squared_distance(centre).alias("distance"), at.alias("cluster_id"))
 
-    return F.array_min(F.transform(_literal(centres), candidate))
+    rounded = [[round(share, DECIMALS) for share in centre] for centre in centres]
+    return F.array_min(F.transform(_literal(rounded), candidate))
 
 
 def _iterate(points: DataFrame, clusters: int, unsettled_share: float) -> tuple[Centres, Centres]:

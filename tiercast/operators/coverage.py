@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.node_ids import ROOT_LABEL, path_ids
@@ -10,7 +10,8 @@ from tiercast.functions.numbers import sum_where
 from tiercast.operators.panel import DEFAULT_PERIODS
 from tiercast.operators.ranking import rank_within
 from tiercast.operators.sales import PERIOD
-from tiercast.operators.series import PAIR, daily_totals, distinct_series
+from tiercast.operators.series import PAIR, daily_totals, distinct_series, keep_series
+from tiercast.runtime.workspace import work_table
 
 # 2^14 registers: a standard error of 0.8% in at most 8 kB a sketch.
 SKETCH_PRECISION = 14
@@ -112,6 +113,11 @@ def churn(sales: DataFrame, window: int = 12, last_period: int = DEFAULT_PERIODS
     )
 
 
+def _estimate(sketch: str) -> Column:
+    """A sketch's count. Only once it has been merged is that independent of the order of rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimated_series_counts(sales: DataFrame) -> DataFrame:
     """Per period, for each shop and the total: rows, and estimates of active and seen-so-far pairs.
 
@@ -126,12 +132,13 @@ def estimated_series_counts(sales: DataFrame) -> DataFrame:
         .withColumn("unique_id", F.explode(path_ids(F.lit(ROOT_LABEL), "shop_id")))
         .groupBy("unique_id", PERIOD)
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
+        .withColumn("sketch_so_far", F.hll_union_agg("sketch").over(so_far))
         .select(
             "unique_id",
             PERIOD,
             "n_rows",
-            F.hll_sketch_estimate("sketch").alias("active_series"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("seen_series"),
+            _estimate("sketch").alias("active_series"),
+            _estimate("sketch_so_far").alias("seen_series"),
         )
     )
 
@@ -150,10 +157,11 @@ def stratified_sample(
     """
     lottery = F.xxhash64(F.lit(seed), *keys)
     quota = F.ceil(F.col("group_size") / one_in)
-    chosen = (
+    chosen = work_table(
         rank_within(distinct_series(panel, keys), strata, [lottery, *keys])
         .where(F.col("rank") <= quota)
-        .select(*keys, (F.col("group_size") / quota).alias("weight"))
+        .select(*keys, (F.col("group_size") / quota).alias("weight")),
+        "sampled-series",
     )
-    sampled = daily_totals(panel.join(chosen, list(keys)), [*keys, "weight"])
-    return sampled.select(*keys, "ds", "y", "weight")
+    sampled = keep_series(daily_totals(panel, keys), chosen.select(*keys))
+    return sampled.join(chosen, list(keys), "left")

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from tiercast.functions.numbers import floor_at_zero, is_finite, or_zero, root_mean_square
 from tiercast.operators.archive import current_forecasts, in_latest_run, published_forecasts
 from tiercast.operators.hierarchy import aggregate_levels
-from tiercast.operators.panel import add_total_level, keep_series
+from tiercast.operators.panel import add_total_level
 from tiercast.operators.sales import sales_calendar, used_sales
-from tiercast.operators.series import PAIR, PAIR_DAY, Calendar, daily_totals, distinct_series
+from tiercast.operators.series import (
+    PAIR,
+    PAIR_DAY,
+    Calendar,
+    daily_totals,
+    distinct_series,
+    keep_series,
+)
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint, work_table
 

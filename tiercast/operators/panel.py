@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tiercast.functions.dates import local_time
 from tiercast.functions.node_ids import ROOT_LABEL
 from tiercast.operators.sales import PERIOD
-from tiercast.operators.series import PAIR, fill_stretches, merge_stretches, spread, stretch_totals
+from tiercast.operators.series import (
+    PAIR,
+    fill_stretches,
+    keep_series,
+    merge_stretches,
+    spread,
+    stretch_totals,
+)
 from tiercast.runtime.workspace import work_table
 
 DEFAULT_PERIODS = 34
@@ -42,11 +49,6 @@ def with_periods(totals: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return totals.dropna(subset=list(keys)).withColumn("periods", found)
 
 
-def keep_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of the series in ``wanted``, whose columns are the keys."""
-    return rows.join(wanted, wanted.columns, "left_semi")
-
-
 def keep_complete_series(
     sales: DataFrame,
     keys: Sequence[str] = PAIR,
@@ -79,6 +81,17 @@ def _stretches_by_period(
     return with_periods(spread(stretch_totals(sales, [*keys, PERIOD, *by], values), *keys), keys)
 
 
+def complete_stretches(
+    sales: DataFrame,
+    keys: Sequence[str] = PAIR,
+    periods: int = DEFAULT_PERIODS,
+    at_least: bool = False,
+) -> DataFrame:
+    """The complete series before the fill, which is the cheapest point to join labels to them."""
+    kept = _stretches_by_period(sales, keys).where(_has_periods(periods, at_least))
+    return merge_stretches(kept, keys)
+
+
 def complete_panel(
     sales: DataFrame,
     keys: Sequence[str] = PAIR,
@@ -89,8 +102,7 @@ def complete_panel(
 
     Series are dropped before the fill, so the others never widen the calendar.
     """
-    kept = _stretches_by_period(sales, keys).where(_has_periods(periods, at_least))
-    return add_total_level(fill_stretches(merge_stretches(kept, keys), keys))
+    return add_total_level(fill_stretches(complete_stretches(sales, keys, periods, at_least), keys))
 
 
 def ragged_panel(sales: DataFrame, min_periods: int, keys: Sequence[str] = PAIR) -> DataFrame:

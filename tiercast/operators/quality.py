@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.columns import evaluated_once
 from tiercast.functions.dates import months_since, parse_sales_date
-from tiercast.functions.node_ids import ROOT_LABEL, depth_of, is_numbered_path, parent_of
-from tiercast.functions.numbers import finite_or_zero, is_finite, sum_where
+from tiercast.functions.node_ids import ROOT_LABEL, SEPARATOR, depth_of, is_numbered_path, parent_of
+from tiercast.functions.numbers import is_finite
 from tiercast.operators.sales import PERIOD, lacks_id
-from tiercast.operators.series import PAIR, PAIR_DAY, Calendar
+from tiercast.operators.series import (
+    NODE,
+    PAIR,
+    PAIR_DAY,
+    Calendar,
+    daily_totals,
+    distinct_series,
+    keep_series,
+)
+from tiercast.runtime.workspace import work_table
 
 SALES_RULES = (
     "missing_ids",
@@ -173,21 +182,13 @@ def tree_problems(series: DataFrame, models: DataFrame, leaf_depth: int = 3) ->
 
 def incoherent_days(series: DataFrame, tolerance: float = COHERENCE_TOLERANCE) -> DataFrame:
     """The days on which a parent differs from the sum of its direct children."""
-    parents = series.select(parent_of("unique_id").alias("unique_id")).distinct()
-    y = finite_or_zero("y").alias("y")
-    own = series.join(parents, "unique_id", "left_semi").select(
-        "unique_id", "ds", y, F.lit(True).alias("is_own")
-    )
-    from_children = series.select(
-        parent_of("unique_id").alias("unique_id"), "ds", y, F.lit(False).alias("is_own")
-    ).where(F.col("unique_id").isNotNull())
+    children = series.where(F.col("unique_id").contains(SEPARATOR))
+    summed = daily_totals(children.withColumn("unique_id", parent_of("unique_id")), NODE)
+    sums = work_table(summed.withColumnRenamed("y", "children_sum"), "children-sums")
+    own = keep_series(daily_totals(series, NODE), distinct_series(sums, NODE))
     return (
-        own.unionByName(from_children)
-        .groupBy("unique_id", "ds")
-        .agg(
-            sum_where(F.col("is_own"), "y").alias("y"),
-            sum_where(~F.col("is_own"), "y").alias("children_sum"),
-        )
+        own.join(sums, ["unique_id", "ds"], "full")
+        .fillna(0.0)
         .withColumn("gap", F.col("y") - F.col("children_sum"))
         .where(F.abs("gap") > tolerance)
     )

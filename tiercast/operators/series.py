@@ -89,6 +89,15 @@ def distinct_series(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return rows.select(*keys).distinct()
 
 
+def keep_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of ``wanted`` in all its columns.
+
+    Apply it to totals rather than to raw rows. If ``wanted`` is small, Catalyst still filters
+    before the aggregation; if it is not, the join meets no hot key.
+    """
+    return rows.join(wanted, wanted.columns, "left_semi")
+
+
 def calendar_grid(series: DataFrame, calendar: Calendar) -> DataFrame:
     """Every row of ``series`` on every day ``ds`` of the calendar, generated without a join."""
     return series.withColumn("ds", F.explode(calendar.all_days()))

@@ -12,8 +12,8 @@ from tiercast.operators.corrections import (
     winning_rows,
 )
 from tiercast.operators.hierarchy import hierarchy_rollup
-from tiercast.operators.panel import add_total_level, keep_series
-from tiercast.operators.series import PAIR_DAY, daily_totals
+from tiercast.operators.panel import add_total_level
+from tiercast.operators.series import PAIR_DAY, daily_totals, keep_series
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.bundle import DEFAULT_LEVELS

@@ -12,10 +12,9 @@ from tiercast.functions.node_ids import is_numbered_path
 from tiercast.operators.ets.fit import fit_auto_ets
 from tiercast.operators.ets.forecast import DEFAULT_HORIZON, ets_forecast, latest_models
 from tiercast.operators.hierarchy import filter_level, restore_keys
-from tiercast.operators.panel import keep_series
 from tiercast.operators.reconcile.least_squares import nonnegative
 from tiercast.operators.reconcile.tree import forecast_tree, leaves_at_depth
-from tiercast.operators.series import NODE, Calendar, distinct_series, pack_series
+from tiercast.operators.series import NODE, Calendar, distinct_series, keep_series, pack_series
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.bundle import DEFAULT_LEVEL_TYPES, Bundle, load_bundle

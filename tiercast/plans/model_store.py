@@ -9,8 +9,7 @@ from tiercast.functions.numbers import is_finite
 from tiercast.operators.ets.fit import MODEL_COLUMNS, fit_auto_ets
 from tiercast.operators.ets.forecast import latest_models
 from tiercast.operators.ets.update import roll_forward
-from tiercast.operators.panel import keep_series
-from tiercast.operators.series import NODE, Calendar, distinct_series, pack_series
+from tiercast.operators.series import NODE, Calendar, distinct_series, keep_series, pack_series
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.bundle import DEFAULT_SEASON_LENGTH

@@ -13,10 +13,17 @@ from tiercast.operators.hierarchy import restore_keys, with_labels
 from tiercast.operators.models.autoregression import fit_autoregression
 from tiercast.operators.models.baselines import simple_forecasts
 from tiercast.operators.models.sparse_demand import demand_rates, launch_curves
-from tiercast.operators.panel import DEFAULT_PERIODS, add_total_level, keep_series, with_periods
+from tiercast.operators.panel import DEFAULT_PERIODS, add_total_level, with_periods
 from tiercast.operators.reconcile.tree import latest_forecasts
 from tiercast.operators.sales import PERIOD, sales_calendar, used_sales
-from tiercast.operators.series import NODE, PAIR, daily_totals, distinct_series, pack_series
+from tiercast.operators.series import (
+    NODE,
+    PAIR,
+    daily_totals,
+    distinct_series,
+    keep_series,
+    pack_series,
+)
 from tiercast.plans import forecast
 from tiercast.plans.aggregate import build_hierarchy, bundle_node_series
 from tiercast.plans.backtest import challenge_with_global_model

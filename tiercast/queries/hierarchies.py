@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 
 from tiercast.functions import node_ids
 from tiercast.operators import hierarchy
-from tiercast.operators.panel import add_total_level, complete_panel
+from tiercast.operators.panel import add_total_level, complete_stretches
 from tiercast.operators.patterns import calendar_periods
 from tiercast.operators.sales import used_sales
-from tiercast.operators.series import NODE, distinct_series
+from tiercast.operators.series import NODE, distinct_series, fill_stretches
 from tiercast.plans import aggregate
 from tiercast.runtime.workspace import new_work_folder
 from tiercast.sources.bundle import DEFAULT_LEVEL_TYPES, DEFAULT_LEVELS
@@ -45,9 +45,10 @@ def build_product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a bundle for purchasing, of items over all shops under their categories."""
     sales = used_sales(read_table(spark, data_dir, "daily_sales"))
     catalog = read_table(spark, data_dir, "item_catalog")
-    items = complete_panel(sales, ["item_id"], at_least=True)
-    sorted_items = hierarchy.with_labels(items, catalog, "item_id", ["category"])
-    return _bundled_series(sorted_items, ["total", "category", "item_id"])
+    items = complete_stretches(sales, ["item_id"], at_least=True)
+    labelled = hierarchy.with_labels(items, catalog, "item_id", ["category"])
+    panel = add_total_level(fill_stretches(labelled, ["item_id", "category"]))
+    return _bundled_series(panel, ["total", "category", "item_id"])
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

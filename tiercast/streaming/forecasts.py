@@ -5,11 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiercast.operators.archive import current_forecasts
 from tiercast.operators.evaluation import shop_day_errors
-from tiercast.operators.panel import keep_series
 from tiercast.operators.reconcile.least_squares import nonnegative
 from tiercast.operators.reconcile.tree import DAY, forecast_tree, latest_forecasts, leaves_at_depth
 from tiercast.operators.sales import used_sales
-from tiercast.operators.series import Calendar, daily_totals, distinct_series
+from tiercast.operators.series import Calendar, daily_totals, distinct_series, keep_series
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.stored_table import Load, StoredTable, save_table
 from tiercast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job

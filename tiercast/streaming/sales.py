@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiercast.functions.node_ids import ROOT_LABEL, path_ids
 from tiercast.functions.numbers import finite_or_null, sum_where
-from tiercast.operators.panel import DEFAULT_PERIODS, keep_series
+from tiercast.operators.panel import DEFAULT_PERIODS
 from tiercast.operators.quality import arrival_delay, shop_silences
 from tiercast.operators.sales import PERIOD, rejected_sales, sales_calendar, used_sales
-from tiercast.operators.series import PAIR, Calendar, distinct_series
+from tiercast.operators.series import PAIR, Calendar, distinct_series, keep_series
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.stored_table import Load, StoredTable
