@@ -142,9 +142,13 @@ def merge_stretches(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply, as Spark would size tasks by their input alone."""
+    """Partition rows that are about to multiply, as Spark would size tasks by their input alone.
+
+    Every core gets a task, and an input of many files up to the session's shuffle partitions.
+    """
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(configured, len(rows.inputFiles()) or configured)
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 

@@ -1,6 +1,7 @@
 """File streams, and the wiring that makes a batch take effect exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -15,6 +16,8 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 # A batch of several files is read by several tasks, even if the files are small.
 _FILES_PER_BATCH = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_sizing_state = threading.Lock()
 
 
 def read_arrivals(
@@ -61,3 +64,25 @@ def start_job(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_small_aggregation(
+    totals: DataFrame,
+    path: str,
+    store: Callable[[DataFrame], None],
+    trigger: Trigger,
+    output_mode: str,
+) -> StreamingQuery:
+    """Start a streaming aggregation with a small state; ``store`` must be safe to repeat.
+
+    Spark gives the state one store for each shuffle partition that the session has at the start,
+    and each store writes a file per batch. So for that moment there is at most one per core.
+    """
+    spark = totals.sparkSession
+    with _sizing_state:
+        configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+        try:
+            return start_job(totals, path, lambda rows, load: store(rows), trigger, output_mode)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)

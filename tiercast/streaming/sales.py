@@ -13,7 +13,7 @@ from tiercast.operators.series import PAIR, Calendar, distinct_series, keep_seri
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.stored_table import Load, StoredTable
-from tiercast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
+from tiercast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job, start_small_aggregation
 
 LATE_AFTER_DAYS = 2
 
@@ -66,10 +66,10 @@ def start_node_totals(
         )
     )
 
-    def take_batch(changed: DataFrame, load: Load) -> None:
+    def store(changed: DataFrame) -> None:
         table.upsert(changed, ["unique_id", "ds"])
 
-    return start_job(totals, path, take_batch, trigger, output_mode="update")
+    return start_small_aggregation(totals, path, store, trigger, output_mode="update")
 
 
 def start_shop_silences(
@@ -81,11 +81,11 @@ def start_shop_silences(
     """
     table = StoredTable(raw.sparkSession, f"{path}/silences")
 
-    def take_batch(report_days: DataFrame, load: Load) -> None:
+    def store(report_days: DataFrame) -> None:
         table.replace(shop_silences(checkpoint(report_days), min_days))
 
     report_days = used_sales(raw).groupBy("shop_id", "ds").count()
-    return start_job(report_days, path, take_batch, trigger, output_mode="complete")
+    return start_small_aggregation(report_days, path, store, trigger, output_mode="complete")
 
 
 def start_completeness(
