@@ -1,5 +1,6 @@
 """Forecasts of the whole tables: their shape, their coherence and their accuracy on unseen days."""
 
+import datetime as dt
 import re
 from pathlib import Path
 
@@ -9,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import run_sql
-from tests.support.frames import dense_series, history, wide
+from tests.support.frames import day, dense_series, frame, history, rows_of, wide
 from tests.support.optimality import assert_nonnegative_optimum, path_of, summing_matrix
 from tests.support.variants import write_copy
-from tiercast.plans.backtest import rolling_backtest
-from tiercast.plans.quantiles import reconciled_futures, summarise_futures
+from tiercast.plans.assortment import forecast_assortment
+from tiercast.plans.backtest import compare_reconciliations, rolling_backtest
+from tiercast.plans.quantiles import reconciled_futures, stock_levels, summarise_futures
 from tiercast.queries import evaluation, forecasting, preparation_sql
-from tiercast.queries.common_sql import DENSE_LEAVES, DENSE_NODES
+from tiercast.queries.common_sql import DENSE_LEAVES, DENSE_NODES, PAIR_NODES, USED_SALES
 from tiercast.sources.tables import read_table
 
 PAIR = ["shop_id", "item_id"]
@@ -132,3 +134,60 @@ def test_quantiles_are_ordered_and_non_negative(spark, data, folder):
     result = forecasting.reconciled_forecast_quantiles(spark, data[folder]).toPandas()
     assert sorted(result.unique_id) == sorted(30 * list(nodes))
     assert (np.diff(result.loc[:, "p05":"p95"], prepend=0) >= 0).all()
+
+
+def test_stock_levels_come_from_summed_futures_not_summed_quantiles(spark):
+    rows = [("a", day(0), [0, 1, 9]), ("a", day(1), [9.0, 1.5, 0.5]), ("b", day(0), [0.0] * 3)]
+    futures = frame(spark, "unique_id string, ds date, draws array<double>", rows)
+    assert rows_of(stock_levels(futures, 1.0)) == [("a", 2, 7.0, 10, 3.0), ("b", 1, 0.0, 0, 0.0)]
+
+
+def test_stock_levels_cover_unseen_demand(spark, data, tmp_path):
+    series = dense_series(DENSE_NODES, data["plain"], "unique_id")
+    earlier = without_days_after(data["plain"], tmp_path, series.index[-15])
+    levels = forecasting.order_up_to_levels(spark, earlier).toPandas().set_index("unique_id")
+    scored = levels.assign(sold=series.iloc[-14:].sum()).dropna()
+    assert (scored.sold <= scored.order_up_to).mean() > 0.88
+    assert scored.order_up_to.sum() < 1.5 * scored.sold.sum()
+
+
+def test_reconciliation_methods_are_scored_on_withheld_days(spark):
+    levels = {"T": (23, 17), "T/2": (7, 11), "T/10": (3, 6)}
+    levels |= {"T/2/10": (4, 6), "T/2/11": (3, 5), "T/10/10": (3, 6)}
+    rows = history(spark, {node: [old] * 9 + [new] for node, (old, new) in levels.items()})
+    scores = compare_reconciliations(rows, horizon=1).toPandas()
+    mae = scores.pivot(index="method", columns="depth", values="mae")
+    assert mae.shape == (7, 3)
+    np.testing.assert_allclose(mae.loc[["ols", "nonnegative"]], 0, atol=1e-9)
+    np.testing.assert_allclose(mae.loc["bottom_up"], [7, 3.5, 7 / 3])
+    assert mae.loc["top_down", 1] == pytest.approx(6)
+
+
+def test_assortment_forecast_adds_up_and_beats_repeating_last_month(spark, data, tmp_path):
+    sql = f"WITH {USED_SALES} SELECT unnest({PAIR_NODES}) AS unique_id, ds, y FROM sold"
+    sold = run_sql(sql, data["plain"]).to_pandas()
+    cutoff = sold.ds.max() - dt.timedelta(31)
+    raw = read_table(spark, without_days_after(data["plain"], tmp_path, cutoff), "daily_sales")
+    nodes = forecast_assortment(raw, periods=33).toPandas().set_index("unique_id")
+    pairs = nodes.index[(nodes.index.str.count("/") == 2) & (nodes.method != "launches")]
+    assert set(nodes.index[nodes.method != "launches"]) == set(sold.unique_id[sold.ds <= cutoff])
+    assert nodes.y_rec.min() >= 0
+    sums = nodes.y_rec.drop("Total").groupby(lambda node: node.rpartition("/")[0]).sum()
+    np.testing.assert_allclose(sums, nodes.y_rec[sums.index], atol=1e-7)
+
+    def units(first_day):
+        in_month = sold.ds.map(lambda ds: first_day <= (ds - cutoff).days < first_day + 30)
+        return sold[in_month].groupby("unique_id").y.sum().reindex(nodes.index, fill_value=0)
+
+    actual, last_month = units(1), units(-29)
+    ours = squared_error(nodes.y_rec[pairs], actual[pairs])
+    assert ours < squared_error(last_month[pairs], actual[pairs])
+    assert nodes.y_rec["Total"] == pytest.approx(actual["Total"], rel=0.15)
+
+
+@pytest.mark.parametrize("folder", ["odd", "one_day", "empty"])
+def test_assortment_forecast_covers_every_pair(spark, data, folder):
+    nodes = forecasting.next_month_demand(spark, data[folder]).toPandas()
+    pairs = run_sql(preparation_sql.DISTINCT_SERIES, data[folder])
+    assert sum(bool(LEAF_ID.fullmatch(node)) for node in nodes.unique_id) == len(pairs)
+    assert nodes.unique_id.is_unique and (nodes.y_rec >= 0).all()

@@ -38,6 +38,14 @@ def test_a_load_is_taken_once(spark, table):
     assert table.loads() == {"s": 1, "other": 0}
 
 
+def test_compacting_keeps_the_rows_and_the_loads(table):
+    table.append(table.read(), Load("s", 1))
+    rows, folders = rows_of(table.read()), table.live_folders()
+    table.compact()
+    assert (rows_of(table.read()), table.loads()) == (rows, {"s": 1})
+    assert len(table.live_folders()) < len(folders)
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("y", F.when(F.col("key") == "b", F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):

@@ -22,10 +22,20 @@ class Forest:
         return totals[:-1]
 
     def solve(
-        self, target: np.ndarray, variance: np.ndarray, nonnegative: bool
+        self,
+        target: np.ndarray,
+        variance: np.ndarray,
+        nonnegative: bool,
+        likely_positive: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The reconciled value and the shift of every node; a NaN target means no forecast."""
+        """The reconciled value and the shift of every node; a NaN target means no forecast.
+
+        A guess at the positive leaves saves passes. However wrong it is, the shifts that it gives
+        are too high, so a leaf that is negative under them is 0 at the optimum.
+        """
         free = self.is_leaf.copy()
+        if likely_positive is not None:
+            free &= target + variance * self._shifts(target, variance, free & likely_positive) >= 0
         while True:
             shift = self._shifts(target, variance, free)
             values = np.where(free, target + variance * shift, 0.0)

@@ -17,16 +17,17 @@ from tiercast.operators.ets.update import block_smoother, model_shape
 def draw_futures(models: DataFrame, horizon: int, draws: int, seed: int = 0) -> DataFrame:
     """Per node and future day, the point forecast ``y_hat`` and the array ``draws``.
 
-    ``models`` were fitted with ``keep_errors`` on one calendar. For each future day, a draw picks
-    a past day and feeds every model the centred error that it made on that day. All nodes pick the
-    same days, so nodes that erred together in the past do so in each draw.
+    ``models`` were fitted with ``keep_errors`` on one calendar. A draw picks a past day and feeds
+    every model the centred errors that it made from that day on. So errors that came in runs do so
+    again, and as all nodes pick the same day, nodes that erred together do so in each draw.
     """
     if draws < 1:
         raise ValueError(f"at least one draw is needed, not {draws}")
     steps = each_step(horizon)
 
     def draw_block(errors: np.ndarray, block: pa.RecordBatch) -> Mapping[str, np.ndarray]:
-        past_days = np.random.default_rng(seed).integers(len(errors), size=(horizon, draws))
+        starts = np.resize(np.random.default_rng(seed).permutation(len(errors)), draws)
+        past_days = (starts + np.arange(horizon)[:, None]) % len(errors)
         shocks = np.nan_to_num(errors - errors.mean(axis=0))[past_days]
         is_relative = block["error_type"][0].as_py() == "M"
 

@@ -11,6 +11,7 @@ from tiercast.functions.node_ids import ROOT_LABEL
 from tiercast.operators.sales import PERIOD
 from tiercast.operators.series import (
     PAIR,
+    daily_totals,
     fill_stretches,
     keep_series,
     merge_stretches,
@@ -40,7 +41,7 @@ def complete_series_keys(
     return counted.where(_has_periods(periods, at_least)).select(*keys)
 
 
-def with_periods(totals: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+def _with_periods(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each series' number of ``periods`` to sales that are already summed per day and period.
 
     Compared with joining :func:`complete_series_keys`, this saves a second pass over the sales.
@@ -49,6 +50,15 @@ def with_periods(totals: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return totals.dropna(subset=list(keys)).withColumn("periods", found)
 
 
+def marked_daily_totals(
+    sales: DataFrame, periods: int = DEFAULT_PERIODS, keys: Sequence[str] = PAIR
+) -> DataFrame:
+    """The daily totals of all series, with whether each ``is_complete``."""
+    counted = _with_periods(daily_totals(sales, [*keys, PERIOD]), keys)
+    marked = counted.withColumn("is_complete", _has_periods(periods, at_least=False))
+    return daily_totals(marked, [*keys, "is_complete"])
+
+
 def keep_complete_series(
     sales: DataFrame,
     keys: Sequence[str] = PAIR,
@@ -78,7 +88,7 @@ def add_total_level(rows: DataFrame, label: str = ROOT_LABEL) -> DataFrame:
 def _stretches_by_period(
     sales: DataFrame, keys: Sequence[str], values: Sequence[str] = ("y",), by: Sequence[str] = ()
 ) -> DataFrame:
-    return with_periods(spread(stretch_totals(sales, [*keys, PERIOD, *by], values), *keys), keys)
+    return _with_periods(spread(stretch_totals(sales, [*keys, PERIOD, *by], values), *keys), keys)
 
 
 def complete_stretches(

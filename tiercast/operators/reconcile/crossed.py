@@ -79,7 +79,7 @@ def _day_solver(tolerance: float) -> Callable[[pa.Table], pa.Table]:
         other_shift, values = np.zeros(len(day)), np.full(len(day), np.inf)
         for turn in range(MAX_TURNS):
             before = values
-            values, shift = trees[turn % 2].solve(target + other_shift, variance, True)
+            values, shift = trees[turn % 2].solve(target + other_shift, variance, True, before > 0)
             other_shift = np.where(is_leaf, shift - shift[is_root], 0.0)
             moved = np.abs(values - before)[is_leaf].sum()
             if moved <= tolerance + NOISE_SHARE * values[is_root].sum():

@@ -8,7 +8,7 @@ then gives all shifts.
 
 With the non-negativity constraint, leaves whose value would be negative are held at 0 and the
 passes repeat until no leaf changes sides. That is Newton's method on a convex, piecewise linear
-system: it ends at the exact optimum, usually after three to six repeats.
+system: it ends at the exact optimum, usually within ten repeats.
 
 Each repeat reads the leaves once and sums them per parent before the shuffle, so no task sees a
 whole day or a whole shop. Only the much smaller table of parents is written.

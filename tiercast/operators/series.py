@@ -7,8 +7,9 @@ grouped by series afterwards is bounded by the calendar, however many rows the s
 
 import datetime as dt
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,6 +99,12 @@ def keep_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, wanted.columns, "left_semi")
 
 
+def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Frames with the same columns as one, with each row's frame named in the column ``label``."""
+    named = [frame.withColumn(label, F.lit(name)) for name, frame in frames.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
 def calendar_grid(series: DataFrame, calendar: Calendar) -> DataFrame:
     """Every row of ``series`` on every day ``ds`` of the calendar, generated without a join."""
     return series.withColumn("ds", F.explode(calendar.all_days()))

@@ -6,8 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.functions.arrays import array_sum
 from tiercast.functions.dates import check_horizon
 from tiercast.functions.node_ids import depth_of
+from tiercast.functions.numbers import root_mean_square
 from tiercast.operators.ets.fit import fit_auto_ets
 from tiercast.operators.ets.forecast import DEFAULT_HORIZON, ets_forecast
 from tiercast.operators.models.global_model import (
@@ -15,9 +17,10 @@ from tiercast.operators.models.global_model import (
     predict_global_model,
     train_global_model,
 )
-from tiercast.operators.reconcile.least_squares import nonnegative
+from tiercast.operators.reconcile import least_squares, proportional
 from tiercast.operators.reconcile.tree import forecast_tree, leaves_at_depth
-from tiercast.operators.series import pack_series, series_keys, withhold
+from tiercast.operators.series import pack_series, series_keys, stack, withhold
+from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.bundle import DEFAULT_SEASON_LENGTH
 from tiercast.sources.versions import next_version, require_version
@@ -40,10 +43,55 @@ def rolling_backtest(
     known, actuals = withhold(packed, days_back, horizon)
     keys, day = ["cutoff", "unique_id"], ["cutoff", "ds"]
     base = ets_forecast(fit_auto_ets(known, season_length), horizon, keys).drop("step")
-    reconciled = nonnegative(forecast_tree(leaves_at_depth(base, leaf_depth), day), day)
+    tree = forecast_tree(leaves_at_depth(base, leaf_depth), day)
+    reconciled = least_squares.nonnegative(tree, day)
     return reconciled.join(actuals, [*keys, "ds"]).select(*keys, "ds", "y", "y_hat", "y_rec")
 
 
+def compare_reconciliations(
+    history: DataFrame,
+    horizon: int = DEFAULT_HORIZON,
+    season_length: int = DEFAULT_SEASON_LENGTH,
+    leaf_depth: int = 3,
+) -> DataFrame:
+    """Per reconciliation ``method`` and ``depth``, the errors on the last ``horizon`` days.
+
+    The models are fitted once and shared. ``rmse_ratio`` is below 1 where a method beats the
+    unreconciled forecasts, and ``negatives`` counts its results below 0.
+    """
+    check_horizon(horizon)
+    packed = checkpoint(pack_series(history).where(depth_of("unique_id") <= leaf_depth))
+    known, actuals = withhold(packed, F.lit(horizon), horizon)
+    models = checkpoint(fit_auto_ets(known, season_length))
+    base = leaves_at_depth(ets_forecast(models, horizon).drop("step"), leaf_depth)
+    tree = checkpoint(forecast_tree(base))
+    methods = {
+        "bottom_up": lambda: proportional.bottom_up(base),
+        "top_down": lambda: proportional.top_down(base, known.withColumn("y", array_sum("y"))),
+        "middle_out": lambda: proportional.middle_out(base, leaf_depth - 1),
+        "ols": lambda: least_squares.ordinary(tree),
+        "nonnegative": lambda: least_squares.nonnegative(tree),
+        "structural_weights": lambda: least_squares.structural_weights(tree),
+        "variance_weights": lambda: least_squares.variance_weights(tree, models),
+    }
+    results = concurrently(history.sparkSession, *methods.values())
+    columns = ("unique_id", "ds", "y_hat", "y_rec")
+    error, base_error = F.col("y_rec") - F.col("y"), F.col("y_hat") - F.col("y")
+    return (
+        stack({name: rows.select(*columns) for name, rows in zip(methods, results)}, "method")
+        .where(F.col("y_rec").isNotNull())
+        .join(actuals, ["unique_id", "ds"])
+        .groupBy("method", depth_of("unique_id").alias("depth"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.avg(F.abs(error)).alias("mae"),
+            root_mean_square(error).alias("rmse"),
+            F.try_divide(root_mean_square(error), root_mean_square(base_error)).alias("rmse_ratio"),
+            F.count_if(F.col("y_rec") < 0).alias("negatives"),
+        )
+    )
+
+
 def challenge_with_global_model(
     packed: DataFrame, labels: Sequence[str], model_path: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Forecast quantiles that respect the hierarchy (Panagiotelis et al., 2023)."""
+"""Forecast quantiles and stock levels that respect the hierarchy (Panagiotelis et al., 2023)."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.arrays import array_mean, sorted_quantile
 from tiercast.functions.node_ids import depth_of
+from tiercast.functions.numbers import floor_at_zero, or_zero
 from tiercast.operators.ets.fit import fit_auto_ets
 from tiercast.operators.ets.forecast import DEFAULT_HORIZON
 from tiercast.operators.ets.simulate import draw_futures
@@ -48,3 +49,24 @@ def summarise_futures(
         .withColumns({"y_mean": array_mean("draws"), **quantiles})
         .drop("draws")
     )
+
+
+def stock_levels(futures: DataFrame, service_level: float = 0.95) -> DataFrame:
+    """Per node, the ``order_up_to`` units that cover all its days in that share of the futures.
+
+    Daily quantiles don't add up over days, so each future is summed first. ``safety_stock`` is what
+    that holds beyond the ``expected`` demand.
+    """
+
+    def add(total: Column, day: Column) -> Column:
+        return F.zip_with(total, day, lambda so_far, value: or_zero(so_far) + value)
+
+    summed = F.aggregate(F.collect_list("draws"), F.array().cast("array<double>"), add)
+    return (
+        futures.groupBy("unique_id")
+        .agg(F.count("*").cast("int").alias("days"), F.sort_array(summed).alias("demands"))
+        .withColumn("expected", array_mean("demands"))
+        .withColumn("order_up_to", F.ceil(F.round(sorted_quantile("demands", service_level), 6)))
+        .withColumn("safety_stock", floor_at_zero(F.col("order_up_to") - F.col("expected")))
+        .drop("demands")
+    )

@@ -22,6 +22,11 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.rolling_backtest(read_table(spark, data_dir, "node_history"))
 
 
+def compare_reconciliation_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How seven ways of reconciling do at each level on the withheld last 30 days."""
+    return backtest.compare_reconciliations(read_table(spark, data_dir, "node_history"))
+
+
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of four simple methods over rolling cutoffs, and the best for each node."""
     return score_simple_methods(pack_series(read_table(spark, data_dir, "node_history")))

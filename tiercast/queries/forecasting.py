@@ -13,9 +13,9 @@ from tiercast.operators.hierarchy import restore_keys, with_labels
 from tiercast.operators.models.autoregression import fit_autoregression
 from tiercast.operators.models.baselines import simple_forecasts
 from tiercast.operators.models.sparse_demand import demand_rates, launch_curves
-from tiercast.operators.panel import DEFAULT_PERIODS, add_total_level, with_periods
+from tiercast.operators.panel import add_total_level, marked_daily_totals
 from tiercast.operators.reconcile.tree import latest_forecasts
-from tiercast.operators.sales import PERIOD, sales_calendar, used_sales
+from tiercast.operators.sales import sales_calendar, used_sales
 from tiercast.operators.series import (
     NODE,
     PAIR,
@@ -26,9 +26,10 @@ from tiercast.operators.series import (
 )
 from tiercast.plans import forecast
 from tiercast.plans.aggregate import build_hierarchy, bundle_node_series
+from tiercast.plans.assortment import forecast_assortment
 from tiercast.plans.backtest import challenge_with_global_model
 from tiercast.plans.end_to_end import run_end_to_end
-from tiercast.plans.quantiles import reconciled_futures, summarise_futures
+from tiercast.plans.quantiles import reconciled_futures, stock_levels, summarise_futures
 from tiercast.runtime.workspace import checkpoint, new_work_folder
 from tiercast.sources.bundle import DEFAULT_LEVEL_TYPES, DEFAULT_SEASON_LENGTH
 from tiercast.sources.csv_files import read_written_csv
@@ -110,6 +111,11 @@ def reconciled_forecast_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return summarise_futures(reconciled_futures(read_table(spark, data_dir, "node_history")))
 
 
+def order_up_to_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that covers each node's next 14 days in 95% of the reconciled futures."""
+    return stock_levels(reconciled_futures(read_table(spark, data_dir, "node_history"), horizon=14))
+
+
 def tune_smoothing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's best damped-trend weights from a fixed grid."""
     return tune_damped_trend(_node_series(spark, data_dir))
@@ -128,9 +134,13 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def intermittent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily demand rate for every pair that the completeness rule drops."""
     raw = read_table(spark, data_dir, "daily_sales")
-    counted = with_periods(daily_totals(used_sales(raw), [*PAIR, PERIOD]))
-    dropped = counted.where(counted["periods"] != DEFAULT_PERIODS)
-    return demand_rates(daily_totals(dropped), sales_calendar(raw))
+    dropped = marked_daily_totals(used_sales(raw)).where("NOT is_complete")
+    return demand_rates(dropped, sales_calendar(raw))
+
+
+def next_month_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coherent 30-day demand for every pair, complete or not, every shop and the whole chain."""
+    return forecast_assortment(read_table(spark, data_dir, "daily_sales"))
 
 
 def cold_start_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,10 @@ class StoredTable:
 
         self.merge(rows, newer_wins, load)
 
+    def compact(self) -> None:
+        """Rewrite the table into few files, as is worthwhile after many appends."""
+        self.replace(self.read())
+
     def live_folders(self) -> list[str]:
         """The folders that hold current rows. A retention policy may clear all others."""
         return self._folders(require_version(self.spark, self.path))
