@@ -31,12 +31,26 @@ _ARGUMENTS = {
     "--all-levels": {"action": "store_true", "help": "export every node, not only the leaves"},
 }
 
+# Each command's job, summary and arguments.
 _COMMANDS = {
-    "prepare": (prepare_panel, "sales output_path --periods --at-least --strict"),
-    "aggregate": (build_hierarchy, "panel bundle_path --levels --season-length"),
-    "forecast": (batch_forecast, "bundle_path output_path --horizon --run-time --all-levels"),
+    "prepare": (
+        prepare_panel,
+        "turn raw sales into zero-filled series of the complete pairs",
+        "sales output_path --periods --at-least --strict",
+    ),
+    "aggregate": (
+        build_hierarchy,
+        "sum a panel into every level and save the bundle",
+        "panel bundle_path --levels --season-length",
+    ),
+    "forecast": (
+        batch_forecast,
+        "fit, forecast, reconcile and export a bundle",
+        "bundle_path output_path --horizon --run-time --all-levels",
+    ),
     "run": (
         run_end_to_end,
+        "all three stages, resuming a run that stopped",
         "sales work_path output_path --periods --levels --season-length --horizon --run-time",
     ),
 }
@@ -45,8 +59,7 @@ _COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiercast", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for name, (job, arguments) in _COMMANDS.items():
-        summary = job.__doc__.splitlines()[0]
+    for name, (job, summary, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
         for argument in arguments.split():

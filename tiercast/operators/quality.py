@@ -20,7 +20,7 @@ from tiercast.operators.series import (
     distinct_series,
     keep_series,
 )
-from tiercast.runtime.workspace import work_table
+from tiercast.runtime.workspace import checkpoint, work_table
 
 SALES_RULES = (
     "missing_ids",
@@ -155,11 +155,13 @@ def panel_readiness(panel: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
 
 def tree_problems(series: DataFrame, models: DataFrame, leaf_depth: int = 3) -> DataFrame:
     """One row per node and ``problem`` that keeps series and models from forming a proper tree."""
-    ids = series.groupBy("unique_id").agg(F.max("ds").alias("last_ds"))
+    ids = checkpoint(series.groupBy("unique_id").agg(F.max("ds").alias("last_ds")))
+    named_as_parent = ids.select(parent_of("unique_id").alias("unique_id")).distinct()
     yes = F.lit(True)
-    # Left joins that only add a flag: each right side has one row per id.
-    parents = ids.select(F.col("unique_id").alias("parent_id"), yes.alias("has_parent"))
-    with_children = ids.select(parent_of("unique_id").alias("unique_id"), yes.alias("has_children"))
+    with_children = named_as_parent.withColumn("has_children", yes)
+    parents = keep_series(ids, named_as_parent).select(
+        F.col("unique_id").alias("parent_id"), yes.alias("has_parent")
+    )
     modelled = models.select("unique_id", yes.alias("has_model")).distinct()
 
     has_series, depth = F.col("last_ds").isNotNull(), depth_of("unique_id")
@@ -167,13 +169,13 @@ def tree_problems(series: DataFrame, models: DataFrame, leaf_depth: int = 3) ->
         "bad_id": has_series & ~is_numbered_path("unique_id", 1, leaf_depth),
         "no_parent": has_series & (depth > 1) & F.col("has_parent").isNull(),
         "no_children": has_series & (depth < leaf_depth) & F.col("has_children").isNull(),
-        "ends_early": F.col("last_ds") < Calendar.of(series).last_ds,
+        "ends_early": F.col("last_ds") < Calendar.of(ids, "last_ds").last_ds,
         "no_model": F.col("has_model").isNull(),
         "no_series": ~has_series,
     }
     return (
         ids.join(modelled, "unique_id", "full")
-        .join(with_children.distinct(), "unique_id", "left")
+        .join(with_children, "unique_id", "left")
         .withColumn("parent_id", parent_of("unique_id"))
         .join(parents, "parent_id", "left")
         .select("unique_id", F.explode(_names_that_apply(problems)).alias("problem"))

@@ -6,7 +6,6 @@ grouped by series afterwards is bounded by the calendar, however many rows the s
 """
 
 import datetime as dt
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -148,15 +147,16 @@ def merge_stretches(
     )
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Partition rows that are about to multiply, as Spark would size tasks by their input alone.
 
-    Every core gets a task, and an input of many files up to the session's shuffle partitions.
+    There is one task per input file, or ``tasks``, but at least one per core and otherwise no more
+    than the session's shuffle partitions.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(configured, len(rows.inputFiles()) or configured)
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    wanted = min(configured, tasks or len(rows.inputFiles()) or configured)
+    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
 
 
 def fill_stretches(
@@ -216,11 +216,9 @@ def pack_series(rows: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
     """
     first, last, row_count = rows.agg(F.min("ds"), F.max("ds"), F.count("*")).first()
     calendar = Calendar(first, last)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     y = join_stretches("stretches", calendar.first_ds, calendar.last_ds)
     return (
-        stretch_totals(rows, keys)
-        .repartition(max(cores, math.ceil(row_count / ROWS_PER_TASK)), *keys)
+        spread(stretch_totals(rows, keys), *keys, tasks=1 + row_count // ROWS_PER_TASK)
         .groupBy(*keys)
         .agg(sorted_stretches().alias("stretches"))
         .select(

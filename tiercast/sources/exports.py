@@ -1,6 +1,7 @@
 """Time-stamped CSV exports for the systems that consume the forecasts."""
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tiercast.sources.csv_files import write_csv
 PREDICTIONS = "predictions"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+_log = logging.getLogger(__name__)
+
 
 def export_path(output_path: str, run_time: dt.datetime, name: str = PREDICTIONS) -> str:
     """The folder of one run's export, or of a report that goes with it."""
@@ -33,4 +36,5 @@ def write_predictions(
     draft = f"{output_path}/_writing-{uuid.uuid4().hex}"
     write_csv(rows, draft)
     files.rename(spark, draft, target)
+    _log.info("exported %s", target)
     return target
