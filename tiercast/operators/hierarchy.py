@@ -24,7 +24,7 @@ from tiercast.functions.node_ids import (
     split_node_id,
 )
 from tiercast.functions.stretches import sum_stretches
-from tiercast.operators.series import stretch_totals
+from tiercast.operators.series import observed_days, stretch_totals
 
 
 def level_prefixes(levels: Sequence[str]) -> list[list[str]]:
@@ -86,12 +86,8 @@ def hierarchy_rollup(panel: DataFrame, levels: Sequence[str]) -> DataFrame:
         fed = leaves.select(F.explode(path_ids(*levels[:-1])).alias("unique_id"), "start", "y")
         parents = fed.groupBy("unique_id", "start").agg(sum_stretches("y").alias("y"))
         totals = totals.unionByName(parents)
-    return (
-        totals.withColumn("depth", depth_of("unique_id"))
-        .select("unique_id", "depth", "start", F.posexplode("y").alias("position", "y"))
-        .where(F.col("y").isNotNull())
-        .select("unique_id", F.date_add("start", F.col("position")).alias("ds"), "depth", "y")
-    )
+    days = observed_days(totals.withColumn("depth", depth_of("unique_id")), ["unique_id", "depth"])
+    return days.select("unique_id", "ds", "depth", "y")
 
 
 def summing_matrix(panel: DataFrame, levels: Sequence[str]) -> DataFrame:

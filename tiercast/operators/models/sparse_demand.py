@@ -3,13 +3,13 @@
 These work on the days with sales alone. Filling in the zeros would multiply the rows for nothing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import days_inclusive
 from tiercast.functions.node_ids import UNKNOWN_LABEL
 from tiercast.functions.numbers import or_zero
-from tiercast.operators.series import PAIR, Calendar
+from tiercast.operators.series import PAIR, Calendar, observed_days, stretch_totals
 
 # The boundaries between demand classes of Syntetos, Boylan and Croston (2005).
 INTERVAL_BOUNDARY = 1.32
@@ -48,31 +48,32 @@ def demand_rates(
     one, so the rate of a discontinued pair fades. Both recursions are written as weighted sums.
     """
     has_demand = F.col("y") > 0
-    oldest_first = Window.partitionBy(*PAIR).orderBy("ds")
-    everything = oldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = daily.withColumns(
-        {
-            "number": F.when(has_demand, F.count_if(has_demand).over(oldest_first)),
-            "demands": F.count_if(has_demand).over(everything),
-        }
-    )
-    number, demands = F.col("number"), F.col("demands")
-    # The first demand sets both starting values; each later one enters with the smoothing weight.
-    size_share = F.when(number == 1, 1.0).when(number > 1, size_weight)
-    starting_chance = demands / days_inclusive("ds", calendar.last_ds)
-    chance_share = F.when(number == 1, starting_chance).when(number > 1, chance_weight)
-    size = F.col("y") * size_share * F.pow(1 - size_weight, demands - number)
-    chance = chance_share * F.pow(1 - chance_weight, F.datediff(calendar.last_ds, "ds"))
-    rates = numbered.groupBy(*PAIR).agg(
-        F.count(number).cast("int").alias("demand_days"),
-        F.sum(size).alias("demand_size"),
-        or_zero(F.sum(chance)).alias("demand_chance"),
+    demand, day = F.when(has_demand, F.col("y")), F.when(has_demand, F.col("ds"))
+    newest_first = Window.partitionBy(*PAIR).orderBy(F.desc("ds"))
+    later_demands = F.count(demand).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+
+    def fading(since: Column) -> Column:
+        return F.pow(1 - chance_weight, F.datediff(calendar.last_ds, since))
+
+    # Every demand enters with the smoothing weight; the first is topped up to its starting value.
+    faded_size = demand * F.pow(1 - size_weight, F.col("later_demands"))
+    size = size_weight * F.sum(faded_size) + (1 - size_weight) * F.min_by(faded_size, day)
+    top_up = F.count(demand) / days_inclusive(F.min(day), calendar.last_ds) - chance_weight
+    chance = chance_weight * F.sum(fading(day)) + top_up * fading(F.min(day))
+    rates = (
+        daily.withColumn("later_demands", later_demands)
+        .groupBy(*PAIR)
+        .agg(
+            F.count(demand).cast("int").alias("demand_days"),
+            size.alias("demand_size"),
+            or_zero(chance).alias("demand_chance"),
+        )
     )
     return rates.withColumn("y_hat", or_zero("demand_size") * F.col("demand_chance"))
 
 
 def launch_curves(
-    daily: DataFrame, catalog: DataFrame, calendar: Calendar, days: int = 30
+    sales: DataFrame, catalog: DataFrame, calendar: Calendar, days: int = 30
 ) -> DataFrame:
     """Per category, the mean sales ``y_hat`` of a new pair at each age, from its first day.
 
@@ -83,10 +84,15 @@ def launch_curves(
     is_new = launch.between(
         F.date_add(calendar.first_ds, days), F.date_sub(calendar.last_ds, days - 1)
     )
+    early_stretches = (
+        stretch_totals(sales)
+        .withColumn("launch", F.min("first_ds").over(Window.partitionBy(*PAIR)))
+        .where(is_new & (F.datediff("first_ds", launch) < days))
+    )
     per_item = (
-        daily.withColumn("launch", F.min("ds").over(Window.partitionBy(*PAIR)))
+        observed_days(early_stretches, ["item_id", "launch"])
         .withColumn("age_days", F.datediff("ds", launch))
-        .where(is_new & (age < days))
+        .where(age < days)
         .groupBy("item_id", age)
         .agg(F.count_if(age == 0).alias("pairs"), F.sum("y").alias("y"))
     )

@@ -147,6 +147,15 @@ def merge_stretches(
     )
 
 
+def observed_days(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stretches back as one row ``ds``, ``y`` for each day that had rows."""
+    return (
+        stretches.select(*keys, "start", F.posexplode("y").alias("position", "y"))
+        .where(F.col("y").isNotNull())
+        .select(*keys, F.date_add("start", F.col("position")).alias("ds"), "y")
+    )
+
+
 def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Partition rows that are about to multiply, as Spark would size tasks by their input alone.
 

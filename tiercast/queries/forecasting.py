@@ -16,14 +16,7 @@ from tiercast.operators.models.sparse_demand import demand_rates, launch_curves
 from tiercast.operators.panel import add_total_level, marked_daily_totals
 from tiercast.operators.reconcile.tree import latest_forecasts
 from tiercast.operators.sales import sales_calendar, used_sales
-from tiercast.operators.series import (
-    NODE,
-    PAIR,
-    daily_totals,
-    distinct_series,
-    keep_series,
-    pack_series,
-)
+from tiercast.operators.series import NODE, PAIR, distinct_series, keep_series, pack_series
 from tiercast.plans import forecast
 from tiercast.plans.aggregate import build_hierarchy, bundle_node_series
 from tiercast.plans.assortment import forecast_assortment
@@ -147,7 +140,7 @@ def cold_start_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, what a new pair sells on each of its first 30 days."""
     raw = read_table(spark, data_dir, "daily_sales")
     catalog = read_table(spark, data_dir, "item_catalog")
-    return launch_curves(daily_totals(used_sales(raw)), catalog, sales_calendar(raw))
+    return launch_curves(used_sales(raw), catalog, sales_calendar(raw))
 
 
 def pooled_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
