@@ -13,6 +13,7 @@ from tiercast.operators.hierarchy import hierarchy_rollup
 from tiercast.operators.panel import complete_panel
 from tiercast.operators.sales import used_sales
 from tiercast.plans import corrections, model_store, serving
+from tiercast.plans.forecast import forecast_saved_models
 from tiercast.plans.ingest import ingest_deliveries
 from tiercast.plans.refresh import HierarchyStore
 from tiercast.queries import maintenance
@@ -143,6 +144,14 @@ def test_model_updates_are_stored_once_and_omissions_reported(spark, path):
     assert omitted == [("broken", "unusable_model"), ("new", "no_model"), ("zero", "diverged")]
 
 
+def test_a_new_store_is_filled_by_a_refit_and_serves_forecasts(spark, path):
+    store = f"{path}/models"
+    result = model_store.refit_stale_models(history(spark, {"Total/1/2": [6] * 10}), store)
+    assert rows_of(result, "outcome") == [("new",)]
+    export = forecast_saved_models(load_table(spark, store), f"{path}/exports", horizon=1)
+    assert rows_of(export.rows) == [(day(10), 6.0, 6.0, "Total", 1, 2)]
+
+
 def test_a_stopped_refit_does_not_fit_stored_models_again(spark, path):
     saved = [level_model(1, "fresh", 14, 1), level_model(2, "old", 13, 1)]
     saved += [level_model(3, "broken", 59, math.nan), level_model(4, "no_series", 0, 1)]

@@ -13,9 +13,10 @@ from tiercast import cli
 from tiercast.plans import end_to_end
 from tiercast.plans.aggregate import build_hierarchy, bundle_node_series
 from tiercast.plans.forecast import batch_forecast, forecast_saved_models
+from tiercast.plans.ingest import ingest_deliveries
 from tiercast.plans.prepare import prepare_panel
 from tiercast.sources.bundle import Settings, load_bundle
-from tiercast.sources.csv_files import read_panel_csv
+from tiercast.sources.csv_files import read_file_lines, read_panel_csv
 from tiercast.sources.stored_table import load_table
 from tiercast.sources.versions import current_version
 
@@ -66,6 +67,19 @@ class TestPrepare:
         panel = prepare_panel(spark, write_lines(tmp_path, others, "shop 10 [b].csv"), path, 2)
         assert series_of(panel, "shop_id", "item_id") == PANEL
 
+    def test_ingested_files_feed_the_panel(self, spark, tmp_path, path):
+        lines = read_file_lines(spark, write_lines(tmp_path, [HEADER, *LINES]))
+        ingest_deliveries(lines, f"{path}/sales", f"{path}/bad-lines")
+        panel = prepare_panel(spark, f"{path}/sales", f"{path}/panel", periods=2, strict=True)
+        assert series_of(panel, "shop_id", "item_id") == PANEL
+
+    def test_single_files_and_patterns_are_accepted(self, spark, tmp_path, path):
+        folder = write_lines(tmp_path, [f"\ufeff{HEADER}", *LINES])
+        pd.read_csv(f"{folder}/sales.csv", dtype={"date": str}).to_parquet(f"{folder}/s.parquet")
+        for source in ("sales.csv", "*.csv", "s.parquet"):
+            panel = prepare_panel(spark, f"{folder}/{source}", path, periods=2)
+            assert series_of(panel, "shop_id", "item_id") == PANEL
+
     def test_repeats_add_and_missing_quantities_are_zero(self, spark, path):
         rows = [sale(0, 0, 1, 1, 2.0)] * 2 + [sale(0, None, 1, 1, 0.5), sale(0, 0, 1, 1, math.inf)]
         rows += [sale(2, 1, 1, 1, None), sale(2, 1, 1, 1, math.nan)]

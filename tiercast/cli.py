@@ -16,8 +16,8 @@ from tiercast.sources.bundle import DEFAULT_LEVELS, DEFAULT_SEASON_LENGTH
 
 # Arguments are named as the parameters of the jobs.
 _ARGUMENTS = {
-    "sales": {"help": "raw sales: CSV files, or a path that ends in .parquet"},
-    "panel": {"help": "a prepared panel: CSV files, or a path that ends in .parquet"},
+    "sales": {"help": "raw sales: CSV files, a stored table or a path ending in .parquet"},
+    "panel": {"help": "a panel: CSV files, a stored table or a path ending in .parquet"},
     "bundle_path": {"help": "folder of the bundle"},
     "work_path": {"help": "folder for the panel, the bundle and the record of progress"},
     "output_path": {"help": "folder to write to"},

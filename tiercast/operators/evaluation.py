@@ -17,6 +17,7 @@ from tiercast.operators.series import (
     daily_totals,
     distinct_series,
     keep_series,
+    never_broadcast,
 )
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint, work_table
@@ -28,12 +29,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _join_actuals(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add each pair's sales ``y`` on the day forecast.
-
-    Both sides grow with the data, and a compressed file's size says little about the daily totals
-    made from it, so neither is left to be broadcast on an estimate.
-    """
-    joined = forecasts.join(daily.hint("merge"), list(PAIR_DAY), "left")
+    """Add each pair's sales ``y`` on the day forecast."""
+    joined = forecasts.join(never_broadcast(daily), list(PAIR_DAY), "left")
     return joined.withColumn("y", or_zero("y"))
 
 
@@ -131,7 +128,7 @@ def scaled_errors(archive: DataFrame, raw: DataFrame) -> DataFrame:
 
     changes = _summed_changes(history, calendar, cutoffs.first_ds)
     return (
-        errors.join(changes.hint("merge"), list(PAIR), "left")
+        errors.join(never_broadcast(changes), list(PAIR), "left")
         .groupBy(*run, "days")
         .agg(
             F.try_divide(F.first("mae"), mean_seen("absolute")).alias("mase"),

@@ -1,7 +1,8 @@
 """Tell usable raw sales from those that must be set aside.
 
 Raw sales have ``date`` as text, ``date_block_num``, ``shop_id``, ``item_id`` and ``item_cnt_day``.
-The numbers may be typed already or still be text, as they come from CSV files.
+The numbers may be typed already or still be text, as they come from CSV files. Sales that an ingest
+job has stored have the date ``ds`` in place of the text, and serve just as well.
 """
 
 from functools import reduce
@@ -21,9 +22,17 @@ _NUMBER_TYPES = {PERIOD: "int", "shop_id": "bigint", "item_id": "bigint", "item_
 SALES_COLUMNS = ("date", *_NUMBER_TYPES)
 
 
+def _date_column(raw: DataFrame) -> str:
+    return "ds" if "date" not in raw.columns and ("ds", "date") in raw.dtypes else "date"
+
+
+def _dated(raw: DataFrame) -> DataFrame:
+    return raw if _date_column(raw) == "ds" else with_sales_date(raw)
+
+
 def _casts(raw: DataFrame) -> dict[str, Column]:
     """The number columns that don't have their type yet, cast to it."""
-    require_columns(raw.columns, SALES_COLUMNS, "the sales input")
+    require_columns(raw.columns, [_date_column(raw), *_NUMBER_TYPES], "the sales input")
     types = dict(raw.dtypes)
     return {
         name: F.col(name).try_cast(wanted)
@@ -54,14 +63,15 @@ def used_sales(raw: DataFrame) -> DataFrame:
     The added column ``y`` is the quantity, or 0 if that is null or not finite.
     """
     typed = raw.where(~lacks_id() & ~_has_bad_number(raw)).withColumns(_casts(raw))
-    dated = with_sales_date(typed).where(F.col("ds").isNotNull())
+    dated = _dated(typed).where(F.col("ds").isNotNull())
     return dated.withColumn("y", finite_or_zero("item_cnt_day"))
 
 
 def rejected_sales(raw: DataFrame) -> DataFrame:
     """The rows that :func:`used_sales` drops, unchanged, with the first ``reason`` that applies."""
+    day = F.col("ds") if _date_column(raw) == "ds" else parse_sales_date("date")
     reason = (
-        F.when(parse_sales_date("date").isNull(), "bad_date")
+        F.when(day.isNull(), "bad_date")
         .when(lacks_id(), "missing_id")
         .when(_has_bad_number(raw), "bad_number")
     )
@@ -70,5 +80,5 @@ def rejected_sales(raw: DataFrame) -> DataFrame:
 
 def sales_calendar(raw: DataFrame) -> Calendar:
     """The calendar of the used sales. Each distinct date text is parsed only once."""
-    date_texts = raw.where(~lacks_id() & ~_has_bad_number(raw)).select("date").distinct()
-    return Calendar.of(with_sales_date(date_texts))
+    dates = raw.where(~lacks_id() & ~_has_bad_number(raw)).select(_date_column(raw)).distinct()
+    return Calendar.of(_dated(dates))

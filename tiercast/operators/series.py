@@ -98,6 +98,14 @@ def keep_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, wanted.columns, "left_semi")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data.
+
+    Sales compress so well that Spark's estimate from file sizes can take millions of rows for few.
+    """
+    return rows.hint("merge")
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Frames with the same columns as one, with each row's frame named in the column ``label``."""
     named = [frame.withColumn(label, F.lit(name)) for name, frame in frames.items()]

@@ -19,7 +19,7 @@ from tiercast.operators.models.global_model import (
 )
 from tiercast.operators.reconcile import least_squares, proportional
 from tiercast.operators.reconcile.tree import forecast_tree, leaves_at_depth
-from tiercast.operators.series import pack_series, series_keys, stack, withhold
+from tiercast.operators.series import never_broadcast, pack_series, series_keys, stack, withhold
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.bundle import DEFAULT_SEASON_LENGTH
@@ -45,7 +45,8 @@ def rolling_backtest(
     base = ets_forecast(fit_auto_ets(known, season_length), horizon, keys).drop("step")
     tree = forecast_tree(leaves_at_depth(base, leaf_depth), day)
     reconciled = least_squares.nonnegative(tree, day)
-    return reconciled.join(actuals, [*keys, "ds"]).select(*keys, "ds", "y", "y_hat", "y_rec")
+    scored = reconciled.join(never_broadcast(actuals), [*keys, "ds"])
+    return scored.select(*keys, "ds", "y", "y_hat", "y_rec")
 
 
 def compare_reconciliations(
@@ -80,7 +81,7 @@ def compare_reconciliations(
     return (
         stack({name: rows.select(*columns) for name, rows in zip(methods, results)}, "method")
         .where(F.col("y_rec").isNotNull())
-        .join(actuals, ["unique_id", "ds"])
+        .join(never_broadcast(actuals), ["unique_id", "ds"])
         .groupBy("method", depth_of("unique_id").alias("depth"))
         .agg(
             F.count("*").alias("cases"),
@@ -111,7 +112,7 @@ def challenge_with_global_model(
     with next_version(packed.sparkSession, model_path) as version:
         model.save(version.folder)
     forecasts = predict_global_model(model, known, horizon).select(*keys, "ds", "y_naive", "y_hat")
-    return actuals.join(forecasts, [*keys, "ds"])
+    return actuals.join(never_broadcast(forecasts), [*keys, "ds"])
 
 
 def load_global_model(spark: SparkSession, model_path: str) -> PipelineModel:

@@ -14,6 +14,7 @@ from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.bundle import DEFAULT_SEASON_LENGTH
 from tiercast.sources.stored_table import StoredTable, save_table
+from tiercast.sources.tables import SCHEMAS
 
 MAX_MODEL_AGE_DAYS = 45
 # Refitted models are committed in waves of about this many, which bounds what a stop can lose.
@@ -56,9 +57,11 @@ def refit_stale_models(
     """Fit only the series whose stored model is missing, broken or old, and store the new models.
 
     Returns every series' model with its ``old_model_id`` and the ``outcome``: 'new', 'refit' or
-    'kept'. Models committed before a stop are fresh, so the next run doesn't fit them again.
+    'kept'. Models committed before a stop are fresh, so the next run doesn't fit them again. On a
+    new path, this starts the store by fitting every series.
     """
     store = StoredTable(history.sparkSession, path)
+    store.create(SCHEMAS["ets_states"])
     stored = store.read()
     is_old = F.datediff(Calendar.of(history).last_ds, "last_ds") > max_age_days
     outcome = (

@@ -28,9 +28,9 @@ def prepare_panel(
     raw = open_sales(spark, sales)
     rejected = rejected_sales(raw)
     if strict:
-        bad = rejected.where(F.col("reason") == "bad_date").select("date").first()
+        bad = rejected.where(F.col("reason") == "bad_date").first()
         if bad is not None:
-            raise ValueError(f"bad sales date: {bad.date!r}")
+            raise ValueError(f"bad sales date in {bad.asDict()}")
 
     def write_panel() -> DataFrame:
         panel = complete_panel(used_sales(raw), periods=periods, at_least=at_least)

@@ -1,31 +1,38 @@
-"""Job inputs that may be given as a DataFrame, a Parquet path or a path of CSV files."""
+"""Job inputs: a DataFrame, or the path of a stored table, a ``.parquet`` table or CSV files."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tiercast.sources.csv_files import SALES_SCHEMA, read_csv_text, read_panel_csv
+from tiercast.sources.stored_table import StoredTable
 
 Source = DataFrame | str
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _as_table(spark: SparkSession, source: Source) -> DataFrame | None:
+    """The source's rows, or None if it must be CSV files."""
+    if isinstance(source, DataFrame):
+        return source
+    stored = StoredTable(spark, source)
+    if stored.exists():
+        return stored.read()
+    return spark.read.parquet(source) if source.rstrip("/").endswith(".parquet") else None
 
 
 def open_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Raw sales. CSV values stay text, so that a row set aside shows what was delivered."""
-    if isinstance(source, DataFrame):
-        return source
-    if _is_parquet(source):
-        return spark.read.parquet(source)
+    table = _as_table(spark, source)
+    if table is not None:
+        return table
     return read_csv_text(spark, source, StructType.fromDDL(SALES_SCHEMA).names)
 
 
-def open_panel(spark: SparkSession, source: Source, levels: tuple[str, ...]) -> DataFrame:
+def open_panel(spark: SparkSession, source: Source, levels: Sequence[str]) -> DataFrame:
     """A panel. In CSV files from elsewhere, levels named ``*_id`` are numbers and others text."""
-    if isinstance(source, DataFrame):
-        return source
-    if _is_parquet(source):
-        return spark.read.parquet(source)
+    table = _as_table(spark, source)
+    if table is not None:
+        return table
     keys = [f"`{name}` {'bigint' if name.endswith('_id') else 'string'}" for name in levels]
     return read_panel_csv(spark, source, ", ".join([*keys, "ds date", "y double"]))

@@ -41,8 +41,14 @@ class StoredTable:
         self.partition_by = partition_by
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return current_version(self.spark, self.path) is not None
+        """Whether a table has been committed at the path."""
+        version = current_version(self.spark, self.path)
+        return version is not None and "folders" in version.details
+
+    def create(self, schema: str) -> None:
+        """Commit a table without rows, unless there already is one."""
+        if not self.exists():
+            self.replace(self._empty(StructType.fromDDL(schema)))
 
     def loads(self) -> dict[str, int]:
         """The number of the last load taken from each source."""

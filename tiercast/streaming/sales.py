@@ -9,7 +9,7 @@ from tiercast.functions.numbers import finite_or_null, sum_where
 from tiercast.operators.panel import DEFAULT_PERIODS
 from tiercast.operators.quality import arrival_delay, shop_silences
 from tiercast.operators.sales import PERIOD, rejected_sales, sales_calendar, used_sales
-from tiercast.operators.series import PAIR, Calendar, distinct_series, keep_series
+from tiercast.operators.series import PAIR, Calendar, distinct_series, keep_series, never_broadcast
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.stored_table import Load, StoredTable
@@ -33,7 +33,7 @@ def start_ingest(raw: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP)
         typed = checkpoint(used_sales(batch).select("ds", PERIOD, *PAIR, *measures).distinct())
         stored = sales.read_or_empty(typed)
         is_same = [typed[name].eqNullSafe(stored[name]) for name in typed.columns]
-        sales.append(typed.join(stored, is_same, "left_anti"), load)
+        sales.append(typed.join(never_broadcast(stored), is_same, "left_anti"), load)
 
     def take_batch(batch: DataFrame, load: Load) -> None:
         concurrently(
@@ -109,7 +109,7 @@ def start_completeness(
         )
         known = sightings.read_or_empty(seen)
         is_old = [*[seen[k] == known[k] for k in pair_period], known["seen_at"] <= seen["seen_at"]]
-        sightings.append(seen.join(known, is_old, "left_anti"), load)
+        sightings.append(seen.join(never_broadcast(known), is_old, "left_anti"), load)
 
         known = sightings.read()
         changed = distinct_series(known.where(F.col("batch") == load.number))
