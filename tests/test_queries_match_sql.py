@@ -1,26 +1,21 @@
 """Every query that has an SQL statement returns the same rows, on plain and on awkward data."""
 
 import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support.compare import assert_same_table, run_sql
-from tiercast import queries
+from tiercast.queries import catalogue
 
 FOLDERS = ("plain", "odd", "short", "one_day", "empty")
 
 
 def queries_with_sql():
-    names = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        code = importlib.import_module(f"{queries.__name__}.{name}")
-        statements = importlib.import_module(f"{queries.__name__}.{name}_sql")
-        for constant, sql in vars(statements).items():
-            query = getattr(code, constant.lower(), None) if constant.isupper() else None
-            if getattr(query, "__module__", None) == code.__name__:
-                yield pytest.param(query, sql, id=query.__name__)
+    for name, query in catalogue().items():
+        sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+        if sql is not None:
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))

@@ -250,3 +250,11 @@ class TestWholeJob:
         )
         assert len(whole) == 9
         pd.testing.assert_frame_equal(staged.sort_index(), whole.sort_index())
+
+
+def test_the_command_line_lists_and_runs_named_queries(spark, data, path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "summing_matrix: Which leaves make up each node." in capsys.readouterr().out
+    cli.main(["query", "summing_matrix", data["small"], path])
+    assert set(pd.read_parquet(path).leaf_id.value_counts()) == {3}

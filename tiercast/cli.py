@@ -1,23 +1,35 @@
-"""The command line for the three stages and the whole job."""
+"""The command line for the three stages, the whole job and the named queries."""
 
 import argparse
 import datetime as dt
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tiercast.operators.ets.forecast import DEFAULT_HORIZON
 from tiercast.operators.panel import DEFAULT_PERIODS
 from tiercast.plans.aggregate import build_hierarchy
 from tiercast.plans.end_to_end import run_end_to_end
 from tiercast.plans.forecast import batch_forecast
 from tiercast.plans.prepare import prepare_panel
+from tiercast.queries import catalogue
 from tiercast.runtime.session import build_session
 from tiercast.sources.bundle import DEFAULT_LEVELS, DEFAULT_SEASON_LENGTH
 
+_QUERIES = catalogue()
+
+
+def _save_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> None:
+    _QUERIES[name](spark, data_dir).write.parquet(output_path)
+
+
 # Arguments are named as the parameters of the jobs.
 _ARGUMENTS = {
     "sales": {"help": "raw sales: CSV files, a stored table or a path ending in .parquet"},
     "panel": {"help": "a panel: CSV files, a stored table or a path ending in .parquet"},
+    "name": {"choices": _QUERIES, "metavar": "name", "help": "one of the queries listed below"},
+    "data_dir": {"help": "folder of the input tables"},
     "bundle_path": {"help": "folder of the bundle"},
     "work_path": {"help": "folder for the panel, the bundle and the record of progress"},
     "output_path": {"help": "folder to write to"},
@@ -53,6 +65,11 @@ _COMMANDS = {
         "all three stages, resuming a run that stopped",
         "sales work_path output_path --periods --levels --season-length --horizon --run-time",
     ),
+    "query": (
+        _save_query,
+        "run a named job or report and write its result to a new Parquet folder",
+        "name data_dir output_path",
+    ),
 }
 
 
@@ -64,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+    query_help = commands.choices["query"]
+    query_help.formatter_class = argparse.RawDescriptionHelpFormatter
+    query_help.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in _QUERIES.items())
     return parser
 
 

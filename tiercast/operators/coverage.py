@@ -13,7 +13,7 @@ from tiercast.operators.sales import PERIOD
 from tiercast.operators.series import PAIR, daily_totals, distinct_series, keep_series
 from tiercast.runtime.workspace import work_table
 
-# 2^14 registers: a standard error of 0.8% in at most 8 kB a sketch.
+# 2^14 registers: a standard error of 0.8% in at most 16 kB a sketch.
 SKETCH_PRECISION = 14
 
 

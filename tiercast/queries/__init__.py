@@ -6,3 +6,21 @@ folder under ``spark.checkpoint.dir``; to choose paths and settings, call the pl
 Each ``*_sql`` module states the results of its neighbour in DuckDB's SQL, as plainly as possible
 and without regard to speed. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions that the modules of this package define."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, value in vars(importlib.import_module(entry.name)).items():
+            is_own = inspect.isfunction(value) and value.__module__ == entry.name
+            if is_own and not name.startswith("_") and not entry.name.endswith("_sql"):
+                found[name] = value
+    return found

@@ -57,7 +57,8 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns, as text, of files that may differ in column order and extra columns.
 
-    Raises ``ValueError`` before any row is parsed if a file lacks one of them.
+    Raises ``ValueError`` before any row is parsed if a file lacks one of them. A record must be on
+    one line, so that large files can be split, and an empty field is null.
     """
     frames = []
     for header, paths in _files_by_header(spark, path).items():
