@@ -7,6 +7,7 @@ own, so its result doesn't depend on the others in the block.
 """
 
 from collections.abc import Callable
+from operator import isub
 
 import numpy as np
 
@@ -77,6 +78,16 @@ def _starting_points(y: np.ndarray, sloped: bool, level_only: bool) -> np.ndarra
     return np.stack([np.broadcast_arrays(*point) for point in points], axis=1)
 
 
+def _inner_products(columns: np.ndarray) -> np.ndarray:
+    """For (day, column, series), each series' symmetric matrix of its columns' inner products."""
+    _, size, count = columns.shape
+    products = np.empty((size, size, count))
+    for at in range(size):
+        row = np.einsum("ts,tcs->cs", columns[:, at], columns[:, at:])
+        products[at, at:] = products[at:, at] = row
+    return products.T
+
+
 def _minimise(residuals: Residuals, start: np.ndarray, free: list[int], days: int) -> np.ndarray:
     """Levenberg-Marquardt within the box, for the ``free`` rows of (parameter, series)."""
     size, count = len(free), start.shape[1]
@@ -91,7 +102,7 @@ def _minimise(residuals: Residuals, start: np.ndarray, free: list[int], days: in
     for _ in range(MAX_STEPS):
         columns = residuals(trial[:, None, series] + nudges, series)
         columns[:, 1:] -= columns[:, :1]
-        found = np.einsum("tps,tqs->pqs", columns, columns).T
+        found = _inner_products(columns)
         better = (found[:, 0, 0] < products[series, 0, 0]) & np.isfinite(found).all(axis=(1, 2))
         products[series[better]] = found[better]
         best[:, series[better]] = trial[:, series[better]]
@@ -130,18 +141,18 @@ def fit_family(
 
     def run(parameters: np.ndarray, series: np.ndarray) -> tuple[np.ndarray, np.ndarray, Smoother]:
         alpha, beta_share, gamma_share, phi, level, trend = np.ascontiguousarray(parameters)
-        observed = y.take(series, axis=1)[:, None]
+        errors = y.take(series, axis=1)[:, None].repeat(len(level), axis=1)
         forecasts, final = Smoother(
             level,
             alpha,
             trend=trend if trended else None,
             beta=alpha * beta_share,
-            phi=phi if trend_type == "Ad" else np.ones_like(phi),
+            phi=phi if trend_type == "Ad" else None,
             season=season[:, None, series] if seasonal else None,
             gamma=(1 - alpha) * gamma_share,
             multiplicative_season=multiplicative,
-        ).observe(observed)
-        return observed - forecasts, forecasts, final
+        ).advance(days, lambda day, forecast: isub(errors[day], forecast))
+        return errors, forecasts, final
 
     def weighted(errors: np.ndarray, forecasts: np.ndarray) -> np.ndarray:
         if error_type == "A":
@@ -163,7 +174,7 @@ def fit_family(
         "alpha": final.alpha[0],
         "beta": final.beta[0] if trended else None,
         "gamma": final.gamma[0] if seasonal else None,
-        "phi": final.phi[0],
+        "phi": final.phi[0] if trend_type == "Ad" else np.ones(len(everyone)),
         "level_state": final.level[0] * unit,
         "trend_state": final.trend[0] * unit if trended else None,
         "season_states": final.season[:, 0] * (1 if multiplicative else unit) if seasonal else None,

@@ -15,13 +15,13 @@ Weight = np.ndarray | float
 
 @dataclass(frozen=True)
 class Smoother:
-    """States and weights of a block of models; without a trend or season, that state is None."""
+    """States and weights of a block of models; a missing trend, damping or season is None."""
 
     level: np.ndarray
     alpha: Weight
     trend: np.ndarray | None = None
     beta: Weight | None = None
-    phi: Weight = 1.0
+    phi: Weight | None = None
     season: np.ndarray | None = None
     gamma: Weight | None = None
     multiplicative_season: bool = False
@@ -42,7 +42,8 @@ class Smoother:
         forecasts = np.empty((days, *level.shape))
         for day, forecast in enumerate(forecasts):
             if trend is not None:
-                trend *= self.phi
+                if self.phi is not None:
+                    trend *= self.phi
                 level += trend
             if season is None:
                 forecast[...] = level

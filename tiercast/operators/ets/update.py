@@ -30,7 +30,7 @@ def block_smoother(block: pa.RecordBatch) -> Smoother:
         to_vector(block["alpha"]),
         trend=None if trend_type == "N" else to_vector(block["trend_state"]),
         beta=to_vector(block["beta"]),
-        phi=to_vector(block["phi"]) if trend_type == "Ad" else 1.0,
+        phi=to_vector(block["phi"]) if trend_type == "Ad" else None,
         season=None if season_type == "N" else to_matrix(block["season_states"]).T,
         gamma=to_vector(block["gamma"]),
         multiplicative_season=season_type == "M",
