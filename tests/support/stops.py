@@ -1,4 +1,4 @@
-"""Stop a job at the worst moment: when its files are written but not yet committed."""
+"""Stop a job at its worst moments: just before a commit, or just after one."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,14 +10,16 @@ from tiercast.sources import files
 
 
 @contextmanager
-def stopping_at_commit(path: str, after: int = 0) -> Iterator[None]:
-    """Expect the block to fail on a commit to ``path``, once ``after`` have gone through."""
+def stopping_at_commit(path: str, skip: int = 0, committed: bool = False) -> Iterator[None]:
+    """Expect the block to fail at a commit to ``path``, once ``skip`` others have gone through."""
     write_json, commits = files.write_json, count()
 
     def write_or_stop(spark, target, content):
-        if target.startswith(f"{path}/_commits/") and next(commits) >= after:
+        stops = target.startswith(f"{path}/_commits/") and next(commits) >= skip
+        if committed or not stops:
+            write_json(spark, target, content)
+        if stops:
             raise InterruptedError("stopped by the test")
-        write_json(spark, target, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(files, "write_json", write_or_stop)

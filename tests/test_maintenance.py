@@ -158,7 +158,7 @@ def test_a_stopped_refit_does_not_fit_stored_models_again(spark, path):
     model_store.import_models(frame(spark, "ets_states", saved), path)
     stale = ["old", "broken", "new_1", "new_2", "new_3", "new_4"]
     rows = history(spark, dict.fromkeys(["fresh", *stale], [6] * 60))
-    with stopping_at_commit(path, after=1):
+    with stopping_at_commit(path, skip=1):
         model_store.refit_stale_models(rows, path, wave_series=3)
     stored = dict(rows_of(load_table(spark, path).where("model_id > 4"), "unique_id", "model_id"))
     assert 0 < len(stored) < len(stale)

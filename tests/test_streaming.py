@@ -18,7 +18,7 @@ NOON = dt.datetime(2023, 6, 1, 12)
 
 @pytest.fixture
 def deliver_twice(spark, tmp_path, path):
-    """Run a job on two deliveries, stopping it once in the second; gives its table after each."""
+    """Run a job on two deliveries, stopped twice in the second; gives its table after each."""
 
     def run(start, source, table, first, second):
         arrivals = tmp_path / "arrivals"
@@ -31,8 +31,9 @@ def deliver_twice(spark, tmp_path, path):
         pq.write_table(arrow_table(source, first), arrivals / "first.parquet")
         before = catch_up()
         pq.write_table(arrow_table(source, second), arrivals / "second.parquet")
-        with stopping_at_commit(f"{path}/{table}"):
-            catch_up()
+        for committed in (False, True):
+            with stopping_at_commit(f"{path}/{table}", committed=committed):
+                catch_up()
         return before, catch_up()
 
     return run

@@ -21,22 +21,22 @@ def completeness(
     sales: DataFrame, keys: Sequence[str] = PAIR, periods: int = DEFAULT_PERIODS
 ) -> DataFrame:
     """Per series, its periods, whether it has exactly ``periods``, its dates and its units."""
-    # A bit per day counts distinct days exactly, in far fewer rows than one per day.
+    # A bit per day counts distinct days exactly, with one row for each word of 64 days.
     day = F.unix_date("ds")
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)))
-    stretches = sales.groupBy(*keys, PERIOD, F.shiftright(day, 6).alias("stretch")).agg(
+    words = sales.groupBy(*keys, PERIOD, F.shiftright(day, 6).alias("word")).agg(
         F.bit_or(day_bit).alias("day_bits"),
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
         F.sum("y").alias("units"),
     )
     # Rows of one day may name different periods; each day counts under the first of them.
-    earlier = Window.partitionBy(*keys, "stretch").orderBy(PERIOD)
+    earlier = Window.partitionBy(*keys, "word").orderBy(PERIOD)
     seen = F.bit_or("day_bits").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     new_days = F.bit_count(F.col("day_bits").bitwiseAND(F.bitwise_not(F.coalesce(seen, F.lit(0)))))
     found = F.count_distinct(PERIOD).cast("int")
     return (
-        stretches.repartition(*keys)
+        words.repartition(*keys)
         .withColumn("new_days", new_days)
         .groupBy(*keys)
         .agg(

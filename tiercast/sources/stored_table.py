@@ -150,8 +150,10 @@ class StoredTable:
         return period_start(self.partition_by, days)
 
     def _touched(self, version: Version, rows: DataFrame) -> set[str]:
-        if self.partition_by is None:
-            return {_WHOLE_TABLE}
+        """The partitions that ``rows`` fall in. With only one stored, it isn't worth looking."""
+        stored = set(version.details["folders"])
+        if self.partition_by is None or len(stored) <= 1:
+            return stored
         starts = rows.agg(F.collect_set(self._period_start(version)).cast("array<string>"))
         return {f"{_PARTITION}={start}" for start in starts.first()[0]}
 
