@@ -47,6 +47,7 @@ def fitted(spark):
     noise = np.random.default_rng(2).normal(size=DAYS)
     series = {name: signal[:DAYS] + size * noise for name, (signal, size) in SIGNALS.items()}
     series["sparse"] = np.where(noise > 1.8, 3.0, np.where(noise < -2.3, -1.0, 0.0))
+    series["summed"] = np.where(CYCLE[:DAYS] > 9, 0.1 + 0.2 + 0.3, 0.3 + 0.2 + 0.1)
     series["overflowing"] = np.where(noise > 0, 1.5e308, -1.5e308)
     models = fit_auto_ets(pack_series(history(spark, series)), 30).checkpoint()
     forecasts = wide(ets_forecast(models).toPandas(), "y_hat")
@@ -81,6 +82,12 @@ def test_constant_series_get_the_simplest_model(fitted, name):
     assert (forecasts[name] == series[name][0]).all()
 
 
+def test_rounding_noise_is_not_mistaken_for_a_season(fitted):
+    models, forecasts, _ = fitted
+    assert tuple(models.loc["summed", "error_type":"season_type"]) == ("A", "N", "N")
+    np.testing.assert_allclose(forecasts["summed"], 0.6)
+
+
 @pytest.mark.parametrize("name", ["exact_cycle", "positive_cycle"])
 def test_exact_cycles_continue_exactly(fitted, name):
     models, forecasts, _ = fitted

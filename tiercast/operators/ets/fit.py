@@ -30,6 +30,9 @@ FAMILIES = tuple(
     if (error, season) != ("A", "M")
 )
 
+# Sums of the same rows in another order can differ by this share, and still are a constant.
+ROUNDING_NOISE = 1e-14
+
 _FIT_SCHEMA = (
     f"alpha double, beta double, gamma double, phi double, {STATE_SCHEMA}, "
     "sse double, deviance double, error_squares double"
@@ -59,6 +62,7 @@ def candidate_fits(packed: DataFrame, season_length: int, keep_errors: bool = Fa
     family is always tried, and for a constant series it is the only one.
     """
     days, parameters = F.col("days"), F.col("parameters")
+    lowest, highest = F.array_min("y"), F.array_max("y")
     suits = (
         F.col("varies")
         & (days > parameters + 1)
@@ -70,8 +74,8 @@ def candidate_fits(packed: DataFrame, season_length: int, keep_errors: bool = Fa
             {
                 "days": F.size("y"),
                 "last_y": F.element_at("y", -1),
-                "is_positive": F.array_min("y") > 0,
-                "varies": F.array_min("y") < F.array_max("y"),
+                "is_positive": lowest > 0,
+                "varies": highest - lowest > ROUNDING_NOISE * F.abs(highest),
             }
         )
         .select("*", _each_family(season_length))
@@ -98,7 +102,8 @@ def fit_auto_ets(packed: DataFrame, season_length: int, keep_errors: bool = Fals
     """The model with the lowest AICc for every packed series, with its ``sse`` and ``aicc``.
 
     A series that is too short, or for which every fit fails, gets a level-only model that repeats
-    its last value, and no ``aicc``. ``keep_errors`` adds the array of one-step ``errors``.
+    its last value. That has no ``aicc``, and its errors are those of the attempted level-only fit.
+    ``keep_errors`` adds the array of one-step ``errors``.
     """
     keys = series_keys(packed)
     columns = [*MODEL_COLUMNS, "sse", "aicc", *(["errors"] if keep_errors else [])]
