@@ -152,6 +152,13 @@ def test_a_new_store_is_filled_by_a_refit_and_serves_forecasts(spark, path):
     assert rows_of(export.rows) == [(day(10), 6.0, 6.0, "Total", 1, 2)]
 
 
+def test_a_refit_copes_with_the_largest_model_id(spark, path):
+    saved = frame(spark, "ets_states", [level_model(2**63 - 1, "a", 0, None)])
+    model_store.import_models(saved, path)
+    result = model_store.refit_stale_models(history(spark, {"a": [6] * 10}), path)
+    assert rows_of(result, "old_model_id", "outcome", "level_state") == [(2**63 - 1, "refit", 6)]
+
+
 def test_a_stopped_refit_does_not_fit_stored_models_again(spark, path):
     saved = [level_model(1, "fresh", 14, 1), level_model(2, "old", 13, 1)]
     saved += [level_model(3, "broken", 59, math.nan), level_model(4, "no_series", 0, 1)]

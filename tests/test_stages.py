@@ -80,6 +80,12 @@ class TestPrepare:
             panel = prepare_panel(spark, f"{folder}/{source}", path, periods=2)
             assert series_of(panel, "shop_id", "item_id") == PANEL
 
+    def test_any_columns_can_name_the_series(self, spark, tmp_path, path):
+        source = write_lines(tmp_path, [f"channel,{HEADER}", *[f"web,{line}" for line in LINES]])
+        panel = prepare_panel(spark, source, path, periods=2, keys=["channel", "item_id"])
+        expected = {("web", 10): [0, 0, 5, 0, 0, 3], ("web", 11): [9, 9, 0, 2, -1, 0]}
+        assert series_of(panel, "channel", "item_id") == expected
+
     def test_repeats_add_and_missing_quantities_are_zero(self, spark, path):
         rows = [sale(0, 0, 1, 1, 2.0)] * 2 + [sale(0, None, 1, 1, 0.5), sale(0, 0, 1, 1, math.inf)]
         rows += [sale(2, 1, 1, 1, None), sale(2, 1, 1, 1, math.nan)]

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tiercast.operators.ets.forecast import DEFAULT_HORIZON
 from tiercast.operators.panel import DEFAULT_PERIODS
+from tiercast.operators.series import PAIR
 from tiercast.plans.aggregate import build_hierarchy
 from tiercast.plans.end_to_end import run_end_to_end
 from tiercast.plans.forecast import batch_forecast
@@ -36,6 +37,7 @@ _ARGUMENTS = {
     "--periods": {"type": int, "default": DEFAULT_PERIODS, "help": "months a pair must have"},
     "--at-least": {"action": "store_true", "help": "also keep pairs with more months"},
     "--strict": {"action": "store_true", "help": "stop on a bad date"},
+    "--keys": {"nargs": "+", "default": PAIR, "help": "columns that name a series"},
     "--levels": {"nargs": "+", "default": DEFAULT_LEVELS, "help": "columns from the root down"},
     "--season-length": {"type": int, "default": DEFAULT_SEASON_LENGTH, "help": "days in a cycle"},
     "--horizon": {"type": int, "default": DEFAULT_HORIZON, "help": "days to forecast"},
@@ -48,7 +50,7 @@ _COMMANDS = {
     "prepare": (
         prepare_panel,
         "turn raw sales into zero-filled series of the complete pairs",
-        "sales output_path --periods --at-least --strict",
+        "sales output_path --periods --at-least --strict --keys",
     ),
     "aggregate": (
         build_hierarchy,

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.numbers import is_finite
@@ -47,6 +47,21 @@ def update_models(history: DataFrame, path: str, report_path: str) -> DataFrame:
     return updated
 
 
+def _in_waves(packed: DataFrame, waves: int) -> list[DataFrame]:
+    """All the series, in that many parts of about equal size."""
+    if waves <= 1:
+        return [packed] * waves
+    wave_of = F.pmod(F.xxhash64("unique_id"), F.lit(waves))
+    packed = checkpoint(packed)
+    return [packed.where(wave_of == wave) for wave in range(waves)]
+
+
+def _new_model_id(stored: DataFrame) -> Column:
+    """A unique id above all stored ones or, if those have used up the range, the highest again."""
+    highest = F.lit(stored.agg(F.max("model_id")).first()[0] or 0)
+    return F.coalesce(F.try_add(highest, F.monotonically_increasing_id() + 1), highest)
+
+
 def refit_stale_models(
     history: DataFrame,
     path: str,
@@ -75,13 +90,9 @@ def refit_stale_models(
         .select("unique_id", F.col("model_id").alias("old_model_id"), outcome.alias("outcome"))
     )
     stale = outcomes.where(F.col("outcome") != "kept").select("unique_id")
-    waves = math.ceil(stale.count() / wave_series)
-    packed = pack_series(history)
-    for wave in range(waves):
-        due = stale.where(F.pmod(F.xxhash64("unique_id"), F.lit(waves)) == wave)
-        highest_id = store.read().agg(F.max("model_id")).first()[0] or 0
-        models = fit_auto_ets(keep_series(packed, due), season_length).withColumn(
-            "model_id", F.monotonically_increasing_id() + highest_id + 1
-        )
+    packed = keep_series(pack_series(history), stale)
+    for wave in _in_waves(packed, math.ceil(stale.count() / wave_series)):
+        model_id = _new_model_id(store.read())
+        models = fit_auto_ets(wave, season_length).withColumn("model_id", model_id)
         store.upsert(models.select(*_STORED_COLUMNS), NODE)
     return outcomes.join(store.read(), "unique_id")

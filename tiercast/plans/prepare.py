@@ -1,10 +1,14 @@
 """Stage one: from raw daily sales to a zero-filled panel of the complete series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.functions.columns import require_columns
 from tiercast.operators.panel import DEFAULT_PERIODS, complete_panel
 from tiercast.operators.sales import rejected_sales, used_sales
+from tiercast.operators.series import PAIR
 from tiercast.runtime.actions import concurrently
 from tiercast.sources.csv_files import write_panel_csv
 from tiercast.sources.inputs import Source, open_sales
@@ -18,14 +22,17 @@ def prepare_panel(
     periods: int = DEFAULT_PERIODS,
     at_least: bool = False,
     strict: bool = False,
+    keys: Sequence[str] = PAIR,
 ) -> DataFrame:
     """Write the panel as headered CSV in place of earlier output, and return it.
 
-    Pairs need rows in exactly, or ``at_least``, that many ``periods``. Rows that can't be used go
-    to the table ``quarantine`` under ``output_path``, with a reason. A missing column raises
-    ``ValueError`` before anything is written, and with ``strict`` so does a bad date.
+    A series, named by the columns ``keys``, needs rows in exactly or ``at_least`` that many
+    ``periods``. Rows that can't be used go to the table ``quarantine`` under ``output_path``, with
+    a reason. A missing column raises ``ValueError`` before anything is written, and with ``strict``
+    so does a bad date.
     """
-    raw = open_sales(spark, sales)
+    raw = open_sales(spark, sales, keys)
+    require_columns(raw.columns, keys, "the sales input")
     rejected = rejected_sales(raw)
     if strict:
         bad = rejected.where(F.col("reason") == "bad_date").first()
@@ -33,7 +40,7 @@ def prepare_panel(
             raise ValueError(f"bad sales date in {bad.asDict()}")
 
     def write_panel() -> DataFrame:
-        panel = complete_panel(used_sales(raw), periods=periods, at_least=at_least)
+        panel = complete_panel(used_sales(raw), keys, periods, at_least)
         write_panel_csv(panel, output_path)
         return panel
 

@@ -21,12 +21,13 @@ def _as_table(spark: SparkSession, source: Source) -> DataFrame | None:
     return spark.read.parquet(source) if source.rstrip("/").endswith(".parquet") else None
 
 
-def open_sales(spark: SparkSession, source: Source) -> DataFrame:
+def open_sales(spark: SparkSession, source: Source, keys: Sequence[str] = ()) -> DataFrame:
     """Raw sales. CSV values stay text, so that a row set aside shows what was delivered."""
     table = _as_table(spark, source)
     if table is not None:
         return table
-    return read_csv_text(spark, source, StructType.fromDDL(SALES_SCHEMA).names)
+    columns = StructType.fromDDL(SALES_SCHEMA).names
+    return read_csv_text(spark, source, [*columns, *[key for key in keys if key not in columns]])
 
 
 def open_panel(spark: SparkSession, source: Source, levels: Sequence[str]) -> DataFrame:
