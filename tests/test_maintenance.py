@@ -9,6 +9,7 @@ import pytest
 from tests.support.compare import run_sql
 from tests.support.frames import day, frame, history, rows_of, sale
 from tests.support.stops import stopping_at_commit
+from tiercast.operators.deliveries import BLOCK_LINES, parse_deliveries
 from tiercast.operators.hierarchy import hierarchy_rollup
 from tiercast.operators.panel import complete_panel
 from tiercast.operators.sales import used_sales
@@ -66,6 +67,16 @@ def test_deliveries_are_sorted_by_status_and_loaded_once(spark, path):
     ]
 
 
+def test_every_block_of_a_large_delivery_finds_its_header(spark):
+    header = "date,date_block_num,shop_id,item_id,item_cnt_day"
+    lines = spark.range(1, 3 * BLOCK_LINES + 2).selectExpr(
+        "'large.csv' AS file_name",
+        "id AS line_no",
+        f"if(id = 1, '{header}', '1.1.2023,0,1,' || id || ',2') AS line",
+    )
+    assert parse_deliveries(lines).where("item_id = line_no").count() == 3 * BLOCK_LINES
+
+
 def test_corrections_merge_in_any_order_again_and_after_a_stop(spark, path):
     table, quarantine = f"{path}/table", f"{path}/quarantine"
     corrections.store_quantities(two_sales(spark), table)

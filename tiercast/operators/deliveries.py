@@ -18,6 +18,8 @@ TYPED_COLUMNS = {
     "item_cnt_day": "double",
 }
 
+BLOCK_LINES = 20_000
+
 _QUANTITY = r"\A(?:-?[0-9]+(?:\.[0-9]+)?)?\z"
 
 
@@ -42,7 +44,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
 
     The status names the first check that fails: 'header' (absent, malformed or lacking a sales
     column), 'shape' (malformed, or not as many fields as the header), 'date', 'key' or 'quantity'.
-    Lines meet their header in a join, so a large file is parsed by many tasks.
+    Each block of a file's lines gets its own copy of the header, so many tasks share a large file.
     """
     lines = lines.select(*LINE, "line")
     texts = {
@@ -62,10 +64,13 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         F.when(F.col("status") == OK, F.col(name).try_cast(to)).alias(name)
         for name, to in TYPED_COLUMNS.items()
     ]
+    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
+    layouts = lines.select("file_name", block).distinct().join(_layouts(lines), "file_name")
     return (
         lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
         .distinct()
-        .join(_layouts(lines), "file_name", "left")
+        .select("*", block)
+        .join(layouts, ["file_name", "block"], "left")
         .withColumn("fields", split_fields("line"))
         .withColumns(texts)
         .withColumn("ds", parse_sales_date("date"))

@@ -20,6 +20,7 @@ from tiercast.operators.series import (
     distinct_series,
     keep_series,
 )
+from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint, work_table
 
 SALES_RULES = (
@@ -40,12 +41,23 @@ def _names_that_apply(conditions: dict[str, Column]) -> Column:
     return F.split(F.nullif(joined, F.lit("")), ",")
 
 
+def _unlisted(salted: DataFrame, directory: DataFrame, key: str) -> DataFrame:
+    """The ids that a directory lacks, once for each ``salt`` with which they occur.
+
+    They are far fewer than the listed ones, so Spark can usually broadcast them. Where it can't,
+    the salt spreads a hot id's rows over many tasks.
+    """
+    seen = salted.where(F.col(key).isNotNull()).select(key, "salt").distinct()
+    unlisted = seen.join(directory, key, "left_anti").withColumn(f"unlisted_{key}", F.lit(True))
+    return work_table(unlisted, "unlisted")
+
+
 def sales_offences(
     raw: DataFrame, shops: DataFrame, items: DataFrame, first_month: dt.date
 ) -> DataFrame:
     """The raw sales that break any of ``SALES_RULES``, with the array ``broken_rules``.
 
-    ``first_month`` is the month whose period number is 0. Each directory lists an id once.
+    ``first_month`` is the month whose period number is 0. Every row has a ``received_at``.
     """
     quantity, ds = F.col("item_cnt_day"), F.col("ds")
     rules = {
@@ -54,12 +66,19 @@ def sales_offences(
         "bad_blocks": F.col(PERIOD).isNull() | (F.col(PERIOD) != months_since(ds, first_month)),
         "missing_quantities": ~is_finite(quantity),
         "negative_quantities": is_finite(quantity) & (quantity < 0),
-        "unknown_shops": F.col("shop_id").isNotNull() & F.col("shop_listed").isNull(),
-        "unknown_items": F.col("item_id").isNotNull() & F.col("item_listed").isNull(),
+        "unknown_shops": F.col("unlisted_shop_id"),
+        "unknown_items": F.col("unlisted_item_id"),
     }
+    # Sales are stored in order of arrival, so a task meets few salts and combines an id's rows.
+    salted = raw.withColumn("salt", F.trunc(F.to_date("received_at"), "month"))
+    unlisted_shops, unlisted_items = concurrently(
+        raw.sparkSession,
+        lambda: _unlisted(salted, shops, "shop_id"),
+        lambda: _unlisted(salted, items, "item_id"),
+    )
     return (
-        raw.join(shops.select("shop_id", F.lit(True).alias("shop_listed")), "shop_id", "left")
-        .join(items.select("item_id", F.lit(True).alias("item_listed")), "item_id", "left")
+        salted.join(unlisted_shops, ["shop_id", "salt"], "left")
+        .join(unlisted_items, ["item_id", "salt"], "left")
         .withColumn("ds", evaluated_once(parse_sales_date("date")))
         .where(F.greatest(*rules.values()))
         .select(*raw.columns, _names_that_apply(rules).alias("broken_rules"))
