@@ -23,6 +23,14 @@ def split_words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def fingerprint(content: Column, *labels: Column) -> Column:
+    """128 bits that stand for non-null text or bytes together with some labels, null or not."""
+    if labels:
+        stated = F.to_json(F.array(*(label.cast("string") for label in labels)))
+        content = F.concat(stated.cast("binary"), content.cast("binary"))
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` reads it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

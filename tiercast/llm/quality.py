@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.binomial import binomial_cdf, upper_bound
-from tiercast.llm.frames import text_or_empty, unbox
+from tiercast.llm.frames import box, fingerprint, text_or_empty, unbox
 from tiercast.llm.text_signals import text_signals
 from tiercast.runtime.workspace import work_table
 
@@ -109,6 +109,17 @@ def judge_quality(
     return Verdicts(unbox(judged, [*counts, "base_failed", "failed_rules", "kept"]), cutoffs)
 
 
+def drop_low_quality(
+    documents: DataFrame, labels: DataFrame, stratum: str = "lang", **settings: object
+) -> DataFrame:
+    """The whole rows that :func:`judge_quality` keeps. Texts are measured once and never stored."""
+    identity = fingerprint(text_or_empty(), F.col("doc_id"), F.col(stratum)).alias("identity")
+    rows = documents.select(box(), identity, "doc_id", "text", F.col(stratum).alias("stratum"))
+    verdicts = judge_quality(rows, labels, ["identity"], "stratum", **settings).documents
+    rejected = verdicts.where(~F.col("kept")).select("identity")
+    return unbox(rows.select("record", "identity").join(rejected, "identity", "left_anti"), [])
+
+
 def _trials(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many distinct good and bad texts of each stratum first fail at each level."""
     known = labels.where(F.col("quality").isin(0, 1))
