@@ -3,11 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.llm import html_text, quality, sharding, top_k, warc
+from tiercast.llm import (
+    bpe,
+    html_text,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    top_k,
+    warc,
+)
 from tiercast.llm.frames import text_or_empty
 from tiercast.runtime.workspace import new_work_folder
 from tiercast.sources.tables import table_path
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT_ID = 0
 SHARDS = 24
 NEIGHBOURS = 5
 QUERY_ID_STEP = 50
@@ -37,11 +52,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.documents.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document; its token count and digests of its ids and decoded text."""
+    tokenizer = bpe.tokenizer_file(WORD_TOKENIZER)
+    encoded = bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    return bpe.decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        bpe.token_count(F.col("ids")).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by the smallest id in it."""
+    return near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return licenses.license_report(documents, licenses.license_spans(documents))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of near-equal bytes, with equal texts side by side."""
     text = text_or_empty().cast("binary")
@@ -63,6 +101,32 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as byte-level tokens in pieces that fit a sequence, each with a checksum."""
+    encoded = bpe.encode_texts(documents, bpe.tokenizer_file(BYTE_TOKENIZER))
+    pieces = packing.cut_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
+def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pieces = document_pieces(documents).drop("ids")
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS, packing.packing_groups(documents))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never sees the held-out quarter of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    documents = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", fold.eqNullSafe(2).alias("held_out")
+    )
+    model = language.fit_language_model(documents.where(~F.col("held_out")))
+    identified = language.identify_language(documents.drop("lang"), model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products among all embeddings, for every fiftieth id."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(
