@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.frames import look_up, with_group_totals
+from tiercast.operators.skew import look_up, with_group_totals
 from tiercast.runtime.workspace import work_table
 
 

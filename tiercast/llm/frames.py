@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: row identity and joins on hot keys."""
+"""DataFrame steps that the corpus operators share: words, row identity and column hygiene."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,9 +9,6 @@ from tiercast.runtime.workspace import work_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# One bit of a long for each salt.
-_SALTS = 64
-
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
@@ -50,46 +47,3 @@ def unbox(frame: DataFrame, outputs: Sequence[str]) -> DataFrame:
 def numbered(frame: DataFrame, label: str, name: str = "row") -> DataFrame:
     """``frame`` stored with a unique number per row, which no recomputation can then change."""
     return work_table(frame.withColumn(name, F.monotonically_increasing_id()), label)
-
-
-def deal(parts: Column | int, *columns: Column | str) -> Column:
-    """A number below ``parts`` that the values of ``columns`` decide."""
-    return F.pmod(F.xxhash64(*columns), parts).cast("int")
-
-
-def _salted_join(
-    rows: DataFrame,
-    key: str,
-    spread: str,
-    aggregates: Sequence[Column],
-    extend: Callable[[DataFrame], DataFrame],
-    how: str,
-) -> DataFrame:
-    salted = rows.withColumn("_salt", deal(_SALTS, spread))
-    used = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_used")
-    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda s: F.getbit("_used", s) == 1)
-    groups = extend(salted.groupBy(key).agg(used, *aggregates))
-    copies = groups.withColumn("_salt", F.explode(salts)).drop("_used")
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
-def with_group_totals(
-    rows: DataFrame,
-    key: str,
-    spread: str,
-    *aggregates: Column,
-    having: Column | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """``rows`` joined to the ``aggregates`` of their ``key``, for the groups that meet ``having``.
-
-    Unlike a window, this never gathers a group in one task. Rows are salted by ``spread``, and a
-    group's totals are copied only to the salts that it uses, so small groups cost nothing extra.
-    """
-    condition = F.lit(True) if having is None else having
-    return _salted_join(rows, key, spread, aggregates, lambda groups: groups.where(condition), how)
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str) -> DataFrame:
-    """``rows`` joined to a ``table`` with one row per ``key``, salted like the totals above."""
-    return _salted_join(rows, key, spread, (), lambda groups: groups.join(table, key), how)

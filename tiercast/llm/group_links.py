@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.components import local_roots
-from tiercast.llm.frames import deal, with_group_totals
+from tiercast.operators.skew import deal, with_group_totals
 from tiercast.runtime.workspace import work_table
 
 # From a tile's payloads and two lists of indexes into them, the matrix of which pairs are similar.

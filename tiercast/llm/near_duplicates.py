@@ -22,16 +22,9 @@ from pyspark.sql import functions as F
 from tiercast.llm.batches import binary_array, run_positions, spans
 from tiercast.llm.components import component_roots
 from tiercast.llm.darts import darts_needed, mix, shingle_sets, signatures
-from tiercast.llm.frames import (
-    box,
-    fingerprint,
-    look_up,
-    numbered,
-    text_or_empty,
-    unbox,
-    with_group_totals,
-)
+from tiercast.llm.frames import box, fingerprint, numbered, text_or_empty, unbox
 from tiercast.llm.group_links import link_groups, shared_groups
+from tiercast.operators.skew import look_up, with_group_totals
 from tiercast.runtime.workspace import work_table
 
 # Signatures may fall short of the threshold by so many standard deviations and still be followed up.

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.bpe import token_count
-from tiercast.llm.frames import box, deal, unbox
+from tiercast.llm.frames import box, unbox
 from tiercast.llm.vocabulary import ID_TYPE
+from tiercast.operators.skew import deal
 
 
 def packing_groups(

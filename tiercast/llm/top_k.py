@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.llm.frames import deal, numbered
+from tiercast.llm.frames import numbered
+from tiercast.operators.skew import deal
 
 # No product of two vectors within this squared length overflows a long.
 MAX_SQUARED_LENGTH = 2.0**62

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiercast.llm.batches import portions
-from tiercast.llm.frames import look_up, text_or_empty, with_group_totals
+from tiercast.llm.frames import text_or_empty
 from tiercast.llm.warc_records import Gap, Record, format_record, salvage, sha1_base32
+from tiercast.operators.skew import look_up, with_group_totals
 from tiercast.sources import files
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
