@@ -16,7 +16,7 @@ MIN_LANGUAGE_SCORE = 0.9
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that can't be placed with confidence in a language labelled in ``docs``."""
+    """Drop the documents that aren't clearly in one of the languages labelled in ``docs``."""
     model = language.fit_language_model(docs)
     scored = language.identify_language(docs.select(box(), "text"), model)
     return unbox(scored.where(F.col("score") >= MIN_LANGUAGE_SCORE), [])

@@ -57,7 +57,8 @@ def test_a_full_cache_starts_afresh(monkeypatch):
     monkeypatch.setattr("tiercast.llm.vocabulary._REMEMBERED_BYTES", 10)
     vocabulary = Vocabulary(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8"))
     for text in (prose(0), prose(0, 90)):
-        assert vocabulary.encode_batch(pa.array([text]))[0].as_py() == packed(vocabulary.encode(text))
+        [found] = vocabulary.encode_batch(pa.array([text])).to_pylist()
+        assert found == packed(vocabulary.encode(text))
 
 
 @pytest.mark.parametrize("leaf_chars", [7, 200])

@@ -34,7 +34,8 @@ def folder() -> str:
 
 
 def rows_of(folder: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=columns).to_pydict().values()))
+    values = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict()
+    return list(zip(*values.values()))
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,8 @@ def test_page_texts(spark, folder):
         return "\n\n".join(filter(None, blocks))
 
     found = queries.page_texts(spark, folder).select("page_id", "text").collect()
-    assert dict(found) == {n: article(page) for n, page in rows_of(folder, "pages", "page_id", "html")}
+    pages = rows_of(folder, "pages", "page_id", "html")
+    assert dict(found) == {n: article(page) for n, page in pages}
 
 
 def test_duplicate_classes(spark, folder, texts):
@@ -104,8 +106,9 @@ def test_packing_plan(spark, folder, texts):
     expected = []
     for doc_id, text in texts.items():
         ids = [*library_ids(tokenizer, text), 0]
-        pieces = {start: ids[start : start + 1024] for start in range(0, len(ids), 1024)}
-        expected += [(doc_id, s, len(p), zlib.crc32(packed(p)), len(ids)) for s, p in pieces.items()]
+        for start in range(0, len(ids), 1024):
+            piece = ids[start : start + 1024]
+            expected.append((doc_id, start, len(piece), zlib.crc32(packed(piece)), len(ids)))
     found = queries.packing_plan(spark, folder).collect()
     assert in_order(row[:5] for row in found) == in_order(expected)
     assert sum(row.length for row in found) > 0.98 * 1024 * len({row.sequence_id for row in found})

@@ -72,7 +72,8 @@ def test_held_out_texts_and_odd_rows(spark):
     assert list(model.trees) == list(ALPHABETS)
 
     unseen = [(prose(f"new {n}", 5, lang), lang) for lang in ALPHABETS for n in range(50)]
-    unseen += [unseen[0], (prose(0, 100_000, "bb"), "bb"), (None, "und"), ("", "und"), ("1 ?", "und")]
+    unseen += [unseen[0], (prose(0, 100_000, "bb"), "bb")]
+    unseen += [(None, "und"), ("", "und"), ("1 ?", "und")]
     found = identify_language(table(spark, unseen, LABELLED).withColumn("score", F.lit("x")), model)
     assert found.columns == ["text", "lang", "lang_pred", "score"]
     rows = found.collect()
@@ -88,5 +89,6 @@ def test_ties_go_to_the_first_name(spark):
 
 def test_nothing_to_learn_from(spark):
     model = fit_language_model(table(spark, [], LABELLED))
-    assert identify_language(table(spark, [("text", None)], LABELLED), model).first().lang_pred == "und"
+    found = identify_language(table(spark, [("text", None)], LABELLED), model)
+    assert found.first().lang_pred == "und"
     assert identify_language(table(spark, [], LABELLED), model).isEmpty()

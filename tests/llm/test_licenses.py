@@ -73,7 +73,8 @@ def test_notices_survive_edits_but_not_shuffling(spark):
         "short form": ["cc-by-nc"],
     }
     [span] = [s for s in spans if s.doc_id == "edited"]
-    assert (span.start, span.stop, span.score) == (10, 10 + len(edited), (len(mit) - 2) / len(edited))
+    assert (span.start, span.stop) == (10, 10 + len(edited))
+    assert span.score == (len(mit) - 2) / len(edited)
 
 
 def test_no_rows(spark):

@@ -34,9 +34,11 @@ def brute_force_classes(rows: list[tuple]) -> list[tuple]:
     for number, shingles in enumerate(sets):
         for shingle in shingles:
             holders[shingle].append(number)
-    sharing = {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}
+    groups = set(map(tuple, holders.values()))
     pairs = [
-        (a, b) for a, b in sharing if 5 * (sets[a] & sets[b]).total() >= 4 * (sets[a] | sets[b]).total()
+        (a, b)
+        for a, b in {pair for group in groups for pair in combinations(group, 2)}
+        if 5 * (sets[a] & sets[b]).total() >= 4 * (sets[a] | sets[b]).total()
     ]
     roots, ids = smallest_connected(len(rows), pairs), defaultdict(list)
     for root, (doc_id, _) in zip(roots, rows):
@@ -111,7 +113,7 @@ def test_a_heavy_group_is_linked_in_bounded_tiles(spark):
     # The first 600 nodes match the pivot, and the others only in pairs far apart.
     kinds = [(n, b"hot" if n < 600 else b"%d" % (n % 100)) for n in range(800)]
     payloads = table(spark, kinds, "node long, payload binary")
-    members = payloads.select(F.lit(0).cast("long").alias("group"), "node", F.lit(1).alias("weight"))
+    members = payloads.selectExpr("0L AS group", "node", "1 AS weight")
     links = link_groups(shared_groups(members, F.min("node")), payloads, same_payload, 40).collect()
     assert dict(links) == {n: 0 for n in range(1, 600)} | {n: n - 100 for n in range(700, 800)}
 

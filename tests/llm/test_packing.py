@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import TEXTS, in_order, table
-from tiercast.llm.packing import BestFit, assemble_sequences, cut_pieces, pack_pieces, packing_groups
+from tiercast.llm.packing import (
+    BestFit,
+    assemble_sequences,
+    cut_pieces,
+    pack_pieces,
+    packing_groups,
+)
 
 ENCODED = "doc_id long, ids binary"
 
@@ -49,7 +55,7 @@ def test_sequences_hold_every_document_once(spark):
     assert sum(map(len, contents.values())) > 0.97 * 128 * len(contents)
     padding = (9).to_bytes(4, "little")
     sequences = assemble_sequences(placed, 32, pad_id=9).select("sequence_id", "ids").collect()
-    assert dict(sequences) == {n: ids + padding * (32 - len(ids) // 4) for n, ids in contents.items()}
+    assert dict(sequences) == {n: (ids + padding * 32)[:128] for n, ids in contents.items()}
 
 
 def test_impossible_lengths_and_no_rows(spark):

@@ -43,7 +43,8 @@ def exact_cdf(successes: int, trials: int, rate: float) -> float:
 
 def with_symbols(seed: int, symbols: int) -> str:
     """A made-up text of 40 words, junk to the degree that it has symbols."""
-    return " ".join(word + "#" * len(range(i, symbols, 40)) for i, word in enumerate(words(seed, 40)))
+    marks = ["#" * len(range(place, symbols, 40)) for place in range(40)]
+    return " ".join(word + mark for word, mark in zip(words(seed, 40), marks))
 
 
 def test_counts_equal_brute_force(spark):
@@ -98,7 +99,7 @@ def test_each_stratum_gets_cutoffs_that_limit_its_false_rejections(spark):
     kept = dict(verdicts.documents.select("doc_id", "kept").collect())
 
     def rejected_share(lang, good):
-        unseen = [kept[n] for n, case in enumerate(truth) if n % 2 == 0 and case[:2] == (lang, good)]
+        unseen = [kept[n] for n in range(0, len(truth), 2) if truth[n][:2] == (lang, good)]
         return 1 - sum(unseen) / len(unseen)
 
     assert rejected_share("prose", 1) == 0 and rejected_share("prose", 0) == 1
@@ -111,5 +112,6 @@ def test_filter_returns_whole_rows(spark):
     junk = [(80, with_symbols(0, 120), None), (0, "too short", None), (81, None, None)]
     documents = table(spark, good + junk, DOCUMENTS).withColumn("identity", F.lit(1))
     labels = table(spark, [(n, int(n < 80)) for n in range(81)], LABELS)
-    assert in_order(drop_low_quality(documents, labels).collect()) == in_order((*r, 1) for r in good)
+    kept = drop_low_quality(documents, labels).collect()
+    assert in_order(kept) == in_order((*row, 1) for row in good)
     assert drop_low_quality(table(spark, [], DOCUMENTS), labels).isEmpty()

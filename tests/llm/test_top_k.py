@@ -45,7 +45,8 @@ def test_skewed_impacts_leave_most_postings_unread():
 def test_blocks_and_odd_rows(spark):
     rows = list(enumerate(np.random.default_rng(1).integers(-3, 4, (150, 6)).tolist()))
     rows += [(200, [9] * 6), (200, [9] * 6), (210, []), (220, [5, 5]), (230, [0] * 6)]
-    frame = table(spark, [*rows, (None, [9] * 6), (240, None)], VECTORS).withColumn("score", F.lit(0))
+    unusable = [(None, [9] * 6), (240, None)]
+    frame = table(spark, rows + unusable, VECTORS).withColumn("score", F.lit(0))
     found = top_k_search(frame.where("vec_id % 10 = 0"), frame, 5, block_rows=40, block_queries=8)
     queries = [(n, vector) for n, vector in dict(rows).items() if n % 10 == 0]
     assert in_order(found.collect()) == in_order(brute_force(queries, rows, 5))

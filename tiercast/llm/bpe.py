@@ -70,7 +70,8 @@ def encode_texts(documents: DataFrame, tokenizer: str, leaf_chars: int = 32_768)
     leaves = long.mapInArrow(partial(_cut, leaf_chars=leaf_chars), long.schema)
     # Counting deals the leaves out to tasks, and leaves one copy of a repeated row to encode.
     leaves = leaves.groupBy(leaves.columns).agg(F.count("*").cast("int").alias("copies"))
-    leaves = with_ids(leaves, keep_text=True).repartition("tree").sortWithinPartitions("tree", "leaf")
+    leaves = with_ids(leaves, keep_text=True)
+    leaves = leaves.repartition("tree").sortWithinPartitions("tree", "leaf")
     roots = leaves.mapInArrow(
         partial(_join_trees, definition=definition), leaves.select("doc_id", "copies", "ids").schema
     )
@@ -177,8 +178,8 @@ def _join(left: _Encoded, right: _Encoded, vocabulary: Vocabulary) -> np.ndarray
 
 def _agrees(side: str, in_window: str, shared_tokens: int) -> bool:
     """Normalisation acts across any number of combining marks, so those alone prove nothing."""
-    is_anchored = shared_tokens >= _AGREEING_TOKENS and not all(map(unicodedata.combining, in_window))
-    return is_anchored or len(in_window) == len(side)
+    has_base = not all(map(unicodedata.combining, in_window))
+    return len(in_window) == len(side) or (has_base and shared_tokens >= _AGREEING_TOKENS)
 
 
 def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:

@@ -40,10 +40,9 @@ def component_roots(links: DataFrame) -> DataFrame:
         )
         is_own = F.col("parent") == F.col("own")
         ends = F.when(is_own, F.col("node")).otherwise(F.col("own")), F.coalesce("above", "parent")
-        lifted = joined.groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).agg(
-            F.bool_or(~is_own | F.col("above").isNotNull()).alias("moved")
-        )
-        lifted = work_table(lifted, "links")
+        new_link = F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")
+        has_moved = F.bool_or(~is_own | F.col("above").isNotNull()).alias("moved")
+        lifted = work_table(joined.groupBy(*new_link).agg(has_moved), "links")
         moved = not lifted.where("moved").isEmpty()
         links = lifted.where(F.col("node") != F.col("parent")).drop("moved")
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()

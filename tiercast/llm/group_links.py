@@ -29,7 +29,7 @@ _PAIRS_PER_FOREST = 1 << 20
 def shared_groups(members: DataFrame, pivot: Column) -> DataFrame:
     """The stored ``group, node, weight`` rows of all groups with more than one member.
 
-    Each gains its group's ``size``, total weight ``load`` and ``pivot``, an aggregate that picks one
+    Each gains its group's ``size``, total weight ``load`` and ``pivot``, an aggregate that picks a
     node deterministically.
     """
     totals = F.count("*").alias("size"), F.sum("weight").alias("load"), pivot.alias("pivot")
@@ -62,7 +62,8 @@ def link_groups(
         partial(_spokes, similar=similar), "group long, node long, is_settled boolean"
     )
     marked = heavy.join(spokes, ["group", "node"], "left")
-    marked = work_table(marked.withColumn("is_settled", F.coalesce("is_settled", is_pivot)), "stars")
+    marked = marked.withColumn("is_settled", F.coalesce("is_settled", is_pivot))
+    marked = work_table(marked, "stars")
 
     # The blocks of unsettled members come first, and each meets all blocks.
     is_settled = F.col("is_settled")
@@ -121,8 +122,8 @@ def _similar_pairs(
 
 def _spokes(batches: Iterator[pa.RecordBatch], similar: Comparison) -> Iterator[pa.RecordBatch]:
     for group, _, nodes in _similar_pairs(batches, similar):
-        settled = np.ones(len(nodes), bool)
-        yield pa.record_batch({"group": np.full_like(nodes, group), "node": nodes, "is_settled": settled})
+        groups, settled = np.full_like(nodes, group), np.ones(len(nodes), bool)
+        yield pa.record_batch({"group": groups, "node": nodes, "is_settled": settled})
 
 
 def _forest(tiles: DataFrame, payloads: DataFrame, similar: Comparison) -> DataFrame:

@@ -142,7 +142,8 @@ def _template_grams(
         F.when(F.size("words") == k, _gram_hash([F.get("words", i) for i in range(k)]))
         for k in lengths
     ]
-    grams = spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("hash", F.coalesce(*hashes))
+    grams = spark.createDataFrame(pa.Table.from_pylist(rows))
+    grams = grams.withColumn("hash", F.coalesce(*hashes))
     return F.broadcast(grams) if len(rows) <= _MAX_BROADCAST_GRAMS else grams, lengths
 
 
@@ -163,7 +164,7 @@ def _text_grams(documents: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _runs(diagonals: list[dict], gram_words: int) -> list[tuple[int, int, int]]:
-    """``(start, stop, diagonal)`` of each unbroken stretch of matching words, by place in the text."""
+    """``(start, stop, diagonal)`` of each unbroken stretch of matching words, in text order."""
     runs = []
     for entry in diagonals:
         diagonal = entry["diagonal"]

@@ -27,7 +27,7 @@ from tiercast.llm.group_links import link_groups, shared_groups
 from tiercast.operators.skew import look_up, with_group_totals
 from tiercast.runtime.workspace import work_table
 
-# Signatures may fall short of the threshold by so many standard deviations and still be followed up.
+# Signatures may fall so many standard deviations short of the threshold and still be followed up.
 _SIGNATURE_MARGIN = 4.5
 _DARTS_AT_A_TIME = 1 << 16
 _MATRIX_CELLS = 1 << 22
@@ -62,7 +62,8 @@ def near_duplicate_classes(documents: DataFrame, settings: Similarity = Similari
     null, empty and blank texts form one class. Repeated rows give repeated results, a class whose
     ids are all null has a null ``class_id``, and other columns are ignored.
     """
-    classes = _classes(documents, settings).select("content", F.col("leader.doc_id").alias("class_id"))
+    class_id = F.col("leader.doc_id").alias("class_id")
+    classes = _classes(documents, settings).select("content", class_id)
     rows = documents.select("doc_id", _content())
     return look_up(rows, classes, "content", "doc_id", "inner").select("doc_id", "class_id")
 
@@ -83,15 +84,16 @@ def _content() -> Column:
 
 def _identity(content: Column | None = None) -> Column:
     """Equal only for rows with the same id and text, so copies spread over tasks when joined."""
-    return fingerprint(_content() if content is None else content, F.col("doc_id")).alias("identity")
+    content = _content() if content is None else content
+    return fingerprint(content, F.col("doc_id")).alias("identity")
 
 
 def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["identity"]).join(wanted.select("identity"), "identity", "left_semi")
+    return rows.dropDuplicates(["identity"]).join(wanted, "identity", "left_semi")
 
 
 def _classes(documents: DataFrame, settings: Similarity) -> DataFrame:
-    """Each distinct text's ``content``, its first row's ``identity``, and its class's ``leader``."""
+    """Per distinct text, its ``content``, its first row's ``identity`` and its class ``leader``."""
     nodes = _signed_nodes(documents, settings)
     roots = component_roots(_verified_links(documents, _families(nodes, settings), settings))
     members = nodes.drop("payload").join(roots, "node", "left")
@@ -118,7 +120,8 @@ def _families(nodes: DataFrame, settings: Similarity) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("payload", band * width + 1, width))
         for band in range(settings.bands)
     ]
-    banded = nodes.select(F.explode(F.array(*bands)).alias("group"), "node", F.lit(1).alias("weight"))
+    bucket = F.explode(F.array(*bands)).alias("group")
+    banded = nodes.select(bucket, "node", F.lit(1).alias("weight"))
     buckets = shared_groups(banded, F.min("node"))
     likely = link_groups(
         buckets,
@@ -130,10 +133,9 @@ def _families(nodes: DataFrame, settings: Similarity) -> DataFrame:
     mates = buckets.groupBy("node").agg(F.sum(F.col("size") - 1).alias("mates"))
     members = component_roots(likely).join(mates, "node").join(nodes, "node")
     weight = F.greatest("bytes", F.lit(max(1, settings.block_bytes // settings.block_rows)))
-    return shared_groups(
-        members.select(F.col("root").alias("group"), "node", weight.alias("weight"), "mates", "identity"),
-        F.max(F.struct("mates", "node"))["node"],
-    )
+    members = members.withColumns({"group": F.col("root"), "weight": weight})
+    central = F.max(F.struct("mates", "node"))["node"]
+    return shared_groups(members.select("group", "node", "weight", "mates", "identity"), central)
 
 
 def _verified_links(documents: DataFrame, families: DataFrame, settings: Similarity) -> DataFrame:

@@ -34,7 +34,7 @@ class _Range(NamedTuple):
 def assign_shards(
     records: DataFrame, key: Column, size: Column, shards: int, tolerance: float = 0.004
 ) -> DataFrame:
-    """``records`` with a ``shard``, and a ``slot`` in it that counts from 0 in the order of ``key``.
+    """``records`` with a ``shard``, and a ``slot`` in it that counts from 0 in ``key`` order.
 
     Keys are sampled in proportion to ``size``, and the sample's quantiles cut the records into many
     ranges, which are then measured. A range is overfull if it is far above its share or spills over

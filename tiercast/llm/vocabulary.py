@@ -102,11 +102,9 @@ class Vocabulary:
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
 
         new = np.flatnonzero(entries < 0)
-        data, offsets = flat_bytes(coded.dictionary)
-        first = offsets[new]
-        joins = (data[first] == 0x20) & _STARTS_WORD[data[np.minimum(first + 1, offsets[new + 1] - 1)]]
-        joins &= self._spells_bytes
-        for chosen, encode in ((new[joins], self._encode_in_runs), (new[~joins], self._encode_apart)):
+        in_runs = _blank_then_word(coded.dictionary)[new] & self._spells_bytes
+        ways = (new[in_runs], self._encode_in_runs), (new[~in_runs], self._encode_apart)
+        for chosen, encode in ways:
             if len(chosen):
                 unseen = coded.dictionary.take(chosen)
                 entries[chosen] = len(self._words) + np.arange(len(chosen))
@@ -120,7 +118,8 @@ class Vocabulary:
     def _encode_apart(self, texts: pa.Array) -> pa.Array:
         calls = spans(pc.binary_length(texts).to_numpy(), _CALL_BYTES)
         strings = texts.cast(pa.string())
-        return pa.concat_arrays([pack(self._encode_each(strings[a:b].to_pylist())) for a, b in calls])
+        parts = [pack(self._encode_each(strings[start:stop].to_pylist())) for start, stop in calls]
+        return pa.concat_arrays(parts)
 
     def _encode_in_runs(self, words: pa.Array) -> pa.Array:
         """Encode many words per text, at half the cost, and tell their ids apart by byte counts."""
@@ -139,8 +138,15 @@ def pack(rows: Iterable[list[int]]) -> pa.Array:
     return binary_array(ids, offsets * ID_TYPE.itemsize)
 
 
+def _blank_then_word(words: pa.Array) -> np.ndarray:
+    """Which non-empty values start so that no text put before them can change their tokens."""
+    data, offsets = flat_bytes(words)
+    second = np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
+    return (data[offsets[:-1]] == 0x20) & _STARTS_WORD[data[second]]
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For all bytes but the first and last: is it a blank before a word, or a line end after one?"""
+    """For each inner byte: is it a blank before a word, or a line end after one?"""
     before, byte, after = data[:-2], data[1:-1], data[2:]
     ends_word = (before > 0x20) & (before < 0x7F)
     return ((byte == 0x20) & _STARTS_WORD[after]) | ((byte == 0x0A) & ends_word)
