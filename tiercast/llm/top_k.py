@@ -14,7 +14,8 @@ from tiercast.operators.skew import deal
 # No product of two vectors within this squared length overflows a long.
 MAX_SQUARED_LENGTH = 2.0**62
 
-_IMPACT_LEVELS = 32
+# Impacts are quantised geometrically, so a few large components don't blur all the others.
+_IMPACTS_PER_DOUBLING = 6
 # Shares of a query's postings after which the search tries to prove that it may stop.
 _PROOF_POINTS = (0.25, 0.5, 0.625, 0.75, 0.875, 1.0)
 # Rescoring this share of a block costs less than reading further postings.
@@ -81,8 +82,8 @@ class ImpactIndex:
         self.ids, self.vectors, self.postings_read = ids, vectors, 0
         dimensions, rows = np.nonzero(vectors.T)
         values = vectors[rows, dimensions]
-        step = np.abs(values).max(initial=0) // _IMPACT_LEVELS + 1
-        segment = (2 * dimensions + 1) * _IMPACT_LEVELS + values // step
+        impacts = np.sign(values) * np.ceil(_IMPACTS_PER_DOUBLING * np.log2(1 + np.abs(values)))
+        segment = (2 * dimensions + 1) * (np.abs(impacts).max(initial=0) + 1) + impacts
         order = np.argsort(segment, kind="stable")
         starts = np.flatnonzero(np.diff(segment[order], prepend=-1))
         self._postings = np.split(rows[order], starts[1:])
