@@ -126,6 +126,7 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark):
     roots = smallest_connected(300, pairs)
     expected = {node: roots[node] for pair in pairs for node in pair}
     links = table(spark, [(max(pair), min(pair)) for pair in pairs], "node long, parent long")
-    assert in_order(component_roots(links).collect()) == in_order(expected.items())
+    found = component_roots(links.repartition(8), block_links=10).collect()
+    assert in_order(found) == in_order(expected.items())
     in_task = dict(zip(*local_roots(*np.array(pairs).T)))
     assert in_task == {node: root for node, root in expected.items() if node != root}

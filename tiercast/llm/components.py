@@ -1,12 +1,20 @@
 """Connected components of links between numbered nodes, inside a task and across the cluster."""
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.operators.skew import look_up, with_group_totals
 from tiercast.runtime.workspace import work_table
 
+LINKS = "node long, parent long"
+# A task contracts about so many links at a time, in some 100 MB.
+BLOCK_LINKS = 1_000_000
+
 
 def local_roots(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The linked nodes that aren't the smallest of their component, and that smallest node."""
@@ -22,28 +30,63 @@ def local_roots(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return nodes[is_child], nodes[roots[is_child]]
 
 
-def component_roots(links: DataFrame) -> DataFrame:
-    """``node, root`` for every node of the ``node, parent`` links, whose parents are smaller.
+def star_links(
+    pairs: Iterable[tuple[np.ndarray, np.ndarray]], block_links: int = BLOCK_LINKS
+) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes as a stream of pairs: a star per block and component."""
+
+    def stars(block: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(local_roots(*np.hstack(block))), names=["node", "parent"])
+
+    block, count = [], 0
+    for first, second in pairs:
+        if len(first):
+            block.append(np.array([first, second]))
+            count += len(first)
+        if count >= block_links:
+            yield stars(block)
+            block, count = [], 0
+    if block:
+        yield stars(block)
+
+
+def component_roots(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
+    """``node, root`` for every node of the ``node, parent`` links; the root is the smallest node.
 
-    The root is the smallest node of the component. In each pass a node's link to its smallest
-    parent jumps to the grandparent, and its other links move up to the parents of both ends (Liu
-    and Tarjan, 2019). The links never multiply, a chain takes a logarithmic number of passes, and
-    joins are salted, so a root with a third of all nodes is no bottleneck.
+    In each pass, tasks contract their blocks of links to stars. It is the last if all stars agree
+    on every node's root; otherwise the links are lifted across blocks. Links never multiply, and
+    a chain takes a logarithmic number of passes.
     """
-    links, moved = work_table(links.distinct(), "links"), True
-    while moved:
-        smallest = F.min("parent")
-        grandparents = links.groupBy("node").agg(smallest.alias("above"))
-        joined = with_group_totals(links, "node", "parent", smallest.alias("own"))
-        joined = look_up(
-            joined, grandparents.withColumnRenamed("node", "parent"), "parent", "node", "left"
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = ((batch["node"].to_numpy(), batch["parent"].to_numpy()) for batch in batches)
+        return star_links(pairs, block_links)
+
+    while True:
+        links = work_table(links, "links")
+        blocks = max(1, math.ceil(links.count() / block_links))
+        stars = work_table(links.coalesce(blocks).mapInArrow(contract, LINKS), "stars")
+        roots = (
+            stars.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
+            .groupBy("node")
+            .agg(F.min("parent").alias("root"), F.max("parent").alias("rival"))
         )
-        is_own = F.col("parent") == F.col("own")
-        ends = F.when(is_own, F.col("node")).otherwise(F.col("own")), F.coalesce("above", "parent")
-        new_link = F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")
-        has_moved = F.bool_or(~is_own | F.col("above").isNotNull()).alias("moved")
-        lifted = work_table(joined.groupBy(*new_link).agg(has_moved), "links")
-        moved = not lifted.where("moved").isEmpty()
-        links = lifted.where(F.col("node") != F.col("parent")).drop("moved")
-    roots = links.select(F.col("parent").alias("node"), "parent").distinct()
-    return links.unionByName(roots).withColumnRenamed("parent", "root")
+        if not roots.where(F.col("root") != F.col("rival")).count():
+            return roots.drop("rival")
+        links = _lift(stars)
+
+
+def _lift(links: DataFrame) -> DataFrame:
+    """Move every link towards its root (Liu and Tarjan, 2019), with salted joins for hot roots.
+
+    A node's link to its smallest parent jumps to the grandparent, and its other links move up to
+    the parents of both ends.
+    """
+    smallest = F.min("parent")
+    above = links.groupBy("node").agg(smallest.alias("above")).withColumnRenamed("node", "parent")
+    joined = with_group_totals(links, "node", "parent", smallest.alias("own"))
+    joined = look_up(joined, above, "parent", "node", "left")
+    is_own = F.col("parent") == F.col("own")
+    ends = F.when(is_own, F.col("node")).otherwise(F.col("own")), F.coalesce("above", "parent")
+    lifted = joined.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    return lifted.where(F.col("node") != F.col("parent")).distinct()

@@ -9,13 +9,14 @@ copies takes linear work. The others are compared with every member, block again
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.components import local_roots
+from tiercast.llm.components import LINKS, star_links
 from tiercast.operators.skew import deal, with_group_totals
 from tiercast.runtime.workspace import work_table
 
@@ -23,7 +24,8 @@ from tiercast.runtime.workspace import work_table
 Comparison = Callable[[Sequence[bytes], np.ndarray, np.ndarray], np.ndarray]
 
 _TILE = ["group", "left_block", "right_block"]
-_PAIRS_PER_FOREST = 1 << 20
+_MEMBER = ["group", "node", "weight", "load", "pivot"]
+_MARKED = "group long, node long, weight long, load long, pivot long, is_settled boolean"
 
 
 def shared_groups(members: DataFrame, pivot: Column) -> DataFrame:
@@ -50,6 +52,7 @@ def link_groups(
     if heavy.isEmpty():
         return _forest(tiles, payloads, similar)
 
+    # The pivot is block 0 and meets every other block, after which it has nothing left to link.
     is_pivot = F.col("node") == F.col("pivot")
     blocks = F.ceil(F.col("load") / block_weight).cast("int")
     stars = _tiles(
@@ -58,12 +61,8 @@ def link_groups(
         is_pivot.cast("int"),
         F.when(is_pivot, blocks).otherwise(0),
     )
-    spokes = _in_tasks(stars, payloads).mapInArrow(
-        partial(_spokes, similar=similar), "group long, node long, is_settled boolean"
-    )
-    marked = heavy.join(spokes, ["group", "node"], "left")
-    marked = marked.withColumn("is_settled", F.coalesce("is_settled", is_pivot))
-    marked = work_table(marked, "stars")
+    marked = _in_tasks(stars, payloads).mapInArrow(partial(_mark_settled, similar=similar), _MARKED)
+    marked = work_table(marked, "settled")
 
     # The blocks of unsettled members come first, and each meets all blocks.
     is_settled = F.col("is_settled")
@@ -79,7 +78,7 @@ def link_groups(
         F.lit(0),
         open_blocks - 1 + F.when(is_settled, 0).otherwise(settled_blocks),
     )
-    to_pivot = marked.where(is_settled & ~is_pivot).select(
+    to_pivot = marked.where(is_settled).select(
         F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("parent")
     )
     return _forest(tiles.unionByName(grid), payloads, similar).unionByName(to_pivot)
@@ -87,58 +86,49 @@ def link_groups(
 
 def _tiles(members: DataFrame, block: Column, first_other: Column, last_other: Column) -> DataFrame:
     """A copy of each member for every tile in which its block meets one of a range of blocks."""
-    met = members.select(
-        "group",
-        "node",
-        block.alias("block"),
-        F.explode(F.sequence(first_other, last_other)).alias("other"),
-    )
-    return met.select(
-        "group",
+    others = F.explode(F.sequence(first_other, last_other)).alias("other")
+    return members.select(*_MEMBER, block.alias("block"), others).select(
+        *_MEMBER,
+        "block",
         F.least("block", "other").alias("left_block"),
         F.greatest("block", "other").alias("right_block"),
-        "block",
-        "node",
     )
 
 
 def _in_tasks(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
-    filled = tiles.join(payloads, "node").select(*_TILE, "block", "node", "payload")
-    return filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return tiles.join(payloads, "node").repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
-def _similar_pairs(
+def _compared_tiles(
     batches: Iterator[pa.RecordBatch], similar: Comparison
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each tile's group, and the two nodes of its similar pairs."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for (group, left_block, right_block), tile in groupby(rows, key=lambda row: row[:3]):
-        *_, blocks, nodes, payloads = zip(*tile)
-        blocks, nodes = np.array(blocks), np.array(nodes, np.int64)
+) -> Iterator[tuple[list[dict], list[dict], np.ndarray]]:
+    """The rows of each tile's left and right block, and the matrix of which are similar."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (_, left_block, right_block), members in groupby(rows, key=itemgetter(*_TILE)):
+        tile = list(members)
+        blocks = np.array([row["block"] for row in tile])
         left, right = np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block)
-        first, second = np.nonzero(similar(payloads, left, right))
-        yield group, nodes[left[first]], nodes[right[second]]
+        matrix = similar([row["payload"] for row in tile], left, right)
+        yield [tile[at] for at in left], [tile[at] for at in right], matrix
 
 
-def _spokes(batches: Iterator[pa.RecordBatch], similar: Comparison) -> Iterator[pa.RecordBatch]:
-    for group, _, nodes in _similar_pairs(batches, similar):
-        groups, settled = np.full_like(nodes, group), np.ones(len(nodes), bool)
-        yield pa.record_batch({"group": groups, "node": nodes, "is_settled": settled})
+def _mark_settled(
+    batches: Iterator[pa.RecordBatch], similar: Comparison
+) -> Iterator[pa.RecordBatch]:
+    for _, members, matrix in _compared_tiles(batches, similar):
+        columns = {name: [row[name] for row in members] for name in _MEMBER}
+        yield pa.record_batch(columns | {"is_settled": matrix[0]})
 
 
 def _forest(tiles: DataFrame, payloads: DataFrame, similar: Comparison) -> DataFrame:
-    def flush(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(local_roots(*np.hstack(pairs))), names=["node", "parent"])
-
-    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, count = [], 0
-        for _, first, second in _similar_pairs(batches, similar):
-            pairs.append(np.array([first, second]))
-            count += len(first) + 1
-            if count >= _PAIRS_PER_FOREST:
-                yield flush(pairs)
-                pairs, count = [], 0
-        if pairs:
-            yield flush(pairs)
-
-    return _in_tasks(tiles, payloads).mapInArrow(span, "node long, parent long")
+    def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for left, right, matrix in _compared_tiles(batches, similar):
+            first, second = np.nonzero(matrix)
+            yield _nodes(left)[first], _nodes(right)[second]
+
+    filled = _in_tasks(tiles.select(*_TILE, "block", "node"), payloads)
+    return filled.mapInArrow(lambda batches: star_links(similar_pairs(batches)), LINKS)
+
+
+def _nodes(rows: list[dict]) -> np.ndarray:
+    return np.array([row["node"] for row in rows], np.int64)
