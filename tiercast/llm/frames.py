@@ -5,10 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.operators.skew import deal
 from tiercast.runtime.workspace import work_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The most rows, of 64 bits each, that a screen can broadcast.
+_SCREEN_WORDS = 1 << 21
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
@@ -47,3 +51,17 @@ def unbox(frame: DataFrame, outputs: Sequence[str]) -> DataFrame:
 def numbered(frame: DataFrame, label: str, name: str = "row") -> DataFrame:
     """``frame`` stored with a unique number per row, which no recomputation can then change."""
     return work_table(frame.withColumn(name, F.monotonically_increasing_id()), label)
+
+
+def screen(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be ``listed`` and those whose key surely isn't, with no shuffle.
+
+    Only the first need an exact join, which spares most texts the trip. The test is a bitmap of
+    fixed size, so beyond some ten million listed keys it lets more and more rows through.
+    """
+    slot = {"_word": deal(_SCREEN_WORDS, key), "_bit": deal(64, key, F.lit("bit"))}
+    bits = F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")
+    bitmap = listed.select(key).withColumns(slot).groupBy("_word").agg(bits)
+    probed = rows.withColumns(slot).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.getbit("_bits", "_bit").eqNullSafe(1)
+    return probed.where(is_set).select(rows.columns), probed.where(~is_set).select(rows.columns)

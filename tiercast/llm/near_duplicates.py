@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tiercast.llm.batches import binary_array, run_positions, spans
 from tiercast.llm.components import component_roots
 from tiercast.llm.darts import darts_needed, mix, shingle_sets, signatures
-from tiercast.llm.frames import box, fingerprint, numbered, text_or_empty, unbox
+from tiercast.llm.frames import box, fingerprint, numbered, screen, text_or_empty, unbox
 from tiercast.llm.group_links import link_groups, shared_groups
 from tiercast.operators.skew import look_up, with_group_totals
 from tiercast.runtime.workspace import work_table
@@ -73,9 +73,12 @@ def drop_near_duplicates(documents: DataFrame, settings: Similarity = Similarity
 
     It has the class's smallest id, or a null id if there is no other.
     """
-    classes = _classes(documents, settings)
-    leaders = classes.where(F.col("identity") == F.col("leader.identity")).select("identity")
-    return unbox(_one_row_each(documents.select(box(), _identity()), leaders), [])
+    classes = work_table(_classes(documents, settings), "classes")
+    contested = classes.where(F.col("class_rows") > 1)
+    suspect, alone = screen(documents.select(box(), "doc_id", _content()), contested, "content")
+    leaders = classes.where(F.col("identity") == F.col("leader.identity"))
+    kept = _one_row_each(suspect.select("record", _identity(F.col("content"))), leaders)
+    return unbox(alone.select("record").union(kept.select("record")), [])
 
 
 def _content() -> Column:
@@ -99,7 +102,8 @@ def _classes(documents: DataFrame, settings: Similarity) -> DataFrame:
     members = nodes.drop("payload").join(roots, "node", "left")
     first = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "identity"))
     rooted = members.withColumn("root", F.coalesce("root", "node"))
-    return with_group_totals(rooted, "root", "node", first.alias("leader"))
+    totals = first.alias("leader"), F.sum("copies").alias("class_rows")
+    return with_group_totals(rooted, "root", "node", *totals)
 
 
 def _signed_nodes(documents: DataFrame, settings: Similarity) -> DataFrame:
@@ -109,7 +113,9 @@ def _signed_nodes(documents: DataFrame, settings: Similarity) -> DataFrame:
         "doc_id", _content(), F.length(text).alias("bytes"), text.alias("payload")
     )
     signed = texts.mapInArrow(partial(_sign, settings=settings), texts.schema)
-    nodes = signed.groupBy("content", "bytes", "payload").agg(F.min("doc_id").alias("doc_id"))
+    nodes = signed.groupBy("content", "bytes", "payload").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    )
     return numbered(nodes.withColumn("identity", _identity(F.col("content"))), "signatures", "node")
 
 
@@ -140,6 +146,7 @@ def _families(nodes: DataFrame, settings: Similarity) -> DataFrame:
 
 def _verified_links(documents: DataFrame, families: DataFrame, settings: Similarity) -> DataFrame:
     texts = documents.select(_identity(), text_or_empty().cast("binary").alias("payload"))
+    texts, _ = screen(texts, families, "identity")
     fetched = _one_row_each(texts, families).join(families.select("identity", "node"), "identity")
     return link_groups(
         families,
