@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.binomial import binomial_cdf, upper_bound
-from tiercast.llm.frames import box, fingerprint, text_or_empty, unbox
+from tiercast.llm.frames import box, fingerprint, screen, text_or_empty, unbox
 from tiercast.llm.text_signals import text_signals
 from tiercast.runtime.workspace import work_table
 
@@ -117,7 +117,8 @@ def drop_low_quality(
     rows = documents.select(box(), identity, "doc_id", "text", F.col(stratum).alias("stratum"))
     verdicts = judge_quality(rows, labels, ["identity"], "stratum", **settings).documents
     rejected = verdicts.where(~F.col("kept")).select("identity")
-    return unbox(rows.select("record", "identity").join(rejected, "identity", "left_anti"), [])
+    suspect, cleared = screen(rows.select("record", "identity"), rejected, "identity")
+    return unbox(cleared.unionByName(suspect.join(rejected, "identity", "left_anti")), [])
 
 
 def _trials(measured: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
