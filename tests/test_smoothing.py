@@ -120,6 +120,16 @@ def test_a_failed_fit_repeats_the_last_value(fitted):
 def test_a_series_too_short_to_fit_repeats_its_last_value(spark, values):
     models = fit_auto_ets(pack_series(history(spark, {"a": values})), 30)
     assert rows_of(ets_forecast(models, 2), "y_hat") == [(values[-1],)] * 2
+    assert rows_of(models, "alpha", "sse", "aicc") == [(1, (np.diff(values) ** 2).sum(), None)]
+
+
+def test_fits_run_to_convergence_and_say_so_if_they_cannot(data, monkeypatch):
+    series = dense_series(DENSE_NODES, data["plain"], "unique_id")
+    y = series.loc[:, series.nunique() > 1].to_numpy()
+    with np.errstate(all="ignore"):
+        assert fit_family(y, "A", "Ad", "A", 30)["converged"].all()
+        monkeypatch.setattr("tiercast.kernels.likelihood.MAX_STEPS", 3)
+        assert not fit_family(y, "A", "Ad", "A", 30)["converged"].all()
 
 
 def test_candidates_depend_on_length_and_sign(spark):

@@ -26,7 +26,8 @@ STARTS = (
     (0.05, 0.1, 0.1),
     (0.3, 0.1, 0.3),
 )
-MAX_STEPS = 12
+# A guard against a search that never ends; a series that reaches it is marked as not converged.
+MAX_STEPS = 2000
 DEVIANCE_TOLERANCE = 0.02
 DIFFERENCE_STEP = 1e-6
 # Mean squared errors below this, in units of the series' range, are all perfect fits.
@@ -88,8 +89,14 @@ def _inner_products(columns: np.ndarray) -> np.ndarray:
     return products.T
 
 
-def _minimise(residuals: Residuals, start: np.ndarray, free: list[int], days: int) -> np.ndarray:
-    """Levenberg-Marquardt within the box, for the ``free`` rows of (parameter, series)."""
+def _minimise(
+    residuals: Residuals, start: np.ndarray, free: list[int], days: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Levenberg-Marquardt within the box, for the ``free`` rows of (parameter, series).
+
+    A series stops once a step promises less than ``DEVIANCE_TOLERANCE``. Returns the parameters
+    and whether each series got that far.
+    """
     size, count = len(free), start.shape[1]
     nudges = np.zeros((len(start), size + 1, 1))
     nudges[free, range(1, size + 1)] = DIFFERENCE_STEP
@@ -121,7 +128,7 @@ def _minimise(residuals: Residuals, start: np.ndarray, free: list[int], days: in
         series = series[(expected_gain > DEVIANCE_TOLERANCE) & imperfect]
         if not len(series):
             break
-    return best
+    return best, ~np.isin(np.arange(count), series)
 
 
 def fit_family(
@@ -166,7 +173,7 @@ def fit_family(
     losses = np.nan_to_num((residuals(starts, everyone) ** 2).sum(axis=0), nan=np.inf)
     used = {BETA_SHARE: trended, TREND: trended, GAMMA_SHARE: seasonal, PHI: trend_type == "Ad"}
     free = [parameter for parameter in range(len(starts)) if used.get(parameter, True)]
-    best = _minimise(residuals, starts[:, losses.argmin(axis=0), everyone], free, days)
+    best, converged = _minimise(residuals, starts[:, losses.argmin(axis=0), everyone], free, days)
 
     errors, forecasts, final = run(best[:, None], everyone)
     loss = np.maximum((weighted(errors, forecasts) ** 2).sum(axis=(0, 1)), days * PERFECT_FIT)
@@ -178,6 +185,7 @@ def fit_family(
         "level_state": final.level[0] * unit,
         "trend_state": final.trend[0] * unit if trended else None,
         "season_states": final.season[:, 0] * (1 if multiplicative else unit) if seasonal else None,
+        "converged": converged,
         "sse": (errors**2).sum(axis=(0, 1)) * unit**2,
         "deviance": days * (np.log(loss) + 2 * np.log(unit)),
         "errors": (errors * unit if error_type == "A" else errors / forecasts)[:, 0],

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.numbers import finite_or_null, is_finite
-from tiercast.kernels.likelihood import ALPHA, UPPER, fit_family
+from tiercast.kernels.likelihood import fit_family
 from tiercast.operators.blocks import map_blocks
 from tiercast.operators.series import series_keys
 
@@ -35,7 +35,7 @@ ROUNDING_NOISE = 1e-14
 
 _FIT_SCHEMA = (
     f"alpha double, beta double, gamma double, phi double, {STATE_SCHEMA}, "
-    "sse double, deviance double, error_squares double"
+    "sse double, deviance double, error_squares double, converged boolean"
 )
 
 
@@ -55,6 +55,21 @@ def _each_family(season_length: int) -> Column:
     return F.inline(F.expr(f"array({rows})")).alias("preference", *TYPE_COLUMNS, "parameters")
 
 
+def _repeat_last_where_failed(fit: dict, y: np.ndarray) -> dict:
+    """A level-only fit, with the naive model for the series that are too short or overflow."""
+    too_short = len(y) <= parameter_count("N", "N", 1) + 1
+    failed = too_short | ~np.isfinite(fit["deviance"]) | ~np.isfinite(fit["level_state"])
+    changes = np.diff(y, axis=0, prepend=y[:1])
+    naive = {
+        "alpha": 1.0,
+        "level_state": y[-1],
+        "errors": changes,
+        "sse": (changes**2).sum(axis=0),
+        "deviance": np.nan,
+    }
+    return fit | {name: np.where(failed, value, fit[name]) for name, value in naive.items()}
+
+
 def candidate_fits(packed: DataFrame, season_length: int, keep_errors: bool = False) -> DataFrame:
     """Every family that suits a series, fitted, with its ``aicc``, which is null if the fit failed.
 
@@ -73,7 +88,6 @@ def candidate_fits(packed: DataFrame, season_length: int, keep_errors: bool = Fa
         packed.withColumns(
             {
                 "days": F.size("y"),
-                "last_y": F.element_at("y", -1),
                 "is_positive": lowest > 0,
                 "varies": highest - lowest > ROUNDING_NOISE * F.abs(highest),
             }
@@ -84,7 +98,10 @@ def candidate_fits(packed: DataFrame, season_length: int, keep_errors: bool = Fa
     )
 
     def fit_block(y: np.ndarray, block: pa.RecordBatch) -> Mapping[str, np.ndarray | None]:
-        fit = fit_family(y, *[block[name][0].as_py() for name in TYPE_COLUMNS], season_length)
+        family = tuple(block[name][0].as_py() for name in TYPE_COLUMNS)
+        fit = fit_family(y, *family, season_length)
+        if family == FAMILIES[0]:
+            fit = _repeat_last_where_failed(fit, y)
         return {**fit, "error_squares": (fit["errors"] ** 2).sum(axis=0)}
 
     outputs = _FIT_SCHEMA + (", errors array<double>" if keep_errors else "")
@@ -101,24 +118,19 @@ def candidate_fits(packed: DataFrame, season_length: int, keep_errors: bool = Fa
 def fit_auto_ets(packed: DataFrame, season_length: int, keep_errors: bool = False) -> DataFrame:
     """The model with the lowest AICc for every packed series, with its ``sse`` and ``aicc``.
 
-    A series that is too short, or for which every fit fails, gets a level-only model that repeats
-    its last value. That has no ``aicc``, and its errors are those of the attempted level-only fit.
-    ``keep_errors`` adds the array of one-step ``errors``.
+    A series under five days, or for which every fit fails, repeats its last value: it has alpha 1,
+    its day-to-day changes as errors, and no ``aicc``. ``converged`` is false if the search for any
+    of a series' candidates hit the safety limit. ``keep_errors`` adds the one-step ``errors``.
     """
     keys = series_keys(packed)
     columns = [*MODEL_COLUMNS, "sse", "aicc", *(["errors"] if keep_errors else [])]
     merit = F.struct(F.col("aicc").isNull(), "aicc", "preference")
-    failed = F.col("aicc").isNull()
     return (
         candidate_fits(packed, season_length, keep_errors)
         .groupBy(*keys)
-        .agg(F.min_by(F.struct(*columns, "last_y"), merit).alias("best"))
-        .select(*keys, "best.*")
-        .withColumns(
-            {
-                "alpha": F.when(failed, float(UPPER[ALPHA])).otherwise(F.col("alpha")),
-                "level_state": F.when(failed, F.col("last_y")).otherwise(F.col("level_state")),
-            }
+        .agg(
+            F.min_by(F.struct(*columns), merit).alias("best"),
+            F.bool_and("converged").alias("converged"),
         )
-        .drop("last_y")
+        .select(*keys, "best.*", "converged")
     )
