@@ -14,7 +14,7 @@ from tests.support.optimality import (
     path_of,
     summing_matrix,
 )
-from tiercast.operators.reconcile import least_squares
+from tiercast.operators.reconcile import least_squares, passes
 from tiercast.operators.reconcile.covariance import shrunk_covariance
 from tiercast.operators.reconcile.crossed import crossed_groups
 from tiercast.operators.reconcile.rounding import round_coherently
@@ -31,10 +31,6 @@ CASES = (
     (10, 7, 3, 4, -1, 3),
 )
 
-both_solvers = pytest.mark.parametrize(
-    "task_nodes", [least_squares.TASK_NODES, 0], ids=["per_task", "across_tasks"]
-)
-
 
 def is_third_level(node):
     return node.count("/") == 2
@@ -62,17 +58,15 @@ def random_forests(spark, days, seed):
     return forecast_tree(frame(spark, f"{FORECASTS}, is_leaf boolean", rows))
 
 
-@both_solvers
-def test_ordinary_least_squares_by_hand(spark, task_nodes):
+def test_ordinary_least_squares_by_hand(spark):
     expected = [(4, 3, 3), (6, 5, 6), np.divide((53, -25, 34), 13), np.divide((72, 7, 43), 13)]
-    solved = least_squares.ordinary(small_tree(spark), task_nodes)
+    solved = least_squares.ordinary(small_tree(spark))
     np.testing.assert_allclose(leaf_values(solved), expected)
 
 
-@both_solvers
-def test_nonnegative_is_not_ordinary_with_negatives_zeroed(spark, task_nodes):
+def test_nonnegative_is_not_ordinary_with_negatives_zeroed(spark):
     expected = [(4, 3, 3), (6, 5, 6), (2.875, 0, 2.375), np.divide((67, 15, 42), 13)]
-    solved = least_squares.nonnegative(small_tree(spark), task_nodes=task_nodes)
+    solved = least_squares.nonnegative(small_tree(spark))
     np.testing.assert_allclose(leaf_values(solved), expected)
 
 
@@ -81,13 +75,12 @@ def test_negative_base_forecasts_count_unless_clipped(spark):
     np.testing.assert_allclose(leaf_values(solved)[3], np.divide((72, 7, 43), 13))
 
 
-@both_solvers
 @pytest.mark.parametrize("nonnegative", [False, True])
-def test_weighted_uneven_forests_match_exhaustive_search(spark, nonnegative, task_nodes):
+def test_weighted_uneven_forests_match_exhaustive_search(spark, nonnegative):
     weight = F.pmod(F.hash("unique_id", "ds"), F.lit(7)) + 0.5
     tree = random_forests(spark, 40, seed=1).withColumn("weight", weight)
     solved = least_squares.least_squares(
-        tree, F.col("y_hat"), F.col("weight"), nonnegative, task_nodes=task_nodes
+        tree, F.col("y_hat"), F.col("weight"), nonnegative
     ).toPandas()
     assert solved.ds.nunique() == 40
     for _, nodes in solved.groupby("ds"):
@@ -96,19 +89,19 @@ def test_weighted_uneven_forests_match_exhaustive_search(spark, nonnegative, tas
         np.testing.assert_allclose(nodes.y_rec, best, atol=1e-9)
 
 
-@both_solvers
-def test_fixed_total_holds_also_at_zero_and_frees_a_missing_root(spark, task_nodes):
+def test_fixed_total_holds_also_at_zero_and_frees_a_missing_root(spark):
     cases = [*CASES, (0, 7, 3, 4, 3, 3), (-2, 0.3, 0.7, 0.1, 0.2, 0.9), (None, 1, None, 6, 0, 3)]
-    solved = least_squares.fixed_total(small_tree(spark, cases), task_nodes).toPandas()
+    solved = least_squares.fixed_total(small_tree(spark, cases)).toPandas()
     assert len(solved) == len(cases) * len(NODES)
     assert_nonnegative_optimum(solved, is_third_level, fixed_roots=True)
 
 
-@pytest.mark.parametrize("task_nodes", [1000, 6, 0], ids=["at_once", "in_parts", "across_tasks"])
-def test_each_draw_is_reconciled_like_a_single_forecast(spark, task_nodes):
+@pytest.mark.parametrize("values_per_salt", [10**6, 1], ids=["unsalted", "salted"])
+def test_each_draw_is_reconciled_like_a_single_forecast(spark, monkeypatch, values_per_salt):
+    monkeypatch.setattr(passes, "VALUES_PER_SALT", values_per_salt)
     rows = [(node, day(0), ys * 10) for node, ys in zip(NODES, zip(*CASES)) if node != "Total/10"]
     drawn = frame(spark, "unique_id string, ds date, draws array<double>", rows)
-    solved = least_squares.nonnegative_draws(forecast_tree(leaves_at_depth(drawn)), 40, task_nodes)
+    solved = least_squares.nonnegative_draws(forecast_tree(leaves_at_depth(drawn)), 40)
     solved = dict(rows_of(solved, "unique_id", "draws"))
     singly = least_squares.nonnegative(small_tree(spark, [(*c[:2], None, *c[3:]) for c in CASES]))
     expected = np.tile(leaf_values(singly).T, 10)
@@ -116,8 +109,7 @@ def test_each_draw_is_reconciled_like_a_single_forecast(spark, task_nodes):
     np.testing.assert_allclose(solved["Total/10"], solved["Total/10/10"])
 
 
-@both_solvers
-def test_crossed_groups_match_exhaustive_search(spark, task_nodes):
+def test_crossed_groups_match_exhaustive_search(spark):
     chance = np.random.default_rng(3)
     leaves = [f"Total/{shop}/{item}" for shop in "12" for item in "abc"]
     groups = sorted({group for leaf in leaves for group in crossed_groups_of(leaf)})
@@ -128,13 +120,13 @@ def test_crossed_groups_match_exhaustive_search(spark, task_nodes):
         for node in [*groups, "Item/unsold", "total/1/a"]
         if node != skipped
     ]
-    solved = crossed_groups(frame(spark, FORECASTS, rows), 1e-3, task_nodes).toPandas()
+    solved = crossed_groups(frame(spark, FORECASTS, rows)).toPandas()
     assert solved.ds.nunique() == len(absent)
     for _, nodes in solved.groupby("ds"):
         present = list(filter(is_third_level, nodes.unique_id))
         matrix = summing_matrix(nodes.unique_id, present, crossed_groups_of)
         best = exhaustive_optimum(matrix, nodes.y_hat.clip(0).values, np.ones(len(nodes)), True)
-        np.testing.assert_allclose(nodes.y_rec, best, atol=1e-3)
+        np.testing.assert_allclose(nodes.y_rec, best, atol=1e-6)
 
 
 def assert_minimum_trace(solved, series):

@@ -23,7 +23,7 @@ from tiercast.functions.node_ids import parent_of
 from tiercast.functions.numbers import or_zero
 from tiercast.kernels.arrow import positions_in, to_lists, to_matrix, to_vector
 from tiercast.operators.blocks import map_blocks
-from tiercast.operators.reconcile.least_squares import TASK_NODES, least_squares
+from tiercast.operators.reconcile.least_squares import least_squares
 from tiercast.operators.series import Calendar, pack_series
 from tiercast.runtime.workspace import checkpoint
 
@@ -192,7 +192,6 @@ def shrunk_covariance(
     shrinkage: float = 0.5,
     ridge: float = 0.1,
     bucket_nodes: int = BUCKET_NODES,
-    task_nodes: int = TASK_NODES,
 ) -> DataFrame:
     """Reconcile so that nodes that erred together in ``history`` are adjusted together.
 
@@ -203,7 +202,7 @@ def shrunk_covariance(
     output = ["unique_id", "ds", "y_hat", "y_rec"]
     past_days = Calendar.of(history).days - 1
     if past_days < 1:
-        return least_squares(tree, F.col("y_hat"), task_nodes=task_nodes).select(*output)
+        return least_squares(tree, F.col("y_hat")).select(*output)
     nodes = checkpoint(
         tree.groupBy("unique_id", "depth", "is_leaf")
         .agg(F.collect_list(F.struct("ds", "y_hat")).alias("forecasts"))
@@ -236,4 +235,6 @@ def shrunk_covariance(
         )
     )
     target, variance = F.col("y_hat") - F.col("explained"), F.col("unshared")
-    return least_squares(adjusted, target, variance, task_nodes=task_nodes).select(*output)
+    # The solver only sizes its salts by the leaves, so a bound on them will do.
+    adjusted = adjusted.withColumn("leaves", F.lit(node_count).cast("long"))
+    return least_squares(adjusted, target, variance).select(*output)

@@ -1,15 +1,17 @@
 """Non-negative least squares where every leaf counts towards both its shop and its item.
 
-Shops and items don't form one tree but two, which share the root and the leaves. Solving one tree
-exactly, with each leaf's target moved by the shift that the other tree gave it, and taking turns,
-is block coordinate descent on a strongly convex dual. It converges to the joint optimum, and the
-root being in both trees removes the slowest way of getting there.
+Shops and items don't form one tree. But given the shifts of the shops and the root, every item is
+a small problem of its own, with at most one leaf per shop, and can be solved exactly. So the leaves
+are stored once as a row per day and item, and Newton's method finds the few remaining shifts with
+one aggregation per step. :mod:`tiercast.kernels.crossed` has the arithmetic.
 """
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +23,22 @@ from tiercast.functions.node_ids import (
     node_id,
     parent_of,
 )
-from tiercast.functions.numbers import floor_at_zero
-from tiercast.kernels.arrow import to_vector
-from tiercast.operators.reconcile.least_squares import TASK_NODES, forest_of, largest_group
-from tiercast.operators.reconcile.passes import TreeProblem
-from tiercast.operators.reconcile.tree import DAY
-from tiercast.runtime.workspace import checkpoint, work_table
+from tiercast.functions.numbers import floor_at_zero, or_zero
+from tiercast.kernels.arrow import positions_in, to_vector
+from tiercast.kernels.crossed import Search, leaf_values, newton_step, shop_responses
+from tiercast.runtime.workspace import work_table
 
 ITEM_LABEL = "Item"
-MAX_TURNS = 100_000
-# Movement below this share of a day's total is floating-point noise.
-NOISE_SHARE = 1e-12
+MAX_STEPS = 200
+# An imbalance below this share of a day's largest forecast is floating-point noise.
+NOISE_SHARE = 1e-11
+# The shifts of all shops and days go to every task, and a task holds a matrix of shops by shops.
+MAX_SHOPS = 5_000
+MAX_SHOP_DAYS = 2_000_000
 
-_PARENT_COLUMNS = ("shop_tree_parent", "item_tree_parent")
+_MATRIX_CELLS = 1 << 21
+
+Searches = dict[dt.date, Search]
 
 
 def _item_node() -> Column:
@@ -45,10 +50,9 @@ def _groups_of_leaf() -> Column:
 
 
 def _crossed_nodes(forecasts: DataFrame) -> DataFrame:
-    """Each day's leaves and the groups that have one, with their parent in either tree."""
+    """Each day's leaves and the groups that have one, with their ``target``."""
     node, is_leaf = F.col("unique_id"), F.col("is_leaf")
     under_root = node.startswith(ROOT_LABEL + SEPARATOR)
-    is_item = node.startswith(ITEM_LABEL + SEPARATOR)
     return (
         forecasts.withColumn("is_leaf", under_root & (depth_of(node) == 3))
         .withColumn("group", F.explode(F.when(is_leaf, _groups_of_leaf()).otherwise(F.array(node))))
@@ -58,94 +62,126 @@ def _crossed_nodes(forecasts: DataFrame) -> DataFrame:
             F.bool_or(is_leaf).alias("has_leaf"),
         )
         .where("has_leaf")
-        .select(F.col("group").alias("unique_id"), "ds", "y_hat", depth_of("group").alias("depth"))
-        .withColumn("is_leaf", F.col("depth") == 3)
-        .withColumns(
-            {
-                "target": floor_at_zero("y_hat"),
-                "variance": F.lit(1.0),
-                "shop_tree_parent": F.when(under_root, parent_of(node)),
-                "item_tree_parent": F.when(is_leaf, _item_node()).when(is_item, ROOT_LABEL),
-            }
-        )
+        .select(F.col("group").alias("unique_id"), "ds", "y_hat")
+        .withColumn("target", floor_at_zero("y_hat"))
     )
 
 
-def _day_solver(tolerance: float) -> Callable[[pa.Table], pa.Table]:
-    def solve_day(day: pa.Table) -> pa.Table:
-        trees = [forest_of(day, parent) for parent in _PARENT_COLUMNS]
-        target, variance = to_vector(day["target"]), to_vector(day["variance"])
-        is_leaf, is_root = to_vector(day["is_leaf"]), to_vector(day["depth"]) == 1
-        other_shift, values = np.zeros(len(day)), np.full(len(day), np.inf)
-        for turn in range(MAX_TURNS):
-            before = values
-            values, shift = trees[turn % 2].solve(target + other_shift, variance, True, before > 0)
-            other_shift = np.where(is_leaf, shift - shift[is_root], 0.0)
-            moved = np.abs(values - before)[is_leaf].sum()
-            if moved <= tolerance + NOISE_SHARE * values[is_root].sum():
-                y_rec = np.maximum(*[tree.sum_up(values) for tree in trees])
-                return day.append_column("y_rec", pa.array(y_rec))
-        raise RuntimeError(f"reconciliation did not settle in {MAX_TURNS} turns")
-
-    return solve_day
-
-
-def _own_shifts(solution: DataFrame, node: str, name: str) -> DataFrame:
-    """The part of each node's shift that doesn't come from the root."""
-    own = F.col("shift") - F.col("parent_shift")
-    return solution.select("ds", F.col("unique_id").alias(node), own.alias(name))
-
-
-def _has_settled(before: DataFrame, after: DataFrame, tolerance: float) -> bool:
-    """Whether, on every day, the change in a tree's shifts moves its leaves by next to nothing."""
-    change = F.abs(F.col("shift") - F.col("parent_shift") - F.col("before"))
-    days = (
-        after.where(F.col("unique_id") != ROOT_LABEL)
-        .join(_own_shifts(before, "unique_id", "before"), ["ds", "unique_id"])
+def _item_rows(nodes: DataFrame) -> DataFrame:
+    """One row per day and item: its own ``target``, and its leaves' ``shops`` and ``targets``."""
+    is_leaf = depth_of("unique_id") == 3
+    leaf = F.struct(parent_of("unique_id").alias("shop"), "target")
+    leaves = F.collect_list(F.when(is_leaf, leaf))
+    items = nodes.groupBy("ds", last_segment("unique_id").alias("item")).agg(
+        F.max(F.when(~is_leaf, F.col("target"))).alias("target"),
+        leaves["shop"].alias("shops"),
+        leaves["target"].alias("targets"),
+    )
+    return work_table(items.repartitionByRange("ds", "item"), "items")
+
+
+def _start(upper_nodes: DataFrame) -> tuple[pa.Array, Searches]:
+    """The ids of all shops, and a search for each day."""
+    rows = upper_nodes.select("ds", "unique_id", "target").limit(MAX_SHOP_DAYS + 1).collect()
+    shops = sorted({row.unique_id for row in rows} - {ROOT_LABEL})
+    if len(rows) > MAX_SHOP_DAYS or len(shops) > MAX_SHOPS:
+        raise ValueError(f"at most {MAX_SHOPS} shops and {MAX_SHOP_DAYS} shop days can be crossed")
+    place = {node: number for number, node in enumerate([*shops, ROOT_LABEL])}
+    searches = {ds: Search(np.full(len(place), np.nan)) for ds in {row.ds for row in rows}}
+    for ds, node, target in rows:
+        searches[ds].targets[place[node]] = target
+    return pa.array(shops, pa.string()), searches
+
+
+def _solved_items(
+    batches: Iterator[pa.RecordBatch], shops: pa.Array, searches: Searches
+) -> Iterator[tuple[dt.date, pa.RecordBatch, np.ndarray]]:
+    """Blocks of one day's items, each with the matrix of its leaf values by item and shop."""
+    block_rows = max(1, _MATRIX_CELLS // max(len(shops), 1))
+    for batch in batches:
+        for ds in pc.unique(batch["ds"]).to_pylist():
+            day = batch.filter(pc.equal(batch["ds"], ds))
+            for start in range(0, len(day), block_rows):
+                items = day.slice(start, block_rows)
+                rows = np.repeat(np.arange(len(items)), to_vector(items["shops"].value_lengths()))
+                targets = np.full((len(items), len(shops)), -np.inf)
+                columns = positions_in(items["shops"].flatten(), shops)
+                targets[rows, columns] = to_vector(items["targets"].flatten())
+                values = leaf_values(targets, to_vector(items["target"]), searches[ds].shifts)
+                yield ds, items, values
+
+
+def _newton_steps(items: DataFrame, shops: pa.Array, searches: Searches) -> list[tuple]:
+    """``(ds, gradient, step)`` for each day of ``searches``."""
+
+    def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[dt.date, np.ndarray] = {}
+        for ds, block, values in _solved_items(batches, shops, searches):
+            sums[ds] = sums.get(ds, 0.0) + shop_responses(values, to_vector(block["target"]))
+        for ds, responses in sums.items():
+            yield pa.record_batch({"ds": [ds], "responses": [responses.tobytes()]})
+
+    def solve(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        responses = 0.0
+        for batch in parts:
+            ds = batch["ds"][0].as_py()
+            responses = sum(map(np.frombuffer, batch["responses"].to_pylist()), responses)
+        search, responses = searches[ds], responses.reshape(-1, len(shops))
+        gradient, step = newton_step(responses, search.targets, search.shifts)
+        yield pa.record_batch({"ds": [ds], "gradient": [gradient], "step": [step]})
+
+    return (
+        items.where(F.col("ds").isin(list(searches)))
+        .mapInArrow(respond, "ds date, responses binary")
         .groupBy("ds")
-        .agg(F.sum(change * (F.col("slope") + 1)).alias("moved"), F.sum("y_rec").alias("total"))
+        .applyInArrow(solve, "ds date, gradient array<double>, step array<double>")
+        .collect()
     )
-    return days.where(F.col("moved") > tolerance + NOISE_SHARE * F.col("total")).isEmpty()
-
-
-def _solve_across_tasks(nodes: DataFrame, tolerance: float) -> DataFrame:
-    leaves = work_table(nodes.where("is_leaf"), "leaves")
-    groups = work_table(nodes.where("NOT is_leaf"), "groups")
-    solutions: dict[str, DataFrame] = {}
-    for turn in range(MAX_TURNS):
-        parent, other = _PARENT_COLUMNS[turn % 2], _PARENT_COLUMNS[1 - turn % 2]
-        moved = leaves.withColumn("parent_id", F.col(parent))
-        if other in solutions:
-            moved = moved.join(_own_shifts(solutions[other], other, "other_shift"), ["ds", other])
-            moved = moved.withColumn("target", F.col("target") + F.col("other_shift"))
-        in_tree = groups.where(F.col(parent).isNotNull() | (F.col("depth") == 1))
-        problem = TreeProblem(moved, in_tree.withColumn("parent_id", F.col(parent)), 2, DAY, True)
-        before = solutions.get(parent)
-        solutions[parent] = problem.solve(start=before)
-        if before is not None and _has_settled(before, solutions[parent], tolerance):
-            sums = (
-                problem.leaf_values(solutions[parent])
-                .select(F.explode(_groups_of_leaf()).alias("unique_id"), "ds", "y_rec")
-                .groupBy("unique_id", "ds")
-                .agg(F.sum("y_rec").alias("y_rec"))
-            )
-            return nodes.join(sums, ["unique_id", "ds"])
-    raise RuntimeError(f"reconciliation did not settle in {MAX_TURNS} turns")
-
-
-def crossed_groups(
-    forecasts: DataFrame, tolerance: float = 1e-5, task_nodes: int = TASK_NODES
-) -> DataFrame:
+
+
+def _settle(items: DataFrame, shops: pa.Array, searches: Searches, tolerance: float) -> None:
+    """Advance all searches until their gradients vanish; a day that is done is read no more."""
+    unsettled = dict(searches)
+    for _ in range(MAX_STEPS):
+        if not unsettled:
+            return
+        for ds, gradient, step in _newton_steps(items, shops, unsettled):
+            search = unsettled[ds]
+            noise = NOISE_SHARE * np.nanmax(np.abs([search.targets, search.shifts]))
+            if np.linalg.norm(gradient) <= tolerance + noise:
+                del unsettled[ds]
+            else:
+                search.advance(np.array(gradient), np.array(step))
+    raise RuntimeError(f"reconciliation did not settle in {MAX_STEPS} steps")
+
+
+def crossed_groups(forecasts: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Reconcile leaves ``Total/shop/item`` with ``Total/shop``, ``Item/item`` and ``Total``.
 
-    Results always add up and are non-negative. The search ends when a turn moves a day's leaves by
-    less than ``tolerance`` units in all, which also bounds every node's distance from the optimum.
-    Days of at most ``task_nodes`` nodes are solved in memory, larger ones by joins.
+    Results always add up and are non-negative. The search ends when the length of a day's gradient
+    is below ``tolerance`` units, which bounds every node's distance from the optimum. Items are
+    unlimited, while more than ``MAX_SHOPS`` shops raise ``ValueError``.
     """
-    nodes = checkpoint(_crossed_nodes(forecasts))
-    if largest_group(nodes, DAY) <= task_nodes:
-        schema = nodes.withColumn("y_rec", F.col("target")).schema
-        solved = nodes.groupBy(*DAY).applyInArrow(_day_solver(tolerance), schema)
-    else:
-        solved = _solve_across_tasks(nodes, tolerance)
-    return solved.select("unique_id", "ds", "y_hat", "y_rec")
+    nodes = work_table(_crossed_nodes(forecasts), "nodes")
+    node = F.col("unique_id")
+    is_upper = node.startswith(ROOT_LABEL) & (depth_of(node) < 3)
+    items = _item_rows(nodes.where(~is_upper))
+    shops, searches = _start(nodes.where(is_upper))
+    _settle(items, shops, searches, tolerance)
+
+    def positive_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block, values in _solved_items(batches, shops, searches):
+            rows, columns = np.nonzero(values)
+            leaves = block.select(["ds", "item"]).take(rows)
+            leaves = leaves.append_column("shop", shops.take(columns))
+            yield leaves.append_column("y_rec", pa.array(values[rows, columns]))
+
+    sums = (
+        items.mapInArrow(positive_leaves, "ds date, item string, shop string, y_rec double")
+        .withColumn("unique_id", node_id("shop", "item"))
+        .select(F.explode(_groups_of_leaf()).alias("unique_id"), "ds", "y_rec")
+        .groupBy("unique_id", "ds")
+        .agg(F.sum("y_rec").alias("y_rec"))
+    )
+    solved = nodes.join(sums, ["unique_id", "ds"], "left")
+    return solved.select("unique_id", "ds", "y_hat", or_zero("y_rec").alias("y_rec"))

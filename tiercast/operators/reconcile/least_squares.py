@@ -1,65 +1,18 @@
 """Least-squares reconciliation of trees of any depth, with or without a floor at zero.
 
 Each day's leaf values minimise the sum of ``(target - y_rec)^2 / variance`` over the nodes that
-have a forecast (Hyndman et al., 2011; Wickramasuriya, Turlach and Hyndman, 2020).
-
-Days are independent, and their sizes are counted first. If none has more than ``task_nodes``
-nodes, Spark spreads the days over tasks and each is solved in memory. Otherwise the same passes
-run as aggregations and joins over all nodes. Both ways are exact.
+have a forecast (Hyndman et al., 2011; Wickramasuriya, Turlach and Hyndman, 2020). All variants
+use the one exact solver of :mod:`tiercast.operators.reconcile.passes`.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.functions.node_ids import parent_of
 from tiercast.functions.numbers import finite_or_null, floor_at_zero
-from tiercast.kernels.arrow import positions_in, to_lists, to_matrix, to_vector
-from tiercast.kernels.trees import Forest
-from tiercast.operators.reconcile.passes import TreeProblem
+from tiercast.operators.reconcile.passes import solve_trees
 from tiercast.operators.reconcile.tree import DAY
-from tiercast.runtime.workspace import checkpoint, work_table
-
-# A day of this many nodes takes a task well under a second and about 50 MB.
-TASK_NODES = 250_000
-# Of so large a day, a task holds this many draws at a time, and of a smaller day more.
-TASK_DRAWS = 25
-
-
-def largest_group(nodes: DataFrame, by: Sequence[str]) -> int:
-    """The number of rows of the largest group."""
-    return nodes.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-
-
-def forest_of(nodes: pa.Table, parent: str = "parent_id") -> Forest:
-    """The tree structure of one group's rows."""
-    parents = positions_in(nodes[parent], nodes["unique_id"])
-    return Forest(parents, to_vector(nodes["depth"]), to_vector(nodes["is_leaf"]))
-
-
-def _solve_per_task(nodes: DataFrame, by: Sequence[str], nonnegative: bool) -> DataFrame:
-    def solve_group(group: pa.Table) -> pa.Table:
-        target, variance = to_vector(group["target"]), to_vector(group["variance"])
-        y_rec, _ = forest_of(group).solve(target, variance, nonnegative)
-        return group.append_column("y_rec", pa.array(y_rec))
-
-    schema = nodes.withColumn("y_rec", F.col("target")).schema
-    return nodes.groupBy(*by).applyInArrow(solve_group, schema)
-
-
-def _solve_across_tasks(nodes: DataFrame, by: Sequence[str], nonnegative: bool) -> DataFrame:
-    leaves = work_table(nodes.where("is_leaf"), "leaves")
-    parents = work_table(nodes.where("NOT is_leaf"), "parents")
-    parent_depth = parents.agg(F.max("depth")).first()[0] or 1
-    problem = TreeProblem(leaves, parents, parent_depth, by, nonnegative)
-    solution = problem.solve()
-    y_rec = floor_at_zero("y_rec") if nonnegative else F.col("y_rec")
-    columns = [*nodes.columns, y_rec.alias("y_rec")]
-    parent_values = parents.join(solution, [*by, "unique_id"]).select(*columns)
-    return problem.leaf_values(solution).select(*columns).unionByName(parent_values)
 
 
 def least_squares(
@@ -68,49 +21,43 @@ def least_squares(
     variance: Column | None = None,
     nonnegative: bool = False,
     by: Sequence[str] = DAY,
-    task_nodes: int = TASK_NODES,
 ) -> DataFrame:
     """Add ``y_rec`` to a forecast tree; a null ``target`` leaves an ancestor to its leaves.
 
     ``variance`` defaults to 1 and must be positive, except that 0 holds a root at its target.
     """
     variance = F.lit(1.0) if variance is None else variance.cast("double")
-    inputs = {"parent_id": parent_of("unique_id"), "target": target, "variance": variance}
-    nodes = checkpoint(tree.withColumns(inputs))
-    solve = _solve_per_task if largest_group(nodes, by) <= task_nodes else _solve_across_tasks
-    return solve(nodes, by, nonnegative).select(*tree.columns, "y_rec")
+    nodes = tree.withColumns({"targets": F.array(target), "variance": variance})
+    solved = solve_trees(nodes, by, nonnegative)
+    return solved.select(*tree.columns, F.col("values")[0].alias("y_rec"))
 
 
-def ordinary(tree: DataFrame, task_nodes: int = TASK_NODES) -> DataFrame:
+def ordinary(tree: DataFrame) -> DataFrame:
     """Ordinary least squares: all nodes count the same, and results may be negative."""
-    return least_squares(tree, F.col("y_hat"), task_nodes=task_nodes)
+    return least_squares(tree, F.col("y_hat"))
 
 
-def nonnegative(
-    tree: DataFrame, by: Sequence[str] = DAY, clip_base: bool = True, task_nodes: int = TASK_NODES
-) -> DataFrame:
+def nonnegative(tree: DataFrame, by: Sequence[str] = DAY, clip_base: bool = True) -> DataFrame:
     """Ordinary least squares with no leaf below 0, which differs from zeroing negative results.
 
     With ``clip_base``, a negative base forecast counts as 0; ``y_hat`` keeps its sign.
     """
     target = floor_at_zero("y_hat") if clip_base else F.col("y_hat")
-    return least_squares(tree, target, nonnegative=True, by=by, task_nodes=task_nodes)
+    return least_squares(tree, target, nonnegative=True, by=by)
 
 
-def structural_weights(tree: DataFrame, task_nodes: int = TASK_NODES) -> DataFrame:
+def structural_weights(tree: DataFrame) -> DataFrame:
     """Non-negative, with each node's variance its number of leaves, so no level dominates."""
-    target, variance = floor_at_zero("y_hat"), F.col("leaves")
-    return least_squares(tree, target, variance, nonnegative=True, task_nodes=task_nodes)
+    return least_squares(tree, floor_at_zero("y_hat"), F.col("leaves"), nonnegative=True)
 
 
-def fixed_total(tree: DataFrame, task_nodes: int = TASK_NODES) -> DataFrame:
+def fixed_total(tree: DataFrame) -> DataFrame:
     """Non-negative, with every root that has a forecast held at it."""
     variance = F.when(F.col("depth") == 1, 0.0).otherwise(1.0)
-    target = floor_at_zero("y_hat")
-    return least_squares(tree, target, variance, nonnegative=True, task_nodes=task_nodes)
+    return least_squares(tree, floor_at_zero("y_hat"), variance, nonnegative=True)
 
 
-def variance_weights(tree: DataFrame, models: DataFrame, task_nodes: int = TASK_NODES) -> DataFrame:
+def variance_weights(tree: DataFrame, models: DataFrame) -> DataFrame:
     """Weighted by each node's ``error_variance`` in units, so that noisy nodes move most.
 
     ``models`` has one row per node. Without a usable variance, the number of leaves stands in.
@@ -122,37 +69,16 @@ def variance_weights(tree: DataFrame, models: DataFrame, task_nodes: int = TASK_
     weighted = tree.join(known, "unique_id", "left").withColumn(
         "error_variance", F.coalesce("error_variance", "leaves")
     )
-    return least_squares(weighted, F.col("y_hat"), F.col("error_variance"), task_nodes=task_nodes)
-
-
-def _solve_draws(group: pa.Table) -> pa.Table:
-    forest, variance = forest_of(group), np.ones(len(group))
-    targets = np.maximum(to_matrix(group["draws"]).T, 0.0, order="C")
-    solved = np.stack([forest.solve(target, variance, True)[0] for target in targets])
-    return group.drop_columns("draws").append_column("draws", to_lists(solved.T))
+    return least_squares(weighted, F.col("y_hat"), F.col("error_variance"))
 
 
-def nonnegative_draws(tree: DataFrame, draws: int, task_nodes: int = TASK_NODES) -> DataFrame:
+def nonnegative_draws(tree: DataFrame, draws: int) -> DataFrame:
     """Reconcile each position of the arrays ``draws`` as :func:`nonnegative` does one forecast.
 
-    Draws are independent, so where a day's draws don't fit one task they are solved in parts.
+    A leaf's draws stay one array wherever it is stored or shuffled.
     """
     no_forecasts = F.array_repeat(F.lit(None).cast("double"), draws)
-    inputs = {"parent_id": parent_of("unique_id"), "draws": F.coalesce("draws", no_forecasts)}
-    nodes = checkpoint(tree.withColumns(inputs))
-    day_nodes = max(largest_group(nodes, DAY), 1)
-    width = TASK_DRAWS * task_nodes // day_nodes if day_nodes <= task_nodes else 1
-    firsts = F.explode(F.sequence(F.lit(1), F.lit(draws), F.lit(width)))
-    parts = nodes.withColumn("part", firsts).withColumn("draws", F.slice("draws", "part", width))
-    by = [*DAY, "part"]
-    if day_nodes <= task_nodes:
-        solved = parts.groupBy(*by).applyInArrow(_solve_draws, parts.schema)
-    else:
-        target = floor_at_zero(F.col("draws")[0])
-        solved = least_squares(parts, target, nonnegative=True, by=by, task_nodes=task_nodes)
-        solved = solved.withColumn("draws", F.array("y_rec"))
-    if width < draws:
-        in_order = F.sort_array(F.collect_list(F.struct("part", "draws")))
-        others = [name for name in tree.columns if name != "draws"]
-        solved = solved.groupBy(*others).agg(F.flatten(in_order["draws"]).alias("draws"))
-    return solved.select(*tree.columns)
+    targets = F.coalesce(F.transform("draws", floor_at_zero), no_forecasts)
+    nodes = tree.withColumns({"targets": targets, "variance": F.lit(1.0)}).drop("draws")
+    solved = solve_trees(nodes, DAY, nonnegative=True)
+    return solved.withColumnRenamed("values", "draws").select(*tree.columns)

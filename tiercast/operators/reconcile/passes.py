@@ -1,146 +1,155 @@
-"""Least squares on trees of any size, as aggregations up the levels and joins back down.
+"""Least squares on trees of any size, from built-in aggregations.
 
-At the optimum every parent has a *shift*, and a leaf's value is its ``target`` plus its
-``variance`` times its parent's shift. The sum under a parent is therefore a straight line in the
-shift, ``total + slope * shift``. Going up, each parent weighs that line against its own target,
-which makes its shift ``gain * (its parent's shift) + offset``. Going down from 0 above the roots
-then gives all shifts.
+At the optimum every parent has a *shift*, and a leaf's value is its target plus its variance times
+its parent's shift. The sum under a parent is therefore a straight line in the shift,
+``total + slope * shift``. Going up, each parent weighs that line against its target, which makes
+its shift ``gain * (its parent's shift) + offset``. Above the roots the shift is 0.
 
 With the non-negativity constraint, leaves whose value would be negative are held at 0 and the
-passes repeat until no leaf changes sides. That is Newton's method on a convex, piecewise linear
+pass repeats until no leaf changes sides. That is Newton's method on a convex, piecewise linear
 system: it ends at the exact optimum, usually within ten repeats.
 
-Each repeat reads the leaves once and sums them per parent before the shuffle, so no task sees a
-whole day or a whole shop. Only the much smaller table of parents is written.
+The nodes are stored once. A repeat is one action, which reads them and sums the leaves per parent
+before the shuffle, so no task sees the leaves of a whole day or shop. Only parents are written.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercast.functions.node_ids import ancestor_at, depth_of, parent_of
 from tiercast.functions.numbers import floor_at_zero, or_zero, sum_where
-from tiercast.runtime.workspace import work_table
+from tiercast.operators.skew import SALTS, deal, each_salt, used_salts
+from tiercast.runtime.workspace import measured_table
 
 MAX_REPEATS = 100
 # A leaf that misses its side of zero by less than this, relatively, is on the boundary.
 BOUNDARY_TOLERANCE = 1e-12
+# The leaves of a parent get one more salt for every so many values that the largest tree has.
+VALUES_PER_SALT = 1_000_000
 
 
-@dataclass(frozen=True)
-class TreeProblem:
-    """One least-squares problem per group ``by``.
+def solve_trees(nodes: DataFrame, by: Sequence[str], nonnegative: bool) -> DataFrame:
+    """Add the array ``values`` to a forecast tree that has ``targets`` and a ``variance``.
 
-    Both tables have ``unique_id``, ``parent_id``, ``target`` and ``variance``. ``parents`` also
-    has ``depth``, up to ``parent_depth``, and a null target where there is no forecast. Variances
-    are positive, except that 0 holds a root at its target.
+    Each position of the equally long arrays, in each group ``by``, is a separate problem. A parent
+    without a forecast has null targets. Variances are positive, except that 0 holds a root at its
+    target.
     """
-
-    leaves: DataFrame
-    parents: DataFrame
-    parent_depth: int
-    by: Sequence[str]
-    nonnegative: bool
-
-    def solve(self, start: DataFrame | None = None) -> DataFrame:
-        """Every parent's ``shift`` and ``y_rec``. ``start`` is an earlier result to begin from."""
-        solution = start
-        for _ in range(MAX_REPEATS):
-            lines = work_table(self._leaf_lines(solution), "leaf-lines")
-            solution = work_table(self._up_and_down(lines), "shifts")
-            if not self.nonnegative or solution.where("leaf_changes_side").isEmpty():
-                return solution
-        raise RuntimeError(f"reconciliation did not settle in {MAX_REPEATS} repeats")
-
-    def leaf_values(self, solution: DataFrame) -> DataFrame:
-        """The leaves with their ``y_rec`` under a result of :meth:`solve`."""
-        value = F.col("target") + F.col("variance") * F.col("parent_shift")
-        y_rec = floor_at_zero(value) if self.nonnegative else value
-        return self.with_parent_shift(self.leaves, solution).withColumn("y_rec", y_rec)
-
-    def with_parent_shift(self, nodes: DataFrame, solution: DataFrame | None) -> DataFrame:
-        """Add the shift of each node's parent, 0 where there is none."""
-        if solution is None:
-            return nodes.withColumn("parent_shift", F.lit(0.0))
-        shifts = solution.select(
-            *self.by, F.col("unique_id").alias("parent_id"), F.col("shift").alias("parent_shift")
-        )
-        shifted = nodes.join(shifts, [*self.by, "parent_id"], "left")
-        return shifted.withColumn("parent_shift", or_zero("parent_shift"))
-
-    def _leaf_lines(self, solution: DataFrame | None) -> DataFrame:
-        """The parents, each with the line of its free leaves and the shifts at which that ends."""
-        zero_at = -F.col("target") / F.col("variance")
-        is_free = F.lit(True) if solution is None else F.col("parent_shift") >= zero_at
-        lines = (
-            self.with_parent_shift(self.leaves, solution)
-            .groupBy(*self.by, F.col("parent_id").alias("unique_id"))
-            .agg(
-                sum_where(is_free, "target").alias("total"),
-                sum_where(is_free, "variance").alias("slope"),
-                F.max(F.when(is_free, zero_at)).alias("lowest_shift"),
-                F.min(F.when(~is_free, zero_at)).alias("highest_shift"),
-            )
-        )
-        parents = self.parents.select(
-            *self.by, "unique_id", "parent_id", "depth", "target", "variance"
-        )
-        return parents.join(lines, [*self.by, "unique_id"], "left").fillna(0.0, ["total", "slope"])
-
-    def _up_and_down(self, lines: DataFrame) -> DataFrame:
-        total, slope, shift = F.col("total"), F.col("slope"), F.col("shift")
-        levels = []
-        for depth in range(self.parent_depth, 0, -1):
-            level = lines.where(F.col("depth") == depth)
-            levels.append(self._weigh(self._add_lines(level, levels[-1]) if levels else level))
-
-        solved = []
-        for level in reversed(levels):
-            level = self.with_parent_shift(level, solved[-1] if solved else None)
-            new_shift = F.col("gain") * F.col("parent_shift") + F.col("offset")
-            solved.append(level.withColumn("shift", new_shift))
-
-        margin = BOUNDARY_TOLERANCE * (1 + F.abs(shift))
-        changes_side = (shift + margin < F.col("lowest_shift")) | (
-            shift - margin > F.col("highest_shift")
-        )
-        return reduce(DataFrame.unionByName, solved).select(
-            *self.by,
-            "unique_id",
-            "shift",
-            "parent_shift",
-            "slope",
-            F.when(slope > 0, total + slope * shift).otherwise(total).alias("y_rec"),
-            changes_side.alias("leaf_changes_side"),
+    is_leaf = F.col("is_leaf")
+    # A parent's own row travels with its leaves.
+    family = F.when(is_leaf, parent_of("unique_id")).otherwise(F.col("unique_id"))
+    stored, (depth, largest) = measured_table(
+        nodes.withColumn("family", family),
+        "nodes",
+        F.max("depth"),
+        F.max(F.col("leaves") * F.size("targets")),
+    )
+    salts = min(SALTS, 1 + (largest or 0) // VALUES_PER_SALT)
+    stored = stored.withColumn("salt", deal(salts, "unique_id"))
+
+    def shifted(parents: DataFrame) -> DataFrame:
+        copies = parents.select(*by, "family", "shifts", "sums", each_salt("salts").alias("salt"))
+        return stored.join(copies, [*by, "family", "salt"], "left")
+
+    def one_pass(rows: DataFrame) -> DataFrame:
+        return _shifts(_lines(rows, by), by, parent_depth=max((depth or 0) - 1, 1))
+
+    def leaf_value(target: Column, position: Column) -> Column:
+        return target + F.col("variance") * or_zero(F.get("shifts", position))
+
+    values = F.when(is_leaf, F.transform("targets", leaf_value)).otherwise(F.col("sums"))
+    parents = one_pass(stored.withColumn("shifts", F.lit(None).cast("array<double>")))
+    if not nonnegative:
+        return shifted(parents).withColumn("values", values)
+    for _ in range(MAX_REPEATS):
+        parents, (unsettled,) = measured_table(parents, "shifts", F.count_if("leaf_changes_side"))
+        if not unsettled:
+            return shifted(parents).withColumn("values", F.transform(values, floor_at_zero))
+        parents = one_pass(shifted(parents))
+    raise RuntimeError(f"reconciliation did not settle in {MAX_REPEATS} repeats")
+
+
+def _lines(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per parent and position, the line of its free leaves and the shifts at which that ends."""
+    is_leaf, zero_at = F.col("is_leaf"), -F.try_divide("target", "variance")
+    is_held = F.coalesce(F.col("shift") < zero_at, F.lit(False))
+    is_free = is_leaf & ~is_held
+    shifts = F.coalesce("shifts", F.array()).alias("shift")
+    positions = F.posexplode(F.arrays_zip("targets", shifts))
+    return (
+        nodes.where(F.col("family").isNotNull())
+        .select(*by, "family", "salt", "is_leaf", "variance", positions.alias("position", "at"))
+        .withColumns({"target": F.col("at.targets"), "shift": F.col("at.shift")})
+        .groupBy(*by, "family", "position")
+        .agg(
+            F.max(F.when(~is_leaf, F.col("target"))).alias("target"),
+            F.max(F.when(~is_leaf, F.col("variance"))).alias("variance"),
+            sum_where(is_free, "target").alias("total"),
+            sum_where(is_free, "variance").alias("slope"),
+            F.max(F.when(is_free, zero_at)).alias("lowest_shift"),
+            F.min(F.when(is_leaf & is_held, zero_at)).alias("highest_shift"),
+            used_salts("salt").alias("salts"),
         )
+    )
 
-    def _add_lines(self, level: DataFrame, below: DataFrame) -> DataFrame:
-        """Add the lines of the parents one level down to those of a level's own leaves."""
-        total, slope = F.col("total"), F.col("slope")
-        passed = below.groupBy(*self.by, F.col("parent_id").alias("unique_id")).agg(
-            F.sum(total + slope * F.col("offset")).alias("passed_total"),
-            F.sum(slope * F.col("gain")).alias("passed_slope"),
-        )
-        return (
-            level.join(passed, [*self.by, "unique_id"], "left")
-            .withColumn("total", total + or_zero("passed_total"))
-            .withColumn("slope", slope + or_zero("passed_slope"))
-            .drop("passed_total", "passed_slope")
-        )
 
-    @staticmethod
-    def _weigh(level: DataFrame) -> DataFrame:
-        """Add ``gain`` and ``offset``. A root held at 0 with no free leaf left frees none."""
-        no_forecast = F.col("target").isNull()
-        spread = F.col("variance") + F.col("slope")
-        gain = or_zero(F.try_divide("variance", spread))
-        offset = F.try_divide(F.col("target") - F.col("total"), spread)
-        return level.withColumns(
-            {
-                "gain": F.when(no_forecast, 1.0).otherwise(gain),
-                "offset": F.when(no_forecast, 0.0).otherwise(F.coalesce(offset, F.lit(-math.inf))),
-            }
-        )
+def _shifts(lines: DataFrame, by: Sequence[str], parent_depth: int) -> DataFrame:
+    """Per parent, the arrays ``shifts`` and ``sums``, and whether a leaf of it changes sides.
+
+    Each parent carries its shift as ``gain * (the shift above the level reached) + shift``, so once
+    the root is passed no way back down is needed.
+    """
+    tree = [*by, "root"]
+    parents = lines.withColumns(
+        {
+            "root": ancestor_at("family", 1),
+            "depth": depth_of("family"),
+            "gain": F.lit(1.0),
+            "shift": F.lit(0.0),
+            "line": F.struct("total", "slope"),
+        }
+    ).repartition(*tree)
+    for depth in range(parent_depth, 0, -1):
+        is_top = F.col("depth") == depth
+        if depth == parent_depth:
+            top = F.when(is_top, F.struct("total", "slope", "target", "variance"))
+        else:
+            below = Window.partitionBy(*tree, "position", ancestor_at("family", depth))
+            top = F.struct(
+                F.sum(F.col("total") + F.col("slope") * F.col("shift")).over(below).alias("total"),
+                F.sum(F.col("slope") * F.col("gain")).over(below).alias("slope"),
+                F.max(F.when(is_top, F.col("target"))).over(below).alias("target"),
+                F.max(F.when(is_top, F.col("variance"))).over(below).alias("variance"),
+            )
+        parents = _pass_level(parents.withColumn("top", top), is_top)
+
+    shift, total, slope = F.col("shift"), F.col("line.total"), F.col("line.slope")
+    margin = BOUNDARY_TOLERANCE * (1 + F.abs(shift))
+    leaves_range = (shift + margin < F.col("lowest_shift")) | (
+        shift - margin > F.col("highest_shift")
+    )
+    own_sum = F.when(slope > 0, total + slope * shift).otherwise(total).alias("sum")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "shift", own_sum)))
+    return parents.groupBy(*tree, "family", "salts").agg(
+        in_order["shift"].alias("shifts"),
+        in_order["sum"].alias("sums"),
+        F.bool_or(leaves_range).alias("leaf_changes_side"),
+    )
+
+
+def _pass_level(parents: DataFrame, is_top: Column) -> DataFrame:
+    """Weigh each subtree's line against its ``top``. A fixed root with no free leaf frees none."""
+    top = F.col("top")
+    no_forecast, spread = top["target"].isNull(), top["variance"] + top["slope"]
+    gain = F.when(no_forecast, 1.0).otherwise(or_zero(F.try_divide(top["variance"], spread)))
+    offset = F.coalesce(F.try_divide(top["target"] - top["total"], spread), F.lit(-math.inf))
+    return parents.withColumns(
+        {
+            "shift": F.col("shift") + F.when(no_forecast, 0.0).otherwise(F.col("gain") * offset),
+            "gain": F.col("gain") * gain,
+            "line": F.when(is_top, F.struct("top.total", "top.slope")).otherwise(F.col("line")),
+        }
+    ).drop("top")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.node_ids import ancestor_at
 from tiercast.functions.numbers import finite_or_zero, floor_at_zero, or_zero
 from tiercast.operators.reconcile.tree import forecast_tree
+from tiercast.operators.skew import look_up
 from tiercast.runtime.workspace import checkpoint
 
 
@@ -28,12 +29,10 @@ def _split_down(tree: DataFrame, depth: int, amount: Column) -> DataFrame:
         F.col("leaves").alias("all_leaves"),
     )
     share = F.coalesce(F.try_divide("weight", "all_weight"), F.col("leaves") / F.col("all_leaves"))
-    return (
-        tree.where(F.col("depth") >= depth)
-        .withColumn("source_id", ancestor_at("unique_id", depth))
-        .join(sources, ["ds", "source_id"])
-        .select(*tree.columns, (F.col("amount") * share).alias("y_rec"))
-    )
+    nodes = tree.where(F.col("depth") >= depth)
+    nodes = nodes.withColumn("source_id", ancestor_at("unique_id", depth))
+    shares = look_up(nodes, sources, ["ds", "source_id"], "unique_id", "inner")
+    return shares.select(*tree.columns, (F.col("amount") * share).alias("y_rec"))
 
 
 def top_down(forecasts: DataFrame, history: DataFrame) -> DataFrame:

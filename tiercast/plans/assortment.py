@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.dates import check_horizon
 from tiercast.functions.node_ids import ROOT_LABEL, node_id, path_ids
-from tiercast.functions.numbers import floor_at_zero, sum_where
+from tiercast.functions.numbers import floor_at_zero, or_zero
 from tiercast.operators.ets.fit import fit_auto_ets
 from tiercast.operators.ets.forecast import DEFAULT_HORIZON, ets_forecast
 from tiercast.operators.panel import DEFAULT_PERIODS, marked_daily_totals
@@ -43,34 +43,50 @@ def _situations(daily: DataFrame, last_ds: Column, horizon: int, past_horizons:
     """Each pair's ``situation`` now and at the start of past horizons, and what it then ``sold``.
 
     A situation is the rough size of its age, its days without a row and its recent sales. It is
-    null for a pair that had yet to start.
+    null at the start of the horizon in which the pair began. Days are summed per horizon first, so
+    the work doesn't grow with the square of the history.
     """
-    days_ago = F.datediff(last_ds, "ds") - F.col("horizons_ago") * horizon
-    known = F.when(days_ago >= 0, days_ago)
-    recent = floor_at_zero(sum_where(days_ago.between(0, horizon - 1), "y"))
-    sizes = [F.floor(F.log2(1 + measure)) for measure in (F.max(known), F.min(known), recent)]
-    return (
-        daily.withColumn("horizons_ago", F.explode(F.sequence(F.lit(0), F.lit(past_horizons))))
-        .groupBy(*PAIR, "horizons_ago")
+    days_ago, ago = F.datediff(last_ds, "ds"), F.col("horizons_ago")
+    pairs = (
+        daily.groupBy(*PAIR, F.floor(days_ago / horizon).alias("window"))
+        .agg(F.sum("y").alias("y"), F.min(days_ago).alias("last"), F.max(days_ago).alias("first"))
+        .groupBy(*PAIR)
         .agg(
-            F.when(F.count(known) > 0, F.array(*sizes)).alias("situation"),
-            sum_where(days_ago.between(-horizon, -1), "y").alias("sold"),
+            F.map_from_entries(F.collect_list(F.struct("window", "y"))).alias("sales"),
+            F.collect_list("last").alias("last_days"),
+            F.max("first").alias("age"),
         )
     )
 
+    def sold_in(window: Column) -> Column:
+        return or_zero(F.try_element_at("sales", window))
+
+    last_seen = F.array_min(F.filter("last_days", lambda last: last >= ago * horizon))
+    recent = floor_at_zero(sold_in(ago))
+    measures = (F.col("age") - ago * horizon, last_seen - ago * horizon, recent)
+    sizes = F.array(*[F.floor(F.log2(1 + measure)) for measure in measures])
+    oldest = F.least(F.floor(F.col("age") / horizon) + 1, F.lit(past_horizons))
+    return pairs.withColumn("horizons_ago", F.explode(F.sequence(F.lit(0), oldest))).select(
+        *PAIR,
+        "horizons_ago",
+        F.when(last_seen.isNotNull(), sizes).alias("situation"),
+        sold_in(ago - 1).alias("sold"),
+    )
+
 
 def forecast_assortment(
     raw: DataFrame,
     horizon: int = DEFAULT_HORIZON,
     periods: int = DEFAULT_PERIODS,
     season_length: int = DEFAULT_SEASON_LENGTH,
-    past_horizons: int = 6,
+    half_life_days: float = 90.0,
 ) -> DataFrame:
     """Per node, the units ``y_hat`` and ``y_rec`` over the ``horizon`` days from ``first_ds``.
 
     ``method`` is 'smoothing' for complete pairs and parents. Other pairs get 'analogy': what pairs
-    in the same situation went on to sell in the ``past_horizons``, which unlike a smoothed rate
-    knows that most of them soon stop. A shop's leaf ``new`` gets its mean past 'launches'.
+    in the same situation went on to sell, which unlike a smoothed rate knows that most of them soon
+    stop. A shop's leaf ``new`` gets its mean past 'launches'. Both learn from every past horizon,
+    whose weight halves with each ``half_life_days`` of age.
 
     As with counts, each forecast's variance is taken to be its size, so reconciliation scales the
     leaves rather than shifts them, and a dead pair stays at 0.
@@ -79,20 +95,22 @@ def forecast_assortment(
     daily = checkpoint(marked_daily_totals(used_sales(raw), periods))
     calendar = Calendar.of(daily)
     # Every pair looks new at the start of the history, so the first horizon teaches nothing.
-    past = max(0, min(past_horizons, calendar.days // horizon - 1))
+    past = max(0, calendar.days // horizon - 1)
     cases = checkpoint(_situations(daily.where("NOT is_complete"), calendar.last_ds, horizon, past))
     now, before = cases.where("horizons_ago = 0"), cases.where("horizons_ago > 0")
-    outcomes = before.groupBy("situation").agg(F.avg("sold").alias("y_hat"))
+    fading = 0.5 ** (horizon / half_life_days)
+    weight, all_weights = F.pow(fading, "horizons_ago"), sum(fading**n for n in range(1, past + 1))
+    weighted = F.sum(weight * F.col("sold"))
+    outcomes = before.groupBy("situation").agg(F.try_divide(weighted, F.sum(weight)).alias("y_hat"))
     analogies = now.join(outcomes, "situation", "left").fillna({"y_hat": 0.0})
     launches = before.where(F.col("situation").isNull()).groupBy(_leaf_id(F.lit(NEW_PAIRS)))
     by_method = {
         "smoothing": _smoothed(daily, season_length, horizon),
         "analogy": analogies.select(_leaf_id(F.col("item_id")), "y_hat"),
-        "launches": launches.agg((F.sum("sold") / past).alias("y_hat")),
+        "launches": launches.agg((weighted / all_weights).alias("y_hat")),
     }
     base = stack(by_method, "method").withColumn("first_ds", F.date_add(calendar.last_ds, 1))
     tree = forecast_tree(leaves_at_depth(base), by=["first_ds"])
-    # All nodes form one problem, so it is always spread over the tasks.
     target = floor_at_zero("y_hat")
-    solved = least_squares(tree, target, target + MIN_VARIANCE, True, ["first_ds"], task_nodes=0)
+    solved = least_squares(tree, target, target + MIN_VARIANCE, nonnegative=True, by=["first_ds"])
     return solved.select("unique_id", "first_ds", "method", "y_hat", "y_rec")

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,3 +51,11 @@ def work_table(frame: DataFrame, label: str) -> DataFrame:
     path = new_work_folder(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def measured_table(frame: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, list]:
+    """A :func:`work_table`, and aggregates of its rows that are taken as they are written."""
+    observation = Observation()
+    named = [aggregate.alias(f"measure_{number}") for number, aggregate in enumerate(aggregates)]
+    table = work_table(frame.observe(observation, *named), label)
+    return table, [observation.get[f"measure_{number}"] for number in range(len(named))]
