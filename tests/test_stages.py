@@ -1,6 +1,8 @@
 """The three stages and the whole job on hand-made files: inputs, outputs, errors and restarts."""
 
 import datetime as dt
+import gzip
+import logging
 import math
 from pathlib import Path
 
@@ -8,7 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.activity import watching
 from tests.support.frames import day, frame, history, rows_of, sale
+from tests.support.stops import stopping_at_commit
 from tiercast import cli
 from tiercast.plans import end_to_end
 from tiercast.plans.aggregate import build_hierarchy, bundle_node_series
@@ -86,6 +90,38 @@ class TestPrepare:
         expected = {("web", 10): [0, 0, 5, 0, 0, 3], ("web", 11): [9, 9, 0, 2, -1, 0]}
         assert series_of(panel, "channel", "item_id") == expected
 
+    def test_sales_need_no_shop_or_item_if_other_keys_name_them(self, spark, tmp_path, path):
+        lines = ["sku,date,date_block_num,item_cnt_day", "NA,1.1.2023,0,2", ",1.1.2023,0,5"]
+        panel = prepare_panel(spark, write_lines(tmp_path, lines), path, periods=1, keys=["sku"])
+        assert series_of(panel, "sku") == {"NA": [2]}
+
+    def test_exported_numbers_and_missing_markers_lose_no_row(self, spark, tmp_path, path, caplog):
+        item = 123456789012345679
+        lines = [f"1.1.2023,0.0,2.0,{item}.0,3.0", f"2.1.2023,1,2,{item},NA"]
+        lines += [f"3.1.2023,null,2.00,{item},4", f"1.1.2023,0,NA,{item},9", "1.1.2023,0,2.5,1,9"]
+        with caplog.at_level(logging.INFO, "tiercast"):
+            panel = prepare_panel(spark, write_lines(tmp_path, [HEADER, *lines]), path, periods=2)
+        assert series_of(panel, "shop_id", "item_id") == {(2, item): [3, 0, 4]}
+        reasons = rows_of(load_table(spark, f"{path}/_quarantine"), "reason")
+        assert reasons == [("bad_number",), ("missing_id",)]
+        assert f"wrote the panel to {path}; 2 rows set aside" in caplog.text
+
+    def test_sales_saved_by_pandas_give_the_panel_of_the_table(self, spark, data, tmp_path, path):
+        table = f"{data['small']}/daily_sales.parquet"
+        sales = pd.read_parquet(table, dtype_backend="numpy_nullable")
+        sales.astype({"shop_id": float, "date_block_num": float}).to_csv(tmp_path / "sales.csv")
+        from_csv = rows_of(prepare_panel(spark, str(tmp_path / "sales.csv"), f"{path}/csv"))
+        assert from_csv == rows_of(prepare_panel(spark, table, f"{path}/table")) != []
+
+    def test_files_are_parsed_once_and_may_be_compressed(self, spark, tmp_path, path):
+        source = write_lines(tmp_path, ["", HEADER, *LINES[:3]])
+        rest = "\n".join([HEADER, *LINES[3:]])
+        Path(source, "more.csv.gz").write_bytes(gzip.compress(rest.encode()))
+        with watching(spark) as activity:
+            panel = prepare_panel(spark, source, path, periods=2)
+        assert activity.queries_with("Scan (csv|text)") == 1
+        assert series_of(panel, "shop_id", "item_id") == PANEL
+
     def test_repeats_add_and_missing_quantities_are_zero(self, spark, path):
         rows = [sale(0, 0, 1, 1, 2.0)] * 2 + [sale(0, None, 1, 1, 0.5), sale(0, 0, 1, 1, math.inf)]
         rows += [sale(2, 1, 1, 1, None), sale(2, 1, 1, 1, math.nan)]
@@ -97,6 +133,8 @@ class TestPrepare:
         for periods, at_least, pairs in [(1, True, 4), (1, False, 1), (3, False, 0)]:
             prepare_panel(spark, source, path, periods, at_least)
             assert len(series_of(read_panel_csv(spark, path), "shop_id", "item_id")) == pairs
+            plain = spark.read.csv(path, header=True)
+            assert plain.count() == read_panel_csv(spark, path).count()
 
     def test_unusable_rows_are_quarantined_with_a_reason(self, spark, tmp_path, path):
         # Broken lines, made up for the test.
@@ -106,7 +144,7 @@ class TestPrepare:
             prepare_panel(spark, source, path, 2, strict=True)
         assert not Path(path).exists()
         assert series_of(prepare_panel(spark, source, path, 2), "shop_id", "item_id") == PANEL
-        quarantine = rows_of(load_table(spark, f"{path}/quarantine"), "reason", "item_cnt_day")
+        quarantine = rows_of(load_table(spark, f"{path}/_quarantine"), "reason", "item_cnt_day")
         assert quarantine == [("bad_date", "5"), ("bad_number", "five"), ("missing_id", "5")]
 
     def test_a_missing_column_stops_the_job_early(self, spark, tmp_path, path):
@@ -234,6 +272,31 @@ class TestWholeJob:
         with pytest.raises(InterruptedError):
             run(path, ())
 
+    @pytest.mark.parametrize(
+        ("kind", "run_id", "expected"), [("file", None, 9), ("frame", None, 9), ("frame", "a", 5)]
+    )
+    def test_a_replaced_input_starts_afresh_unless_the_caller_vouches_for_it(
+        self, spark, tmp_path, path, kind, run_id, expected
+    ):
+        def run(units):
+            sales = write_lines(tmp_path, [HEADER, f"1.1.2023,0,1,1,{units}"])
+            if kind == "frame":
+                sales = frame(spark, "daily_sales", [sale(0, 0, 1, 1, units)])
+            settings = {"horizon": 1, "periods": 1, "run_id": run_id}
+            return end_to_end.run_end_to_end(spark, sales, f"{path}/work", path, **settings)
+
+        with stopping_at_commit(f"{path}/work/bundle"):
+            run(5)
+        assert rows_of(run(9), "y_rec") == [(expected,)]
+
+    def test_further_levels_come_from_the_raw_sales(self, spark, tmp_path, path):
+        lines = [f"region,{HEADER}", "north,1.1.2023,0,1,1,2", "south,1.1.2023,0,2,1,3"]
+        levels = ["total", "region", "shop_id", "item_id"]
+        result = end_to_end.run_end_to_end(
+            spark, write_lines(tmp_path, lines), f"{path}/work", path, levels, horizon=1, periods=1
+        )
+        assert rows_of(result, "region", "shop_id", "y_rec") == [("north", 1, 2), ("south", 2, 3)]
+
     def test_constants_and_cycles_come_through_every_stage(self, spark, path):
         rows = [sale(at, at // 60, 1, 1, 4.0) for at in range(180)]
         rows += [sale(at, at // 60, 2, 1, float(at % 30)) for at in range(180) if at % 30]

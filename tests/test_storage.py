@@ -1,13 +1,13 @@
 """Versioned outputs, stored tables, CSV files and the shared folder."""
 
 import math
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import day, frame, rows_of
+from tests.support.stops import stopping_at_commit
 from tiercast.runtime.workspace import new_work_folder, shared_folder
 from tiercast.sources import csv_files
 from tiercast.sources.stored_table import PARTITION_DAYS_SETTING, Load, StoredTable
@@ -76,10 +76,25 @@ def test_replacing_output_deletes_nothing(spark, tmp_path):
     folder.mkdir()
     (folder / "notes.txt").write_text("keep me")
     rows = frame(spark, SCHEMA, [("a", day(0), 1.0)])
-    first = csv_files.write_panel_csv(rows, str(folder))
-    csv_files.write_panel_csv(rows.limit(0), str(folder))
-    assert csv_files.read_panel_csv(spark, str(folder)).count() == 0
-    assert (folder / "notes.txt").exists() and any(Path(first).glob("*.csv"))
+    with pytest.raises(FileExistsError):
+        csv_files.write_panel_csv(rows, str(folder))
+    assert [file.name for file in folder.iterdir()] == ["notes.txt"]
+
+    csv_files.write_panel_csv(rows, f"{folder}/panel")
+    first = {file.name for file in folder.glob("panel/*.csv")}
+    csv_files.write_panel_csv(rows.limit(0), f"{folder}/panel")
+    assert csv_files.read_panel_csv(spark, f"{folder}/panel").count() == 0
+    assert first == {file.name for file in folder.glob("panel/_previous-*/*.csv")} != set()
+
+
+def test_a_half_replaced_panel_is_refused_until_written_again(spark, path):
+    rows = frame(spark, SCHEMA, [("a", day(0), 1.0)])
+    with stopping_at_commit(path, skip=1):
+        csv_files.write_panel_csv(rows.union(rows), path)
+    with pytest.raises(RuntimeError, match="not finished"):
+        csv_files.read_panel_csv(spark, path)
+    csv_files.write_panel_csv(rows, path)
+    assert rows_of(csv_files.read_panel_csv(spark, path)) == rows_of(rows)
 
 
 def test_the_second_of_two_writers_fails(spark, path):

@@ -1,10 +1,12 @@
 """Tell usable raw sales from those that must be set aside.
 
-Raw sales have ``date`` as text, ``date_block_num``, ``shop_id``, ``item_id`` and ``item_cnt_day``.
-The numbers may be typed already or still be text, as they come from CSV files. Sales that an ingest
-job has stored have the date ``ds`` in place of the text, and serve just as well.
+Raw sales have ``date`` as text, ``date_block_num``, ``item_cnt_day`` and the keys of a series,
+by default ``shop_id`` and ``item_id``. The numbers may be typed already or still be text, as they
+come from CSV files. Sales that an ingest job has stored have the date ``ds`` in place of the text,
+and serve just as well.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from tiercast.functions.columns import evaluated_once, require_columns
 from tiercast.functions.dates import parse_sales_date
 from tiercast.functions.numbers import finite_or_zero
-from tiercast.operators.series import Calendar
+from tiercast.functions.text_values import is_missing, parse_value
+from tiercast.operators.series import PAIR, Calendar
 
 PERIOD = "date_block_num"
 
@@ -22,6 +25,11 @@ _NUMBER_TYPES = {PERIOD: "int", "shop_id": "bigint", "item_id": "bigint", "item_
 SALES_COLUMNS = ("date", *_NUMBER_TYPES)
 
 
+def required_columns(keys: Sequence[str], date: str = "date") -> list[str]:
+    """The columns that sales must have if ``keys`` name their series."""
+    return [date, PERIOD, *keys, "item_cnt_day"]
+
+
 def _date_column(raw: DataFrame) -> str:
     return "ds" if "date" not in raw.columns and ("ds", "date") in raw.dtypes else "date"
 
@@ -30,25 +38,33 @@ def _dated(raw: DataFrame) -> DataFrame:
     return raw if _date_column(raw) == "ds" else with_sales_date(raw)
 
 
-def _casts(raw: DataFrame) -> dict[str, Column]:
-    """The number columns that don't have their type yet, cast to it."""
-    require_columns(raw.columns, [_date_column(raw), *_NUMBER_TYPES], "the sales input")
-    types = dict(raw.dtypes)
+def _casts(raw: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """The required number columns that don't have their type yet, cast to it."""
+    required, types = required_columns(keys, _date_column(raw)), dict(raw.dtypes)
+    require_columns(raw.columns, required, "the sales input")
     return {
-        name: F.col(name).try_cast(wanted)
+        name: parse_value(name, wanted) if types[name] == "string" else F.col(name).try_cast(wanted)
         for name, wanted in _NUMBER_TYPES.items()
-        if types[name] != wanted
+        if name in required and types[name] != wanted
     }
 
 
-def _has_bad_number(raw: DataFrame) -> Column:
-    failed = [F.col(name).isNotNull() & cast.isNull() for name, cast in _casts(raw).items()]
+def _has_bad_number(raw: DataFrame, keys: Sequence[str]) -> Column:
+    failed = [
+        cast.isNull() & ~is_missing(F.col(name).cast("string"))
+        for name, cast in _casts(raw, keys).items()
+    ]
     return reduce(or_, failed, F.lit(False))
 
 
-def lacks_id() -> Column:
-    """Whether a row lacks its shop or its item."""
-    return F.col("shop_id").isNull() | F.col("item_id").isNull()
+def _typed(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    typed = raw.where(~_has_bad_number(raw, keys)).withColumns(_casts(raw, keys))
+    return typed.where(~lacks_id(keys))
+
+
+def lacks_id(keys: Sequence[Column | str] = PAIR) -> Column:
+    """Whether a row lacks one of its keys."""
+    return reduce(or_, map(F.isnull, keys))
 
 
 def with_sales_date(raw: DataFrame, column: str = "date", strict: bool = False) -> DataFrame:
@@ -57,28 +73,28 @@ def with_sales_date(raw: DataFrame, column: str = "date", strict: bool = False)
     return raw.select(*others, evaluated_once(parse_sales_date(column, strict)).alias("ds"))
 
 
-def used_sales(raw: DataFrame) -> DataFrame:
-    """The rows with a shop, an item and a real date, typed, with ``ds`` in place of ``date``.
+def used_sales(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The rows with all ``keys`` and a real date, typed, with ``ds`` in place of ``date``.
 
-    The added column ``y`` is the quantity, or 0 if that is null or not finite.
+    The added column ``y`` is the quantity, or 0 if that is missing or not finite. A missing period
+    drops no row either, but text that is neither a number nor a missing-value marker does.
     """
-    typed = raw.where(~lacks_id() & ~_has_bad_number(raw)).withColumns(_casts(raw))
-    dated = _dated(typed).where(F.col("ds").isNotNull())
+    dated = _dated(_typed(raw, keys)).where(F.col("ds").isNotNull())
     return dated.withColumn("y", finite_or_zero("item_cnt_day"))
 
 
-def rejected_sales(raw: DataFrame) -> DataFrame:
+def rejected_sales(raw: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The rows that :func:`used_sales` drops, unchanged, with the first ``reason`` that applies."""
     day = F.col("ds") if _date_column(raw) == "ds" else parse_sales_date("date")
+    casts = _casts(raw, keys)
     reason = (
         F.when(day.isNull(), "bad_date")
-        .when(lacks_id(), "missing_id")
-        .when(_has_bad_number(raw), "bad_number")
+        .when(_has_bad_number(raw, keys), "bad_number")
+        .when(lacks_id([casts.get(key, key) for key in keys]), "missing_id")
     )
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def sales_calendar(raw: DataFrame) -> Calendar:
     """The calendar of the used sales. Each distinct date text is parsed only once."""
-    dates = raw.where(~lacks_id() & ~_has_bad_number(raw)).select(_date_column(raw)).distinct()
-    return Calendar.of(_dated(dates))
+    return Calendar.of(_dated(_typed(raw, PAIR).select(_date_column(raw)).distinct()))

@@ -1,8 +1,8 @@
 """The three stages as one job, which resumes at the first stage that didn't finish."""
 
 import datetime as dt
-import hashlib
 import logging
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tiercast.functions.dates import check_horizon
 from tiercast.operators.ets.forecast import DEFAULT_HORIZON
 from tiercast.operators.panel import DEFAULT_PERIODS
+from tiercast.operators.series import PAIR
 from tiercast.plans.aggregate import build_hierarchy
 from tiercast.plans.forecast import batch_forecast
 from tiercast.plans.prepare import prepare_panel
@@ -19,7 +20,7 @@ from tiercast.sources import files
 from tiercast.sources.bundle import DEFAULT_LEVELS, DEFAULT_SEASON_LENGTH, Settings, load_bundle
 from tiercast.sources.csv_files import read_written_csv
 from tiercast.sources.exports import export_path
-from tiercast.sources.inputs import Source, open_sales
+from tiercast.sources.inputs import Source, source_stamp
 from tiercast.sources.versions import current_version, load_record, save_record
 
 _log = logging.getLogger(__name__)
@@ -49,21 +50,27 @@ def run_end_to_end(
     horizon: int = DEFAULT_HORIZON,
     periods: int = DEFAULT_PERIODS,
     run_time: dt.datetime | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Prepare, aggregate, forecast and export; returns the exported leaf forecasts.
 
-    The panel, the bundle and the record of progress are kept under ``work_path``. A call with the
-    same input files and settings as a run that stopped continues that run, under its run time. A
-    call that names the run time of a finished run returns its export. Any other call starts afresh.
+    The ``levels`` below ``total`` are the columns that name a series. The panel, the bundle and the
+    record of progress are kept under ``work_path``.
+
+    A call with the same settings and unchanged input files as a run that stopped continues that
+    run, under its run time. A call that names the run time of a finished run returns its export.
+    Any other call starts afresh. Files can't show whether a DataFrame's rows are the same, so such
+    an input resumes only under the same ``run_id``.
     """
     check_horizon(horizon)
     settings = Settings(tuple(levels), season_length)
-    raw = open_sales(spark, sales)
+    keys = [level for level in settings.levels if level != "total"] or PAIR
+    stamp = source_stamp(spark, sales) if isinstance(sales, str) else run_id or uuid.uuid4().hex
     panel_path, bundle_path, progress_path = (
         f"{work_path}/{name}" for name in ("panel", "bundle", "progress")
     )
     request = {
-        "input": hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest(),
+        "input": stamp,
         "periods": periods,
         "levels": list(settings.levels),
         "season_length": settings.season_length,
@@ -86,7 +93,7 @@ def run_end_to_end(
 
     panel: Source = panel_path
     if "prepare" not in run["finished"]:
-        panel = prepare_panel(spark, raw, panel_path, periods)
+        panel = prepare_panel(spark, sales, panel_path, periods, keys=keys)
         finish("prepare")
     if "aggregate" not in run["finished"]:
         build_hierarchy(spark, panel, bundle_path, levels, season_length)

@@ -1,19 +1,24 @@
 """Stage one: from raw daily sales to a zero-filled panel of the complete series."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.functions.columns import require_columns
 from tiercast.operators.panel import DEFAULT_PERIODS, complete_panel
-from tiercast.operators.sales import rejected_sales, used_sales
+from tiercast.operators.sales import rejected_sales, required_columns, used_sales
 from tiercast.operators.series import PAIR
 from tiercast.runtime.actions import concurrently
 from tiercast.sources.csv_files import write_panel_csv
 from tiercast.sources.inputs import Source, open_sales
 from tiercast.sources.stored_table import save_table
 
+# The underscore hides it from CSV readers that are given the panel's path.
+QUARANTINE = "_quarantine"
+
+_log = logging.getLogger(__name__)
+
 
 def prepare_panel(
     spark: SparkSession,
@@ -24,27 +29,28 @@ def prepare_panel(
     strict: bool = False,
     keys: Sequence[str] = PAIR,
 ) -> DataFrame:
-    """Write the panel as headered CSV in place of earlier output, and return it.
+    """Write the panel as headered CSV at ``output_path``, in place of earlier output; return it.
 
     A series, named by the columns ``keys``, needs rows in exactly or ``at_least`` that many
-    ``periods``. Rows that can't be used go to the table ``quarantine`` under ``output_path``, with
-    a reason. A missing column raises ``ValueError`` before anything is written, and with ``strict``
-    so does a bad date.
+    ``periods``. Rows that can't be used go to the table ``_quarantine`` under ``output_path``, with
+    a reason, and their number is logged. A missing column raises ``ValueError`` before any output
+    is written, and with ``strict`` so does a bad date.
     """
-    raw = open_sales(spark, sales, keys)
-    require_columns(raw.columns, keys, "the sales input")
-    rejected = rejected_sales(raw)
+    raw = open_sales(spark, sales, required_columns(keys))
+    rejected = rejected_sales(raw, keys)
     if strict:
         bad = rejected.where(F.col("reason") == "bad_date").first()
         if bad is not None:
             raise ValueError(f"bad sales date in {bad.asDict()}")
 
     def write_panel() -> DataFrame:
-        panel = complete_panel(used_sales(raw), keys, periods, at_least)
+        panel = complete_panel(used_sales(raw, keys), keys, periods, at_least)
         write_panel_csv(panel, output_path)
         return panel
 
-    panel, _ = concurrently(
-        spark, write_panel, lambda: save_table(rejected, f"{output_path}/quarantine")
+    quarantine = f"{output_path}/{QUARANTINE}"
+    panel, set_aside = concurrently(
+        spark, write_panel, lambda: save_table(rejected, quarantine).count()
     )
+    _log.info("wrote the panel to %s; %d rows set aside in %s", output_path, set_aside, quarantine)
     return panel

@@ -1,15 +1,17 @@
 """Headered CSV files, with columns bound by name and never by position."""
 
 import csv
+import uuid
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiercast.functions.columns import require_columns
+from tiercast.functions.text_values import parse_value
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources import files
 from tiercast.sources.tables import SCHEMAS
@@ -26,6 +28,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_HEADER_READERS = 16
+_PART_FILES = "part-*.csv"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -41,16 +45,13 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path`` by their first line. The result is the size of the file listing."""
-    first_blocks = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-    )
-    headers = first_blocks.groupBy("file_path").agg(F.min_by("value", "position"))
+    """The files under ``path`` by their first line, which is all that is read of them here."""
+    paths = files.data_files(spark, path)
     layouts: dict[str, list[str]] = {}
-    for file_uri, header in headers.collect():
-        layouts.setdefault(header, []).append(files.literal(unquote(file_uri)))
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, header in zip(paths, pool.map(partial(files.first_line, spark), paths)):
+            if header is not None:
+                layouts.setdefault(header, []).append(files.literal(file))
     return layouts
 
 
@@ -73,10 +74,11 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like :func:`read_csv_text`, cast to ``schema``; a value that doesn't fit its type is null."""
+    """Like :func:`read_csv_text`, typed as ``schema``; a missing or unfit value is null."""
     fields = StructType.fromDDL(schema)
     text = read_csv_text(spark, path, fields.names)
-    return text.select(*[F.col(field.name).try_cast(field.dataType) for field in fields])
+    kinds = {field.name: field.dataType.simpleString() for field in fields}
+    return text.withColumns({name: parse_value(name, kind) for name, kind in kinds.items()})
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -84,12 +86,29 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SALES_SCHEMA)
 
 
-def write_panel_csv(panel: DataFrame, path: str) -> str:
-    """Write a panel in place of earlier output at ``path``; returns the folder of its files."""
-    with next_version(panel.sparkSession, path) as version:
-        write_csv(panel, version.folder)
+def write_panel_csv(panel: DataFrame, path: str) -> None:
+    """Write a panel as headered part files in ``path`` itself, in place of an earlier one.
+
+    Any CSV reader given ``path`` gets just this panel, since all else there starts with ``_``. The
+    new files are finished in a ``_previous`` folder and then change places with the earlier ones,
+    which are kept. A path that holds anything but a panel written here raises ``FileExistsError``.
+    """
+    spark = panel.sparkSession
+    earlier = files.matching_names(spark, path, _PART_FILES) if current_version(spark, path) else []
+    if files.matching_names(spark, path, "[^_.]*") != earlier:
+        raise FileExistsError(f"{path} holds files that are not an earlier panel")
+    aside = f"{path}/_previous-{uuid.uuid4().hex[:12]}"
+    write_csv(panel, aside)
+    written = files.matching_names(spark, aside, _PART_FILES)
+    # Until the second commit, the missing schema tells readers that the exchange is unfinished.
+    with next_version(spark, path) as version:
+        version.details["schema"] = None
+    with next_version(spark, path) as version:
+        for name in earlier:
+            files.rename(spark, f"{path}/{name}", f"{aside}/{name}")
+        for name in written:
+            files.rename(spark, f"{aside}/{name}", f"{path}/{name}")
         version.details["schema"] = panel.schema.jsonValue()
-    return version.folder
 
 
 def read_panel_csv(
@@ -99,7 +118,9 @@ def read_panel_csv(
     version = current_version(spark, path)
     if version is None:
         return read_csv(spark, path, schema)
-    return read_written_csv(spark, version.folder, StructType.fromJson(version.details["schema"]))
+    if version.details["schema"] is None:
+        raise RuntimeError(f"the panel at {path} was not finished; write it again")
+    return read_written_csv(spark, path, StructType.fromJson(version.details["schema"]))
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:

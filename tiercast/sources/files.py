@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,27 @@ def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str |
     return entries[-1].getPath().getName() if entries else None
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark's readers find at a path or glob pattern."""
+    return sorted(map(unquote, spark.read.text(path).inputFiles()))
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line with text of a plain or compressed file, without reading further."""
+    file_system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        characters = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        lines = iter(getattr(spark._jvm, "java.io.BufferedReader")(characters).readLine, None)
+        return next((line.removeprefix("\ufeff") for line in lines if line.strip()), None)
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     file_system, location = _locate(spark, target)

@@ -1,11 +1,14 @@
 """Job inputs: a DataFrame, or the path of a stored table, a ``.parquet`` table or CSV files."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from tiercast.sources.csv_files import SALES_SCHEMA, read_csv_text, read_panel_csv
+from tiercast.runtime.workspace import work_table
+from tiercast.sources import files
+from tiercast.sources.csv_files import read_csv_text, read_panel_csv
 from tiercast.sources.stored_table import StoredTable
 
 Source = DataFrame | str
@@ -21,13 +24,22 @@ def _as_table(spark: SparkSession, source: Source) -> DataFrame | None:
     return spark.read.parquet(source) if source.rstrip("/").endswith(".parquet") else None
 
 
-def open_sales(spark: SparkSession, source: Source, keys: Sequence[str] = ()) -> DataFrame:
-    """Raw sales. CSV values stay text, so that a row set aside shows what was delivered."""
+def source_stamp(spark: SparkSession, path: str) -> str:
+    """Text that changes with the name, length or modification time of any of an input's files."""
+    table = _as_table(spark, path)
+    paths = files.data_files(spark, path) if table is None else map(unquote, table.inputFiles())
+    listing = spark.read.format("binaryFile").load([files.literal(file) for file in paths])
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def open_sales(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:
+    """Raw sales that are cheap to read again.
+
+    CSV files are parsed once, into a table of ``columns``. The values stay text, so that a row set
+    aside shows what was delivered.
+    """
     table = _as_table(spark, source)
-    if table is not None:
-        return table
-    columns = StructType.fromDDL(SALES_SCHEMA).names
-    return read_csv_text(spark, source, [*columns, *[key for key in keys if key not in columns]])
+    return work_table(read_csv_text(spark, source, columns), "sales") if table is None else table
 
 
 def open_panel(spark: SparkSession, source: Source, levels: Sequence[str]) -> DataFrame:
