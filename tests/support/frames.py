@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tests.support.compare import run_sql
 from tiercast.sources.tables import SCHEMAS
+from tiercast.sources.versions import require_version
 
 START = dt.date(2023, 1, 1)
 
@@ -51,6 +52,11 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def last_written(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that the latest commit to a stored table wrote."""
+    return spark.read.parquet(require_version(spark, path).folder)
+
+
 def wide(rows: pd.DataFrame, value: str, keys: str | list[str] = "unique_id") -> pd.DataFrame:
     """One row per day and one column per series."""
     return rows.pivot(index="ds", columns=keys, values=value).sort_index().sort_index(axis=1)

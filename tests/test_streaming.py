@@ -6,7 +6,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.frames import arrow_table, day, frame, rows_of, sale
+from tests.support.frames import arrow_table, day, frame, last_written, rows_of, sale
 from tests.support.stops import stopping_at_commit
 from tiercast.sources.stored_table import load_table
 from tiercast.sources.tables import SCHEMAS, table_path
@@ -20,13 +20,13 @@ NOON = dt.datetime(2023, 6, 1, 12)
 def deliver_twice(spark, tmp_path, path):
     """Run a job on two deliveries, stopped twice in the second; gives its table after each."""
 
-    def run(start, source, table, first, second):
+    def run(start, source, table, first, second, read=None):
         arrivals = tmp_path / "arrivals"
         arrivals.mkdir()
 
         def catch_up():
             start(read_arrivals(spark, str(arrivals), SCHEMAS[source]), path).awaitTermination()
-            return rows_of(load_table(spark, f"{path}/{table}"))
+            return rows_of(read(spark, path) if read else load_table(spark, f"{path}/{table}"))
 
         pq.write_table(arrow_table(source, first), arrivals / "first.parquet")
         before = catch_up()
@@ -65,23 +65,40 @@ def test_late_rows_split_and_withdraw_silences(deliver_twice):
     assert after == [(1, day(5), day(8), 4, False), (1, day(10), day(13), 4, False), still_open]
 
 
-def test_a_pair_qualifies_at_its_earliest_sightings_and_can_overshoot(deliver_twice):
+def test_a_pair_qualifies_at_its_earliest_sightings_and_can_overshoot(spark, path, deliver_twice):
     def start(raw, path):
         return sales.start_completeness(raw, path, periods=2)
 
     first = [sale(0, 0, 1, 1, 1.0), sale(40, 1, 1, 1, 1.0), sale(0, 0, 1, 2, 1.0)]
     second = [sale(35, 1, 1, 1, 1.0), sale(70, 2, 1, 1, 1.0), sale(1, None, 1, 2, 1.0)]
-    before, after = deliver_twice(start, "daily_sales", "qualified", first, second)
-    assert before == [(1, 1, 2, first[1][-1], True)]
-    assert after == [(1, 1, 3, second[0][-1], False)]
+    first += [sale(0, 0, 2, 1, 1.0), sale(40, 1, 2, 1, 1.0)]
+    second += [sale(41, 1, 2, 1, 1.0)]
+    read = sales.qualified_pairs
+    before, after = deliver_twice(start, "daily_sales", "qualified", first, second, read)
+    assert before == [(shop, 1, 2, first[1][-1], True) for shop in (1, 2)]
+    assert after == [(1, 1, 3, second[0][-1], False), before[1]]
+    assert rows_of(last_written(spark, f"{path}/qualified")) == after[:1]
+    assert last_written(spark, f"{path}/sightings").count() == 2
+
+
+@pytest.mark.parametrize(("compact_after", "written"), [(50, 3), (1, 4)])
+def test_smoothed_levels_count_late_rows_on_their_own_day(
+    spark, path, deliver_twice, monkeypatch, compact_after, written
+):
+    monkeypatch.setattr(sales, "COMPACT_AFTER_APPENDS", compact_after)
+    first, second = [sale(1, 0, 1, 1, 10.0)], [sale(0, 0, 1, 2, 100.0), sale(2, 0, 1, 2, 20.0)]
+    start, read = sales.start_smoothed_levels, sales.smoothed_levels
+    before, after = deliver_twice(start, "daily_sales", "levels", first, second, read)
+    assert [row[1:] for row in before] == [(day(1), 1.0)] * 3
+    assert [row[1:] for row in after] == [(day(2), pytest.approx(y)) for y in (11, 11, 0.9, 10.1)]
+    assert last_written(spark, f"{path}/levels").count() == written
 
 
-def test_smoothed_levels_count_late_rows_on_their_own_day(deliver_twice):
-    first, second = [sale(1, 0, 1, 1, 10.0)], [sale(0, 0, 1, 1, 100.0), sale(2, 0, 1, 2, 20.0)]
-    start = sales.start_smoothed_levels
-    before, after = deliver_twice(start, "daily_sales", "levels", first, second)
-    assert [row[1:] for row in before] == [(day(1), 1.0)] * 3
-    assert [row[1:] for row in after] == [(day(2), pytest.approx(y)) for y in (11, 11, 9, 2)]
+def test_a_stream_never_changes_the_callers_settings(spark, data, path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"set {setting}"))
+    table = table_path(data["one_day"], "daily_sales")
+    stream = replay_table(spark, table, SCHEMAS["daily_sales"], batches=1)
+    sales.start_node_totals(stream, path).awaitTermination()
 
 
 def test_an_older_correction_does_not_undo_a_deletion(spark, path, deliver_twice):

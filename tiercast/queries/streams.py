@@ -11,19 +11,22 @@ from tiercast.sources.tables import SCHEMAS, read_table, table_path
 from tiercast.streaming import corrections, forecasts, sales
 from tiercast.streaming.runner import replay_table
 
+Job = Callable[[DataFrame, str], StreamingQuery]
 
-def _backfill(
-    spark: SparkSession,
-    data_dir: str,
-    source: str,
-    start: Callable[[DataFrame, str], StreamingQuery],
-    result: str,
-) -> DataFrame:
-    """Stream the input table ``source`` through a job and return its stored table ``result``."""
-    path = new_work_folder(spark, result)
+
+def _catch_up(spark: SparkSession, data_dir: str, source: str, start: Job) -> str:
+    """Stream the input table ``source`` through a job and return the job's path."""
+    path = new_work_folder(spark, "stream")
     stream = replay_table(spark, table_path(data_dir, source), SCHEMAS[source])
     start(stream, path).awaitTermination()
-    return load_table(spark, f"{path}/{result}")
+    return path
+
+
+def _backfill(
+    spark: SparkSession, data_dir: str, source: str, start: Job, result: str
+) -> DataFrame:
+    """The stored table ``result`` of a job that has caught up."""
+    return load_table(spark, f"{_catch_up(spark, data_dir, source, start)}/{result}")
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +41,14 @@ def stream_node_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs seen in enough months to be forecast, and when they got there."""
-    return _backfill(spark, data_dir, "daily_sales", sales.start_completeness, "qualified")
+    path = _catch_up(spark, data_dir, "daily_sales", sales.start_completeness)
+    return sales.qualified_pairs(spark, path)
 
 
 def stream_smoothed_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running smoothed next-day forecast for every pair, every shop and the total."""
-    return _backfill(spark, data_dir, "daily_sales", sales.start_smoothed_levels, "levels")
+    path = _catch_up(spark, data_dir, "daily_sales", sales.start_smoothed_levels)
+    return sales.smoothed_levels(spark, path)
 
 
 def stream_shop_silences(spark: SparkSession, data_dir: str) -> DataFrame:

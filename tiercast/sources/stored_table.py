@@ -14,6 +14,8 @@ from tiercast.sources.versions import Version, current_version, next_version, re
 
 PARTITION_DAYS_SETTING = "spark.tiercast.partitionDays"
 DEFAULT_PARTITION_DAYS = 64
+# Jobs that append only their changes rewrite a table once in so many batches.
+COMPACT_AFTER_APPENDS = 50
 
 _PARTITION = "period_start"
 _WHOLE_TABLE = "all"
@@ -118,9 +120,13 @@ class StoredTable:
 
         self.merge(rows, newer_wins, load)
 
-    def compact(self) -> None:
-        """Rewrite the table into few files, as is worthwhile after many appends."""
-        self.replace(self.read())
+    def compact(
+        self, fold: Callable[[DataFrame], DataFrame] | None = None, beyond_appends: int = 0
+    ) -> None:
+        """Rewrite the table into few files, as ``fold`` of its rows, after that many appends."""
+        folders = require_version(self.spark, self.path).details["folders"]
+        if max(map(len, folders.values()), default=0) > beyond_appends:
+            self.replace(fold(self.read()) if fold else self.read())
 
     def live_folders(self) -> list[str]:
         """The folders that hold current rows. A retention policy may clear all others."""

@@ -1,7 +1,7 @@
 """File streams, and the wiring that makes a batch take effect exactly once."""
 
 import math
-import threading
+import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -17,7 +17,6 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 # A batch of several files is read by several tasks, even if the files are small.
 _FILES_PER_BATCH = 4
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_sizing_state = threading.Lock()
 
 
 def read_arrivals(
@@ -76,13 +75,21 @@ def start_small_aggregation(
     """Start a streaming aggregation with a small state; ``store`` must be safe to repeat.
 
     Spark gives the state one store for each shuffle partition that the session has at the start,
-    and each store writes a file per batch. So for that moment there is at most one per core.
+    and each store writes a file per batch. So the stream runs in a session of its own, with the
+    caller's settings but at most one partition per core.
     """
     spark = totals.sparkSession
-    with _sizing_state:
-        configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
-        try:
-            return start_job(totals, path, lambda rows, load: store(rows), trigger, output_mode)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    session.conf.set(_SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+    # A global view is how a plan passes from one session to another.
+    view = f"stream_{uuid.uuid4().hex}"
+    totals.createGlobalTempView(view)
+    try:
+        stream = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return start_job(stream, path, lambda rows, load: store(rows), trigger, output_mode)
+    finally:
+        spark.catalog.dropGlobalTempView(view)

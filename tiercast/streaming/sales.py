@@ -1,6 +1,8 @@
 """Jobs on the stream of raw daily sales."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +11,10 @@ from tiercast.functions.numbers import finite_or_null, sum_where
 from tiercast.operators.panel import DEFAULT_PERIODS
 from tiercast.operators.quality import arrival_delay, shop_silences
 from tiercast.operators.sales import PERIOD, rejected_sales, sales_calendar, used_sales
-from tiercast.operators.series import PAIR, Calendar, distinct_series, keep_series, never_broadcast
+from tiercast.operators.series import NODE, PAIR, Calendar, keep_series, never_broadcast, stack
 from tiercast.runtime.actions import concurrently
-from tiercast.runtime.workspace import checkpoint
-from tiercast.sources.stored_table import Load, StoredTable
+from tiercast.runtime.workspace import checkpoint, work_table
+from tiercast.sources.stored_table import COMPACT_AFTER_APPENDS, Load, StoredTable, load_table
 from tiercast.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job, start_small_aggregation
 
 LATE_AFTER_DAYS = 2
@@ -88,40 +90,45 @@ def start_shop_silences(
     return start_small_aggregation(report_days, path, store, trigger, output_mode="complete")
 
 
+def _first_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*PAIR, PERIOD).agg(F.min("seen_at").alias("seen_at"))
+
+
+def _latest_assessments(assessments: DataFrame) -> DataFrame:
+    """More rows can only add periods and make a pair qualify earlier, so order doesn't matter."""
+    return assessments.groupBy(*PAIR).agg(
+        F.max("periods").alias("periods"),
+        F.min("qualified_at").alias("qualified_at"),
+        F.bool_and("is_complete").alias("is_complete"),
+    )
+
+
 def start_completeness(
     raw: DataFrame, path: str, periods: int = DEFAULT_PERIODS, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the table ``qualified``: the pairs seen in at least ``periods`` periods, and since when.
+    """Follow which pairs are seen in at least ``periods`` periods; see :func:`qualified_pairs`.
 
-    The table ``sightings`` gains a row only when a pair shows a new period, or shows one earlier
-    than known, and only those pairs are assessed again.
+    A batch shuffles only the past sightings of its own pairs. It writes only those that show a new
+    period, or show one earlier than known, and a new assessment of just those pairs.
     """
     sightings = StoredTable(raw.sparkSession, f"{path}/sightings")
-    qualified = StoredTable(raw.sparkSession, f"{path}/qualified")
-    pair_period = [*PAIR, PERIOD]
+    assessments = StoredTable(raw.sparkSession, f"{path}/qualified")
 
     def take_batch(batch: DataFrame, load: Load) -> None:
-        seen = (
-            used_sales(batch)
-            .where(F.col(PERIOD).isNotNull())
-            .groupBy(*pair_period)
-            .agg(F.min("received_at").alias("seen_at"), F.lit(load.number).alias("batch"))
+        rows = used_sales(batch).select(*PAIR, PERIOD, F.col("received_at").alias("seen_at"))
+        seen = work_table(_first_sightings(rows.dropna(subset=PERIOD)), "sightings")
+        known = keep_series(sightings.read_or_empty(seen), seen.select(*PAIR))
+        known_at = F.min(F.when(F.col("origin") == "known", F.col("seen_at")))
+        merged = checkpoint(
+            stack({"known": known, "seen": seen}, "origin")
+            .groupBy(*PAIR, PERIOD)
+            .agg(F.min("seen_at").alias("seen_at"), known_at.alias("known_at"))
         )
-        known = sightings.read_or_empty(seen)
-        is_old = [*[seen[k] == known[k] for k in pair_period], known["seen_at"] <= seen["seen_at"]]
-        sightings.append(seen.join(never_broadcast(known), is_old, "left_anti"), load)
-
-        known = sightings.read()
-        changed = distinct_series(known.where(F.col("batch") == load.number))
-        times = F.col("times")
+        is_news, times = ~F.col("seen_at").eqNullSafe(F.col("known_at")), F.col("times")
         assessed = (
-            keep_series(known, changed)
-            .repartition(*PAIR)
-            .groupBy(*pair_period)
-            .agg(F.min("seen_at").alias("seen_at"))
-            .groupBy(*PAIR)
-            .agg(F.collect_list("seen_at").alias("times"))
-            .where(F.size(times) >= periods)
+            merged.groupBy(*PAIR)
+            .agg(F.collect_list("seen_at").alias("times"), F.bool_or(is_news).alias("has_news"))
+            .where(F.col("has_news") & (F.size(times) >= periods))
             .select(
                 *PAIR,
                 F.size(times).alias("periods"),
@@ -129,42 +136,55 @@ def start_completeness(
                 (F.size(times) == periods).alias("is_complete"),
             )
         )
-        qualified.upsert(assessed, PAIR, load)
+        # The sightings commit last, so a batch that is offered again finds the same news.
+        assessments.append(assessed, load)
+        sightings.append(merged.where(is_news).drop("known_at"), load)
+        assessments.compact(_latest_assessments, COMPACT_AFTER_APPENDS)
+        sightings.compact(_first_sightings, COMPACT_AFTER_APPENDS)
 
     return start_job(raw, path, take_batch, trigger)
 
 
+def qualified_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The pairs with enough periods so far, since when, and whether they have just that many."""
+    return _latest_assessments(load_table(spark, f"{path}/qualified"))
+
+
+def _faded_sums(terms: DataFrame, last_ds: Column, keys: Sequence[str] = NODE) -> DataFrame:
+    """Per series, the sum of its terms ``y_hat``, each faded from its own day to ``last_ds``."""
+    fading = F.pow(1 - F.col("alpha"), F.datediff(last_ds, "last_ds"))
+    return terms.groupBy(*keys, "alpha").agg(
+        last_ds.alias("last_ds"), F.sum(F.col("y_hat") * fading).alias("y_hat")
+    )
+
+
+def _current_levels(terms: DataFrame) -> DataFrame:
+    return _faded_sums(terms, Calendar.of(terms, "last_ds").last_ds)
+
+
 def start_smoothed_levels(
     raw: DataFrame, path: str, alpha: float = 0.1, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the table ``levels``: every node's exponentially smoothed daily sales as ``y_hat``.
+    """Follow every node's exponentially smoothed daily sales; see :func:`smoothed_levels`.
 
-    A level that starts at 0 is a sum of all sales, each faded by its age. So a batch just fades the
-    stored levels to the new last day and adds its own rows, and late rows need no replay.
+    A level that starts at 0 is a sum of all sales, each faded by its age. So a batch just appends
+    one dated term for each node that it feeds, and late rows need no replay.
     """
     table = StoredTable(raw.sparkSession, f"{path}/levels")
 
     def take_batch(batch: DataFrame, load: Load) -> None:
         last_ds = sales_calendar(batch).last_ds
-        if table.exists():
-            last_ds = F.greatest(last_ds, Calendar.of(table.read(), "last_ds").last_ds)
-
-        def faded(value: str, since: str) -> Column:
-            return F.col(value) * F.pow(1 - alpha, F.datediff(last_ds, since))
-
-        added = (
-            used_sales(batch)
-            .groupBy(*PAIR)
-            .agg((alpha * F.sum(faded("y", "ds"))).alias("y_hat"))
-            .withColumn("unique_id", F.explode(path_ids(F.lit(ROOT_LABEL), *PAIR)))
-            .select("unique_id", last_ds.alias("last_ds"), "y_hat")
-        )
-        levels = (
-            table.read_or_empty(added)
-            .unionByName(added)
-            .groupBy("unique_id")
-            .agg(last_ds.alias("last_ds"), F.sum(faded("y_hat", "last_ds")).alias("y_hat"))
+        terms = used_sales(batch).withColumns(
+            {"alpha": F.lit(alpha), "last_ds": F.col("ds"), "y_hat": alpha * F.col("y")}
         )
-        table.replace(levels, load)
+        nodes = F.explode(path_ids(F.lit(ROOT_LABEL), *PAIR))
+        pairs = _faded_sums(terms, last_ds, PAIR).withColumn("unique_id", nodes)
+        table.append(_faded_sums(pairs, last_ds), load)
+        table.compact(_current_levels, COMPACT_AFTER_APPENDS)
 
     return start_job(raw, path, take_batch, trigger)
+
+
+def smoothed_levels(spark: SparkSession, path: str) -> DataFrame:
+    """Every node's level ``y_hat`` after ``last_ds``, the latest day of any sale so far."""
+    return _current_levels(load_table(spark, f"{path}/levels")).drop("alpha")
