@@ -5,10 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import day
-from tiercast.operators.hierarchy import hierarchy_rollup
+from tests.support.activity import watching
+from tests.support.frames import day, frame, sale
+from tiercast.operators.hierarchy import hierarchy_rollup, with_labels
+from tiercast.operators.quality import sales_census
 from tiercast.operators.series import PAIR, pack_series
-from tiercast.queries import evaluation, forecasting, hierarchies, patterns, preparation, quality
+from tiercast.operators.skew import SALTS, each_salt, with_group_totals
+from tiercast.queries import (
+    evaluation,
+    forecasting,
+    hierarchies,
+    patterns,
+    preparation,
+    quality,
+    reconciliation,
+)
 from tiercast.sources.bundle import DEFAULT_LEVELS
 
 
@@ -87,3 +98,39 @@ def test_a_hot_series_is_combined_before_any_shuffle(spark, capsys, operator):
     result.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", capsys.readouterr().out)
     assert 0 < max(map(float, shuffled)) < 200
+
+
+@pytest.mark.parametrize(
+    ("query", "jobs"),
+    [(reconciliation.reconcile_ols, 10), (reconciliation.reconcile_nonnegative, 25)],
+    ids=["ordinary", "nonnegative"],
+)
+def test_trees_are_reconciled_in_few_jobs_without_python(spark, data, query, jobs):
+    with watching(spark) as activity:
+        query(spark, data["plain"]).collect()
+    assert 0 < activity.jobs < jobs
+    assert activity.queries_with("Python|Arrow|SinglePartition") == 0
+
+
+def test_validation_scans_the_sales_twice(spark, data):
+    with watching(spark) as activity:
+        quality.validate_daily_sales(spark, data["small"]).collect()
+    # An adaptive plan lists a scan both as planned and as run, with the same output.
+    scan = re.compile(r"Output .*\n.*\nLocation: .*daily_sales")
+    assert sum(len(set(scan.findall(plan))) for plan in activity.plans) == 2
+
+
+def test_a_hot_id_within_one_day_uses_all_salts(spark):
+    rows = frame(spark, "daily_sales", [sale(0, 0, 7, item, 1.0) for item in range(2000)])
+    assert sales_census(rows).where("shop_id = 7").select(each_salt("salts")).count() == SALTS
+
+
+def test_salted_joins_equal_plain_ones(spark, monkeypatch):
+    rows = spark.range(300).select("id", F.greatest(F.col("id") - 290, F.lit(0)).alias("key"))
+    totals = with_group_totals(rows, "key", "id", F.count("*").alias("count"))
+    plain = rows.join(rows.groupBy("key").count(), "key")
+    assert sorted(totals.collect()) == sorted(plain.collect())
+    directory = frame(spark, "key bigint, region string", [(0, "north"), (3, None)])
+    broadcast = with_labels(rows, directory, "key", ["region"]).collect()
+    monkeypatch.setattr("tiercast.operators.hierarchy.MAX_BROADCAST_BYTES", 0)
+    assert sorted(with_labels(rows, directory, "key", ["region"]).collect()) == sorted(broadcast)

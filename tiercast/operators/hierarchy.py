@@ -25,6 +25,10 @@ from tiercast.functions.node_ids import (
 )
 from tiercast.functions.stretches import sum_stretches
 from tiercast.operators.series import observed_days, stretch_totals
+from tiercast.operators.skew import look_up
+
+MAX_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 64
 
 
 def level_prefixes(levels: Sequence[str]) -> list[list[str]]:
@@ -56,9 +60,17 @@ def with_labels(
     labels: Sequence[str],
     clean: Callable[[str], Column] = as_trimmed_segment,
 ) -> DataFrame:
-    """Add level columns from a directory that has one row per ``key``; unlisted is 'unknown'."""
+    """Add level columns from a directory that has one row per ``key``; unlisted is 'unknown'.
+
+    A directory that is measured to be small is broadcast, and a larger one is joined with salts.
+    """
     cleaned = directory.select(key, *[clean(name).alias(name) for name in labels])
-    return rows.join(cleaned, key, "left").fillna(UNKNOWN_LABEL, subset=list(labels))
+    row_bytes = F.octet_length(F.concat_ws("", *cleaned.columns)) + _ROW_OVERHEAD_BYTES
+    if (cleaned.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        labelled = rows.join(F.broadcast(cleaned), key, "left")
+    else:
+        labelled = look_up(rows, cleaned, key, F.struct(*rows.columns), "left")
+    return labelled.fillna(UNKNOWN_LABEL, subset=list(labels))
 
 
 def aggregate_levels(

@@ -20,6 +20,7 @@ from tiercast.operators.series import (
     distinct_series,
     keep_series,
 )
+from tiercast.operators.skew import SALTS, deal, each_salt, used_salts
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint, work_table
 
@@ -41,23 +42,41 @@ def _names_that_apply(conditions: dict[str, Column]) -> Column:
     return F.split(F.nullif(joined, F.lit("")), ",")
 
 
-def _unlisted(salted: DataFrame, directory: DataFrame, key: str) -> DataFrame:
+def _salted(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("salt", deal(SALTS, *raw.columns))
+
+
+def sales_census(raw: DataFrame) -> DataFrame:
+    """From one scan, a stored row for each day of arrival, each shop and each item.
+
+    The other two of those columns are null. A day has its ``n_rows``, and an id the ``salts`` with
+    which its rows occur.
+    """
+    rows = _salted(raw).withColumn("received_day", F.to_date("received_at"))
+    subjects = ["received_day", *PAIR]
+    census = rows.groupingSets([[subject] for subject in subjects], *subjects).agg(
+        F.count("*").alias("n_rows"), used_salts("salt").alias("salts")
+    )
+    return work_table(census, "census")
+
+
+def _unlisted(census: DataFrame, directory: DataFrame, key: str) -> DataFrame:
     """The ids that a directory lacks, once for each ``salt`` with which they occur.
 
     They are far fewer than the listed ones, so Spark can usually broadcast them. Where it can't,
     the salt spreads a hot id's rows over many tasks.
     """
-    seen = salted.where(F.col(key).isNotNull()).select(key, "salt").distinct()
-    unlisted = seen.join(directory, key, "left_anti").withColumn(f"unlisted_{key}", F.lit(True))
-    return work_table(unlisted, "unlisted")
+    unlisted = census.where(F.col(key).isNotNull()).join(directory, key, "left_anti")
+    salted = unlisted.select(key, each_salt("salts").alias("salt"))
+    return work_table(salted.withColumn(f"unlisted_{key}", F.lit(True)), "unlisted")
 
 
 def sales_offences(
-    raw: DataFrame, shops: DataFrame, items: DataFrame, first_month: dt.date
+    raw: DataFrame, census: DataFrame, shops: DataFrame, items: DataFrame, first_month: dt.date
 ) -> DataFrame:
     """The raw sales that break any of ``SALES_RULES``, with the array ``broken_rules``.
 
-    ``first_month`` is the month whose period number is 0. Every row has a ``received_at``.
+    ``census`` is their :func:`sales_census`, and ``first_month`` the month with period number 0.
     """
     quantity, ds = F.col("item_cnt_day"), F.col("ds")
     rules = {
@@ -69,15 +88,14 @@ def sales_offences(
         "unknown_shops": F.col("unlisted_shop_id"),
         "unknown_items": F.col("unlisted_item_id"),
     }
-    # Sales are stored in order of arrival, so a task meets few salts and combines an id's rows.
-    salted = raw.withColumn("salt", F.trunc(F.to_date("received_at"), "month"))
     unlisted_shops, unlisted_items = concurrently(
         raw.sparkSession,
-        lambda: _unlisted(salted, shops, "shop_id"),
-        lambda: _unlisted(salted, items, "item_id"),
+        lambda: _unlisted(census, shops, "shop_id"),
+        lambda: _unlisted(census, items, "item_id"),
     )
     return (
-        salted.join(unlisted_shops, ["shop_id", "salt"], "left")
+        _salted(raw)
+        .join(unlisted_shops, ["shop_id", "salt"], "left")
         .join(unlisted_items, ["item_id", "salt"], "left")
         .withColumn("ds", evaluated_once(parse_sales_date("date")))
         .where(F.greatest(*rules.values()))
@@ -85,7 +103,7 @@ def sales_offences(
     )
 
 
-def daily_rule_counts(raw: DataFrame, offences: DataFrame) -> DataFrame:
+def daily_rule_counts(census: DataFrame, offences: DataFrame) -> DataFrame:
     """Per day of arrival, the rows, how many break each rule, and how many can still be used."""
     received_day = F.to_date("received_at").alias("received_day")
     breaks = {rule: F.array_contains("broken_rules", rule) for rule in SALES_RULES}
@@ -94,8 +112,8 @@ def daily_rule_counts(raw: DataFrame, offences: DataFrame) -> DataFrame:
         F.count_if(breaks["missing_ids"] | breaks["bad_dates"]).alias("unusable_rows"),
     )
     return (
-        raw.groupBy(received_day)
-        .agg(F.count("*").alias("n_rows"))
+        census.select("received_day", "n_rows")
+        .dropna()
         .join(broken, "received_day", "left")
         .fillna(0)
         .withColumn("usable_rows", F.col("n_rows") - F.col("unusable_rows"))

@@ -19,8 +19,10 @@ def validate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "daily_sales")
     shops = read_table(spark, data_dir, "shop_directory")
     items = read_table(spark, data_dir, "item_catalog")
-    offences = quality.sales_offences(raw, shops, items, FIRST_MONTH)
-    return quality.daily_rule_counts(raw, save_table(offences, new_work_folder(spark, "offences")))
+    census = quality.sales_census(raw)
+    offences = quality.sales_offences(raw, census, shops, items, FIRST_MONTH)
+    saved = save_table(offences, new_work_folder(spark, "offences"))
+    return quality.daily_rule_counts(census, saved)
 
 
 def repeated_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
