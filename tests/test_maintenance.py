@@ -7,17 +7,18 @@ import numpy as np
 import pytest
 
 from tests.support.compare import run_sql
-from tests.support.frames import day, frame, history, rows_of, sale
+from tests.support.frames import day, frame, history, last_written, rows_of, sale
+from tests.support.optimality import path_of
 from tests.support.stops import stopping_at_commit
 from tiercast.operators.deliveries import BLOCK_LINES, parse_deliveries
 from tiercast.operators.hierarchy import hierarchy_rollup
 from tiercast.operators.panel import complete_panel
 from tiercast.operators.sales import used_sales
-from tiercast.plans import corrections, model_store, serving
+from tiercast.plans import corrections, model_store, nightly, serving
 from tiercast.plans.forecast import forecast_saved_models
 from tiercast.plans.ingest import ingest_deliveries
 from tiercast.plans.refresh import HierarchyStore
-from tiercast.queries import maintenance
+from tiercast.queries import forecasting, maintenance
 from tiercast.queries.common_sql import LATEST_MODELS
 from tiercast.sources.bundle import DEFAULT_LEVELS
 from tiercast.sources.stored_table import load_table
@@ -92,11 +93,13 @@ def test_corrections_merge_in_any_order_again_and_after_a_stop(spark, path):
     assert invalid == [(3, "bad_quantity"), (7, "unknown_change_type")]
 
 
-def test_patches_reach_the_stored_node_totals(spark, path):
+def test_patches_reach_the_stored_node_totals_in_any_order(spark, path):
     corrections.store_node_totals(two_sales(spark), path)
     batch = restatements(spark, (8, "delete", 1, None), (9, "set", 3, 7.0))
     for _ in range(2):
         corrections.patch_node_totals(batch, path)
+    older = restatements(spark, (2, "set", 1, 50.0), (3, "set", 3, 50.0))
+    assert corrections.patch_node_totals(older, path).isEmpty()
     assert dict(rows_of(load_table(spark, path), "unique_id", "y")) == {
         "Total": 11,
         "Total/1": 11,
@@ -106,15 +109,18 @@ def test_patches_reach_the_stored_node_totals(spark, path):
     }
 
 
-def test_refreshed_hierarchy_always_equals_a_rebuild(spark, path):
+def test_refreshed_hierarchy_always_equals_a_rebuild(spark, path, monkeypatch):
+    monkeypatch.setattr("tiercast.plans.refresh.COMPACT_AFTER_APPENDS", 2)
     batches = [
         [sale(5, 0, 1, 1, 2.0), sale(6, 1, 1, 1, 3.0), sale(0, 0, 2, 1, 4.0)],
         # A second pair qualifies and widens the calendar, and the first gets a late row.
         [sale(200, 1, 2, 1, 1.0), sale(5, None, 1, 1, 10.0), sale(7, 0, 1, 2, 6.0)],
         # The second pair gets a period too many and takes its shop with it; a third qualifies.
         [sale(9, 2, 2, 1, 8.0), sale(8, 1, 1, 2, -1.0)],
+        # One leaf sells on, and the pair that left stays away.
+        [sale(12, 1, 1, 2, 2.0)],
     ]
-    stops = [None, "pairs", "node_series"]
+    stops = [None, "pairs", "node_series", None]
     store, so_far = HierarchyStore(spark, path, periods=2), []
     for number, (rows, stop) in enumerate(zip(batches, stops)):
         batch = frame(spark, "daily_sales", rows)
@@ -127,6 +133,8 @@ def test_refreshed_hierarchy_always_equals_a_rebuild(spark, path):
         panel = complete_panel(used_sales(frame(spark, "daily_sales", so_far)), periods=2)
         rebuilt = hierarchy_rollup(panel, DEFAULT_LEVELS).drop("depth")
         assert rows_of(store.read()) == rows_of(rebuilt)
+    assert rows_of(last_written(spark, f"{path}/pairs"), "shop_id", "item_id") == [(1, 2)]
+    assert len(store.pairs.live_folders()) == 2
 
 
 def test_serving_table_keeps_the_newest_usable_run_whatever_the_order(spark, path):
@@ -163,6 +171,39 @@ def test_a_new_store_is_filled_by_a_refit_and_serves_forecasts(spark, path):
     assert rows_of(export.rows) == [(day(10), 6.0, 6.0, "Total", 1, 2)]
 
 
+def test_the_nightly_job_advances_what_it_can_and_fits_the_rest(spark, path):
+    saved = [level_model(1, "T/1/a", 4, 2), level_model(2, "T/1/broken", 0, None)]
+    saved += [level_model(3, "T/1/ahead", 9, 1), level_model(4, "T/2", 0, 1)]
+    model_store.import_models(frame(spark, "ets_states", saved), f"{path}/models")
+    leaves = ["T/1/a", "T/1/ahead", "T/1/broken"]
+    rows = history(spark, {**dict.fromkeys([*leaves, "T/2", "T/1/a/x"], [6] * 7), "T": [21] * 7})
+
+    def run(hour):
+        at = NOON.replace(hour=hour)
+        return nightly.refresh_forecasts(rows, f"{path}/models", path, horizon=1, run_time=at)
+
+    first, again = run(1), run(2)
+    assert rows_of(first) == [
+        ("T", day(7), "fitted", 21, 20),
+        ("T/1/a", day(7), "updated", 5, 6),
+        ("T/1/ahead", day(7), "fitted", 6, 7),
+        ("T/1/broken", day(7), "fitted", 6, 7),
+    ]
+    assert rows_of(again, "source") == [("updated",)] * 4
+    assert rows_of(again.drop("source")) == rows_of(first.drop("source"))
+    exported = spark.read.csv(f"{path}/predictions_20230601_010000", header=True)
+    assert rows_of(exported, "unique_id") == [(leaf,) for leaf in leaves]
+
+
+@pytest.mark.parametrize("folder", ["odd", "empty"])
+def test_the_nightly_job_covers_every_node(spark, data, folder):
+    ids = set(run_sql("SELECT DISTINCT unique_id FROM node_history", data[folder])[0].to_pylist())
+    nodes = {node for leaf in ids if leaf.count("/") == 2 for node in path_of(leaf)} & ids
+    result = forecasting.refresh_forecasts(spark, data[folder]).toPandas()
+    assert sorted(result.unique_id) == sorted(30 * list(nodes))
+    assert np.isfinite(result.y_hat).all() and (result.y_rec >= 0).all()
+
+
 def test_a_refit_copes_with_the_largest_model_id(spark, path):
     saved = frame(spark, "ets_states", [level_model(2**63 - 1, "a", 0, None)])
     model_store.import_models(saved, path)

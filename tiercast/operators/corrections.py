@@ -54,15 +54,18 @@ def winning_rows(rows: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def node_patches(leaf_series: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each node and day under which a correction wins, with ``y_before`` and ``y_after``.
+def leaf_corrections(winners: DataFrame) -> DataFrame:
+    """Winning corrections by their leaf's ``unique_id``, with ``new_y`` 0 for a deletion."""
+    leaf = node_id(F.lit(ROOT_LABEL), *PAIR).alias("unique_id")
+    return winners.select(leaf, "ds", "correction_id", or_zero("y").alias("new_y"))
+
+
+def node_patches(leaf_series: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Each node and day under which a leaf has a ``new_y``, with ``y_before`` and ``y_after``.
 
     ``leaf_series`` holds the stored leaves, by ``unique_id``, on at least the corrected days.
     Parents are summed afresh from their leaves, so repeated patches accumulate no rounding error.
     """
-    corrected = winners.select(
-        node_id(F.lit(ROOT_LABEL), *PAIR).alias("unique_id"), "ds", or_zero("y").alias("new_y")
-    )
     is_corrected = F.col("new_y").isNotNull()
     # An untouched leaf only counts towards its parents, which combine before the shuffle.
     deepest = F.when(is_corrected, len(PAIR) + 1).otherwise(len(PAIR))

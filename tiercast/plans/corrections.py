@@ -7,6 +7,7 @@ from tiercast.functions.node_ids import depth_of
 from tiercast.operators.corrections import (
     as_uncorrected,
     invalid_corrections,
+    leaf_corrections,
     node_patches,
     valid_corrections,
     winning_rows,
@@ -62,20 +63,26 @@ def current_quantities(spark: SparkSession, path: str) -> DataFrame:
 def store_node_totals(sales: DataFrame, path: str) -> None:
     """Write the daily totals of every pair, every shop and the whole chain."""
     totals = hierarchy_rollup(add_total_level(sales), DEFAULT_LEVELS)
-    StoredTable(sales.sparkSession, path, "ds").replace(totals)
+    uncorrected = totals.withColumn("correction_id", F.lit(None).cast("bigint"))
+    StoredTable(sales.sparkSession, path, "ds").replace(uncorrected)
 
 
 def patch_node_totals(corrections: DataFrame, path: str) -> DataFrame:
     """Carry corrections up the stored node totals; returns each touched node and day, both ways.
 
-    The node totals don't remember correction ids, so for each pair and day that it names,
-    ``corrections`` must include the highest so far.
+    Each leaf and day remembers its winning ``correction_id``, so loads may come in any order or
+    again. A correction that has already been overruled touches nothing.
     """
-    table = StoredTable(corrections.sparkSession, path, "ds")
-    winners = checkpoint(winning_rows(valid_corrections(corrections)))
-    leaves = table.read(around=winners).where(F.col("depth") == len(DEFAULT_LEVELS)).drop("depth")
-    patches = checkpoint(node_patches(leaves, winners))
-    depth = depth_of("unique_id").alias("depth")
-    patched = patches.select("unique_id", "ds", depth, F.col("y_after").alias("y"))
-    table.upsert(patched, ["unique_id", "ds"])
+    table, cell = StoredTable(corrections.sparkSession, path, "ds"), ["unique_id", "ds"]
+    offered = checkpoint(leaf_corrections(winning_rows(valid_corrections(corrections))))
+    is_leaf = F.col("depth") == len(DEFAULT_LEVELS)
+    leaves = table.read(around=offered).where(is_leaf)
+    applied = leaves.select(*cell, F.col("correction_id").alias("applied_id")).dropna()
+    is_current = F.coalesce(F.col("correction_id") >= F.col("applied_id"), F.lit(True))
+    winners = checkpoint(offered.join(applied, cell, "left").where(is_current))
+    patches = checkpoint(node_patches(leaves.select(*cell, "y"), winners.select(*cell, "new_y")))
+    patched = patches.join(winners, cell, "left").select(
+        *cell, depth_of("unique_id").alias("depth"), F.col("y_after").alias("y"), "correction_id"
+    )
+    table.upsert(patched, cell)
     return patches

@@ -5,13 +5,21 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.ets import point_forecast
 from tiercast.functions.numbers import is_finite
 from tiercast.operators.ets.fit import MODEL_COLUMNS, fit_auto_ets
 from tiercast.operators.ets.forecast import latest_models
 from tiercast.operators.ets.update import roll_forward
-from tiercast.operators.series import NODE, Calendar, distinct_series, keep_series, pack_series
+from tiercast.operators.series import (
+    NODE,
+    Calendar,
+    distinct_series,
+    keep_series,
+    pack_series,
+    stack,
+)
 from tiercast.runtime.actions import concurrently
-from tiercast.runtime.workspace import checkpoint
+from tiercast.runtime.workspace import checkpoint, work_table
 from tiercast.sources.bundle import DEFAULT_SEASON_LENGTH
 from tiercast.sources.stored_table import StoredTable, save_table
 from tiercast.sources.tables import SCHEMAS
@@ -96,3 +104,35 @@ def refit_stale_models(
         models = fit_auto_ets(wave, season_length).withColumn("model_id", model_id)
         store.upsert(models.select(*_STORED_COLUMNS), NODE)
     return outcomes.join(store.read(), "unique_id")
+
+
+def bring_up_to_date(
+    history: DataFrame,
+    nodes: DataFrame,
+    path: str,
+    horizon: int,
+    season_length: int = DEFAULT_SEASON_LENGTH,
+) -> DataFrame:
+    """Store and return a model as of the history's last day for each of ``nodes`` with a series.
+
+    Its ``source`` is 'updated' if the stored model could be rolled forward and gives ``horizon``
+    finite forecasts. Otherwise, or if it is ahead of the history, a new one is 'fitted'.
+    """
+    store = StoredTable(history.sparkSession, path)
+    store.create(SCHEMAS["ets_states"])
+    stored = store.read()
+    steps = F.sequence(F.lit(1), F.lit(horizon))
+    is_current = F.col("problem").isNull() & (F.col("last_ds") <= Calendar.of(history).last_ds)
+    is_usable = F.when(is_current, F.forall(steps, lambda step: point_forecast(step).isNotNull()))
+    rolled = keep_series(roll_forward(stored, history), nodes)
+    is_usable = is_usable.otherwise(False).alias("is_usable")
+    rolled = work_table(rolled.select(*_STORED_COLUMNS, is_usable), "rolled")
+    unmodelled = keep_series(pack_series(history), rolled.where("NOT is_usable").select(*NODE))
+    fitted = fit_auto_ets(unmodelled, season_length).withColumn("model_id", _new_model_id(stored))
+    by_source = {
+        "updated": rolled.where("is_usable").select(*_STORED_COLUMNS),
+        "fitted": fitted.select(*_STORED_COLUMNS),
+    }
+    models = work_table(stack(by_source, "source"), "models")
+    store.upsert(models.drop("source"), NODE)
+    return models

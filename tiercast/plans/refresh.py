@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from tiercast.operators.hierarchy import aggregate_levels, hierarchy_rollup
 from tiercast.operators.panel import DEFAULT_PERIODS, add_total_level
 from tiercast.operators.sales import PERIOD, used_sales
-from tiercast.operators.series import PAIR, PAIR_DAY, Calendar, spread
+from tiercast.operators.series import PAIR, PAIR_DAY, Calendar, keep_series, spread
+from tiercast.operators.skew import deal
+from tiercast.runtime.workspace import work_table
 from tiercast.sources.bundle import DEFAULT_LEVELS
-from tiercast.sources.stored_table import Load, StoredTable
+from tiercast.sources.stored_table import COMPACT_AFTER_APPENDS, Load, StoredTable
+
+# Days are stored in order of their pair's bucket, so a scan for a few pairs skips most pages.
+PAIR_BUCKETS = 1024
 
 
 class HierarchyStore:
     """Three stored tables under one path, each updated from the one before it.
 
     ``pair_days`` holds each batch's daily sums, since any pair may qualify later and then needs its
-    whole history. ``pairs`` holds each pair's periods and dates, now and before the last batch.
-    ``node_series`` holds the zero-filled series and is changed only by the difference a batch
-    makes. Each table records the batches it has taken, and a raw batch is read exactly once.
+    whole history. ``pairs`` gains a row per pair of a batch, with its periods and dates now and
+    before. ``node_series`` holds the zero-filled series and is changed only by the difference a
+    batch makes. Each table records the batches it has taken, and a raw batch is read exactly once.
     """
 
     def __init__(self, spark: SparkSession, path: str, periods: int = DEFAULT_PERIODS):
@@ -30,8 +35,10 @@ class HierarchyStore:
         """Take the raw sales of a named batch, unless it has been taken before."""
         self._catch_up()
         sums = used_sales(raw).groupBy(*PAIR_DAY, PERIOD).agg(F.sum("y").alias("y"))
-        self.pair_days.append(sums.withColumn("batch", F.lit(batch)), Load(batch))
+        placed = sums.withColumns({"batch": F.lit(batch), "bucket": deal(PAIR_BUCKETS, *PAIR)})
+        self.pair_days.append(placed.sortWithinPartitions("bucket"), Load(batch))
         self._catch_up()
+        self.pairs.compact(_latest_states, COMPACT_AFTER_APPENDS)
 
     def read(self) -> DataFrame:
         """The series of every complete pair, its shop and the total, over their common calendar."""
@@ -52,7 +59,10 @@ class HierarchyStore:
             .withColumn("periods", F.array_compact(F.array(PERIOD)))
             .select(*PAIR, "periods", "first_ds", "last_ds", F.lit(False).alias("is_leaf"))
         )
-        known = self.pairs.read_or_empty(arrived).select(*arrived.columns)
+        revision = F.lit(len(self.pairs.loads()))
+        arrived = work_table(arrived.withColumn("revision", revision), "arrived")
+        earlier = keep_series(self.pairs.read_or_empty(arrived), arrived.select(*PAIR))
+        known = _latest_states(earlier.select(*arrived.columns))
         was_leaf = F.col("is_leaf")
         merged = (
             known.unionByName(arrived)
@@ -65,25 +75,34 @@ class HierarchyStore:
                 F.min(F.when(was_leaf, F.col("first_ds"))).alias("old_first_ds"),
                 F.max(F.when(was_leaf, F.col("last_ds"))).alias("old_last_ds"),
             )
-            .withColumn("is_leaf", F.size("periods") == self.periods)
+            .withColumns({"is_leaf": F.size("periods") == self.periods, "revision": revision})
         )
-        self.pairs.replace(merged, Load(batch))
+        self.pairs.append(merged, Load(batch))
+
+    def _leaves(self) -> DataFrame:
+        """The pairs that are leaves or were before the last batch; the scan skips all others."""
+        matters = F.col("is_leaf") | F.col("was_leaf")
+        is_touched = F.col("revision") == len(self.pairs.loads()) - 1
+        twins = [("was_leaf", "is_leaf"), ("old_first_ds", "first_ds"), ("old_last_ds", "last_ds")]
+        before = {old: F.when(is_touched, F.col(old)).otherwise(F.col(now)) for old, now in twins}
+        states = _latest_states(self.pairs.read().where(matters).drop("periods"))
+        return work_table(add_total_level(states.withColumns(before).where(matters)), "leaves")
 
     def _changes(self, batch: str) -> DataFrame:
         """What the batch adds to each node and day, and which cells appear or are ``is_gone``."""
         is_leaf, was_leaf = F.col("is_leaf"), F.col("was_leaf")
-        leaves = add_total_level(self.pairs.read().where(is_leaf | was_leaf))
-        *bounds, membership_changed = leaves.agg(
+        leaves = self._leaves()
+        *bounds, moving_buckets = leaves.agg(
             F.min("old_first_ds"),
             F.max("old_last_ds"),
             F.min(F.when(is_leaf, F.col("first_ds"))),
             F.max(F.when(is_leaf, F.col("last_ds"))),
-            F.bool_or(is_leaf != was_leaf),
+            F.collect_set(F.when(is_leaf != was_leaf, deal(PAIR_BUCKETS, *PAIR))),
         ).first()
 
         # A pair that enters adds its whole history, and one that leaves takes its history away.
         is_new = F.col("batch") == batch
-        history = self.pair_days.read().where(is_new | F.lit(bool(membership_changed)))
+        history = self.pair_days.read().where(is_new | F.col("bucket").isin(moving_buckets))
         sign = is_leaf.cast("int") - (was_leaf & ~is_new).cast("int")
         signed = history.join(leaves, list(PAIR)).where(sign != 0)
         signed = signed.withColumn("y", sign * F.col("y"))
@@ -92,6 +111,11 @@ class HierarchyStore:
         return added.withColumn("is_gone", F.lit(False)).unionByName(cells)
 
 
+def _latest_states(pairs: DataFrame) -> DataFrame:
+    others = [name for name in pairs.columns if name not in PAIR]
+    return pairs.groupBy(*PAIR).agg(*[F.max_by(name, "revision").alias(name) for name in others])
+
+
 def _changed_cells(leaves: DataFrame, old: Calendar, new: Calendar) -> DataFrame:
     """A zero for each node and day that is in the old or the new table, but not in both."""
     nodes = aggregate_levels(

@@ -17,7 +17,7 @@ from tiercast.operators.panel import add_total_level, marked_daily_totals
 from tiercast.operators.reconcile.tree import latest_forecasts
 from tiercast.operators.sales import sales_calendar, used_sales
 from tiercast.operators.series import NODE, PAIR, distinct_series, keep_series, pack_series
-from tiercast.plans import forecast
+from tiercast.plans import forecast, model_store, nightly
 from tiercast.plans.aggregate import build_hierarchy, bundle_node_series
 from tiercast.plans.assortment import forecast_assortment
 from tiercast.plans.backtest import challenge_with_global_model
@@ -73,6 +73,14 @@ def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_saved_models(saved, new_work_folder(spark, "exports")).rows
 
 
+def refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly job: advance saved models, fit the unusable ones, reconcile and export."""
+    folder = new_work_folder(spark, "nightly")
+    model_store.import_models(read_table(spark, data_dir, "ets_states"), f"{folder}/models")
+    history = read_table(spark, data_dir, "node_history")
+    return nightly.refresh_forecasts(history, f"{folder}/models", f"{folder}/exports")
+
+
 def export_leaf_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the latest base forecasts of the leaves that have a history, and read them back."""
     with_history = distinct_series(read_table(spark, data_dir, "node_history"), NODE)
@@ -86,7 +94,7 @@ def export_leaf_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_ets_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select, fit and save a smoothing model for every node."""
     models = fit_auto_ets(_node_series(spark, data_dir), DEFAULT_SEASON_LENGTH)
-    return save_table(models, new_work_folder(spark, "models")).drop("sigma2")
+    return save_table(models, new_work_folder(spark, "models")).drop("sigma2", "converged")
 
 
 def ets_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
