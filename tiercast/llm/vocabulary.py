@@ -1,6 +1,7 @@
-"""A ``tokenizers`` vocabulary inside a task: batches of texts in, packed ids out."""
+"""A ``tokenizers`` BPE vocabulary inside a task: batches of texts in, packed ids out."""
 
 import json
+import os
 from collections.abc import Iterable
 from functools import cached_property
 from itertools import chain
@@ -38,7 +39,11 @@ class Vocabulary:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task per core. The library's own word cache would never be hit here,
+        # and it outlives the tokenizer, so a reused worker would grow with every task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.model._resize_cache(0)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -81,6 +86,7 @@ class Vocabulary:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids, ends = flat_bytes(self._recall(binary_array(data, cuts)))
+        pa.default_memory_pool().release_unused()
         return binary_array(ids, ends[np.searchsorted(cuts, offsets)])
 
     def decode_batch(self, packed: pa.Array) -> pa.Array:
