@@ -68,16 +68,17 @@ def test_trees_give_the_ids_of_whole_texts(spark, name, leaf_chars):
     texts = [None, "", *awkward_texts(40, 5 * leaf_chars), *UNSPLIT, prose(1, 20 * leaf_chars)]
     rows = [*enumerate(texts), *[(None, prose(2))] * 3, (None, prose(3)), (0, "same id")]
     documents = table(spark, rows, TEXTS).withColumn("ids", F.lit(0))
-    found = decode_ids(encode_texts(documents, file, leaf_chars), file).collect()
+    found = encode_texts(documents, file, leaf_chars, decode=True).collect()
     tokenizer = Tokenizer.from_file(file)
     encoded = [(n, library_ids(tokenizer, text)) for n, text in rows]
     expected = [(n, packed(ids), tokenizer.decode(ids, False)) for n, ids in encoded]
     assert in_order(found) == in_order(expected)
     if name == BYTE_TOKENIZER:
-        assert sorted(row.text for row in found) == sorted(text or "" for _, text in rows)
+        assert sorted(row.decoded for row in found) == sorted(text or "" for _, text in rows)
 
 
-def test_no_rows_and_null_ids(spark):
+def test_no_rows_and_stored_ids(spark):
     file = tokenizer_file(BYTE_TOKENIZER)
     assert encode_texts(table(spark, [], TEXTS), file).isEmpty()
-    assert decode_ids(table(spark, [(1, None)], "doc_id long, ids binary"), file).first().text == ""
+    ids = table(spark, [(1, None), (2, packed([15496, 50256]))], "doc_id long, ids binary")
+    assert dict(decode_ids(ids, file).drop("ids").collect()) == {1: "", 2: "Hello<|endoftext|>"}

@@ -2,7 +2,7 @@
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from pathlib import Path
@@ -40,13 +40,16 @@ def token_count(ids: Column) -> Column:
     return (F.length(ids) / ID_TYPE.itemsize).cast("long")
 
 
-def encode_texts(documents: DataFrame, tokenizer: str, leaf_chars: int = 32_768) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, tokenizer: str, leaf_chars: int = 32_768, decode: bool = False
+) -> DataFrame:
     """``doc_id, ids`` for every row of ``doc_id, text``, with the ``tokenizers`` file given.
 
     ``ids`` holds little-endian unsigned 32-bit integers, exactly those of the library without added
     special tokens. A text over ``leaf_chars`` is halved until its parts fit, wherever the halves
     fall. The parts are encoded by separate tasks and joined pairwise back up the tree. Shorter
-    texts are a tree of one leaf and need no shuffle. Executors don't need the file.
+    texts are a tree of one leaf and need no shuffle. Executors don't need the file. ``decode`` adds
+    what :func:`decode_ids` would, without a second trip through Python.
 
     A null or empty text has no ids. Null and repeated ``doc_id`` values pass through, a repeated
     row gives a repeated result, and other columns are ignored.
@@ -54,15 +57,16 @@ def encode_texts(documents: DataFrame, tokenizer: str, leaf_chars: int = 32_768)
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be at least 1")
     definition = _share(documents, tokenizer)
+    nothing = {"ids": F.lit(None).cast("binary"), "decoded": F.lit(None).cast("string")}
+    results = ["ids", "decoded"] if decode else ["ids"]
 
-    def with_ids(rows: DataFrame, keep_text: bool) -> DataFrame:
-        kept = rows if keep_text else rows.drop("text")
-        schema = kept.withColumn("ids", F.lit(None).cast("binary")).schema
-        return rows.mapInArrow(partial(_encode, definition=definition, names=schema.names), schema)
+    def run(step: Callable, rows: DataFrame, names: list[str]) -> DataFrame:
+        schema = rows.withColumns(nothing).select(names).schema
+        return rows.mapInArrow(partial(step, definition=definition, names=names), schema)
 
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    short = with_ids(texts.where(~is_long), keep_text=False)
+    short = run(_encode, texts.where(~is_long), ["doc_id", *results])
 
     long = texts.where(is_long).withColumns(
         {"tree": fingerprint(F.col("text"), F.col("doc_id")), "leaf": F.lit(0)}
@@ -70,17 +74,15 @@ def encode_texts(documents: DataFrame, tokenizer: str, leaf_chars: int = 32_768)
     leaves = long.mapInArrow(partial(_cut, leaf_chars=leaf_chars), long.schema)
     # Counting deals the leaves out to tasks, and leaves one copy of a repeated row to encode.
     leaves = leaves.groupBy(leaves.columns).agg(F.count("*").cast("int").alias("copies"))
-    leaves = with_ids(leaves, keep_text=True)
-    leaves = leaves.repartition("tree").sortWithinPartitions("tree", "leaf")
-    roots = leaves.mapInArrow(
-        partial(_join_trees, definition=definition), leaves.select("doc_id", "copies", "ids").schema
-    )
-    repeated = roots.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id"), "ids")
-    return short.unionByName(repeated)
+    leaves = run(_encode, leaves, [*leaves.columns, "ids"])
+    trees = leaves.repartition("tree").sortWithinPartitions("tree", "leaf")
+    roots = run(_join_trees, trees, ["doc_id", "copies", *results])
+    each_copy = F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id")
+    return short.unionByName(roots.select(each_copy, *results))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id, ids, text`` for every row of ``doc_id, ids``; null ids decode to the empty text.
+    """``doc_id, ids, decoded`` for every row of ``doc_id, ids``; null ids give the empty text.
 
     The text is that of the file's own decoder, with special tokens kept.
     """
@@ -89,22 +91,29 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(definition.value)
         for batch in portions(batches, "ids", _BATCH_BYTES):
-            yield batch.append_column("text", vocabulary.decode_batch(batch["ids"]))
+            yield _select(batch, ["doc_id", "ids", "decoded"], vocabulary)
 
     rows = encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return rows.mapInArrow(decode, rows.withColumn("text", F.lit(None).cast("string")).schema)
+    return rows.mapInArrow(decode, rows.withColumn("decoded", F.lit(None).cast("string")).schema)
 
 
 def _share(frame: DataFrame, tokenizer: str) -> Broadcast:
     return frame.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
 
+def _select(batch: pa.RecordBatch, names: list[str], vocabulary: Vocabulary) -> pa.RecordBatch:
+    if "decoded" in names:
+        batch = batch.append_column("decoded", vocabulary.decode_batch(batch["ids"]))
+    return batch.select(names)
+
+
 def _encode(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, names: list[str]
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(definition.value)
     for batch in portions(batches, "text", _BATCH_BYTES):
-        yield batch.append_column("ids", vocabulary.encode_batch(batch["text"])).select(names)
+        ids = vocabulary.encode_batch(batch["text"])
+        yield _select(batch.append_column("ids", ids), names, vocabulary)
 
 
 def _halves(text: str, leaf_chars: int) -> list[str]:
@@ -125,7 +134,7 @@ def _cut(batches: Iterator[pa.RecordBatch], leaf_chars: int) -> Iterator[pa.Reco
 
 
 def _join_trees(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast
+    batches: Iterator[pa.RecordBatch], definition: Broadcast, names: list[str]
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(definition.value)
     rows = (
@@ -137,7 +146,7 @@ def _join_trees(
         schemas, leaves = zip(*tree)
         parts = [_Encoded(leaf["text"], np.frombuffer(leaf["ids"], ID_TYPE)) for leaf in leaves]
         root = leaves[0] | {"ids": _concatenate(parts, vocabulary).ids.tobytes()}
-        yield pa.RecordBatch.from_pylist([root], schemas[0]).select(["doc_id", "copies", "ids"])
+        yield _select(pa.RecordBatch.from_pylist([root], schemas[0]), names, vocabulary)
 
 
 def _concatenate(parts: list[_Encoded], vocabulary: Vocabulary) -> _Encoded:

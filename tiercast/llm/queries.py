@@ -55,12 +55,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; its token count and digests of its ids and decoded text."""
     tokenizer = bpe.tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return bpe.encode_texts(documents, tokenizer, decode=True).select(
         "doc_id",
         bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
