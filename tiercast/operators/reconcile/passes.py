@@ -14,7 +14,7 @@ before the shuffle, so no task sees the leaves of a whole day or shop. Only pare
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ BOUNDARY_TOLERANCE = 1e-12
 # The leaves of a parent get one more salt for every so many values that the largest tree has.
 VALUES_PER_SALT = 1_000_000
 
+# Building expressions costs as much as running them on a small tree, so all repeats share steps.
+Step = Callable[[DataFrame], DataFrame]
+
 
 def solve_trees(nodes: DataFrame, by: Sequence[str], nonnegative: bool) -> DataFrame:
     """Add the array ``values`` to a forecast tree that has ``targets`` and a ``variance``.
@@ -49,107 +52,117 @@ def solve_trees(nodes: DataFrame, by: Sequence[str], nonnegative: bool) -> DataF
     )
     salts = min(SALTS, 1 + (largest or 0) // VALUES_PER_SALT)
     stored = stored.withColumn("salt", deal(salts, "unique_id"))
+    sum_leaves, find_shifts = _line_step(by), _shift_step(by, max((depth or 0) - 1, 1))
+    salt = each_salt("salts").alias("salt")
 
     def shifted(parents: DataFrame) -> DataFrame:
-        copies = parents.select(*by, "family", "shifts", "sums", each_salt("salts").alias("salt"))
+        copies = parents.select(*by, "family", "shifts", "sums", salt)
         return stored.join(copies, [*by, "family", "salt"], "left")
 
-    def one_pass(rows: DataFrame) -> DataFrame:
-        return _shifts(_lines(rows, by), by, parent_depth=max((depth or 0) - 1, 1))
-
     def leaf_value(target: Column, position: Column) -> Column:
         return target + F.col("variance") * or_zero(F.get("shifts", position))
 
     values = F.when(is_leaf, F.transform("targets", leaf_value)).otherwise(F.col("sums"))
-    parents = one_pass(stored.withColumn("shifts", F.lit(None).cast("array<double>")))
+    unshifted = stored.withColumn("shifts", F.lit(None).cast("array<double>"))
+    parents = find_shifts(sum_leaves(unshifted))
     if not nonnegative:
         return shifted(parents).withColumn("values", values)
     for _ in range(MAX_REPEATS):
         parents, (unsettled,) = measured_table(parents, "shifts", F.count_if("leaf_changes_side"))
         if not unsettled:
             return shifted(parents).withColumn("values", F.transform(values, floor_at_zero))
-        parents = one_pass(shifted(parents))
+        parents = find_shifts(sum_leaves(shifted(parents)))
     raise RuntimeError(f"reconciliation did not settle in {MAX_REPEATS} repeats")
 
 
-def _lines(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+def _line_step(by: Sequence[str]) -> Step:
     """Per parent and position, the line of its free leaves and the shifts at which that ends."""
-    is_leaf, zero_at = F.col("is_leaf"), -F.try_divide("target", "variance")
-    is_held = F.coalesce(F.col("shift") < zero_at, F.lit(False))
+    is_leaf, zero_at = F.col("is_leaf"), -F.try_divide("at.target", "variance")
+    is_held = F.coalesce(F.col("at.shift") < zero_at, F.lit(False))
     is_free = is_leaf & ~is_held
-    shifts = F.coalesce("shifts", F.array()).alias("shift")
-    positions = F.posexplode(F.arrays_zip("targets", shifts))
-    return (
-        nodes.where(F.col("family").isNotNull())
-        .select(*by, "family", "salt", "is_leaf", "variance", positions.alias("position", "at"))
-        .withColumns({"target": F.col("at.targets"), "shift": F.col("at.shift")})
-        .groupBy(*by, "family", "position")
-        .agg(
-            F.max(F.when(~is_leaf, F.col("target"))).alias("target"),
-            F.max(F.when(~is_leaf, F.col("variance"))).alias("variance"),
-            sum_where(is_free, "target").alias("total"),
-            sum_where(is_free, "variance").alias("slope"),
-            F.max(F.when(is_free, zero_at)).alias("lowest_shift"),
-            F.min(F.when(is_leaf & is_held, zero_at)).alias("highest_shift"),
-            used_salts("salt").alias("salts"),
-        )
+    pairs = F.arrays_zip(
+        F.col("targets").alias("target"), F.coalesce("shifts", F.array()).alias("shift")
     )
+    positions = F.posexplode(pairs).alias("position", "at")
+    aggregates = (
+        F.max(F.when(~is_leaf, F.col("at.target"))).alias("target"),
+        F.max(F.when(~is_leaf, F.col("variance"))).alias("variance"),
+        sum_where(is_free, "at.target").alias("total"),
+        sum_where(is_free, "variance").alias("slope"),
+        F.max(F.when(is_free, zero_at)).alias("lowest_shift"),
+        F.min(F.when(is_leaf & is_held, zero_at)).alias("highest_shift"),
+        used_salts("salt").alias("salts"),
+    )
+
+    def step(nodes: DataFrame) -> DataFrame:
+        values = nodes.dropna(subset="family").select("*", positions)
+        return values.groupBy(*by, "family", "position").agg(*aggregates)
 
+    return step
 
-def _shifts(lines: DataFrame, by: Sequence[str], parent_depth: int) -> DataFrame:
+
+def _shift_step(by: Sequence[str], parent_depth: int) -> Step:
     """Per parent, the arrays ``shifts`` and ``sums``, and whether a leaf of it changes sides.
 
     Each parent carries its shift as ``gain * (the shift above the level reached) + shift``, so once
     the root is passed no way back down is needed.
     """
     tree = [*by, "root"]
-    parents = lines.withColumns(
-        {
-            "root": ancestor_at("family", 1),
-            "depth": depth_of("family"),
-            "gain": F.lit(1.0),
-            "shift": F.lit(0.0),
-            "line": F.struct("total", "slope"),
-        }
-    ).repartition(*tree)
-    for depth in range(parent_depth, 0, -1):
-        is_top = F.col("depth") == depth
-        if depth == parent_depth:
-            top = F.when(is_top, F.struct("total", "slope", "target", "variance"))
-        else:
-            below = Window.partitionBy(*tree, "position", ancestor_at("family", depth))
-            top = F.struct(
-                F.sum(F.col("total") + F.col("slope") * F.col("shift")).over(below).alias("total"),
-                F.sum(F.col("slope") * F.col("gain")).over(below).alias("slope"),
-                F.max(F.when(is_top, F.col("target"))).over(below).alias("target"),
-                F.max(F.when(is_top, F.col("variance"))).over(below).alias("variance"),
-            )
-        parents = _pass_level(parents.withColumn("top", top), is_top)
-
+    start = {
+        "root": ancestor_at("family", 1),
+        "depth": depth_of("family"),
+        "gain": F.lit(1.0),
+        "shift": F.lit(0.0),
+        "line": F.struct("total", "slope"),
+    }
+    levels = [
+        (_subtree(tree, depth, is_lowest=depth == parent_depth), _weighed(depth))
+        for depth in range(parent_depth, 0, -1)
+    ]
     shift, total, slope = F.col("shift"), F.col("line.total"), F.col("line.slope")
     margin = BOUNDARY_TOLERANCE * (1 + F.abs(shift))
-    leaves_range = (shift + margin < F.col("lowest_shift")) | (
+    changes_side = (shift + margin < F.col("lowest_shift")) | (
         shift - margin > F.col("highest_shift")
     )
     own_sum = F.when(slope > 0, total + slope * shift).otherwise(total).alias("sum")
     in_order = F.sort_array(F.collect_list(F.struct("position", "shift", own_sum)))
-    return parents.groupBy(*tree, "family", "salts").agg(
+    results = (
         in_order["shift"].alias("shifts"),
         in_order["sum"].alias("sums"),
-        F.bool_or(leaves_range).alias("leaf_changes_side"),
+        F.bool_or(changes_side).alias("leaf_changes_side"),
+    )
+
+    def step(lines: DataFrame) -> DataFrame:
+        parents = lines.withColumns(start).repartition(*tree)
+        for top, weighed in levels:
+            parents = parents.withColumn("top", top).withColumns(weighed)
+        return parents.groupBy(*tree, "family", "salts").agg(*results)
+
+    return step
+
+
+def _subtree(tree: Sequence[str], depth: int, is_lowest: bool) -> Column:
+    """The line under a parent's ancestor at ``depth``, and that ancestor's target and variance."""
+    is_top = F.col("depth") == depth
+    if is_lowest:
+        return F.when(is_top, F.struct("total", "slope", "target", "variance"))
+    below = Window.partitionBy(*tree, "position", ancestor_at("family", depth))
+    return F.struct(
+        F.sum(F.col("total") + F.col("slope") * F.col("shift")).over(below).alias("total"),
+        F.sum(F.col("slope") * F.col("gain")).over(below).alias("slope"),
+        F.max(F.when(is_top, F.col("target"))).over(below).alias("target"),
+        F.max(F.when(is_top, F.col("variance"))).over(below).alias("variance"),
     )
 
 
-def _pass_level(parents: DataFrame, is_top: Column) -> DataFrame:
+def _weighed(depth: int) -> dict[str, Column]:
     """Weigh each subtree's line against its ``top``. A fixed root with no free leaf frees none."""
-    top = F.col("top")
+    top, is_top = F.col("top"), F.col("depth") == depth
     no_forecast, spread = top["target"].isNull(), top["variance"] + top["slope"]
     gain = F.when(no_forecast, 1.0).otherwise(or_zero(F.try_divide(top["variance"], spread)))
     offset = F.coalesce(F.try_divide(top["target"] - top["total"], spread), F.lit(-math.inf))
-    return parents.withColumns(
-        {
-            "shift": F.col("shift") + F.when(no_forecast, 0.0).otherwise(F.col("gain") * offset),
-            "gain": F.col("gain") * gain,
-            "line": F.when(is_top, F.struct("top.total", "top.slope")).otherwise(F.col("line")),
-        }
-    ).drop("top")
+    return {
+        "shift": F.col("shift") + F.when(no_forecast, 0.0).otherwise(F.col("gain") * offset),
+        "gain": F.col("gain") * gain,
+        "line": F.when(is_top, F.struct("top.total", "top.slope")).otherwise(F.col("line")),
+    }

@@ -1,7 +1,7 @@
 """Joins that stay spread over tasks when one key holds a large share of the rows.
 
 Each row gets one of 64 salts. An aggregation notes which salts a key uses, and the key's row on the
-other side is copied to just those, so small keys cost nothing extra. Both sides then meet in a plain
+other side is copied to just those, so small keys cost nothing extra. Both sides meet in a plain
 shuffle, which adaptive execution can split further.
 """
 
