@@ -3,8 +3,7 @@
 import csv
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +27,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_HEADER_READERS = 16
 _PART_FILES = "part-*.csv"
 
 
@@ -48,10 +46,9 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files under ``path`` by their first line, which is all that is read of them here."""
     paths = files.data_files(spark, path)
     layouts: dict[str, list[str]] = {}
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, header in zip(paths, pool.map(partial(files.first_line, spark), paths)):
-            if header is not None:
-                layouts.setdefault(header, []).append(files.literal(file))
+    for file, header in zip(paths, files.first_lines(spark, paths)):
+        if header is not None:
+            layouts.setdefault(header, []).append(files.literal(file))
     return layouts
 
 
@@ -104,10 +101,8 @@ def write_panel_csv(panel: DataFrame, path: str) -> None:
     with next_version(spark, path) as version:
         version.details["schema"] = None
     with next_version(spark, path) as version:
-        for name in earlier:
-            files.rename(spark, f"{path}/{name}", f"{aside}/{name}")
-        for name in written:
-            files.rename(spark, f"{aside}/{name}", f"{path}/{name}")
+        files.rename_all(spark, {f"{path}/{name}": f"{aside}/{name}" for name in earlier})
+        files.rename_all(spark, {f"{aside}/{name}": f"{path}/{name}" for name in written})
         version.details["schema"] = panel.schema.jsonValue()
 
 

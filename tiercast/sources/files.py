@@ -3,12 +3,17 @@
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Calls to an object store mostly wait, so many can be under way at once.
+_CONCURRENT_CALLS = 16
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path object of ``path``."""
@@ -48,8 +53,13 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(map(unquote, spark.read.text(path).inputFiles()))
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line with text of a plain or compressed file, without reading further."""
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """The first line with text of each plain or compressed file, without reading further."""
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        return list(pool.map(partial(_first_line, spark), paths))
+
+
+def _first_line(spark: SparkSession, path: str) -> str | None:
     file_system, location = _locate(spark, path)
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
@@ -73,6 +83,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def rename_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """:func:`rename` each key to its value."""
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        list(pool.map(partial(rename, spark), targets.keys(), targets.values()))
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """The JSON object in a small file."""
     file_system, location = _locate(spark, path)
