@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.llm import language, near_duplicates, packing, quality, queries
+from tiercast.llm.batches import use_small_batches
 from tiercast.llm.frames import box, unbox
 from tiercast.runtime.workspace import work_table
 
@@ -17,6 +18,7 @@ MIN_LANGUAGE_SCORE = 0.9
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't clearly in one of the languages labelled in ``docs``."""
+    use_small_batches(spark)
     model = language.fit_language_model(docs)
     scored = language.identify_language(docs.select(box(), "text"), model)
     return unbox(scored.where(F.col("score") >= MIN_LANGUAGE_SCORE), [])
@@ -29,11 +31,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of exact and near copies, keep the document with the smallest id."""
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    use_small_batches(spark)
     pieces = queries.document_pieces(docs)
     return packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS, packing.packing_groups(docs))
 

@@ -5,6 +5,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session names a size. No result changes.
+
+    Each task holds several copies of a batch outside the heap, in the JVM and in Python. At Spark's
+    default of 64 MB they can exceed an executor's allowance for such memory.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -16,7 +16,7 @@ MAX_ORDER = 6
 
 # UTF-8 never uses this byte, so it can stand for what precedes a text.
 _START = 0xFF
-_CHUNK_WINDOWS = 1 << 22
+_CHUNK_WINDOWS = 1 << 20
 
 
 class _Level(NamedTuple):

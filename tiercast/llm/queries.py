@@ -15,6 +15,7 @@ from tiercast.llm import (
     top_k,
     warc,
 )
+from tiercast.llm.batches import use_small_batches
 from tiercast.llm.frames import text_or_empty
 from tiercast.runtime.workspace import new_work_folder
 from tiercast.sources.tables import table_path
@@ -29,7 +30,8 @@ QUERY_ID_STEP = 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``, in small Arrow batches."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
