@@ -13,11 +13,16 @@ from tests.support.compare import run_sql
 from tests.support.frames import day, dense_series, frame, history, rows_of, wide
 from tests.support.optimality import assert_nonnegative_optimum, path_of, summing_matrix
 from tests.support.variants import write_copy
+from tiercast.operators.ets.fit import fit_auto_ets
+from tiercast.operators.ets.forecast import ets_forecast
+from tiercast.operators.series import pack_series
 from tiercast.plans.assortment import forecast_assortment
 from tiercast.plans.backtest import compare_reconciliations, rolling_backtest
+from tiercast.plans.end_to_end import run_end_to_end
 from tiercast.plans.quantiles import reconciled_futures, stock_levels, summarise_futures
 from tiercast.queries import evaluation, forecasting, preparation_sql
 from tiercast.queries.common_sql import DENSE_LEAVES, DENSE_NODES, PAIR_NODES, USED_SALES
+from tiercast.sources.bundle import load_bundle
 from tiercast.sources.tables import read_table
 
 PAIR = ["shop_id", "item_id"]
@@ -45,17 +50,50 @@ def without_days_after(data_dir, target, cutoff):
     return write_copy(Path(data_dir), target, cut)
 
 
-def test_end_to_end_holds_its_own_against_the_recent_mean(spark, data, tmp_path):
-    panel = wide(run_sql(preparation_sql.PREPARE_PANEL, data["plain"]).to_pandas(), "y", PAIR)
-    earlier = without_days_after(data["plain"], tmp_path, panel.index[-21])
-    export = forecasting.end_to_end(spark, earlier).toPandas()
-    assert_one_shift_per_shop_and_day(export)
-    assert len(export) == 30 * len(run_sql(preparation_sql.COMPLETE_SERIES_KEYS, earlier))
-    forecast = wide(export, "y_hat", PAIR).iloc[:20]
-    pairs = forecast.columns.intersection(panel.columns)
-    actual, mean = panel[pairs].iloc[-20:], panel[pairs].iloc[-50:-20].mean()
-    ours = squared_error(forecast[pairs], actual)
-    assert (ours <= 1.1 * squared_error(mean, actual)).mean() > 0.7
+def assert_accurate_and_reconciled(spark, export, series, known_nodes):
+    """Score the leaves on the last 30 days of ``series``, and against freshly fitted parents."""
+    export["unique_id"] = [f"Total/{row.shop_id}/{row.item_id}" for row in export.itertuples()]
+    forecast = wide(export, "y_hat")
+    leaves = series[forecast.columns]
+    actual, mean = leaves.iloc[-30:], leaves.iloc[-60:-30].mean()
+    assert forecast.index.equals(actual.index)
+    assert (squared_error(forecast, actual) <= 1.1 * squared_error(mean, actual)).mean() > 0.7
+
+    above = export.assign(unique_id=[path_of(leaf)[:-1] for leaf in export.unique_id])
+    above = above.explode("unique_id")
+    parents = history(spark, known_nodes[known_nodes.columns.intersection(above.unique_id)])
+    parent_forecasts = ets_forecast(fit_auto_ets(pack_series(parents), 30)).toPandas()
+    parent_forecasts["ds"] = actual.index[parent_forecasts.step - 1]
+
+    def assert_optimal(value):
+        sums = value(above).groupby([above.unique_id, above.ds]).sum().rename("y_rec").reset_index()
+        nodes = [export.assign(y_rec=value(export)), sums.merge(parent_forecasts, "left")]
+        assert_nonnegative_optimum(pd.concat(nodes), LEAF_ID.fullmatch, tolerance=1e-3)
+
+    assert_optimal(lambda rows: rows.y_rec)
+    with pytest.raises(AssertionError):
+        assert_optimal(lambda rows: rows.y_hat.clip(lower=0))
+
+
+def test_end_to_end_is_reconciled_and_holds_its_own_on_withheld_days(spark, data, tmp_path, path):
+    sql = f"WITH {USED_SALES} SELECT ({PAIR_NODES})[3] AS unique_id, ds, sum(y) AS y FROM sold"
+    sold = run_sql(f"{sql} GROUP BY ALL", data["plain"]).to_pandas()
+    days = pd.date_range(sold.ds.min(), sold.ds.max()).date
+    earlier = without_days_after(data["plain"], tmp_path, days[-31])
+    # Few pairs sell on the one day that is left of the last month, so one month fewer must do.
+    sales = f"{earlier}/daily_sales.parquet"
+    export = run_end_to_end(spark, sales, f"{path}/work", path, periods=33).toPandas()
+    known_nodes = wide(load_bundle(spark, f"{path}/work/bundle").series.toPandas(), "y")
+    series = wide(sold[sold.unique_id.isin(known_nodes.columns)], "y").reindex(days).fillna(0)
+    assert len(export) == 30 * len(series.columns)
+    assert_accurate_and_reconciled(spark, export, series, known_nodes)
+
+
+def test_batch_forecast_is_reconciled_and_holds_its_own_on_withheld_days(spark, data, tmp_path):
+    series = dense_series(DENSE_NODES, data["plain"], "unique_id")
+    earlier = without_days_after(data["plain"], tmp_path, series.index[-31])
+    export = forecasting.batch_forecast(spark, earlier).toPandas()
+    assert_accurate_and_reconciled(spark, export, series, series.iloc[:-30])
 
 
 @pytest.mark.parametrize("folder", ["odd", "empty"])
@@ -142,12 +180,18 @@ def test_stock_levels_come_from_summed_futures_not_summed_quantiles(spark):
     assert rows_of(stock_levels(futures, 1.0)) == [("a", 2, 7.0, 10, 3.0), ("b", 1, 0.0, 0, 0.0)]
 
 
-def test_stock_levels_cover_unseen_demand(spark, data, tmp_path):
+def test_stock_levels_cover_unseen_demand_over_three_windows(spark, data):
     series = dense_series(DENSE_NODES, data["plain"], "unique_id")
-    earlier = without_days_after(data["plain"], tmp_path, series.index[-15])
-    levels = forecasting.order_up_to_levels(spark, earlier).toPandas().set_index("unique_id")
-    scored = levels.assign(sold=series.iloc[-14:].sum()).dropna()
-    assert (scored.sold <= scored.order_up_to).mean() > 0.88
+    rows = read_table(spark, data["plain"], "node_history")
+
+    def window(days_back):
+        known = rows.where(F.col("ds") <= series.index[-days_back - 1])
+        levels = stock_levels(reconciled_futures(known, 14)).toPandas().set_index("unique_id")
+        return levels.assign(sold=series.iloc[-days_back:].iloc[:14].sum()).dropna()
+
+    scored = pd.concat({days_back: window(days_back) for days_back in (14, 28, 42)})
+    coverage = (scored.sold <= scored.order_up_to).groupby(level=0).mean()
+    assert coverage[14] > 0.88 and coverage.mean() > 0.88
     assert scored.order_up_to.sum() < 1.5 * scored.sold.sum()
 
 
@@ -163,12 +207,15 @@ def test_reconciliation_methods_are_scored_on_withheld_days(spark):
     assert mae.loc["top_down", 1] == pytest.approx(6)
 
 
-def test_assortment_forecast_adds_up_and_beats_repeating_last_month(spark, data, tmp_path):
+@pytest.mark.parametrize(("days_back", "periods"), [(31, 33), (61, 32), (92, 31)])
+def test_assortment_forecast_adds_up_and_beats_repeating_last_month(
+    spark, data, tmp_path, days_back, periods
+):
     sql = f"WITH {USED_SALES} SELECT unnest({PAIR_NODES}) AS unique_id, ds, y FROM sold"
     sold = run_sql(sql, data["plain"]).to_pandas()
-    cutoff = sold.ds.max() - dt.timedelta(31)
+    cutoff = sold.ds.max() - dt.timedelta(days_back)
     raw = read_table(spark, without_days_after(data["plain"], tmp_path, cutoff), "daily_sales")
-    nodes = forecast_assortment(raw, periods=33).toPandas().set_index("unique_id")
+    nodes = forecast_assortment(raw, periods=periods).toPandas().set_index("unique_id")
     pairs = nodes.index[(nodes.index.str.count("/") == 2) & (nodes.method != "launches")]
     assert set(nodes.index[nodes.method != "launches"]) == set(sold.unique_id[sold.ds <= cutoff])
     assert nodes.y_rec.min() >= 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.dates import each_step
 from tiercast.functions.ets import point_forecast
 from tiercast.operators.blocks import map_blocks
+from tiercast.operators.ets.fit import parameter_count
 from tiercast.operators.ets.update import block_smoother, model_shape
 
 
@@ -20,6 +21,8 @@ def draw_futures(models: DataFrame, horizon: int, draws: int, seed: int = 0) ->
     ``models`` were fitted with ``keep_errors`` on one calendar. A draw picks a past day and feeds
     every model the centred errors that it made from that day on. So errors that came in runs do so
     again, and as all nodes pick the same day, nodes that erred together do so in each draw.
+    Errors on the days of a fit understate later ones, so they are widened by Akaike's final
+    prediction error.
     """
     if draws < 1:
         raise ValueError(f"at least one draw is needed, not {draws}")
@@ -28,7 +31,11 @@ def draw_futures(models: DataFrame, horizon: int, draws: int, seed: int = 0) ->
     def draw_block(errors: np.ndarray, block: pa.RecordBatch) -> Mapping[str, np.ndarray]:
         starts = np.resize(np.random.default_rng(seed).permutation(len(errors)), draws)
         past_days = (starts + np.arange(horizon)[:, None]) % len(errors)
-        shocks = np.nan_to_num(errors - errors.mean(axis=0))[past_days]
+        trend_type, season_type = block["trend_type"][0].as_py(), block["season_type"][0].as_py()
+        season_length = len(block["season_states"][0].as_py() or ())
+        days, fitted = len(errors), parameter_count(trend_type, season_type, season_length) - 1
+        widening = np.sqrt((days + fitted) / (days - fitted)) if days > fitted else 1.0
+        shocks = np.nan_to_num(widening * (errors - errors.mean(axis=0)))[past_days]
         is_relative = block["error_type"][0].as_py() == "M"
 
         def error_of(day: int | slice, forecast: np.ndarray) -> np.ndarray:
