@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tests.llm.test_licenses import base_summary
 from tests.llm.test_near_duplicates import brute_force_classes
 from tests.llm.test_quality import base_counts
 from tests.llm.test_top_k import brute_force
-from tiercast.llm import queries
+from tiercast.llm import html_text, packing, queries, sharding, warc
 from tiercast.llm.bpe import tokenizer_file
 from tiercast.llm.warc_records import sha1_base32
 from tiercast.runtime.workspace import work_table
@@ -159,3 +160,19 @@ def test_pipeline_on_no_documents(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_archived_pages_become_shards_of_their_tokens(spark, folder, path):
+    warc.write_archives(queries.read_corpus_table(spark, folder, "pages"), f"{path}/crawl")
+    records, gaps = warc.salvage_archives(spark, f"{path}/crawl", f"{path}/records")
+    pages = records.withColumn("html", F.col("payload").cast("string"))
+    documents = html_text.extract_main_text(pages).withColumnRenamed("page_id", "doc_id")
+    placed = packing.pack_pieces(queries.document_pieces(documents), 1024, groups=2)
+    sequences = packing.assemble_sequences(placed, 1024, pad_id=0)
+    shards = sharding.assign_shards(sequences, F.xxhash64("sequence_id"), F.length("ids"), 3)
+    sharding.write_shards(shards, f"{path}/training")
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    expected = [n for row in documents.collect() for n in library_ids(tokenizer, row.text) if n]
+    written = np.frombuffer(b"".join(pq.read_table(f"{path}/training")["ids"].to_pylist()), "<u4")
+    assert gaps.isEmpty() and sorted(written[written > 0].tolist()) == sorted(expected)

@@ -56,11 +56,12 @@ def test_article_is_found(layout):
         ("<div>one<br> <br>two</div>", "one\n\ntwo"),
         ("<p>See <a href=/>this</a> page<span class=ad> Buy</span>.</p>", "See this page."),
         ("plain text", "plain text"),
+        ("<a name=top><p>after an open anchor", "after an open anchor"),
         ("<![odd]><p>text &#" + "9" * 5000 + ";", "text �"),
         (f"<nav>{LINKS}</nav><footer>Contact</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_are_cleaned(html, text):
     assert main_text(html) == text

@@ -37,7 +37,7 @@ def test_sequences_hold_every_document_once(spark):
     documents = [(n, np.arange(1, size + 1, dtype="<u4").tobytes()) for n, size in enumerate(sizes)]
     documents += [(None, None), (None, None), documents[7]]
     pieces = cut_pieces(table(spark, documents, ENCODED), 32, end_id=0)
-    pieces = pieces.withColumn("offset", F.lit("clash"))
+    pieces = pieces.withColumn("offset", F.create_map(F.lit("clash"), F.lit(1)))
     placed = pack_pieces(pieces, 32, groups=3)
     rows = placed.collect()
     assert in_order(rows) == in_order(pack_pieces(pieces.repartition(5), 32, groups=3).collect())

@@ -40,6 +40,12 @@ def test_shards_are_balanced_ranges(spark, case):
     assert all(abs(sizes[shard] - mean) <= 0.004 * mean + largest for shard in range(5))
 
 
+def test_times_a_microsecond_apart_are_told_apart(spark):
+    records = spark.range(300).select("id", F.timestamp_micros(999 - F.col("id")).alias("at"))
+    placed = assign_shards(records, F.col("at"), F.lit(1), shards=3).collect()
+    assert all(100 * row.shard + row.slot == 299 - row.id for row in placed)
+
+
 def test_files_hold_their_shard_in_slot_order(spark, path):
     placed = assign_shards(table(spark, VARIED[:200], RECORDS), F.col("key"), F.col("size"), 2)
     write_shards(placed, path)

@@ -47,6 +47,7 @@ class Element:
         self.article = self if tag == "article" else parent and parent.article
         self.is_unseen = tag in _UNSEEN or bool(parent and parent.is_unseen)
         self.is_furniture = bool(parent and parent.is_furniture)
+        self.is_link = tag not in ("article", "main") and bool(parent and parent.is_link)
 
 
 class Line(NamedTuple):
@@ -104,7 +105,7 @@ class _LineReader(HTMLParser):
         self._parts.append(data)
         if words := data.split():
             self._after_break = False
-            if not self._open["a"]:
+            if not self._element.is_link:
                 self._prose_chars += len(" ".join(words))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -119,6 +120,7 @@ class _LineReader(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         element = self._element = Element(tag, self._element, len(self.lines))
         self._open[tag] += 1
+        element.is_link |= tag == "a" and "href" in attributes
         if tag == "main" or attributes.get("role") == "main":
             element.is_furniture = False
         elif tag == "h1" and element.article and element.article.is_furniture:

@@ -138,7 +138,9 @@ def _families(nodes: DataFrame, settings: Similarity) -> DataFrame:
     # The text with the most bucket mates is the most central, so most others will match it.
     mates = buckets.groupBy("node").agg(F.sum(F.col("size") - 1).alias("mates"))
     members = component_roots(likely).join(mates, "node").join(nodes, "node")
-    weight = F.greatest("bytes", F.lit(max(1, settings.block_bytes // settings.block_rows)))
+    # A text fills at least a row's share of a block, and at most one block.
+    lightest = max(1, settings.block_bytes // settings.block_rows)
+    weight = F.least(F.greatest("bytes", F.lit(lightest)), F.lit(settings.block_bytes))
     members = members.withColumns({"group": F.col("root"), "weight": weight})
     central = F.max(F.struct("mates", "node"))["node"]
     return shared_groups(members.select("group", "node", "weight", "mates", "identity"), central)

@@ -56,9 +56,9 @@ def pack_pieces(pieces: DataFrame, window: int, groups: int) -> DataFrame:
     Repeated rows are placed once each. Results replace columns of the same name. A length that is
     null or outside 1 to ``window`` gets a null place.
     """
-    keyed = pieces.select(box(), F.coalesce("length", F.lit(0)).alias("length")).withColumn(
-        "tie", F.xxhash64("record")
-    )
+    hashable = [F.col("record")[name] for name, kind in pieces.dtypes if "map<" not in kind]
+    keyed = pieces.select(box(), F.coalesce("length", F.lit(0)).alias("length"))
+    keyed = keyed.withColumn("tie", F.xxhash64(*hashable))
     ordered = (
         keyed.withColumn("group", deal(groups, "tie"))
         .repartition(2 * groups, "group")

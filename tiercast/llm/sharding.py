@@ -4,7 +4,6 @@ Everything that runs on executors is built-in expressions. Only the samples and
 are collected, and their number depends on the shard and partition counts, not on the data.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +14,11 @@ from tiercast.llm.frames import box, numbered, unbox
 
 _RANGES_PER_SHARD = 32
 _SAMPLES_PER_RANGE = 8
+# Splitters travel as JSON, whose default formats would cut times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 class _Range(NamedTuple):
@@ -105,8 +109,8 @@ def _subdivide(
     rows: DataFrame, ranges: list[_Range], piece_sizes: dict[int, float], seed: int
 ) -> list[str]:
     """The splitters so far, and new ones that cut the given ranges into pieces of a given size."""
-    steps = [piece_sizes.get(n, math.nan) / _SAMPLES_PER_RANGE for n in range(len(ranges))]
-    step = F.get(_constants(["null" if math.isnan(s) else s for s in steps], DoubleType()), "range")
+    sizes = _constants([piece_sizes.get(n, "null") for n in range(len(ranges))], DoubleType())
+    step = F.get(sizes, "range") / _SAMPLES_PER_RANGE
     draw = F.pmod(F.xxhash64("position", F.lit(seed)), F.lit(2**53)) / 2**53
     sample = (
         _in_ranges(rows, [part.splitter for part in ranges])
@@ -115,9 +119,10 @@ def _subdivide(
     )
     # A global sort would read all rows twice, to order a sample of bounded size.
     ordered = sample.repartition(1).sortWithinPartitions("position")
+    ordered = ordered.withColumn("position", F.to_json("position", _EXACT_TIMES))
     splitters = [[part.splitter] for part in ranges]
     since_cut = dict.fromkeys(piece_sizes, 0.0)
-    for number, position, weight in ordered.withColumn("position", F.to_json("position")).collect():
+    for number, position, weight in ordered.collect():
         if since_cut[number] and since_cut[number] + weight > piece_sizes[number]:
             splitters[number].append(position)
             since_cut[number] = 0.0
@@ -145,4 +150,4 @@ def _in_ranges(rows: DataFrame, splitters: list[str]) -> DataFrame:
 
 def _constants(values: list, kind: DataType) -> Column:
     """An array of JSON values, which Catalyst folds into one literal whatever its length."""
-    return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), ArrayType(kind))
+    return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), ArrayType(kind), _EXACT_TIMES)

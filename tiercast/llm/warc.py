@@ -87,8 +87,8 @@ def write_archives(
     sink = members.select(F.col("member").cast("string")).write
     sink.option("maxRecordsPerFile", records_per_archive).text(folder, "none", lineSep="\0")
     spark = pages.sparkSession
-    for name in files.matching_names(spark, folder, "part-*.txt"):
-        files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    written = [f"{folder}/{name}" for name in files.matching_names(spark, folder, "part-*.txt")]
+    files.rename_all(spark, {path: f"{path.removesuffix('.txt')}.warc.gz" for path in written})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
