@@ -116,7 +116,7 @@ def _mark_settled(
     batches: Iterator[pa.RecordBatch], similar: Comparison
 ) -> Iterator[pa.RecordBatch]:
     for _, members, matrix in _compared_tiles(batches, similar):
-        columns = {name: [row[name] for row in members] for name in _MEMBER}
+        columns = {name: _column(members, name) for name in _MEMBER}
         yield pa.record_batch(columns | {"is_settled": matrix[0]})
 
 
@@ -124,11 +124,11 @@ def _forest(tiles: DataFrame, payloads: DataFrame, similar: Comparison) -> DataF
     def similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for left, right, matrix in _compared_tiles(batches, similar):
             first, second = np.nonzero(matrix)
-            yield _nodes(left)[first], _nodes(right)[second]
+            yield _column(left, "node")[first], _column(right, "node")[second]
 
     filled = _in_tasks(tiles.select(*_TILE, "block", "node"), payloads)
     return filled.mapInArrow(lambda batches: star_links(similar_pairs(batches)), LINKS)
 
 
-def _nodes(rows: list[dict]) -> np.ndarray:
-    return np.array([row["node"] for row in rows], np.int64)
+def _column(rows: list[dict], name: str) -> np.ndarray:
+    return np.array([row[name] for row in rows], np.int64)
