@@ -53,6 +53,13 @@ def test_word_cache_changes_no_id(name):
         assert found == [packed(library_ids(tokenizer, text)) for text in texts]
 
 
+@pytest.mark.parametrize("rows", [[[]], [[], [5, 49407, 320], [7]], [[5, 99_999, 6]]])
+def test_decoding_without_a_decoder_equals_the_librarys(rows):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    found = Vocabulary(tokenizer.to_str()).decode_batch(pa.array(map(packed, rows), pa.binary()))
+    assert found.to_pylist() == [tokenizer.decode(ids, False) for ids in rows]
+
+
 def test_a_full_cache_starts_afresh(monkeypatch):
     monkeypatch.setattr("tiercast.llm.vocabulary._REMEMBERED_BYTES", 10)
     vocabulary = Vocabulary(Path(tokenizer_file(BYTE_TOKENIZER)).read_text(encoding="utf-8"))

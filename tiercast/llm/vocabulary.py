@@ -73,6 +73,11 @@ class Vocabulary:
             sizes[number] = len(token.content.encode())
         return sizes
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        numbers = range(self._tokenizer.get_vocab_size())
+        return pa.array(map(self._tokenizer.id_to_token, numbers), pa.string())
+
     def encode(self, text: str) -> list[int]:
         """The ids of one text, straight from the library."""
         return self._encode_each([text])[0]
@@ -91,6 +96,13 @@ class Vocabulary:
 
     def decode_batch(self, packed: pa.Array) -> pa.Array:
         """The text of each row of packed ids, special tokens included."""
+        if self._tokenizer.decoder is None and not self._spellings.null_count:
+            # Without a decoder, the library joins the known tokens by blanks, and Arrow is faster.
+            data, offsets = flat_bytes(packed)
+            if (ids := data.view(ID_TYPE)).max(initial=0) < len(self._spellings):
+                starts = (offsets // ID_TYPE.itemsize).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(starts, self._spellings.take(ids))
+                return pc.binary_join(tokens, " ")
         rows = (np.frombuffer(ids, ID_TYPE).tolist() for ids in packed.to_pylist())
         decode = self._tokenizer.decode
         return pa.array([decode(ids, skip_special_tokens=False) for ids in rows], pa.string())
