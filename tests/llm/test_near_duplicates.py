@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.llm.support import TEXTS, in_order, prose, table, words
 from tiercast.llm.components import component_roots, local_roots
 from tiercast.llm.darts import WeightedSets, shingle_sets, signatures
-from tiercast.llm.group_links import link_groups, shared_groups
+from tiercast.llm.group_links import link_groups, links_to_pivot, shared_groups
 from tiercast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from tiercast.llm.prefix_filter import possible_links
 
 
 def shingle_counts(text: str | None) -> Counter:
@@ -86,7 +87,7 @@ def test_shingles_and_signatures_depend_on_the_text_alone():
         assert (signatures(shingle_sets(pa.array([text]), 5), 64) == together[number]).all()
 
 
-@pytest.mark.parametrize("block_rows", [1024, 4])
+@pytest.mark.parametrize("block_rows", [1024, 4, 1], ids=["light", "heavy", "crowded"])
 def test_classes_equal_brute_force(spark, block_rows):
     documents = table(spark, corpus(), TEXTS).withColumn("content", F.lit(0))
     found = near_duplicate_classes(documents, Similarity(block_rows=block_rows)).collect()
@@ -118,6 +119,29 @@ def test_a_heavy_group_is_linked_in_bounded_tiles(spark):
     assert dict(links) == {n: 0 for n in range(1, 600)} | {n: n - 100 for n in range(700, 800)}
 
 
+def test_a_crowd_is_compared_with_its_pivot_only(spark):
+    def never(payloads, left, right):
+        assert len(left) == 1
+        return np.zeros((1, len(right)), bool)
+
+    payloads = table(spark, [(n, b"") for n in range(400)], "node long, payload binary")
+    groups = shared_groups(payloads.selectExpr("0L AS group", "node", "1 AS weight"), F.min("node"))
+    links = link_groups(groups, payloads, never, 20, link_crowds=links_to_pivot).collect()
+    assert dict(links) == dict.fromkeys(range(1, 400), 0)
+
+
+def test_the_prefix_filter_parts_templated_pages_and_no_similar_texts(spark):
+    # Any two of these made-up pages have a similarity of 0.76, and all share one passage.
+    pages = [f"{prose('template', 100)} page{n} {prose(f'page {n}', 14)}" for n in range(200)]
+    texts = pages + [text or "" for _, text in corpus()]
+    payloads = table(spark, enumerate(map(str.encode, texts)), "node long, payload binary")
+    links = possible_links(payloads, 5, 0.8).collect()
+    assert min(min(link) for link in links) >= len(pages)
+    parts = smallest_connected(len(texts), links)
+    for node, class_id in brute_force_classes(list(enumerate(texts))):
+        assert parts[node] == parts[class_id]
+
+
 def test_components_of_a_chain_a_star_and_a_tangle(spark):
     draw = random.Random(0)
     chain = draw.sample(range(40), 40)

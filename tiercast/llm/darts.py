@@ -81,6 +81,16 @@ def shingle_sets(texts: pa.Array, width: int) -> WeightedSets:
     return WeightedSets(owners[firsts], shingles[firsts], np.diff(firsts, append=len(shingles)))
 
 
+def shingle_units(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The owning text and a hash of each unit of weight, such as a shingle's second occurrence.
+
+    The plain Jaccard index of two texts' units is the weighted one of their shingles.
+    """
+    owners, shingles, weights = shingle_sets(texts, width)
+    units = mix(np.repeat(shingles, weights), run_positions(np.zeros_like(weights), weights))
+    return np.repeat(owners, weights), units
+
+
 def darts_needed(coordinates: int) -> float:
     """So many darts leave no coordinate empty about nine times in ten."""
     return coordinates * (math.log(coordinates) + 2)

@@ -3,7 +3,8 @@
 Members are compared inside tiles of bounded weight, and only a spanning forest leaves a task. A
 light group is one tile. In a heavy one, all members are first compared with its pivot. Those that
 match are connected through it and need no comparison among themselves, so a huge group of near
-copies takes linear work. The others are compared with every member, block against block.
+copies takes linear work. The others are compared with every member, block against block. That is
+linear too while they fill few blocks; a group with more is a *crowd*, which the caller may split.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,6 +24,9 @@ from tiercast.runtime.workspace import work_table
 # From a tile's payloads and two lists of indexes into them, the matrix of which pairs are similar.
 Comparison = Callable[[Sequence[bytes], np.ndarray, np.ndarray], np.ndarray]
 
+# A group is a crowd if the members that don't match its pivot fill more than so many blocks.
+CROWD_BLOCKS = 8
+
 _TILE = ["group", "left_block", "right_block"]
 _MEMBER = ["group", "node", "weight", "load", "pivot"]
 _MARKED = "group long, node long, weight long, load long, pivot long, is_settled boolean"
@@ -40,11 +44,16 @@ def shared_groups(members: DataFrame, pivot: Column) -> DataFrame:
 
 
 def link_groups(
-    groups: DataFrame, payloads: DataFrame, similar: Comparison, block_weight: int
+    groups: DataFrame,
+    payloads: DataFrame,
+    similar: Comparison,
+    block_weight: int,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``node, parent`` links that connect all similar members of each of :func:`shared_groups`.
 
-    ``payloads`` has one binary ``payload`` per ``node``.
+    ``payloads`` has one binary ``payload`` per ``node``. If ``link_crowds`` is given, it gets the
+    members of all crowds, pivots aside, and returns their links in place of the block comparison.
     """
     is_light = F.col("load") <= block_weight
     tiles = _tiles(groups.where(is_light), F.lit(0), F.lit(0), F.lit(0))
@@ -64,10 +73,16 @@ def link_groups(
     marked = _in_tasks(stars, payloads).mapInArrow(partial(_mark_settled, similar=similar), _MARKED)
     marked = work_table(marked, "settled")
 
-    # The blocks of unsettled members come first, and each meets all blocks.
     is_settled = F.col("is_settled")
     open_load = F.sum(F.when(is_settled, 0).otherwise(F.col("weight"))).alias("open_load")
     remaining = with_group_totals(marked, "group", "node", open_load, having=F.col("open_load") > 0)
+    links = links_to_pivot(marked.where(is_settled))
+    is_crowd = F.col("open_load") > CROWD_BLOCKS * block_weight
+    crowds = remaining.where(is_crowd).select(*_MEMBER)
+    if link_crowds is not None and not crowds.isEmpty():
+        links, remaining = links.unionByName(link_crowds(crowds)), remaining.where(~is_crowd)
+
+    # The blocks of unsettled members come first, and each meets all blocks.
     open_blocks = F.ceil(F.col("open_load") / block_weight).cast("int")
     settled_blocks = F.ceil((F.col("load") - F.col("open_load")) / block_weight).cast("int")
     grid = _tiles(
@@ -78,10 +93,13 @@ def link_groups(
         F.lit(0),
         open_blocks - 1 + F.when(is_settled, 0).otherwise(settled_blocks),
     )
-    to_pivot = marked.where(is_settled).select(
-        F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("parent")
-    )
-    return _forest(tiles.unionByName(grid), payloads, similar).unionByName(to_pivot)
+    return _forest(tiles.unionByName(grid), payloads, similar).unionByName(links)
+
+
+def links_to_pivot(members: DataFrame) -> DataFrame:
+    """A ``node, parent`` link between each member and the pivot of its group."""
+    ends = "node", "pivot"
+    return members.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
 
 
 def _tiles(members: DataFrame, block: Column, first_other: Column, last_other: Column) -> DataFrame:

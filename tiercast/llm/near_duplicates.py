@@ -6,6 +6,9 @@ Similarity is the weighted Jaccard index of word shingles, each weighted by its
 2. Nodes that share a band of the signature meet in a bucket. Those whose whole signatures nearly
    agree are connected into families, so texts that merely share a passage are never fetched.
 3. The texts of each family are compared exactly, and the connected components are the classes.
+
+Pages that are mostly one template crowd a bucket without being copies. Comparing them would take
+quadratic time, so such a bucket becomes one family, which an exact prefix filter then splits.
 """
 
 import math
@@ -19,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.batches import binary_array, run_positions, spans
+from tiercast.llm.batches import binary_array, spans
 from tiercast.llm.components import component_roots
-from tiercast.llm.darts import darts_needed, mix, shingle_sets, signatures
+from tiercast.llm.darts import darts_needed, shingle_sets, shingle_units, signatures
 from tiercast.llm.frames import box, fingerprint, numbered, screen, text_or_empty, unbox
-from tiercast.llm.group_links import link_groups, shared_groups
+from tiercast.llm.group_links import link_groups, links_to_pivot, shared_groups
+from tiercast.llm.prefix_filter import possible_links
 from tiercast.operators.skew import look_up, with_group_totals
 from tiercast.runtime.workspace import work_table
 
@@ -38,7 +42,7 @@ class Similarity(NamedTuple):
 
     With the defaults, a pair exactly at the threshold is missed less than once in 10,000 times, and
     one at 0.85 less than once in a million. No pair below the threshold is ever linked. A block
-    holds about ``block_rows`` texts or ``block_bytes`` of them, which affects no result.
+    holds about ``block_rows`` texts or ``block_bytes`` of them; no size loses a link.
     """
 
     threshold: float = 0.8
@@ -134,28 +138,50 @@ def _families(nodes: DataFrame, settings: Similarity) -> DataFrame:
         nodes.select("node", "payload"),
         partial(_signatures_agree, settings=settings),
         settings.block_rows,
+        link_crowds=links_to_pivot,
     )
-    # The text with the most bucket mates is the most central, so most others will match it.
     mates = buckets.groupBy("node").agg(F.sum(F.col("size") - 1).alias("mates"))
     members = component_roots(likely).join(mates, "node").join(nodes, "node")
     # A text fills at least a row's share of a block, and at most one block.
     lightest = max(1, settings.block_bytes // settings.block_rows)
     weight = F.least(F.greatest("bytes", F.lit(lightest)), F.lit(settings.block_bytes))
     members = members.withColumns({"group": F.col("root"), "weight": weight})
-    central = F.max(F.struct("mates", "node"))["node"]
-    return shared_groups(members.select("group", "node", "weight", "mates", "identity"), central)
+    members = members.select("group", "node", "weight", "mates", "identity")
+    return shared_groups(members, _most_central())
 
 
 def _verified_links(documents: DataFrame, families: DataFrame, settings: Similarity) -> DataFrame:
     texts = documents.select(_identity(), text_or_empty().cast("binary").alias("payload"))
     texts, _ = screen(texts, families, "identity")
     fetched = _one_row_each(texts, families).join(families.select("identity", "node"), "identity")
-    return link_groups(
-        families,
-        work_table(fetched.select("node", "payload"), "texts"),
-        partial(_texts_are_similar, settings=settings),
-        settings.block_bytes,
+    payloads = work_table(fetched.select("node", "payload"), "texts")
+    link = partial(
+        link_groups,
+        payloads=payloads,
+        similar=partial(_texts_are_similar, settings=settings),
+        block_weight=settings.block_bytes,
+    )
+    return link(families, link_crowds=lambda crowds: link(_split(crowds, payloads, settings)))
+
+
+def _split(crowds: DataFrame, payloads: DataFrame, settings: Similarity) -> DataFrame:
+    """Smaller families that hold every similar pair of the crowds' members."""
+    texts = payloads.join(crowds, "node", "left_semi")
+    links = possible_links(texts, settings.shingle_words, settings.threshold)
+    links = work_table(links, "possible-links")
+    followers = links.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("mates"))
+    members = (
+        component_roots(links)
+        .withColumnRenamed("root", "group")
+        .join(crowds.select("node", "weight"), "node")
+        .join(followers, "node", "left")
     )
+    return shared_groups(members, _most_central())
+
+
+def _most_central() -> Column:
+    """Aggregate: the node with the most ``mates``, which the most others are likely to match."""
+    return F.max(F.struct("mates", "node"))["node"]
 
 
 def _sign(batches: Iterator[pa.RecordBatch], settings: Similarity) -> Iterator[pa.RecordBatch]:
@@ -189,10 +215,9 @@ def _texts_are_similar(
     texts: Sequence[bytes], left: np.ndarray, right: np.ndarray, settings: Similarity
 ) -> np.ndarray:
     """Exact similarities, as a product of matrices with a column per shared unit of weight."""
-    owners, shingles, weights = shingle_sets(pa.array(texts, pa.binary()), settings.shingle_words)
-    units = mix(np.repeat(shingles, weights), run_positions(np.zeros_like(weights), weights))
+    owners, units = shingle_units(pa.array(texts, pa.binary()), settings.shingle_words)
     order = np.argsort(units)
-    units, owners = units[order], np.repeat(owners, weights)[order]
+    units, owners = units[order], owners[order]
     sizes = np.bincount(owners)
 
     is_new = np.concatenate([[True], units[1:] != units[:-1], [True]])
