@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -88,6 +89,20 @@ def test_a_member_may_hold_many_records():
     assert [type(entry) for entry in entries] == [Record, Gap, Record]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_file_zipped_as_a_whole_gives_its_earlier_records_once(level):
+    whole = gzip.compress(b"".join(map(record, range(100))), level)
+    # The damage is made up for the test.
+    cut = whole[: len(whole) // 2]
+    before, *records, after = salvage(b"junk" + cut)
+    assert 40 < len(records) <= 50
+    assert [entry.block for entry in records] == [
+        prose(number, 30).encode() for number in range(len(records))
+    ]
+    assert before == Gap(0, 4, "malformed header")
+    assert after == Gap(4, len(cut), "truncated gzip member")
+
+
 def test_gaps_are_quarantined_with_their_bytes(spark, tmp_path):
     first, cut = gzip.compress(record(0)), gzip.compress(record(1))[:40]
     (tmp_path / "in").mkdir()

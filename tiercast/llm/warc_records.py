@@ -10,6 +10,7 @@ from typing import NamedTuple
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = rb"WARC/\d\.\d{1,2}\r\n"
 _RECORD_END = b"\r\n\r\n"
+_MEMBER_START = re.compile(_GZIP_MAGIC)
 _POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE)
 _HEADER = re.compile(_VERSION_LINE + rb"((?:[!-9;-~]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+)\r\n")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
@@ -39,7 +40,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A check failed."""
+    """A check failed. ``content`` is what a truncated gzip member held up to the cut."""
+
+    def __init__(self, reason: str, content: bytes = b"") -> None:
+        super().__init__(reason)
+        self.content = content
 
 
 def sha1_base32(data: bytes) -> str:
@@ -60,8 +65,11 @@ def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
     After a failed check the search resumes at the next gzip magic or version line, and the gap
     grows until something there passes. Whatever a gzip member holds is reported at the member's
     own offset and length, since no finer position exists in the file.
+
+    A truncated member is a gap, but if it held many records, as when a whole file was zipped at
+    once and its download broke off, those that lie clear of the cut are recovered as well.
     """
-    position, gap = 0, None
+    position, gap, starts = 0, None, _POSSIBLE_START
     while position < len(data):
         try:
             if members and data.startswith(_GZIP_MAGIC, position):
@@ -71,8 +79,15 @@ def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
                 record = _parse_record(data, position)
                 entries, end = [record], position + record.length
         except _Damage as damage:
+            if rescued := _records_before_cut(damage.content):
+                if gap:
+                    yield gap
+                for record in rescued:
+                    yield record._replace(offset=position, length=len(data) - position)
+                # A version line in an uncompressed block would bring a rescued record again.
+                gap, starts = None, _MEMBER_START
             gap = gap or Gap(position, 0, str(damage))
-            candidate = _POSSIBLE_START.search(data, position + 1)
+            candidate = starts.search(data, position + 1)
             position = candidate.start() if candidate else len(data)
             gap = gap._replace(length=position - gap.offset)
             continue
@@ -80,18 +95,24 @@ def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
             yield gap
         for entry in entries:
             yield entry._replace(offset=position, length=end - position)
-        position, gap = end, None
+        position, gap, starts = end, None, _POSSIBLE_START
     if gap:
         yield gap
 
 
+def _records_before_cut(content: bytes) -> list[Record]:
+    """The sound records that further content follows. No checksum vouches for the very end."""
+    entries = list(salvage(content, members=False))[:-1]
+    return [entry for entry in entries if isinstance(entry, Record)]
+
+
 def _inflate_member(data: bytes, start: int) -> tuple[bytes, int]:
     """A gzip member's content, checked against its CRC and length, and where the member ends."""
     inflater, parts, position = zlib.decompressobj(wbits=31), [], start
     while not inflater.eof:
         chunk = data[position : position + _INFLATE_STEP]
         if not chunk:
-            raise _Damage("truncated gzip member")
+            raise _Damage("truncated gzip member", b"".join(parts))
         try:
             parts.append(inflater.decompress(chunk))
         except zlib.error:
