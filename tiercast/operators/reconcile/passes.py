@@ -114,6 +114,7 @@ def _shift_step(by: Sequence[str], parent_depth: int) -> Step:
         "gain": F.lit(1.0),
         "shift": F.lit(0.0),
         "line": F.struct("total", "slope"),
+        **{name: ancestor_at("family", depth) for depth, name in _branch(parent_depth - 1).items()},
     }
     levels = [
         (_subtree(tree, depth, is_lowest=depth == parent_depth), _weighed(depth))
@@ -141,12 +142,20 @@ def _shift_step(by: Sequence[str], parent_depth: int) -> Step:
     return step
 
 
+def _branch(depth: int) -> dict[int, str]:
+    """The columns of a parent's ancestors below the root, down to ``depth``.
+
+    Each level's window is keyed by a prefix of those of the level below, so one sort serves all.
+    """
+    return {level: f"ancestor_{level}" for level in range(2, depth + 1)}
+
+
 def _subtree(tree: Sequence[str], depth: int, is_lowest: bool) -> Column:
     """The line under a parent's ancestor at ``depth``, and that ancestor's target and variance."""
     is_top = F.col("depth") == depth
     if is_lowest:
         return F.when(is_top, F.struct("total", "slope", "target", "variance"))
-    below = Window.partitionBy(*tree, "position", ancestor_at("family", depth))
+    below = Window.partitionBy(*tree, "position", *_branch(depth).values())
     return F.struct(
         F.sum(F.col("total") + F.col("slope") * F.col("shift")).over(below).alias("total"),
         F.sum(F.col("slope") * F.col("gain")).over(below).alias("slope"),
