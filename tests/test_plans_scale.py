@@ -1,6 +1,7 @@
 """The plans have the shape that large and skewed inputs need."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from tests.support.activity import watching
 from tests.support.frames import day, frame, sale
 from tiercast.operators.hierarchy import hierarchy_rollup, with_labels
 from tiercast.operators.quality import sales_census
-from tiercast.operators.series import PAIR, pack_series
+from tiercast.operators.reconcile.least_squares import ordinary
+from tiercast.operators.reconcile.tree import forecast_tree, leaves_at_depth
+from tiercast.operators.series import PAIR, pack_series, spread
 from tiercast.operators.skew import SALTS, each_salt, with_group_totals
 from tiercast.queries import (
     evaluation,
@@ -112,6 +115,24 @@ def test_trees_are_reconciled_in_few_jobs_without_python(spark, data, query, job
     assert activity.queries_with("Python|Arrow|SinglePartition") == 0
 
 
+def test_the_levels_of_a_deep_tree_share_one_sort(spark, capsys):
+    leaf = frame(spark, "unique_id string, ds date, y_hat double", [("a/b/c/d/e/f", day(0), 1.0)])
+    ordinary(forecast_tree(leaves_at_depth(leaf, 6))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Window ") == 4
+    assert len(re.findall(r"- Sort \[.*position#", plan)) == 1
+
+
+def test_one_large_file_is_spread_by_its_size(spark, path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    session.range(1000).coalesce(1).write.parquet(path)
+    [file] = Path(path).glob("*.parquet")
+    monkeypatch.setattr("tiercast.operators.series.INPUT_BYTES_PER_TASK", 10)
+    tasks = spread(session.read.parquet(path), "id").rdd.getNumPartitions()
+    assert tasks == 1 + file.stat().st_size // 10
+
+
 def test_validation_scans_the_sales_twice(spark, data):
     with watching(spark) as activity:
         quality.validate_daily_sales(spark, data["small"]).collect()

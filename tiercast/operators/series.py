@@ -9,6 +9,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ from tiercast.functions.stretches import (
     with_zeros,
 )
 from tiercast.runtime.workspace import checkpoint
+from tiercast.sources import files
 
 NODE = ("unique_id",)
 PAIR = ("shop_id", "item_id")
 PAIR_DAY = (*PAIR, "ds")
+INPUT_BYTES_PER_TASK = 32 << 20
 
 # Packed series are small but costly to model, so their tasks are sized by rows and not by bytes.
 ROWS_PER_TASK = 2_000_000
@@ -167,15 +170,23 @@ def observed_days(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Partition rows that are about to multiply, as Spark would size tasks by their input alone.
 
-    There is one task per input file, or ``tasks``, but at least one per core and otherwise no more
-    than the session's shuffle partitions.
+    There are ``tasks``, or one per input file and one more per ``INPUT_BYTES_PER_TASK`` of it, but
+    at least one per core and otherwise no more than the session's shuffle partitions.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(configured, tasks or len(rows.inputFiles()) or configured)
+    wanted = min(configured, tasks or _tasks_for_input(rows, configured))
     return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
 
 
+def _tasks_for_input(rows: DataFrame, enough: int) -> int:
+    """Files are only measured if their number alone doesn't call for ``enough`` tasks."""
+    paths = list(map(unquote, rows.inputFiles()))
+    if not 0 < len(paths) < enough:
+        return enough
+    return sum(1 + size // INPUT_BYTES_PER_TASK for size in files.sizes(rows.sparkSession, paths))
+
+
 def fill_stretches(
     stretches: DataFrame,
     keys: Sequence[str] = PAIR,

@@ -53,6 +53,17 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(map(unquote, spark.read.text(path).inputFiles()))
 
 
+def sizes(spark: SparkSession, paths: Sequence[str]) -> list[int]:
+    """The length of each file in bytes."""
+
+    def size(path: str) -> int:
+        file_system, location = _locate(spark, path)
+        return file_system.getFileStatus(location).getLen()
+
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        return list(pool.map(size, paths))
+
+
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
     """The first line with text of each plain or compressed file, without reading further."""
     with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
