@@ -17,6 +17,7 @@ from tiercast.llm.vocabulary import Vocabulary
 PIECES = [
     *[" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", " ", " ", "　"],
     *["the", "a", "'s", "'", "ll", "!", "?!", "1", "23", "É", "e", "́", "ΑΣ", "İ", "語", "😀"],
+    *[".", ",", ";", ":", "..."],
     *["<|endoftext|>", "<|", "\x00", "\x7f", "ᄀ", "ᅡ", "—", "﻿"],
 ]
 UNSPLIT = [

@@ -25,6 +25,10 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _STARTS_WORD = np.arange(256) > 0x20
 _STARTS_WORD[_WIDE_SPACE_LEADS] = False
 
+# The marks that most often cling to the end of a word.
+_PUNCTUATION = ".,;:!?"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+
 
 class Vocabulary:
     """Encodes exactly as the library does, with no added tokens, truncation or padding.
@@ -64,6 +68,13 @@ class Vocabulary:
         drops_space = not self.encode(" \n") and self.encode("a b") == self.encode("a\n\nb")
         return self._spells_bytes or (drops_space and self.encode("a b") != self.encode("ab"))
 
+    @cached_property
+    def _splits_at_punctuation(self) -> bool:
+        """Whether ``word,`` and ``word.`` can share the encoding of ``word``."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        is_unaffected = all(set(_PUNCTUATION).isdisjoint(token.content) for token in added)
+        return self._spells_bytes and self._splits_at_words and is_unaffected
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         tokens = self._tokenizer.get_vocab()
@@ -88,6 +99,8 @@ class Vocabulary:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
             is_cut[1:-2] = _word_starts(data)
+        if self._splits_at_punctuation:
+            is_cut[_marks_after_letters(data)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids, ends = flat_bytes(self._recall(binary_array(data, cuts)))
@@ -163,6 +176,12 @@ def _blank_then_word(words: pa.Array) -> np.ndarray:
     return (data[offsets[:-1]] == 0x20) & _STARTS_WORD[data[second]]
 
 
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """The positions of the punctuation that follows a small ASCII letter."""
+    before = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
+    return before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each inner byte: is it a blank before a word, or a line end after one?"""
     before, byte, after = data[:-2], data[1:-1], data[2:]
