@@ -10,10 +10,11 @@ from tests.support.activity import watching
 from tests.support.frames import day, frame, sale
 from tiercast.operators.hierarchy import hierarchy_rollup, with_labels
 from tiercast.operators.quality import sales_census
-from tiercast.operators.reconcile.least_squares import ordinary
+from tiercast.operators.reconcile.least_squares import nonnegative_draws, ordinary
 from tiercast.operators.reconcile.tree import forecast_tree, leaves_at_depth
 from tiercast.operators.series import PAIR, pack_series, spread
 from tiercast.operators.skew import SALTS, each_salt, with_group_totals
+from tiercast.plans.quantiles import reconciled_futures
 from tiercast.queries import (
     evaluation,
     forecasting,
@@ -155,3 +156,26 @@ def test_salted_joins_equal_plain_ones(spark, monkeypatch):
     broadcast = with_labels(rows, directory, "key", ["region"]).collect()
     monkeypatch.setattr("tiercast.operators.hierarchy.MAX_BROADCAST_BYTES", 0)
     assert sorted(with_labels(rows, directory, "key", ["region"]).collect()) == sorted(broadcast)
+
+
+def test_drawn_futures_are_solved_where_they_were_drawn(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(f"Total/1/{item}", day(at), at * item) for item in range(50) for at in range(3)]
+    with watching(spark) as activity:
+        futures = reconciled_futures(frame(spark, "node_history", rows), horizon=2, draws=3)
+        assert len(futures.collect()) == 2 * 52
+    assert activity.queries_with(r"\btargets#") > 1
+    assert activity.queries_with(r"\) Exchange\nInput .*\btargets#") == 0
+
+
+def test_trees_are_the_same_whether_or_not_their_leaves_move(spark, monkeypatch):
+    draws = {"a": [1, 9], "a/1/1": [5, 2], "a/1/2": [0, 3], "a/2": [4, 4], "a/3/1/1": [7, 7]}
+    rows = [(node, day(0), values) for node, values in draws.items()]
+    drawn = leaves_at_depth(frame(spark, "unique_id string, ds date, draws array<double>", rows))
+    sums = {"first_draw": F.col("draws")[0]}
+    tree = forecast_tree(drawn, leaf_sums=sums, shuffle_leaves=False)
+    assert sorted(tree.collect()) == sorted(forecast_tree(drawn, leaf_sums=sums).collect())
+    broadcast = sorted(nonnegative_draws(tree, 2).collect())
+    monkeypatch.setattr("tiercast.operators.reconcile.passes.MAX_BROADCAST_SHIFT_BYTES", 0)
+    monkeypatch.setattr("tiercast.operators.reconcile.passes.VALUES_PER_SALT", 1)
+    assert sorted(nonnegative_draws(tree, 2).collect()) == broadcast

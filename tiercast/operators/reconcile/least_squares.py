@@ -75,12 +75,11 @@ def variance_weights(tree: DataFrame, models: DataFrame) -> DataFrame:
 def nonnegative_draws(tree: DataFrame, draws: int) -> DataFrame:
     """Reconcile each position of the arrays ``draws`` as :func:`nonnegative` does one forecast.
 
-    A leaf's draws stay one array wherever it is stored or shuffled. Siblings are stored side by
-    side, so a repeat shuffles one sum per parent and draw, and not one from every task. Ranges of
-    ids do that and still spread a large family over tasks.
+    A leaf's draws stay one array, stored by the task that they arrive in. Siblings should arrive
+    side by side: a repeat then shuffles few sums per parent and draw, and not one from every task.
     """
     no_forecasts = F.array_repeat(F.lit(None).cast("double"), draws)
     targets = F.coalesce(F.transform("draws", floor_at_zero), no_forecasts)
     nodes = tree.withColumns({"targets": targets, "variance": F.lit(1.0)}).drop("draws")
-    solved = solve_trees(nodes.repartitionByRange(*DAY, "unique_id"), DAY, nonnegative=True)
+    solved = solve_trees(nodes, DAY, nonnegative=True)
     return solved.withColumnRenamed("values", "draws").select(*tree.columns)

@@ -11,6 +11,7 @@ system: it ends at the exact optimum, usually within ten repeats.
 
 The nodes are stored once. A repeat is one action, which reads them and sums the leaves per parent
 before the shuffle, so no task sees the leaves of a whole day or shop. Only parents are written.
+While their shifts are measured to be small they are broadcast, and no repeat moves a leaf.
 """
 
 import math
@@ -29,6 +30,8 @@ MAX_REPEATS = 100
 BOUNDARY_TOLERANCE = 1e-12
 # The leaves of a parent get one more salt for every so many values that the largest tree has.
 VALUES_PER_SALT = 1_000_000
+MAX_BROADCAST_SHIFT_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 128
 
 # Building expressions costs as much as running them on a small tree, so all repeats share steps.
 Step = Callable[[DataFrame], DataFrame]
@@ -55,7 +58,10 @@ def solve_trees(nodes: DataFrame, by: Sequence[str], nonnegative: bool) -> DataF
     sum_leaves, find_shifts = _line_step(by), _shift_step(by, max((depth or 0) - 1, 1))
     salt = each_salt("salts").alias("salt")
 
-    def shifted(parents: DataFrame) -> DataFrame:
+    def shifted(parents: DataFrame, is_small: bool = False) -> DataFrame:
+        if is_small:
+            shifts = F.broadcast(parents.select(*by, "family", "shifts", "sums"))
+            return stored.join(shifts, [*by, "family"], "left")
         copies = parents.select(*by, "family", "shifts", "sums", salt)
         return stored.join(copies, [*by, "family", "salt"], "left")
 
@@ -67,11 +73,13 @@ def solve_trees(nodes: DataFrame, by: Sequence[str], nonnegative: bool) -> DataF
     parents = find_shifts(sum_leaves(unshifted))
     if not nonnegative:
         return shifted(parents).withColumn("values", values)
+    measures = F.count_if("leaf_changes_side"), F.sum(8 * F.size("shifts") + _ROW_OVERHEAD_BYTES)
     for _ in range(MAX_REPEATS):
-        parents, (unsettled,) = measured_table(parents, "shifts", F.count_if("leaf_changes_side"))
+        parents, (unsettled, size) = measured_table(parents, "shifts", *measures)
+        with_shifts = shifted(parents, is_small=(size or 0) <= MAX_BROADCAST_SHIFT_BYTES)
         if not unsettled:
-            return shifted(parents).withColumn("values", F.transform(values, floor_at_zero))
-        parents = find_shifts(sum_leaves(shifted(parents)))
+            return with_shifts.withColumn("values", F.transform(values, floor_at_zero))
+        parents = find_shifts(sum_leaves(with_shifts))
     raise RuntimeError(f"reconciliation did not settle in {MAX_REPEATS} repeats")
 
 

@@ -47,27 +47,42 @@ def leaves_without_children(forecasts: DataFrame, known_nodes: DataFrame) -> Dat
 
 
 def forecast_tree(
-    forecasts: DataFrame, by: Sequence[str] = DAY, leaf_sums: Mapping[str, Column] | None = None
+    forecasts: DataFrame,
+    by: Sequence[str] = DAY,
+    leaf_sums: Mapping[str, Column] | None = None,
+    shuffle_leaves: bool = True,
 ) -> DataFrame:
     """Per group ``by``, the leaves and all their ancestors; other ids are left out.
 
     ``forecasts`` has one row per group and ``unique_id``, with ``is_leaf``. Its other columns are
     kept, and are null for an ancestor that has no row. Added are ``depth``, the number of
     ``leaves`` at or under the node, and each of ``leaf_sums`` summed over those leaves.
+
+    Without ``shuffle_leaves``, the leaves stay in their tasks and ``forecasts`` is read twice. That
+    suits rows that are wide but cheap to compute.
     """
     carried = [name for name in forecasts.columns if name not in (*by, "unique_id", "is_leaf")]
     is_leaf, own_depth = F.col("is_leaf"), F.col("own_depth")
     is_own = F.col("depth") == own_depth
     top = F.when(is_leaf, 1).otherwise(own_depth)
-    return (
+    shares = {name: F.when(is_leaf, value) for name, value in (leaf_sums or {}).items()}
+    paths = (
         forecasts.withColumn("own_depth", depth_of("unique_id"))
         .withColumn("depth", F.explode(F.sequence(top, own_depth)))
+        .withColumns({name: F.when(is_own, F.col(name)) for name in carried} | shares)
+    )
+    nodes = (
+        (paths if shuffle_leaves else paths.where(~(is_own & is_leaf.eqNullSafe(True))))
         .groupBy(ancestor_at("unique_id", F.col("depth")).alias("unique_id"), *by, "depth")
         .agg(
-            *[F.first(F.when(is_own, F.col(name)), True).alias(name) for name in carried],
+            *[F.first(name, True).alias(name) for name in carried],
             F.bool_or(is_own & is_leaf).alias("is_leaf"),
             F.count_if(is_leaf).alias("leaves"),
-            *[F.sum(F.when(is_leaf, v)).alias(name) for name, v in (leaf_sums or {}).items()],
+            *[F.sum(name).alias(name) for name in shares],
         )
         .where(F.col("leaves") > 0)
     )
+    if shuffle_leaves:
+        return nodes
+    alone = {"depth": depth_of("unique_id"), "leaves": F.lit(1), **shares}
+    return nodes.unionByName(forecasts.where(is_leaf).withColumns(alone))

@@ -35,7 +35,11 @@ def reconciled_futures(
     """
     packed = pack_series(history).where(depth_of("unique_id") <= leaf_depth)
     models = fit_auto_ets(packed, season_length, keep_errors=True)
-    tree = forecast_tree(leaves_at_depth(draw_futures(models, horizon, draws, seed), leaf_depth))
+    # Draws are many times the size of their models, so siblings are brought together before the
+    # drawing. Ranges of ids do that and still spread a large family over tasks.
+    models = models.repartitionByRange("unique_id").sortWithinPartitions("unique_id")
+    futures = leaves_at_depth(draw_futures(models, horizon, draws, seed), leaf_depth)
+    tree = forecast_tree(futures, shuffle_leaves=False)
     return nonnegative_draws(tree, draws).select("unique_id", "ds", "y_hat", "draws")
 
 
