@@ -129,3 +129,12 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_gzipped_csv_comes_in_bounded_files_with_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_GZIP_FILE", 2)
+    rows = frame(spark, "key string", [(text,) for text in (" padded ", "NA", "7.0", 'a,"b"', "é")])
+    folder = tmp_path / "export"
+    csv_files.write_csv(rows.coalesce(1), str(folder), gzip=True)
+    assert [file.suffix for file in folder.glob("part-*")] == [".gz"] * 3
+    assert rows_of(csv_files.read_csv_text(spark, str(folder), ["key"])) == rows_of(rows)

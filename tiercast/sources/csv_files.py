@@ -28,11 +28,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _PART_FILES = "part-*.csv"
+# A gzip file can't be split, so its size decides what one task has to read.
+ROWS_PER_GZIP_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of headered part files; fails if ``path`` exists."""
-    rows.write.csv(path, **_DIALECT)
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
+    """Write a new folder of headered part files, plain or gzipped; fails if ``path`` exists."""
+    packing = {"compression": "gzip", "maxRecordsPerFile": ROWS_PER_GZIP_FILE} if gzip else {}
+    rows.write.options(**packing).csv(path, **_DIALECT)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
