@@ -179,3 +179,27 @@ def test_trees_are_the_same_whether_or_not_their_leaves_move(spark, monkeypatch)
     monkeypatch.setattr("tiercast.operators.reconcile.passes.MAX_BROADCAST_SHIFT_BYTES", 0)
     monkeypatch.setattr("tiercast.operators.reconcile.passes.VALUES_PER_SALT", 1)
     assert sorted(nonnegative_draws(tree, 2).collect()) == broadcast
+
+
+@pytest.fixture
+def many_tasks(data, monkeypatch):
+    """Size tasks so that the small sales call for more than the session's shuffle partitions."""
+    size = Path(data["small"], "daily_sales.parquet").stat().st_size
+    monkeypatch.setattr("tiercast.operators.series.SUMMED_BYTES_PER_TASK", size // 70)
+    return 1 + size // (size // 70)
+
+
+def shuffle_tasks(plan):
+    return [int(tasks) for tasks in re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\)", plan)]
+
+
+def aggregates_while_scanning(plan):
+    return re.search(r"^\(\d+\) (Exchange|HashAggregate)", plan, re.MULTILINE)[1] != "Exchange"
+
+
+def test_panels_are_summed_in_tasks_sized_by_the_sales(spark, data, many_tasks):
+    with watching(spark) as activity:
+        preparation.prepare_panel_as_of(spark, data["small"])
+    [plan] = [plan for plan in activity.plans if "daily_sales" in plan]
+    assert set(shuffle_tasks(plan)) == {many_tasks}
+    assert not aggregates_while_scanning(plan)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.dates import days_inclusive
 from tiercast.functions.node_ids import UNKNOWN_LABEL
 from tiercast.functions.numbers import or_zero
-from tiercast.operators.series import PAIR, Calendar, observed_days, stretch_totals
+from tiercast.operators.series import PAIR, Calendar, observed_days, stretch_totals, summing_tasks
 
 # The boundaries between demand classes of Syntetos, Boylan and Croston (2005).
 INTERVAL_BOUNDARY = 1.32
@@ -85,7 +85,7 @@ def launch_curves(
         F.date_add(calendar.first_ds, days), F.date_sub(calendar.last_ds, days - 1)
     )
     early_stretches = (
-        stretch_totals(sales)
+        stretch_totals(sales, tasks=summing_tasks(sales))
         .withColumn("launch", F.min("first_ds").over(Window.partitionBy(*PAIR)))
         .where(is_new & (F.datediff("first_ds", launch) < days))
     )

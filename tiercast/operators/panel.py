@@ -15,8 +15,8 @@ from tiercast.operators.series import (
     fill_stretches,
     keep_series,
     merge_stretches,
-    spread,
     stretch_totals,
+    summing_tasks,
 )
 from tiercast.runtime.workspace import work_table
 
@@ -54,7 +54,9 @@ def marked_daily_totals(
     sales: DataFrame, periods: int = DEFAULT_PERIODS, keys: Sequence[str] = PAIR
 ) -> DataFrame:
     """The daily totals of all series, with whether each ``is_complete``."""
-    counted = _with_periods(daily_totals(sales, [*keys, PERIOD]), keys)
+    tasks = summing_tasks(sales)
+    by_period = daily_totals(sales, [*keys, PERIOD], tasks)
+    counted = _with_periods(by_period.repartition(tasks, *keys), keys)
     marked = counted.withColumn("is_complete", _has_periods(periods, at_least=False))
     return daily_totals(marked, [*keys, "is_complete"])
 
@@ -88,7 +90,9 @@ def add_total_level(rows: DataFrame, label: str = ROOT_LABEL) -> DataFrame:
 def _stretches_by_period(
     sales: DataFrame, keys: Sequence[str], values: Sequence[str] = ("y",), by: Sequence[str] = ()
 ) -> DataFrame:
-    return _with_periods(spread(stretch_totals(sales, [*keys, PERIOD, *by], values), *keys), keys)
+    tasks = summing_tasks(sales)
+    stretches = stretch_totals(sales, [*keys, PERIOD, *by], values, tasks)
+    return _with_periods(stretches.repartition(tasks, *keys), keys)
 
 
 def complete_stretches(

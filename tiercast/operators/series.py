@@ -3,6 +3,9 @@
 Every shape starts by summing rows per series and day, or per series and stretch of days. That
 aggregation combines before the shuffle and spreads a busy series over its days, so whatever is
 grouped by series afterwards is bounded by the calendar, however many rows the series came in.
+
+A whole history of raw sales hardly combines, and trying makes a task hold all that it scans. Given
+a number of ``tasks``, the rows are therefore dealt out first, by series and span of days.
 """
 
 import datetime as dt
@@ -15,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.columns import ColumnOrName, as_column, evaluated_once
+from tiercast.functions.dates import period_start
 from tiercast.functions.numbers import finite_or_zero, or_zero
 from tiercast.functions.stretches import (
+    STRETCH_DAYS,
     join_stretches,
     stretch_start,
     sum_into_stretch,
@@ -30,6 +35,9 @@ NODE = ("unique_id",)
 PAIR = ("shop_id", "item_id")
 PAIR_DAY = (*PAIR, "ds")
 INPUT_BYTES_PER_TASK = 32 << 20
+# A sale takes a few bytes in a file, and up to a hundred times that in the task that sums it.
+SUMMED_BYTES_PER_TASK = 4 << 20
+SPAN_DAYS = 4 * STRETCH_DAYS
 
 # Packed series are small but costly to model, so their tasks are sized by rows and not by bytes.
 ROWS_PER_TASK = 2_000_000
@@ -120,13 +128,42 @@ def calendar_grid(series: DataFrame, calendar: Calendar) -> DataFrame:
     return series.withColumn("ds", F.explode(calendar.all_days()))
 
 
-def daily_totals(rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+def summing_tasks(rows: DataFrame) -> int:
+    """The number of tasks at which each sums or sorts a bounded part of ``rows``.
+
+    It grows with the size of their files, also beyond the session's shuffle partitions, which apply
+    only to rows that come from no file. There is at least one task per core.
+    """
+    spark = rows.sparkSession
+    sizes = files.sizes(spark, list(map(unquote, rows.inputFiles())))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = 1 + sum(sizes) // SUMMED_BYTES_PER_TASK if sizes else configured
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
+
+def _totals(
+    rows: DataFrame, keys: Sequence[str], day: str, tasks: int | None, *aggregates: Column
+) -> DataFrame:
+    """Aggregate per series and ``day``: before the shuffle, or after one into so many ``tasks``."""
+    if tasks is None:
+        return rows.groupBy(*keys, day).agg(*aggregates)
+    spans = rows.withColumn("_span", period_start(day, SPAN_DAYS))
+    dealt = spans.repartition(tasks, *keys, "_span")
+    return dealt.groupBy(*keys, day, "_span").agg(*aggregates).drop("_span")
+
+
+def daily_totals(
+    rows: DataFrame, keys: Sequence[str] = PAIR, tasks: int | None = None
+) -> DataFrame:
     """One row per series and day that has rows. Repeats add; a null or non-finite ``y`` is 0."""
-    return rows.groupBy(*keys, "ds").agg(F.sum(finite_or_zero("y")).alias("y"))
+    return _totals(rows, keys, "ds", tasks, F.sum(finite_or_zero("y")).alias("y"))
 
 
 def stretch_totals(
-    rows: DataFrame, keys: Sequence[str] = PAIR, values: Sequence[str] = ("y",)
+    rows: DataFrame,
+    keys: Sequence[str] = PAIR,
+    values: Sequence[str] = ("y",),
+    tasks: int | None = None,
 ) -> DataFrame:
     """The same sums as :func:`daily_totals`, in one row per series and stretch.
 
@@ -140,7 +177,11 @@ def stretch_totals(
         F.datediff("ds", stretch_start("ds")).alias("position"),
         *[finite_or_zero(value).alias(value) for value in values],
     )
-    return placed.groupBy(*keys, "start").agg(
+    return _totals(
+        placed,
+        keys,
+        "start",
+        tasks,
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
         *[sum_into_stretch(value, "position").alias(value) for value in values],
