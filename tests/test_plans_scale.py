@@ -203,3 +203,10 @@ def test_panels_are_summed_in_tasks_sized_by_the_sales(spark, data, many_tasks):
     [plan] = [plan for plan in activity.plans if "daily_sales" in plan]
     assert set(shuffle_tasks(plan)) == {many_tasks}
     assert not aggregates_while_scanning(plan)
+
+
+def test_errors_are_scaled_in_tasks_sized_by_the_sales(plan_of, many_tasks):
+    plan = plan_of(evaluation.scaled_forecast_errors)
+    # Only the errors, with one row per run and pair, use the session's partitions.
+    assert [tasks for tasks in shuffle_tasks(plan) if tasks != many_tasks] == [8]
+    assert not aggregates_while_scanning(plan)

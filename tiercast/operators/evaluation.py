@@ -18,6 +18,7 @@ from tiercast.operators.series import (
     distinct_series,
     keep_series,
     never_broadcast,
+    summing_tasks,
 )
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint, work_table
@@ -75,7 +76,9 @@ def error_quantiles(
     return summaries.select("horizon", "n", *columns)
 
 
-def _summed_changes(daily: DataFrame, calendar: Calendar, merge_before: Column) -> DataFrame:
+def _summed_changes(
+    daily: DataFrame, calendar: Calendar, merge_before: Column, tasks: int
+) -> DataFrame:
     """Per pair and day, the absolute and the squared change of sparse series from the day before.
 
     A day's sales are a step up on that day and a step down on the next, so the zeros needn't
@@ -86,7 +89,7 @@ def _summed_changes(daily: DataFrame, calendar: Calendar, merge_before: Column)
         F.struct(F.date_add("ds", 1).alias("ds"), (-F.col("y")).alias("change")),
     )
     return (
-        daily.repartition(*PAIR)
+        daily.repartition(tasks, *PAIR)
         .select(*PAIR, F.inline(steps))
         .where(calendar.contains() & (F.col("ds") > calendar.first_ds))
         .groupBy(*PAIR_DAY)
@@ -108,11 +111,14 @@ def scaled_errors(archive: DataFrame, raw: DataFrame) -> DataFrame:
         lambda: Calendar.of(archive, "last_ds"),
         lambda: work_table(distinct_series(archive), "forecast-pairs"),
     )
-    history = checkpoint(keep_series(daily_totals(used_sales(raw)), pairs))
+    tasks = max(summing_tasks(raw), summing_tasks(archive))
+    history = checkpoint(keep_series(daily_totals(used_sales(raw), tasks=tasks), pairs))
     run, error = ["run_at", "last_ds", *PAIR], F.col("y_rec") - F.col("y")
-    recent = history.where(Calendar.of(archive).contains())
+    recent = history.where(Calendar.of(archive).contains()).repartition(tasks, *PAIR_DAY)
+    # Copies are dropped after the shuffle that the join needs anyway, and not by the scanning task.
+    elapsed = archive.where(calendar.contains()).repartition(tasks, *PAIR_DAY)
     errors = (
-        _join_actuals(published_forecasts(archive.where(calendar.contains())), recent)
+        _join_actuals(published_forecasts(elapsed), recent)
         .groupBy(*run)
         .agg(
             F.count("*").cast("int").alias("days"),
@@ -126,7 +132,7 @@ def scaled_errors(archive: DataFrame, raw: DataFrame) -> DataFrame:
         last_seen = F.least("last_ds", calendar.last_ds)
         return F.try_divide(seen, F.datediff(last_seen, calendar.first_ds))
 
-    changes = _summed_changes(history, calendar, cutoffs.first_ds)
+    changes = _summed_changes(history, calendar, cutoffs.first_ds, tasks)
     return (
         errors.join(never_broadcast(changes), list(PAIR), "left")
         .groupBy(*run, "days")
