@@ -15,6 +15,7 @@ from tiercast.operators.reconcile.tree import forecast_tree, leaves_at_depth
 from tiercast.operators.series import PAIR, pack_series, spread
 from tiercast.operators.skew import SALTS, each_salt, with_group_totals
 from tiercast.plans.quantiles import reconciled_futures
+from tiercast.plans.refresh import HierarchyStore
 from tiercast.queries import (
     evaluation,
     forecasting,
@@ -210,3 +211,12 @@ def test_errors_are_scaled_in_tasks_sized_by_the_sales(plan_of, many_tasks):
     # Only the errors, with one row per run and pair, use the session's partitions.
     assert [tasks for tasks in shuffle_tasks(plan) if tasks != many_tasks] == [8]
     assert not aggregates_while_scanning(plan)
+
+
+def test_a_refresh_shuffles_single_days_only_to_store_them(spark, path):
+    store = HierarchyStore(spark, path, periods=2)
+    batch = frame(spark, "daily_sales", [sale(0, 0, 1, 1, 2.0), sale(999, 1, 1, 1, 3.0)])
+    with watching(spark) as activity:
+        store.load("first", batch)
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", "".join(activity.plans))
+    assert [rows for rows in map(float, shuffled) if rows > 300] == [store.read().count()] == [3000]

@@ -3,10 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.functions.stretches import stretch_start, sum_into_stretch
 from tiercast.operators.hierarchy import aggregate_levels, hierarchy_rollup
 from tiercast.operators.panel import DEFAULT_PERIODS, add_total_level
 from tiercast.operators.sales import PERIOD, used_sales
-from tiercast.operators.series import PAIR, PAIR_DAY, Calendar, keep_series, spread
+from tiercast.operators.series import (
+    PAIR,
+    PAIR_DAY,
+    ROWS_PER_TASK,
+    Calendar,
+    daily_totals,
+    keep_series,
+    spread,
+    summing_tasks,
+)
 from tiercast.operators.skew import deal
 from tiercast.runtime.workspace import work_table
 from tiercast.sources.bundle import DEFAULT_LEVELS
@@ -34,9 +44,10 @@ class HierarchyStore:
     def load(self, batch: str, raw: DataFrame) -> None:
         """Take the raw sales of a named batch, unless it has been taken before."""
         self._catch_up()
-        sums = used_sales(raw).groupBy(*PAIR_DAY, PERIOD).agg(F.sum("y").alias("y"))
+        sums = daily_totals(used_sales(raw), [*PAIR, PERIOD], summing_tasks(raw))
+        sums = sums.select(*PAIR_DAY, PERIOD, "y")
         placed = sums.withColumns({"batch": F.lit(batch), "bucket": deal(PAIR_BUCKETS, *PAIR)})
-        self.pair_days.append(placed.sortWithinPartitions("bucket"), Load(batch))
+        self.pair_days.append(placed.sortWithinPartitions("bucket", *PAIR_DAY), Load(batch))
         self._catch_up()
         self.pairs.compact(_latest_states, COMPACT_AFTER_APPENDS)
 
@@ -92,12 +103,13 @@ class HierarchyStore:
         """What the batch adds to each node and day, and which cells appear or are ``is_gone``."""
         is_leaf, was_leaf = F.col("is_leaf"), F.col("was_leaf")
         leaves = self._leaves()
-        *bounds, moving_buckets = leaves.agg(
+        *bounds, moving_buckets, leaf_count = leaves.agg(
             F.min("old_first_ds"),
             F.max("old_last_ds"),
             F.min(F.when(is_leaf, F.col("first_ds"))),
             F.max(F.when(is_leaf, F.col("last_ds"))),
             F.collect_set(F.when(is_leaf != was_leaf, deal(PAIR_BUCKETS, *PAIR))),
+            F.count("*"),
         ).first()
 
         # A pair that enters adds its whole history, and one that leaves takes its history away.
@@ -107,7 +119,7 @@ class HierarchyStore:
         signed = history.join(leaves, list(PAIR)).where(sign != 0)
         signed = signed.withColumn("y", sign * F.col("y"))
         added = hierarchy_rollup(signed, DEFAULT_LEVELS).drop("depth")
-        cells = _changed_cells(leaves, Calendar(*bounds[:2]), Calendar(*bounds[2:]))
+        cells = _changed_cells(leaves, Calendar(*bounds[:2]), Calendar(*bounds[2:]), leaf_count)
         return added.withColumn("is_gone", F.lit(False)).unionByName(cells)
 
 
@@ -116,7 +128,7 @@ def _latest_states(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*PAIR).agg(*[F.max_by(name, "revision").alias(name) for name in others])
 
 
-def _changed_cells(leaves: DataFrame, old: Calendar, new: Calendar) -> DataFrame:
+def _changed_cells(leaves: DataFrame, old: Calendar, new: Calendar, leaf_count: int) -> DataFrame:
     """A zero for each node and day that is in the old or the new table, but not in both."""
     nodes = aggregate_levels(
         leaves,
@@ -135,16 +147,23 @@ def _changed_cells(leaves: DataFrame, old: Calendar, new: Calendar) -> DataFrame
         .otherwise(F.concat(days_outside(old, new), days_outside(new, old)))
     )
     is_gone = ~(F.col("is_node") & new.contains())
-    cells = spread(nodes, "unique_id").withColumn("ds", F.explode(days))
+    tasks = 1 + leaf_count * max(old.days, new.days) // ROWS_PER_TASK
+    cells = spread(nodes, "unique_id", tasks=tasks).withColumn("ds", F.explode(days))
     return cells.select("unique_id", "ds", F.lit(0.0).alias("y"), is_gone.alias("is_gone"))
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored days plus their changes. They cross the shuffle as stretches, not one by one."""
+    position = F.col("position")
+    gone_days = F.bit_or(F.expr("shiftleft(CAST(is_gone AS BIGINT), position)"))
     return (
         stored.withColumn("is_gone", F.lit(False))
         .unionByName(changes)
-        .groupBy("unique_id", "ds")
-        .agg(F.sum("y").alias("y"), F.bool_or("is_gone").alias("is_gone"))
-        .where(~F.col("is_gone"))
-        .drop("is_gone")
+        .withColumn("start", stretch_start("ds"))
+        .withColumn("position", F.datediff("ds", "start"))
+        .groupBy("unique_id", "start")
+        .agg(sum_into_stretch("y", "position").alias("y"), gone_days.alias("gone_days"))
+        .select("unique_id", "start", "gone_days", F.posexplode("y").alias("position", "y"))
+        .where(F.col("y").isNotNull() & (F.getbit("gone_days", position) == 0))
+        .select("unique_id", F.date_add("start", position).alias("ds"), "y")
     )
