@@ -14,6 +14,7 @@ from tiercast.operators.reconcile.least_squares import nonnegative_draws, ordina
 from tiercast.operators.reconcile.tree import forecast_tree, leaves_at_depth
 from tiercast.operators.series import PAIR, pack_series, spread
 from tiercast.operators.skew import SALTS, each_salt, with_group_totals
+from tiercast.plans.assortment import _situations
 from tiercast.plans.quantiles import reconciled_futures
 from tiercast.plans.refresh import HierarchyStore
 from tiercast.queries import (
@@ -220,3 +221,21 @@ def test_a_refresh_shuffles_single_days_only_to_store_them(spark, path):
         store.load("first", batch)
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", "".join(activity.plans))
     assert [rows for rows in map(float, shuffled) if rows > 300] == [store.read().count()] == [3000]
+
+
+def test_situations_come_from_neighbouring_windows_without_a_search(spark):
+    rows = [(1, 1, day(39), 1.0), (1, 1, day(15), 3.0), (1, 1, day(11), 5.0), (1, 2, day(0), -2.0)]
+    daily = frame(spark, "shop_id bigint, item_id bigint, ds date, y double", rows)
+    with watching(spark) as activity:
+        cases = _situations(daily, F.lit(day(39)), 10, 3).drop("shop_id").collect()
+    assert sorted(cases) == [
+        (1, 0, [4, 0, 1], 0.0),
+        (1, 1, [4, 3, 0], 1.0),
+        (1, 2, [3, 2, 3], 0.0),
+        (1, 3, None, 8.0),
+        (2, 0, [5, 5, 0], 0.0),
+        (2, 1, [4, 4, 0], 0.0),
+        (2, 2, [4, 4, 0], 0.0),
+        (2, 3, [3, 3, 0], 0.0),
+    ]
+    assert activity.plans and activity.queries_with("lambdafunction|collect_list") == 0

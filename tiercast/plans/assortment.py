@@ -5,7 +5,7 @@ that suits it, each shop gets an allowance for pairs that have yet to start sell
 are reconciled with forecasts of the shops' and the chain's full sales.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.dates import check_horizon
@@ -17,8 +17,8 @@ from tiercast.operators.panel import DEFAULT_PERIODS, marked_daily_totals
 from tiercast.operators.reconcile.least_squares import least_squares
 from tiercast.operators.reconcile.tree import forecast_tree, leaves_at_depth
 from tiercast.operators.sales import used_sales
-from tiercast.operators.series import PAIR, Calendar, pack_series, stack
-from tiercast.runtime.workspace import checkpoint
+from tiercast.operators.series import PAIR, Calendar, daily_totals, pack_series, stack
+from tiercast.runtime.workspace import work_table
 from tiercast.sources.bundle import DEFAULT_SEASON_LENGTH
 
 NEW_PAIRS = "new"
@@ -32,9 +32,11 @@ def _leaf_id(item: Column) -> Column:
 
 def _smoothed(daily: DataFrame, season_length: int, horizon: int) -> DataFrame:
     """The complete pairs, and the shops and the chain with all their sales."""
-    path = path_ids(F.lit(ROOT_LABEL), *PAIR)
-    nodes = F.when(F.col("is_complete"), path).otherwise(F.slice(path, 1, len(PAIR)))
-    packed = pack_series(daily.withColumn("unique_id", F.explode(nodes)))
+    # Shops are summed first, so that their ids are built once a day and not once per sale.
+    shops = work_table(daily_totals(daily, ["shop_id"]), "shop-days")
+    parent_id = F.explode(path_ids(F.lit(ROOT_LABEL), "shop_id")).alias("unique_id")
+    leaves = daily.where("is_complete").select(_leaf_id(F.col("item_id")), "ds", "y")
+    packed = pack_series(leaves.unionByName(shops.select(parent_id, "ds", "y")))
     forecasts = ets_forecast(fit_auto_ets(packed, season_length), horizon)
     return forecasts.groupBy("unique_id").agg(F.sum("y_hat").alias("y_hat"))
 
@@ -44,32 +46,35 @@ def _situations(daily: DataFrame, last_ds: Column, horizon: int, past_horizons:
 
     A situation is the rough size of its age, its days without a row and its recent sales. It is
     null at the start of the horizon in which the pair began. Days are summed per horizon first, so
-    the work doesn't grow with the square of the history.
+    the work doesn't grow with the square of the history. Only those sums are stored, and each
+    generates the horizons without rows that follow it.
     """
-    days_ago, ago = F.datediff(last_ds, "ds"), F.col("horizons_ago")
-    pairs = (
-        daily.groupBy(*PAIR, F.floor(days_ago / horizon).alias("window"))
-        .agg(F.sum("y").alias("y"), F.min(days_ago).alias("last"), F.max(days_ago).alias("first"))
-        .groupBy(*PAIR)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("window", "y"))).alias("sales"),
-            F.collect_list("last").alias("last_days"),
-            F.max("first").alias("age"),
-        )
+    days_ago, ago, window = F.datediff(last_ds, "ds"), F.col("horizons_ago"), F.col("window")
+    oldest_first = Window.partitionBy(*PAIR).orderBy(window.desc())
+    neighbours = {
+        "age": F.first("first").over(oldest_first.rowsBetween(Window.unboundedPreceding, 0)),
+        "next_window": F.lead(window, default=-1).over(oldest_first),
+        "next_y": F.lead("y").over(oldest_first),
+    }
+    sums = daily.groupBy(*PAIR, F.floor(days_ago / horizon).alias("window")).agg(
+        F.sum("y").alias("y"), F.min(days_ago).alias("last"), F.max(days_ago).alias("first")
     )
+    windows = work_table(sums.withColumns(neighbours), "pair-windows")
 
-    def sold_in(window: Column) -> Column:
-        return or_zero(F.try_element_at("sales", window))
+    def sold_in(wanted: Column) -> Column:
+        own = F.when(wanted == window, F.col("y"))
+        return or_zero(own.when(wanted == F.col("next_window"), F.col("next_y")))
 
-    last_seen = F.array_min(F.filter("last_days", lambda last: last >= ago * horizon))
     recent = floor_at_zero(sold_in(ago))
-    measures = (F.col("age") - ago * horizon, last_seen - ago * horizon, recent)
+    measures = (F.col("age") - ago * horizon, F.col("last") - ago * horizon, recent)
     sizes = F.array(*[F.floor(F.log2(1 + measure)) for measure in measures])
-    oldest = F.least(F.floor(F.col("age") / horizon) + 1, F.lit(past_horizons))
-    return pairs.withColumn("horizons_ago", F.explode(F.sequence(F.lit(0), oldest))).select(
+    is_launch = F.col("first") == F.col("age")
+    horizons = F.sequence(F.col("next_window") + 1, window + is_launch.cast("int"))
+    cases = windows.withColumn("horizons_ago", F.explode(horizons)).where(ago <= past_horizons)
+    return cases.select(
         *PAIR,
         "horizons_ago",
-        F.when(last_seen.isNotNull(), sizes).alias("situation"),
+        F.when(ago <= window, sizes).alias("situation"),
         sold_in(ago - 1).alias("sold"),
     )
 
@@ -92,11 +97,11 @@ def forecast_assortment(
     leaves rather than shifts them, and a dead pair stays at 0.
     """
     check_horizon(horizon)
-    daily = checkpoint(marked_daily_totals(used_sales(raw), periods))
+    daily = work_table(marked_daily_totals(used_sales(raw), periods), "pair-days")
     calendar = Calendar.of(daily)
     # Every pair looks new at the start of the history, so the first horizon teaches nothing.
     past = max(0, calendar.days // horizon - 1)
-    cases = checkpoint(_situations(daily.where("NOT is_complete"), calendar.last_ds, horizon, past))
+    cases = _situations(daily.where("NOT is_complete"), calendar.last_ds, horizon, past)
     now, before = cases.where("horizons_ago = 0"), cases.where("horizons_ago > 0")
     fading = 0.5 ** (horizon / half_life_days)
     weight, all_weights = F.pow(fading, "horizons_ago"), sum(fading**n for n in range(1, past + 1))
