@@ -239,3 +239,10 @@ def test_situations_come_from_neighbouring_windows_without_a_search(spark):
         (2, 3, [3, 3, 0], 0.0),
     ]
     assert activity.plans and activity.queries_with("lambdafunction|collect_list") == 0
+
+
+@pytest.mark.parametrize("query", [patterns.demand_pattern_classes, preparation.add_total_level])
+def test_days_are_summed_in_tasks_sized_by_the_sales(plan_of, many_tasks, query):
+    plan = plan_of(query)
+    assert shuffle_tasks(plan)[0] == many_tasks
+    assert not aggregates_while_scanning(plan)

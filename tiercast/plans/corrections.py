@@ -14,7 +14,7 @@ from tiercast.operators.corrections import (
 )
 from tiercast.operators.hierarchy import hierarchy_rollup
 from tiercast.operators.panel import add_total_level
-from tiercast.operators.series import PAIR_DAY, daily_totals, keep_series
+from tiercast.operators.series import PAIR_DAY, daily_totals, keep_series, summing_tasks
 from tiercast.runtime.actions import concurrently
 from tiercast.runtime.workspace import checkpoint
 from tiercast.sources.bundle import DEFAULT_LEVELS
@@ -23,7 +23,8 @@ from tiercast.sources.stored_table import StoredTable
 
 def store_quantities(sales: DataFrame, path: str) -> None:
     """Write the table of daily quantities per pair that corrections are merged into."""
-    StoredTable(sales.sparkSession, path, "ds").replace(as_uncorrected(daily_totals(sales)))
+    daily = daily_totals(sales, tasks=summing_tasks(sales))
+    StoredTable(sales.sparkSession, path, "ds").replace(as_uncorrected(daily))
 
 
 def quarantine_corrections(corrections: DataFrame, path: str) -> None:

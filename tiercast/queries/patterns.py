@@ -6,7 +6,7 @@ from tiercast.operators import patterns
 from tiercast.operators.clustering import cluster_profiles, weekday_profiles
 from tiercast.operators.models.sparse_demand import demand_classes
 from tiercast.operators.sales import used_sales
-from tiercast.operators.series import PAIR, daily_totals, pack_series
+from tiercast.operators.series import PAIR, daily_totals, pack_series, summing_tasks
 from tiercast.runtime.workspace import new_work_folder
 from tiercast.sources.stored_table import save_table
 from tiercast.sources.tables import read_table
@@ -38,7 +38,8 @@ def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair classed as smooth, erratic, intermittent or lumpy."""
-    return demand_classes(daily_totals(used_sales(read_table(spark, data_dir, "daily_sales"))))
+    sales = used_sales(read_table(spark, data_dir, "daily_sales"))
+    return demand_classes(daily_totals(sales, tasks=summing_tasks(sales)))
 
 
 def zero_sales_runs(spark: SparkSession, data_dir: str) -> DataFrame:

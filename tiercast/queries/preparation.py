@@ -65,7 +65,8 @@ def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_total_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's daily totals under the root label."""
-    return panel.add_total_level(series.daily_totals(_sales(spark, data_dir)))
+    sales = _sales(spark, data_dir)
+    return panel.add_total_level(series.daily_totals(sales, tasks=series.summing_tasks(sales)))
 
 
 def distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
